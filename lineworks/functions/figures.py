@@ -29,6 +29,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator / denominator)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """`value` within the bounds; null becomes the lower one."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def speed() -> Column:
     """A record's units per hour; null for a zero duration."""
     return F.try_divide(60.0 * F.col(TOTAL), F.col("duration"))

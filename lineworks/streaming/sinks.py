@@ -82,11 +82,13 @@ def for_each_batch(
     """Pass each batch of new or updated rows to `action`, which may see the last batch again after a stop."""
 
     def with_batch_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # A batch can claim a sort order on columns that it no longer has, and Spark then fails to read it
+        # from the cache. Adding a column makes Spark work the order out afresh.
+        cached = batch.withColumn("_batch_id", F.lit(batch_id)).persist()
         try:
-            action(batch, batch_id)
+            action(cached.drop("_batch_id"), batch_id)
         finally:
-            batch.unpersist()
+            cached.unpersist()
 
     return _start(rows, rows.writeStream.outputMode("update").foreachBatch(with_batch_cached), folder, every)
 
