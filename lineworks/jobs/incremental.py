@@ -15,7 +15,7 @@ from lineworks.functions.names import trimmed
 from lineworks.operators.skew import join_lookup
 from lineworks.plans.changes import apply_changes, has_key, winning_changes
 from lineworks.schema import FACT, GOOD, TOTAL, schema_of
-from lineworks.sources.line_archive import read_fact_sheet, unpack_fact_sheet
+from lineworks.sources.line_archive import exported_records
 from lineworks.sources.partitioned import PartitionedTable
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, scratch_folder
@@ -115,7 +115,7 @@ def query_fact_reload_days(
 ) -> DataFrame:
     tables, folder = Folder(spark, data_dir), scratch_folder(spark, "reload")
     stored = store_fact(tables.fact, f"{folder}/fact")
-    reload_days(stored, read_fact_sheet(spark, unpack_fact_sheet(tables.export_lines)), *period, f"{folder}/quarantine")
+    reload_days(stored, exported_records(tables.export_lines), *period, f"{folder}/quarantine")
     return daily_totals(stored.read())
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.states import is_down, is_planned
@@ -11,6 +12,7 @@ from lineworks.plans import measures
 from lineworks.plans.cleaning import CLEANED_VIEWS, create_cleaned_views
 from lineworks.schema import FACT, STATE, TARGETS
 from lineworks.sources.catalog import attach_folder, table_scan
+from lineworks.sources.csv_files import csv_scan
 from lineworks.sources.tables import Folder
 from lineworks.workspace import scratch_folder
 
@@ -80,6 +82,12 @@ def recomputed_figures(clean: DataFrame, clean_targets: DataFrame) -> DataFrame:
     return union_all(figures(name, report) for name, report in measure_reports(clean, clean_targets).items())
 
 
+def read_dashboard_figures(spark: SparkSession, path: str) -> DataFrame:
+    """A dashboard's figures from a CSV export, in the form that `dashboard_reconciliation` takes."""
+    columns = "scope string, subject string, measure string, shown_value double, decimals bigint"
+    return csv_scan(spark, path, StructType.fromDDL(columns))
+
+
 def dashboard_reconciliation(clean: DataFrame, clean_targets: DataFrame, dashboard: DataFrame) -> DataFrame:
     """Compare the recomputed figures with a dashboard's `scope, subject, measure, shown_value, decimals`.
 

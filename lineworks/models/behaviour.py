@@ -27,7 +27,7 @@ def machine_behaviour_clusters(fact: DataFrame, clusters: int = 4, min_records:
         "pm_share": in_state(MAINTENANCE),
         "idle_share": in_state(NO_ORDER),
     }
-    shares, counts = materialize_and_measure(
+    shares, summary = materialize_and_measure(
         fact.where(present("machine") & (F.col("duration") > 0) & ~in_state(UNCLASSIFIED))
         .groupBy(trimmed("machine"))
         .agg(
@@ -36,9 +36,10 @@ def machine_behaviour_clusters(fact: DataFrame, clusters: int = 4, min_records:
         )
         .where(F.col("records") >= min_records)
         .drop("records"),
-        machines=F.count("*"),
+        differ=F.min(F.struct(*states)) != F.max(F.struct(*states)),
     )
-    if not counts["machines"]:
+    # MLlib cannot fit fewer than two different points.
+    if not summary["differ"]:
         return shares.withColumn("cluster_no", F.lit(0))
 
     points = VectorAssembler(inputCols=list(states), outputCol="features").transform(shares)

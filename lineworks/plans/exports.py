@@ -9,15 +9,7 @@ from lineworks.functions.clock import start_date
 from lineworks.operators.frames import as_rows, union_all
 from lineworks.schema import END, FACT, FACT_COLUMNS, START, TARGETS, schema_of
 from lineworks.sources.csv_files import csv_scan, normalize_column_names, parse_timestamps, read_cells
-from lineworks.sources.line_archive import (
-    SHEETS,
-    is_data_line,
-    is_header,
-    line_fields,
-    read_fact_sheet,
-    unpack_export,
-    unpack_fact_sheet,
-)
+from lineworks.sources.line_archive import SHEETS, exported_records, is_data_line, is_header, line_fields, read_sheet
 from lineworks.sources.tables import Folder
 
 
@@ -103,13 +95,12 @@ def export_table_diff(fact: DataFrame, exported: DataFrame) -> DataFrame:
 
 def query_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported target speeds, read without a schema."""
-    folder = unpack_export(Folder(spark, data_dir).export_lines, [TARGETS])
-    return csv_scan(spark, f"{folder}/{SHEETS[TARGETS]}")
+    return read_sheet(Folder(spark, data_dir).export_lines, TARGETS, csv_scan)
 
 
 def query_normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported log as text, under column names that SQL can use."""
-    return normalize_column_names(read_cells(spark, unpack_fact_sheet(Folder(spark, data_dir).export_lines)))
+    return normalize_column_names(read_sheet(Folder(spark, data_dir).export_lines, FACT, read_cells))
 
 
 def query_parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +109,7 @@ def query_parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_fact_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported log as typed records."""
-    return read_fact_sheet(spark, unpack_fact_sheet(Folder(spark, data_dir).export_lines))
+    return exported_records(Folder(spark, data_dir).export_lines)
 
 
 def query_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +121,5 @@ def query_csv_cell_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_export_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_table_diff(Folder(spark, data_dir).fact, query_fact_csv_parse(spark, data_dir))
+    tables = Folder(spark, data_dir)
+    return export_table_diff(tables.fact, exported_records(tables.export_lines))

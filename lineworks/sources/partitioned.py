@@ -23,7 +23,7 @@ class PartitionedTable:
 
     A change that is computed from the table's own rows is first written in full to `_change`, which
     readers ignore, and only then copied over the partitions. A stop before that point leaves the table
-    untouched, and after a later stop the next change begins by finishing the copy.
+    untouched. After a later stop, `read` already gives the changed rows and the next change finishes the copy.
     """
 
     spark: SparkSession
@@ -37,6 +37,9 @@ class PartitionedTable:
         if not files.exists(self.spark, self.path):
             return self._no_rows()
         rows = self.spark.read.schema(self._with_partition(self._no_rows()).schema).parquet(self.path)
+        if self._marker()[0] == "pending":
+            settled = rows.where(~self._label().isin(self._changed_partitions()))
+            rows = settled.unionByName(self._with_partition(self._changed_rows()))
         if partitions is not None:
             rows = rows.where(self._label().isin(list(partitions)))
         return rows.select(*self.schema.names)
@@ -84,8 +87,7 @@ class PartitionedTable:
         """Complete a change that was stopped while being copied, and return the last batch applied."""
         status, batch_id = self._marker()
         if status == "pending":
-            staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_change/rows")
-            self.replace(self._changed_partitions(), staged)
+            self.replace(self._changed_partitions(), self._changed_rows())
             self._mark("applied", batch_id)
         return batch_id
 
@@ -106,6 +108,9 @@ class PartitionedTable:
     def _label(self) -> Column:
         return F.coalesce(F.col(self.partition_name).cast("string"), F.lit(NULL_PARTITION))
 
+    def _changed_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/_change/rows")
+
     def _changed_partitions(self) -> list[str]:
         return files.read_text(self.spark, f"{self.path}/_change/partitions").splitlines()
 

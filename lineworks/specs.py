@@ -5,11 +5,13 @@ obvious formulation over the scalable one. `{{name}}` stands for another stateme
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+@cache
 def spec_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 

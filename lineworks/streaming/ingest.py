@@ -10,7 +10,7 @@ from lineworks.functions.rules import present
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import END, FACT, START, TOTAL, schema_of
 from lineworks.sources.csv_files import csv_stream
-from lineworks.sources.line_archive import unpack_fact_sheet
+from lineworks.sources.line_archive import unpack_table
 from lineworks.sources.tables import Folder
 from lineworks.streaming.sinks import StreamJob, append_rows
 from lineworks.workspace import scratch_folder
@@ -42,7 +42,7 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
 
 
 def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    inbox = unpack_fact_sheet(Folder(spark, data_dir).export_lines)
+    inbox = unpack_table(Folder(spark, data_dir).export_lines, FACT)
     backlog = spark.read.format("binaryFile").load(inbox).count()
     files_per_batch = max(1, math.ceil(backlog / BACKLOG_BATCHES))
     return ingested_files(ingest_csv_files(spark, inbox, scratch_folder(spark, "stream"), files_per_batch).result())
