@@ -3,6 +3,7 @@
 Both tables are partitioned by start date, and every job here writes only the dates that it changes.
 """
 
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from lineworks.functions.names import trimmed
 from lineworks.operators.skew import join_lookup
 from lineworks.plans.changes import apply_changes, has_key, winning_changes
 from lineworks.schema import FACT, GOOD, TOTAL, schema_of
+from lineworks.sources import files
 from lineworks.sources.line_archive import exported_records
 from lineworks.sources.partitioned import PartitionedTable
 from lineworks.sources.tables import Folder
@@ -36,13 +38,19 @@ def _as_loaded(records: DataFrame) -> DataFrame:
 def store_fact(fact: DataFrame, path: str) -> PartitionedTable:
     """Start a stored log from a full load."""
     table = fact_table(fact.sparkSession, path)
-    table.overwrite(_as_loaded(fact))
+    table.create(_as_loaded(fact))
     return table
 
 
 def merge_changes(table: PartitionedTable, changes: DataFrame, quarantine: str) -> None:
-    """Apply `changes` to the stored log. Those that lack part of their key are written to `quarantine`."""
-    changes.where(~has_key()).write.mode("overwrite").parquet(quarantine)
+    """Apply `changes` to the stored log. Those that lack part of their key are added to `quarantine`, once.
+
+    The changes of a later call win over those of an earlier one, so merge in order of receipt.
+    """
+    keyless = changes.where(~has_key()).distinct()
+    if files.exists(table.spark, quarantine):
+        keyless = keyless.join(table.spark.read.schema(changes.schema).parquet(quarantine), "change_id", "left_anti")
+    keyless.write.mode("append").parquet(quarantine)
     winners = materialize(winning_changes(changes))
     table.rewrite(table.partitions_of(winners), lambda stored: apply_changes(stored, winners))
 
@@ -50,12 +58,12 @@ def merge_changes(table: PartitionedTable, changes: DataFrame, quarantine: str)
 def reload_days(table: PartitionedTable, exported: DataFrame, first: date, last: date, quarantine: str) -> None:
     """Replace the start dates from `first` to `last` with the exported records; a date they lack ends up empty.
 
-    Exported records that start outside the period, or have no start, are written to `quarantine`.
+    Exported records that start outside the period, or have no start, go to the period's folder in `quarantine`.
     """
     table.finish_pending_change()
     exported = materialize(exported)
     in_period = F.coalesce(start_date().between(first, last), F.lit(False))
-    exported.where(~in_period).write.mode("overwrite").parquet(quarantine)
+    exported.where(~in_period).write.mode("overwrite").parquet(f"{quarantine}/period={first}_{last}")
     days = [str(first + timedelta(days)) for days in range((last - first).days + 1)]
     table.replace(days, _as_loaded(exported.where(in_period)))
 
@@ -87,18 +95,22 @@ def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
 def store_summary(fact: DataFrame, path: str) -> PartitionedTable:
     """Start a stored summary from the whole log."""
     table = summary_table(fact.sparkSession, path)
-    table.overwrite(_summarize(fact, refreshed=False))
+    table.create(_summarize(fact, refreshed=False))
     return table
 
 
-def refresh_summary(summary: PartitionedTable, fact: DataFrame, changes: DataFrame) -> None:
+def refresh_summary(
+    summary: PartitionedTable, read_log: Callable[[Collection[str]], DataFrame], changes: DataFrame
+) -> None:
     """Recompute the machine-days that `changes` touch, and drop those that they leave without records.
 
-    `fact` must hold all earlier changes; whether these ones have been merged into it makes no difference.
+    `read_log` returns at least the records of the given start dates; the stored log's `read` returns just
+    those. They must reflect all earlier changes. Whether these ones are merged yet makes no difference.
     """
     winners = materialize(winning_changes(changes))
     touched = materialize(winners.select(trimmed("machine"), start_date()).distinct())
-    dated = fact.withColumns({"machine": F.trim("machine"), "start_date": start_date()})
+    records = read_log(summary.partitions_of(touched))
+    dated = records.withColumns({"machine": F.trim("machine"), "start_date": start_date()})
     affected = join_lookup(dated, touched, MACHINE_DAY, "left_semi").drop("start_date")
     summary.upsert(MACHINE_DAY, touched, _summarize(apply_changes(affected, winners), refreshed=True))
 
@@ -122,5 +134,5 @@ def query_fact_reload_days(
 def query_daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Folder(spark, data_dir)
     summary = store_summary(tables.fact, scratch_folder(spark, "summary"))
-    refresh_summary(summary, tables.fact, tables.changes)
+    refresh_summary(summary, lambda _: tables.fact, tables.changes)
     return summary.read()

@@ -1,9 +1,2 @@
-WITH fact_oee AS {{fact_csv_parse}},
-dim_targetspeeds AS (
-    SELECT max(as_text) FILTER (ordinal = 1) AS machine, max(as_text) FILTER (ordinal = 2) AS product,
-           max(as_integer) FILTER (ordinal = 3) AS target_biscuits_per_hour
-    FROM {{export_cells}}
-    WHERE sheet = 'target_speeds'
-    GROUP BY file_name, line_no
-)
+WITH fact_oee AS {{fact_csv_parse}}, dim_targetspeeds AS {{exported_targets}}
 SELECT * FROM {{machine_performance}}

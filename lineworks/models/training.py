@@ -30,9 +30,9 @@ def save_classifier(examples: DataFrame, classifier: Estimator, classes: int, pa
     prior = as_rows({**dict.fromkeys(features, 0), "label": label, "weight": _PRIOR_WEIGHT} for label in range(classes))
     examples = materialize(examples.unionByName(examples.sparkSession.range(1, numPartitions=1).select(prior)))
     stages = [VectorAssembler(inputCols=features, outputCol="features"), classifier.setWeightCol("weight")]
-    Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
+    Pipeline(stages=stages).fit(examples).write().overwrite().save(f"{path}/classifier")
 
 
 def classify(rows: DataFrame, features: Mapping[str, Column], path: str) -> DataFrame:
     """Add the saved classifier's `prediction` and its vector of class `probability`."""
-    return PipelineModel.load(path).transform(rows.withColumns(dict(features)))
+    return PipelineModel.load(f"{path}/classifier").transform(rows.withColumns(dict(features)))

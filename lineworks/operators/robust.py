@@ -14,6 +14,9 @@ from lineworks.operators.sequences import running_totals
 from lineworks.operators.skew import ROWS_PER_TASK, join_lookup, split_by_group_size
 from lineworks.workspace import materialize, materialize_and_measure
 
+# Lets 0.3 count as half of 0.1 + 0.2 + 0.3, which doubles make a little more than 0.6.
+_PERCENT_SLACK = 1e-12
+
 
 def weighted_quantiles(
     rows: DataFrame,
@@ -41,7 +44,7 @@ def weighted_quantiles(
     return cumulated.groupBy(*keys).agg(
         F.max(whole).alias(weight),
         *(
-            F.min(F.when(100 * running >= percent * whole, F.col(value))).alias(name)
+            F.min(F.when(100 * running >= (percent - _PERCENT_SLACK) * whole, F.col(value))).alias(name)
             for name, percent in percents.items()
         ),
     )

@@ -21,16 +21,15 @@ def stratified_sample(rows: DataFrame, stratum: Column, size: int, seed: int = 0
     copies = F.col("_copies")
 
     def wait(earlier: int) -> Column:
-        random_bits = F.shiftrightunsigned(F.xxhash64(row_hash(*rows.columns), F.lit(seed), F.lit(earlier)), 11)
-        return F.when(copies > earlier, -F.log((random_bits + 1) / 2.0**53) / (copies - earlier))
+        random_bits = F.shiftrightunsigned(F.xxhash64("_row_hash", F.lit(seed), F.lit(earlier)), 11)
+        return F.when(F.col("_copy") > earlier, -F.log((random_bits + 1) / 2.0**53) / (copies - earlier)).otherwise(0.0)
 
-    arrival = F.aggregate(F.slice("_waits", 1, F.col("_copy")), F.lit(0.0), lambda total, step: total + step)
     drawn = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_waits", F.array(*(wait(earlier) for earlier in range(size))))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
-        .withColumns({"stratum": stratum, "_arrival": arrival})
+        .withColumns({"stratum": stratum, "_row_hash": row_hash(*rows.columns)})
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
+        .withColumn("_arrival", sum(map(wait, range(size))))
         # Spark applies this limit before the shuffle too, so a hot stratum sends `size` rows per task.
         .withColumn("draw_no", F.row_number().over(Window.partitionBy("stratum").orderBy("_arrival")))
         .where(F.col("draw_no") <= size)

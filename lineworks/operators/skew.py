@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineworks.workspace import materialize_and_measure
+
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_TASK = 1_000_000
 # A key that is not among this many of the largest holds under 0.01% of the rows and needs no splitting.
@@ -61,8 +63,9 @@ def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of larger groups if there are any. Keys are not null."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > rows_per_task).select(*keys)
-    if large.isEmpty():
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > rows_per_task).select(*keys)
+    large, found = materialize_and_measure(oversized, groups=F.count("*"))
+    if not found["groups"]:
         return rows, None
     return join_lookup(rows, large, keys, "left_anti"), join_lookup(rows, large, keys, "left_semi")
 

@@ -49,24 +49,31 @@ def single_typo_links(texts: DataFrame) -> DataFrame:
 
 
 def closest_matches(wanted: DataFrame, listed: DataFrame) -> DataFrame:
-    """For each `text` in `wanted`, the closest of the `text, label` rows in `listed`, within two edits.
+    """For each `id, text` row of `wanted`, the closest of the `id, text` rows of `listed`, within two edits.
 
-    Returns `text, label, distance`, for the texts that have a match. Ties go to the least label.
+    Returns `id, match_id, distance` for the rows that have a match. Ties go to the least id.
     """
-    wanted, length = wanted.select("text").distinct(), F.length("text")
+    length = F.length("text")
     short = _by_remnants(wanted.where(length <= SHORT_TEXT), listed.where(length <= SHORT_TEXT + MAX_DISTANCE))
     long = _by_thirds(wanted.where(length > SHORT_TEXT), listed.where(length > SHORT_TEXT - MAX_DISTANCE))
     return (
         short.unionByName(long)
         .distinct()
-        .select("text", "entry.label", F.levenshtein("text", "entry.text", MAX_DISTANCE).alias("distance"))
+        .join(wanted.select("id", "text"), "id")
+        .join(listed.select(F.col("id").alias("match_id"), F.col("text").alias("match")), "match_id")
+        .withColumn("distance", F.levenshtein("text", "match", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
-        .groupBy("text")
-        .agg(F.min(F.struct("distance", "label")).alias("best"))
-        .select("text", "best.label", "best.distance")
+        .groupBy("id")
+        .agg(F.min(F.struct("distance", "match_id")).alias("best"))
+        .select("id", "best.match_id", "best.distance")
     )
 
 
+def _candidates(sought: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    # Spark sizes exploded rows as if they had not been exploded, and would broadcast far too many.
+    return sought.hint("merge").join(offered, key).select("id", "match_id")
+
+
 def _by_remnants(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     def remnants(texts: DataFrame) -> DataFrame:
         return (
@@ -77,28 +84,21 @@ def _by_remnants(wanted: DataFrame, listed: DataFrame) -> DataFrame:
             .withColumn("remnant", F.xxhash64(_without(F.col("shortened"), "earlier")))
         )
 
-    sought = remnants(wanted).select("text", "remnant")
-    representatives = (
-        remnants(listed)
-        .join(sought.select("remnant"), "remnant", "left_semi")
-        .groupBy("remnant", "earlier", "later")
-        .agg(F.min(F.struct("label", "text")).alias("entry"))
-    )
-    return sought.join(representatives, "remnant").select("text", "entry")
+    representatives = remnants(listed).groupBy("remnant", "earlier", "later").agg(F.min("id").alias("match_id"))
+    return _candidates(remnants(wanted), representatives, "remnant")
 
 
 def _by_thirds(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """Two edits leave one third of a listed text intact, and move it by at most two places."""
 
-    def thirds(texts: DataFrame) -> DataFrame:
+    def thirds(texts: DataFrame, slack: int) -> DataFrame:
         begin, finish = (F.floor((F.col("third") + end) * F.col("length") / 3).cast("int") for end in (0, 1))
         content = F.substring("text", begin + F.col("shift") + 1, finish - begin)
-        return texts.withColumn("third", _each_of(0, 2)).withColumn("piece", F.xxhash64("length", "third", content))
+        return (
+            texts.withColumn("length", _each_of(F.length("text") - slack, F.length("text") + slack))
+            .withColumn("shift", _each_of(-slack, slack))
+            .withColumn("third", _each_of(0, 2))
+            .withColumn("piece", F.xxhash64("length", "third", content))
+        )
 
-    offered = thirds(listed.withColumns({"length": F.length("text"), "shift": F.lit(0)}))
-    sought = thirds(
-        wanted.withColumn("length", _each_of(F.length("text") - MAX_DISTANCE, F.length("text") + MAX_DISTANCE))
-        .withColumn("shift", _each_of(-MAX_DISTANCE, MAX_DISTANCE))
-    )
-    entries = offered.select("piece", F.struct("label", "text").alias("entry"))
-    return sought.join(entries, "piece").select("text", "entry")
+    return _candidates(thirds(wanted, MAX_DISTANCE), thirds(listed, 0).withColumnRenamed("id", "match_id"), "piece")

@@ -12,7 +12,7 @@ from lineworks.operators.graphs import shortest_paths
 from lineworks.operators.sequences import consecutive_runs, nearest_marks
 from lineworks.schema import END, GOOD, PAIR, START, TOTAL
 from lineworks.sources.tables import Folder
-from lineworks.workspace import materialize
+from lineworks.workspace import materialize, with_ids
 
 SWITCH = ["from_product", "to_product"]
 
@@ -65,8 +65,7 @@ def cheapest_changeover_paths(fact: DataFrame, products: DataFrame) -> DataFrame
     A switch costs its mean cleaning time. `next_product` is the first step of a cheapest chain, and
     `direct_minutes` the cost of switching straight over, if that was ever done.
     """
-    listed = products.select(F.trim("product_name").alias("name")).dropna().distinct()
-    nodes = materialize(listed.withColumn("id", F.monotonically_increasing_id()))
+    nodes = with_ids(products.select(F.trim("product_name").alias("name")).dropna().distinct())
 
     def node(id_column: str, name_column: str) -> DataFrame:
         return nodes.select(F.col("id").alias(id_column), F.col("name").alias(name_column))

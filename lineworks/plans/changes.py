@@ -4,12 +4,14 @@ A change refers to the records with its trimmed machine, start and end. Of sever
 the last received wins, and of those the greatest id.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lineworks.functions.clock import start_date
 from lineworks.functions.rules import present
 from lineworks.operators.skew import join_lookup
 from lineworks.schema import END, FACT_COLUMNS, RECORD_KEY, START
+from lineworks.sources.tables import Folder
 
 PRECEDENCE = ["received_at", "change_id"]
 
@@ -36,3 +38,19 @@ def apply_changes(records: DataFrame, winners: DataFrame) -> DataFrame:
     untouched = join_lookup(records.withColumn("trimmed_machine", key), changed, changed.columns, "left_anti")
     carried = winners.where(~is_withdrawal()).select(*FACT_COLUMNS, "change_id")
     return carried.unionByName(untouched.drop("trimmed_machine"), allowMissingColumns=True)
+
+
+def change_latency(changes: DataFrame) -> DataFrame:
+    """Per kind, the changes by calendar days from a record's start to their receipt, and the share received by then.
+
+    This tells how far back a reload has to reach, and when a day's figures can be called final.
+    """
+    days_late = F.datediff(F.col("received_at").cast("date"), start_date()).alias("days_late")
+    of_kind = Window.partitionBy("change_kind")
+    share = F.sum("change_count").over(of_kind.orderBy("days_late")) / F.sum("change_count").over(of_kind)
+    days = changes.where(has_key()).groupBy("change_kind", days_late)
+    return days.agg(F.count_distinct("change_id").alias("change_count")).withColumn("cumulative_share", share)
+
+
+def query_change_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_latency(Folder(spark, data_dir).changes)

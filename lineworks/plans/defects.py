@@ -12,7 +12,8 @@ from lineworks.functions.names import is_padded, trimmed
 from lineworks.functions.states import is_planned
 from lineworks.operators import checks
 from lineworks.operators.frames import union_all
-from lineworks.schema import END, FACT, FACT_COLUMNS, MACHINES, PAIR, PRODUCTS, RECORD_KEY, START, TARGETS
+from lineworks.plans.cleaning import trim_names
+from lineworks.schema import END, FACT, FACT_COLUMNS, MACHINES, PAIR, PRODUCTS, RECORD_KEY, START, STATE, TARGETS, TOTAL
 from lineworks.sources.tables import Folder
 
 INTENDED_KEYS = {MACHINES: ["machine_name"], PRODUCTS: ["product_name"], TARGETS: PAIR, FACT: RECORD_KEY}
@@ -60,6 +61,32 @@ def duplicate_group_count(fact: DataFrame, collation: str | None = None) -> Data
     return duplicate_rows(fact, collation).agg(F.count("*").alias("duplicate_groups"))
 
 
+def conflicting_records(fact: DataFrame) -> DataFrame:
+    """Stretches of a machine's time that were logged more than once with different values.
+
+    Removing duplicates leaves these behind, and each version is counted by the measures. Names are trimmed.
+    `differing_columns` lists where the versions disagree; a null disagrees with any value.
+    """
+
+    def differs(name):
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    values = [name for name in FACT_COLUMNS if name not in RECORD_KEY]
+    # Text is compared by its hash, so that the shuffle is narrow and the aggregation needs no sort.
+    hashed = {name: F.when(rules.present(name), F.xxhash64(name)) for name in (STATE, "product")}
+    return (
+        trim_names(fact.where(rules.present(*RECORD_KEY)))
+        .withColumns(hashed)
+        .groupBy(*RECORD_KEY)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.concat_ws(",", *(F.when(differs(name), name) for name in values)).alias("differing_columns"),
+            (F.max(TOTAL) - F.min(TOTAL)).alias("output_spread"),
+        )
+        .where(F.col("differing_columns") != "")
+    )
+
+
 def duplicate_machine_keys(machines: DataFrame, collation: str | None = None) -> DataFrame:
     return checks.repeated_keys(machines, INTENDED_KEYS[MACHINES], collation)
 
@@ -171,6 +198,10 @@ def query_duplicate_group_count(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicate_group_count(Folder(spark, data_dir).fact)
 
 
+def query_conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicting_records(Folder(spark, data_dir).fact)
+
+
 def query_duplicate_machine_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_machine_keys(Folder(spark, data_dir).machines)
 

@@ -158,14 +158,17 @@ def downtime_pareto(fact: DataFrame) -> DataFrame:
         .groupBy(*map(trimmed, PAIR))
         .agg(F.sum("duration").alias("downtime_min"))
     )
-    ties = pairs.groupBy("downtime_min").agg(F.count("*").alias("pairs"), F.sum("downtime_min").alias("minutes"))
-    ranked = running_totals(ties, [], F.desc("downtime_min"), ["pairs", "minutes"]).select(
+    # Equal durations summed in another order may differ in their last bits, and should still tie.
+    pairs = pairs.withColumn("level", F.round("downtime_min", 9))
+    ties = pairs.groupBy("level").agg(F.count("*").alias("pairs"), F.sum("downtime_min").alias("minutes"))
+    levels = materialize(running_totals(ties, [], F.desc("level"), ["pairs", "minutes"]))
+    return join_lookup(pairs, levels, ["level"]).select(
+        *PAIR,
         "downtime_min",
         (F.col("running_pairs") - F.col("pairs") + 1).alias("downtime_rank"),
         (F.col("downtime_min") / F.col("all_minutes")).alias("downtime_share"),
         (F.col("running_minutes") / F.col("all_minutes")).alias("cumulative_share"),
     )
-    return join_lookup(pairs, materialize(ranked), ["downtime_min"]).select(*PAIR, *ranked.columns)
 
 
 def query_oee_machine_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """What a CSV export holds, and what loading it would do, before anything is loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lineworks.functions.cells import inferred_type, read_cell, read_decimal, read_text
 from lineworks.functions.clock import start_date
+from lineworks.functions.names import trimmed
+from lineworks.functions.states import is_planned
 from lineworks.operators.frames import as_rows, union_all
-from lineworks.schema import END, FACT, FACT_COLUMNS, START, TARGETS, schema_of
+from lineworks.plans.cleaning import usable_rates
+from lineworks.schema import END, FACT, FACT_COLUMNS, PAIR, START, TARGETS, schema_of
 from lineworks.sources.csv_files import csv_scan, normalize_column_names, parse_timestamps, read_cells
 from lineworks.sources.line_archive import SHEETS, exported_records, is_data_line, is_header, line_fields, read_sheet
 from lineworks.sources.tables import Folder
@@ -93,6 +98,31 @@ def export_table_diff(fact: DataFrame, exported: DataFrame) -> DataFrame:
     )
 
 
+def target_speed_changes(fact: DataFrame, targets: DataFrame, exported_targets: DataFrame) -> DataFrame:
+    """The pairs whose highest positive rate the export would add, remove or change.
+
+    Targets carry no dates, so a load restates all history; `expected_output_change` says by how much.
+    """
+    old, new = F.col("old_rate"), F.col("new_rate")
+    planned = fact.where(is_planned()).groupBy(*map(trimmed, PAIR)).agg(F.sum("duration").alias("planned_min"))
+    return (
+        usable_rates(targets)
+        .withColumnRenamed("rate", "old_rate")
+        .join(usable_rates(exported_targets).withColumnRenamed("rate", "new_rate"), PAIR, "full")
+        .where(~old.eqNullSafe(new))
+        .withColumn("change", F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed"))
+        .join(planned, PAIR, "left")
+        .fillna({"planned_min": 0})
+        .withColumn("expected_output_change", F.col("planned_min") * (F.zeroifnull(new) - F.zeroifnull(old)) / 60 + 0.0)
+    )
+
+
+def query_target_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Folder(spark, data_dir)
+    exported = read_sheet(tables.export_lines, TARGETS, partial(csv_scan, schema=schema_of(TARGETS)))
+    return target_speed_changes(tables.fact, tables.targets, exported)
+
+
 def query_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported target speeds, read without a schema."""
     return read_sheet(Folder(spark, data_dir).export_lines, TARGETS, csv_scan)

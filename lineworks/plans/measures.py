@@ -7,8 +7,8 @@ rounded or capped, and a sum without any term is null.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.functions.figures import minutes_in, ratio
-from lineworks.functions.states import CHANGEOVER, MAINTENANCE, in_state, is_down, is_planned
+from lineworks.functions.figures import minutes_in, ratio, sum_or_zero
+from lineworks.functions.states import CHANGEOVER, MAINTENANCE, NO_ORDER, in_state, is_down, is_planned
 from lineworks.operators.skew import join_lookup
 from lineworks.plans.cleaning import clean_fact, clean_target_speeds
 from lineworks.schema import GOOD, PAIR, STATE, TOTAL
@@ -40,6 +40,19 @@ def output_by_category(clean: DataFrame) -> DataFrame:
     )
 
 
+def stopped_output(clean: DataFrame) -> DataFrame:
+    """The machines that booked units while down or without an order, and what share of their output that is."""
+    while_stopped = in_state(CHANGEOVER, MAINTENANCE, NO_ORDER) & (F.col(TOTAL) > 0)
+    units = sum_or_zero(TOTAL, while_stopped)
+    machines = clean.groupBy("machine").agg(
+        F.count_if(while_stopped).alias("record_count"),
+        units.alias("stopped_output"),
+        F.sum(TOTAL).alias("total_output"),
+        ratio(units, F.sum(TOTAL)).alias("stopped_share"),
+    )
+    return machines.where(F.col("record_count") > 0)
+
+
 def downtime_breakdown(clean: DataFrame) -> DataFrame:
     """One row: changeover and maintenance minutes, their sum in hours, and each one's fraction of it."""
     changeover, maintenance = minutes_in(in_state(CHANGEOVER)), minutes_in(in_state(MAINTENANCE))
@@ -107,6 +120,10 @@ def query_output_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return output_by_category(clean_fact(Folder(spark, data_dir).fact))
 
 
+def query_stopped_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stopped_output(clean_fact(Folder(spark, data_dir).fact))
+
+
 def query_downtime_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime_breakdown(clean_fact(Folder(spark, data_dir).fact))
 

@@ -1,7 +1,7 @@
 """The seven OK-or-ERROR checks on the raw log, singly, together and by day.
 
-All of them sum the same per-record defect counts. Spark prunes the counts and joins that a check does
-not use, so a single check reads only its own columns and the whole scorecard reads the log once.
+Text compares exactly and untrimmed unless a `collation` is given, and repeated rows each count. A name
+is unknown if it is null or missing from its list.
 """
 
 from collections.abc import Mapping, Sequence
@@ -97,23 +97,33 @@ def check_product_fk(fact: DataFrame, products: DataFrame, collation: str | None
 
 
 def _check_listed(fact: DataFrame, name: str, listing: DataFrame, collation: str | None) -> DataFrame:
-    names = flag_unlisted(fact.groupBy(name).count(), name, listing, f"{name}_name", "unlisted", collation)
-    return _verdicts(names, {f"unknown_{name}": sum_or_zero("count", F.col("unlisted"))})
+    check = f"unknown_{name}"
+    return _verdicts(_unknown_names(fact, name, listing, (), collation), {check: sum_or_zero(check)})
+
+
+def _unknown_names(
+    fact: DataFrame, name: str, listing: DataFrame, by: Sequence[Column], collation: str | None
+) -> DataFrame:
+    """Partial counts `unknown_<name>` per `by`. The list is joined once each name is down to a few rows."""
+    names = fact.groupBy(name, *by).agg(F.count("*").alias(f"unknown_{name}"))
+    flagged = flag_unlisted(names, name, listing, f"{name}_name", "unlisted", collation)
+    return flagged.where("unlisted").drop(name, "unlisted")
 
 
 def _defect_counts(
     fact: DataFrame, machines: DataFrame, products: DataFrame, by: Sequence[Column] = (), collation: str | None = None
 ) -> DataFrame:
-    """`row_count` and the count of every check per machine, product and `by`.
+    """Partial counts of the log's rows and of every check, per `by`.
 
-    The lists are joined last, when each name is down to a few rows.
+    Whole records are read and shuffled once, to find the copies; the rules are counted on the way. The two
+    reference checks read one column each, since regrouping the shuffled records by name would cost more.
     """
     record = [collated(F.col(name), collation if name in _TEXT_COLUMNS else None).alias(name) for name in FACT_COLUMNS]
     copies = F.col("copies")
-    counts = (
+    in_records = (
         fact.groupBy(*record)
         .agg(F.count("*").alias("copies"), _padded_cells(*PAIR))
-        .groupBy(*PAIR, *by)
+        .groupBy(*by)
         .agg(
             F.sum(copies).alias("row_count"),
             sum_or_zero(copies, rules.has_missing_value()).alias("null_rows"),
@@ -123,10 +133,8 @@ def _defect_counts(
             F.sum("padded_cells").alias("padded_cells"),
         )
     )
-    for name, listing in (("machine", machines), ("product", products)):
-        flagged = flag_unlisted(counts, name, listing, f"{name}_name", "unlisted", collation)
-        counts = flagged.withColumn(f"unknown_{name}", F.when(F.col("unlisted"), F.col("row_count"))).drop("unlisted")
-    return counts
+    lists = {"machine": machines, "product": products}
+    return union_all([in_records, *(_unknown_names(fact, name, lists[name], by, collation) for name in lists)])
 
 
 def quality_scorecard(

@@ -1,15 +1,20 @@
-"""Help with mistyped machine and product names."""
+"""Help with mistyped machine names, product names and state labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.names import folded
 from lineworks.functions.rules import present
+from lineworks.functions.states import CHANGEOVER, MAINTENANCE, NO_ORDER, UNCLASSIFIED, is_running
+from lineworks.operators.checks import flag_unlisted
 from lineworks.operators.frames import union_all
 from lineworks.operators.graphs import connected_components
-from lineworks.operators.typos import closest_matches, single_typo_links
+from lineworks.operators.skew import join_lookup
+from lineworks.operators.typos import MAX_DISTANCE, closest_matches, single_typo_links
+from lineworks.plans.cleaning import trim_names
+from lineworks.schema import PAIR, STATE
 from lineworks.sources.tables import Folder
-from lineworks.workspace import materialize
+from lineworks.workspace import materialize, run_concurrently, with_ids
 
 
 def orphan_name_suggestions(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
@@ -17,24 +22,23 @@ def orphan_name_suggestions(fact: DataFrame, machines: DataFrame, products: Data
 
     The distance ignores case, so a name that differs only in case is suggested at distance 0.
     """
-    return union_all([_suggestions(fact, "machine", machines), _suggestions(fact, "product", products)])
+    lists = {"machine": machines, "product": products}
+    return union_all(run_concurrently(fact.sparkSession, lambda kind: _suggestions(fact, kind, lists[kind]), lists))
 
 
 def _suggestions(fact: DataFrame, kind: str, listing: DataFrame) -> DataFrame:
-    listed = listing.where(present(f"{kind}_name")).select(F.trim(f"{kind}_name").alias("label"))
-    orphans = materialize(
-        fact.where(present(kind))
-        .groupBy(F.trim(kind).alias("orphan_name"))
-        .agg(F.count("*").alias("record_count"))
-        .join(listed, F.col("orphan_name") == F.col("label"), "left_anti")
-        .withColumn("text", F.lower("orphan_name"))
-    )
-    matches = closest_matches(orphans, listed.distinct().withColumn("text", F.lower("label")))
-    return orphans.join(matches, "text", "left").select(
+    names = listing.select(F.trim(f"{kind}_name").alias("name")).dropna().distinct()
+    # Ids rise with the names, so the least id is the first name.
+    listed = with_ids(names.orderBy("name")).withColumn("text", F.lower("name"))
+    used = fact.where(present(kind)).groupBy(F.trim(kind).alias("name")).agg(F.count("*").alias("record_count"))
+    unlisted = flag_unlisted(used, "name", listed, "name", "unlisted").where("unlisted")
+    orphans = with_ids(unlisted).withColumn("text", F.lower("name"))
+    suggestions = listed.select(F.col("id").alias("match_id"), F.col("name").alias("suggestion"))
+    return orphans.join(closest_matches(orphans, listed).join(suggestions, "match_id"), "id", "left").select(
         F.lit(kind).alias("name_kind"),
-        "orphan_name",
+        F.col("name").alias("orphan_name"),
         "record_count",
-        F.col("label").alias("suggestion"),
+        "suggestion",
         F.col("distance").alias("edit_distance"),
     )
 
@@ -49,12 +53,11 @@ def machine_name_clusters(fact: DataFrame, machines: DataFrame, targets: DataFra
         machines.select(F.col("machine_name").alias("machine"), F.lit(0).alias("count")),
         targets.select("machine", F.lit(0).alias("count")),
     ]
-    spellings = materialize(
+    spellings = with_ids(
         union_all(mentions)
         .groupBy(folded("machine").alias("text"))
         .agg(F.sum("count").alias("record_count"))
         .where(F.col("text") != "")
-        .withColumn("id", F.monotonically_increasing_id())
     )
     components = connected_components(single_typo_links(spellings)).withColumnRenamed("node", "id")
     members = spellings.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -67,6 +70,46 @@ def machine_name_clusters(fact: DataFrame, machines: DataFrame, targets: DataFra
     )
 
 
+def state_label_suggestions(fact: DataFrame) -> DataFrame:
+    """Labels that count as running only because they misspell another state, with the time that they misplace."""
+    spelling = folded(STATE)
+    suggestion = F.when(spelling == UNCLASSIFIED, UNCLASSIFIED)
+    for label in (CHANGEOVER, MAINTENANCE, NO_ORDER):
+        suggestion = suggestion.when(F.levenshtein(spelling, F.lit(label.lower()), MAX_DISTANCE) >= 0, label)
+    return (
+        fact.where(is_running())
+        .groupBy(STATE)
+        .agg(F.count("*").alias("record_count"), F.sum("duration").alias("misplaced_min"))
+        # A filter on the suggestion would be moved below the aggregation, and computed for every record.
+        .select(STATE, F.explode(F.array_compact(F.array(suggestion))).alias("suggestion"), "record_count", "misplaced_min")
+    )
+
+
+def repair_spellings(fact: DataFrame, machines: DataFrame, products: DataFrame, max_distance: int = 1) -> DataFrame:
+    """The log with trimmed names and the suggested names and labels put in. `repairs` counts a row's changed cells.
+
+    A name is replaced only within `max_distance` edits. Check `orphan_name_suggestions` first, and list any
+    new machine whose name resembles an old one.
+    """
+    suggested = materialize(orphan_name_suggestions(fact, machines, products).where(F.col("edit_distance") <= max_distance))
+    fixes = {kind: suggested.where(F.col("name_kind") == kind).withColumnRenamed("orphan_name", kind) for kind in PAIR}
+    fixes[STATE] = materialize(state_label_suggestions(fact))
+    repaired = trim_names(fact).withColumn("repairs", F.lit(0))
+    for name, fix in fixes.items():
+        replaced = {name: F.coalesce("suggestion", name), "repairs": F.col("repairs") + present("suggestion").cast("int")}
+        repaired = join_lookup(repaired, fix.select(name, "suggestion"), [name]).withColumns(replaced).drop("suggestion")
+    return repaired.select(*fact.columns, "repairs")
+
+
+def query_state_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_label_suggestions(Folder(spark, data_dir).fact)
+
+
+def query_repair_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Folder(spark, data_dir)
+    return repair_spellings(tables.fact, tables.machines, tables.products)
+
+
 def query_orphan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Folder(spark, data_dir)
     return orphan_name_suggestions(tables.fact, tables.machines, tables.products)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from lineworks.operators.frames import column
-from lineworks.workspace import runs_on_one_machine
+from lineworks.workspace import is_local
 
 URL_SETTING = "spark.lineworks.jdbc.url"
 BATCH_ROWS = 1000
@@ -61,12 +61,12 @@ def even_ranges(rows: DataFrame, count: int = CONNECTIONS, quote: str = '"') ->
 def configured_url(spark: SparkSession) -> str:
     """The database that `spark.lineworks.jdbc.url` names.
 
-    On one machine it may be unset, which gives a new embedded Derby database. That needs no server, but
+    In local mode it may be unset, which gives a new embedded Derby database. That needs no server, but
     only this process can see it, so it is no use on a cluster.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return url
-    if not runs_on_one_machine(spark):
+    if not is_local(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     folder = tempfile.mkdtemp(prefix="lineworks-derby-")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")

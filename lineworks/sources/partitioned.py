@@ -49,13 +49,15 @@ class PartitionedTable:
         labels = rows.select(self.partition_value.alias(self.partition_name)).select(self._label()).distinct()
         return [label for (label,) in labels.collect()]
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, "static")
+    def create(self, rows: DataFrame) -> None:
+        """Write the first rows of the table."""
+        if not self.read().isEmpty():
+            raise FileExistsError(f"{self.path} already holds rows.")
+        self._write(rows)
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make `rows`, which do not read this table, the content of `partitions`. Safe to repeat."""
-        for emptied in set(partitions) - self._write(rows, "dynamic"):
+        for emptied in set(partitions) - self._write(rows):
             folder = f"{self.path}/{self.partition_name}={emptied}"
             self._no_rows().drop(self.partition_name).write.mode("overwrite").parquet(folder)
 
@@ -91,12 +93,12 @@ class PartitionedTable:
             self._mark("applied", batch_id)
         return batch_id
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> set[str]:
+    def _write(self, rows: DataFrame) -> set[str]:
         written = Observation()
         # Rebalancing gives a small partition one file and splits a hot one over many tasks.
         balanced = self._with_partition(rows).hint("rebalance", self.partition_name)
         writer = balanced.observe(written, F.collect_set(self._label()).alias("partitions")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(self.partition_name).parquet(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_name).parquet(self.path)
         return set(written.get["partitions"])
 
     def _no_rows(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live figures for the shop floor."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,17 +60,17 @@ def track_machine_performance(
     """
     schema = StructType.fromDDL("machine string, total_output bigint, expected_output double, performance double")
     table = PartitionedTable(records.sparkSession, f"{folder}/table", schema, *by_machine())
-    clean_targets = clean_target_speeds(targets)
+    sum_batch = partial(machine_sums, clean_targets=clean_target_speeds(targets))
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    def add_batch(batch_sums: DataFrame, batch_id: int) -> None:
         def add(stored: DataFrame) -> DataFrame:
-            machines = union_all([stored, machine_sums(batch, clean_targets)]).groupBy("machine")
+            machines = union_all([stored, batch_sums]).groupBy("machine")
             sums = machines.agg(*(F.sum(name).alias(name) for name in ("total_output", "expected_output")))
             return sums.withColumn("performance", performance())
 
-        table.rewrite(table.partitions_of(batch), add, batch_id)
+        table.rewrite(table.partitions_of(batch_sums), add, batch_id)
 
-    return StreamJob([for_each_batch(trim_names(records), add_batch, folder, every)], table.read)
+    return StreamJob([for_each_batch(trim_names(records), add_batch, folder, every, sum_batch)], table.read)
 
 
 def query_stream_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:

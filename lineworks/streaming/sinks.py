@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lineworks.sources.partitioned import PartitionedTable
-from lineworks.workspace import runs_on_one_machine
+from lineworks.workspace import is_local
 
 # State that no watermark trims has to live on disk, and be checkpointed by increments.
 _STATE_SETTINGS = {
@@ -55,7 +55,7 @@ def by_machine() -> tuple[str, Column]:
 def _start(rows: DataFrame, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     spark = rows.sparkSession
     defaults = dict(_STATE_SETTINGS)
-    if runs_on_one_machine(spark):
+    if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -77,20 +77,24 @@ def append_rows(rows: DataFrame, folder: str, every: str | None) -> StreamJob:
 
 
 def for_each_batch(
-    rows: DataFrame, action: Callable[[DataFrame, int], None], folder: str, every: str | None
+    rows: DataFrame,
+    action: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Pass each batch of new or updated rows to `action`, which may see the last batch again after a stop."""
+    """Pass each batch of new or updated rows to `action`, which may see the last batch again after a stop.
 
-    def with_batch_cached(batch: DataFrame, batch_id: int) -> None:
-        # A batch can claim a sort order on columns that it no longer has, and Spark then fails to read it
-        # from the cache. Adding a column makes Spark work the order out afresh.
-        cached = batch.withColumn("_batch_id", F.lit(batch_id)).persist()
-        try:
-            action(cached.drop("_batch_id"), batch_id)
-        finally:
-            cached.unpersist()
+    The batch is put through `condense` and written down first, so that `action` can read it several times
+    without reading the source or updating the stream's state again.
+    """
+
+    def with_batch_written(batch: DataFrame, batch_id: int) -> None:
+        condensed = condense(batch)
+        condensed.write.mode("overwrite").parquet(f"{folder}/batch")
+        action(rows.sparkSession.read.schema(condensed.schema).parquet(f"{folder}/batch"), batch_id)
 
-    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(with_batch_cached), folder, every)
+    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(with_batch_written), folder, every)
 
 
 def keep_latest(

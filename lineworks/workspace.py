@@ -12,12 +12,14 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CONCURRENT_JOBS = 6
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def is_local(spark: SparkSession) -> bool:
+    """True when all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,7 +27,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not runs_on_one_machine(spark):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lineworks-"))
         root = context.getCheckpointDir()
@@ -51,6 +53,11 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return written, observation.get
 
 
+def with_ids(rows: DataFrame) -> DataFrame:
+    """Add a unique `id` that rises in row order. The rows are materialized, so no recomputation can change it."""
+    return materialize(rows.withColumn("id", F.monotonically_increasing_id()))
+
+
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply `action`, which runs Spark jobs, to several items at once so that small jobs fill idle cores."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -35,6 +35,20 @@ def test_a_merge_writes_only_the_days_it_changes(spark, tmp_path):
     assert untouched and files_of(table, "2024-03-01") == untouched
 
 
+def test_the_quarantine_keeps_what_earlier_merges_set_aside(spark, tmp_path):
+    table = incremental.store_fact(frame(spark, FACT, [FIRST]), str(tmp_path / "log"))
+    for change_ids in ([1, 1], [2], [2, 3]):
+        changes = frame(spark, CHANGES, [(change_id, RECEIVED, "upsert", *UNTIMED) for change_id in change_ids])
+        incremental.merge_changes(table, changes, str(tmp_path / "quarantine"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("change_id"), [(1,), (2,), (3,)])
+
+
+def test_a_stored_log_is_not_started_twice(spark, tmp_path):
+    incremental.store_fact(frame(spark, FACT, [FIRST]), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        incremental.store_fact(frame(spark, FACT, [SECOND]), str(tmp_path))
+
+
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = incremental.store_fact(frame(spark, FACT, [FIRST, SECOND]), str(tmp_path / "log"))
     with pytest.raises(Exception, match="stopped"):
@@ -68,12 +82,13 @@ def test_a_reload_empties_days_that_the_export_lacks_and_sets_strays_aside(spark
     for _ in range(2):
         incremental.reload_days(table, exported, date(2024, 3, 2), date(2024, 3, 3), str(tmp_path / "quarantine"))
         assert_same_rows(table.read().drop("change_id"), [FIRST, recounted, recounted, UNTIMED])
-        assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), [stray, UNTIMED])
+        assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).drop("period"), [stray, UNTIMED])
     assert untouched and files_of(table, "2024-03-01") == untouched
 
 
 def test_the_summary_updates_inserts_and_deletes_only_touched_days(spark, tmp_path):
     fact = frame(spark, FACT, [FIRST, SECOND, record("Mixer", "2024-03-02 08:00"), THIRD])
+    log = incremental.store_fact(fact, str(tmp_path / "log"))
     summary = incremental.store_summary(fact, str(tmp_path / "summary"))
     untouched = files_of(summary, "2024-03-01")
     changes = [
@@ -82,7 +97,7 @@ def test_the_summary_updates_inserts_and_deletes_only_touched_days(spark, tmp_pa
         (3, RECEIVED, "upsert", *record(start="2024-03-04 12:00")),
     ]
     for _ in range(2):
-        incremental.refresh_summary(summary, fact, frame(spark, CHANGES, changes))
+        incremental.refresh_summary(summary, log.read, frame(spark, CHANGES, changes))
         assert_same_rows(
             summary.read().select("machine", F.day("start_date"), "record_count", "refreshed"),
             [("Oven", 1, 1, False), ("Oven", 2, 2, True), ("Mixer", 2, 1, False), ("Oven", 4, 1, True)],

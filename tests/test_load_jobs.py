@@ -1,13 +1,11 @@
 """Loading, auditing and refreshing: what is written, and what happens when something is missing or fails."""
 
 import logging
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lineworks.jobs import audit, load, refresh, validate, verify
-from lineworks.operators.frames import small_frame
 from lineworks.plans import cleaning
 from lineworks.plans.profiling import schema_report
 from lineworks.schema import FACT, FACT_COLUMNS, MACHINES, PRODUCTS, TARGETS

@@ -31,13 +31,24 @@ def test_no_python_no_cross_join_and_no_window_over_everything(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["quality_scorecard", "daily_quality_trend", "cleaning_impact", "machine_performance", "oee_machine_day"]
-    + ["measure_rollup", "timeline_coverage", "null_profile", "distinct_profile_approx", "frequent_values_approx"],
+    ["cleaning_impact", "machine_performance", "oee_machine_day", "measure_rollup", "timeline_coverage"]
+    + ["null_profile", "distinct_profile_approx", "frequent_values_approx"],
 )
 def test_the_log_is_read_once(plan_of, name):
     assert plan_of(name).count("fact_oee.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["quality_scorecard", "daily_quality_trend"])
+def test_the_scorecard_reads_and_shuffles_whole_records_once(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("fact_oee.parquet") == 3 and len(re.findall("ReadSchema:.*duration", plan)) == 1
+    assert len(re.findall(r"hashpartitioning\(machine.*product", plan)) == 1
+
+
+def test_exploded_spellings_are_never_broadcast(plan_of):
+    assert not re.search(r"BroadcastHashJoin \[(remnant|piece)", plan_of("orphan_name_suggestions", "simple"))
+
+
 def test_performance_reads_no_times_and_sums_before_it_joins(plan_of):
     assert "datetime" not in plan_of("machine_performance")
     assert "partial_sum(totalbiscuitsmade" in plan_of("machine_performance", "simple").split("Join")[1]

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
+from lineworks.functions.states import MAINTENANCE
 from lineworks.operators.typos import SHORT_TEXT
-from lineworks.plans.spellings import machine_name_clusters, orphan_name_suggestions
+from lineworks.plans.spellings import machine_name_clusters, orphan_name_suggestions, repair_spellings
 from lineworks.schema import FACT, MACHINES, PRODUCTS, TARGETS
 from tests.comparison import assert_same_rows
 from tests.samples import frame, record
@@ -81,3 +82,16 @@ def test_clusters_follow_chains_of_single_typos(spark, seed):
         frame(spark, FACT, map(record, [*used, None, "  "])), frame(spark, MACHINES, zip(listed)), frame(spark, TARGETS, zip(rated))
     )
     assert_same_rows(clusters, expected)
+
+
+def test_repairs_replace_only_close_spellings_and_keep_every_row(spark):
+    cases = [
+        (record(" Oven ", product="Wafer"), record(), 0),
+        (record("OVEN", product="Wafr", state="pm (maintenence) "), record(state=MAINTENANCE), 3),
+        *[(record("Oven\t"), record(), 1)] * 2,
+        (record("Ovum", product="Scone", state="10"), record("Ovum", product="Scone", state="10"), 0),
+        ((None,) * 8, (None,) * 8, 0),
+    ]
+    lists = frame(spark, MACHINES, [("Oven ",), ("Oven",)]), frame(spark, PRODUCTS, [("Wafer",)])
+    repaired = repair_spellings(frame(spark, FACT, [logged for logged, _, _ in cases]), *lists)
+    assert_same_rows(repaired, [(*expected, repairs) for _, expected, repairs in cases])

@@ -7,6 +7,8 @@ import pytest
 from lineworks.functions.states import CHANGEOVER, MAINTENANCE, NO_ORDER
 from lineworks.operators import checks
 from lineworks.plans import cleaning, defects, measures, profiling, scorecard
+from lineworks.plans.effectiveness import downtime_pareto
+from lineworks.plans.speeds import demonstrated_speed
 from lineworks.schema import FACT, MACHINES, PRODUCTS, TARGETS
 from tests.comparison import assert_same_rows, tuples
 from tests.samples import RUNNING, frame, record
@@ -136,3 +138,11 @@ def test_cleaning_drops_only_what_it_is_asked_to_and_is_idempotent(fact, drop_du
     cleaned = cleaning.clean_fact(fact, drop_duplicates, drop_invalid)
     assert cleaned.count() == rows
     assert_same_rows(cleaning.clean_fact(cleaned, drop_duplicates, drop_invalid), cleaned)
+
+
+def test_rounding_noise_in_decimal_durations_decides_nothing(spark, targets):
+    stops = [("Oven", 0.1), ("Oven", 0.2), ("Mixer", 0.3)]
+    fact = frame(spark, FACT, [record(machine, minutes=minutes, state=MAINTENANCE) for machine, minutes in stops])
+    assert_same_rows(downtime_pareto(fact).select("downtime_rank", "cumulative_share"), [(1, 1.0)] * 2)
+    fact = frame(spark, FACT, [record(minutes=minutes, total=total) for minutes, total in [(0.3, 3), (0.1, 2), (0.2, 6)]])
+    assert demonstrated_speed(fact, targets).first().speed_p50 == 600
