@@ -35,33 +35,36 @@ _STREAMS: dict[str, Callable] = {
     ),
 }
 
+_ARGUMENTS = {
+    "export": {"help": "folder with the sub-folders fact, machine, product and target_speeds of CSV files"},
+    "database": {"help": "database in the Spark catalog"},
+    "url": {"help": "JDBC address"},
+    "output": {"help": "folder to write to"},
+    "figures": {"help": "CSV file of scope, subject, measure, shown_value and decimals"},
+    "log": {"help": "folder of the stored log"},
+    "changes": {"help": "Parquet table of changes"},
+    "sheet": {"help": "CSV files of exported records"},
+    "first": {"help": "first start date to replace", "type": date.fromisoformat},
+    "last": {"help": "last start date to replace", "type": date.fromisoformat},
+    "quarantine": {"help": "folder for the rows that are set aside"},
+    "tables": {"help": "folder of <table>.parquet inputs; for csv_ingest, of CSV files"},
+    "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "stream": {"choices": sorted(_STREAMS)},
+    "--summary": {"help": "folder of a machine-day summary to keep in step with the log"},
+    "--every": {"help": "interval such as '1 minute'; without it, work off the backlog and end"},
+    "--save": {"help": f"write the whole result here as Parquet, not {SHOWN_ROWS} rows to the screen"},
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lineworks", description="Load, audit and measure a machine-state log.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, *arguments: str) -> None:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        for argument in arguments:
-            subparser.add_argument(argument, **meanings[argument])
-        return subparser
+        for argument in (*arguments, "--save"):
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    meanings = {
-        "export": {"help": "folder with the sub-folders fact, machine, product and target_speeds of CSV files"},
-        "database": {"help": "database in the Spark catalog"},
-        "url": {"help": "JDBC address"},
-        "output": {"help": "folder to write to"},
-        "figures": {"help": "CSV file of scope, subject, measure, shown_value and decimals"},
-        "log": {"help": "folder of the stored log"},
-        "changes": {"help": "Parquet table of changes"},
-        "sheet": {"help": "CSV files of exported records"},
-        "first": {"help": "first start date to replace", "type": date.fromisoformat},
-        "last": {"help": "last start date to replace", "type": date.fromisoformat},
-        "quarantine": {"help": "folder for the rows that are set aside"},
-        "tables": {"help": "folder of <table>.parquet inputs; for csv_ingest, of CSV files"},
-        "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
-        "stream": {"choices": sorted(_STREAMS)},
-    }
     command("load", "Load a CSV export into catalog tables.", "export", "database")
     command("load-external", "Load a CSV export into a JDBC database and read it back.", "export", "url")
     command("audit", "List every data-quality finding.", "database")
@@ -70,14 +73,11 @@ def _parser() -> argparse.ArgumentParser:
     command("reconcile", "Compare the measures with a dashboard's figures.", "database", "figures")
     command("refresh", "Load an export and save its scorecard and measures; resumable.", "export", "database")
     command("validate", "Split the log into accepted rows and a quarantine.", "database", "output")
-    command("store", "Start a date-partitioned log from the loaded one.", "database", "log")
-    command("merge", "Apply changes to the stored log.", "log", "changes", "quarantine")
+    command("store", "Start a date-partitioned log from the loaded one.", "database", "log", "--summary")
+    command("merge", "Apply changes to the stored log.", "log", "changes", "quarantine", "--summary")
     command("reload", "Replace some days of the stored log.", "log", "sheet", "first", "last", "quarantine")
     command("query", "Run any report, model or job on a folder of Parquet tables.", "query", "tables")
-    stream = command("stream", "Start or resume a streaming job.", "stream", "tables", "output")
-    stream.add_argument("--every", help="interval such as '1 minute'; without it, work off the backlog and end")
-    for subparser in commands.choices.values():
-        subparser.add_argument("--save", help=f"write the whole result here as Parquet, not {SHOWN_ROWS} rows to the screen")
+    command("stream", "Start or resume a streaming job.", "stream", "tables", "output", "--every")
     return parser
 
 
@@ -95,17 +95,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "verify":
             return verify.measure_verification_run(spark, args.database, args.output)
         case "reconcile":
-            figures = verify.read_dashboard_figures(spark, args.figures)
-            return verify.dashboard_reconciliation(clean_fact(loaded.fact), clean_target_speeds(loaded.targets), figures)
+            cleaned = clean_fact(loaded.fact), clean_target_speeds(loaded.targets)
+            return verify.dashboard_reconciliation(*cleaned, verify.read_dashboard_figures(spark, args.figures))
         case "refresh":
             return refresh.export_to_measures_refresh(spark, args.export, args.database)
         case "validate":
             return validate.fact_validate_quarantine(loaded.fact, loaded.machines, loaded.products, args.output)
         case "store":
-            return incremental.daily_totals(incremental.store_fact(loaded.fact, args.log).read())
+            stored = incremental.store_fact(loaded.fact, args.log)
+            if args.summary:
+                incremental.store_summary(stored.read(), args.summary)
+            return incremental.daily_totals(stored.read())
         case "merge":
-            stored = incremental.fact_table(spark, args.log)
-            incremental.merge_changes(stored, spark.read.parquet(args.changes), args.quarantine)
+            stored, changes = incremental.fact_table(spark, args.log), spark.read.parquet(args.changes)
+            incremental.merge_changes(stored, changes, args.quarantine)
+            if args.summary:
+                incremental.refresh_summary(incremental.summary_table(spark, args.summary), stored.read, changes)
             return incremental.daily_totals(stored.read())
         case "reload":
             stored, exported = incremental.fact_table(spark, args.log), csv_scan(spark, args.sheet, schema_of(FACT))

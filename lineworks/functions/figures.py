@@ -13,6 +13,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def summed(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
     """The sum of `value` over the rows that meet `where`; a sum of nothing is 0."""
     value = F.col(value) if isinstance(value, str) else value

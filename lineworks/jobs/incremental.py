@@ -16,9 +16,8 @@ from lineworks.functions.names import trimmed
 from lineworks.operators.skew import join_lookup
 from lineworks.plans.changes import apply_changes, has_key, winning_changes
 from lineworks.schema import FACT, GOOD, TOTAL, schema_of
-from lineworks.sources import files
 from lineworks.sources.line_archive import exported_records
-from lineworks.sources.partitioned import PartitionedTable
+from lineworks.sources.partitioned import PartitionedTable, read_if_written
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, scratch_folder
 
@@ -47,9 +46,8 @@ def merge_changes(table: PartitionedTable, changes: DataFrame, quarantine: str)
 
     The changes of a later call win over those of an earlier one, so merge in order of receipt.
     """
-    keyless = changes.where(~has_key()).distinct()
-    if files.exists(table.spark, quarantine):
-        keyless = keyless.join(table.spark.read.schema(changes.schema).parquet(quarantine), "change_id", "left_anti")
+    set_aside = read_if_written(table.spark, quarantine, changes.schema)
+    keyless = changes.where(~has_key()).distinct().join(set_aside, "change_id", "left_anti")
     keyless.write.mode("append").parquet(quarantine)
     winners = materialize(winning_changes(changes))
     table.rewrite(table.partitions_of(winners), lambda stored: apply_changes(stored, winners))

@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 def export_fingerprint(spark: SparkSession, folder: str) -> str:
     """A text that changes when any file of the export is added, removed or modified. Reads no content."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    file_hash = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(file_hash))).first()
     return f"{count}-{digest}"
 
 

@@ -52,7 +52,9 @@ def fact_validate_quarantine(fact: DataFrame, machines: DataFrame, products: Dat
     }
     save_reports(spark, outputs, output)
 
-    accepted, quarantine = (spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in outputs.items())
+    accepted, quarantine = (
+        spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in outputs.items()
+    )
     return (
         quarantine.unionByName(accepted.withColumn("verdict", F.lit("accepted")))
         .groupBy(trimmed("machine"), "verdict")

@@ -5,7 +5,7 @@ is learned per machine, leaning on the machine's type while it has few days. A d
 Mahalanobis distance from that, so an odd combination of the three stands out as well as an odd value.
 """
 
-from itertools import combinations_with_replacement
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +59,9 @@ def _faultless_days(fact: DataFrame, targets: DataFrame) -> DataFrame:
 def _with_departures(days: DataFrame) -> DataFrame:
     """Add `<figure>_departure`: how far the day is from its machine's usual level."""
     levels = {f"{figure}_level": F.log(F.col(figure) + offset) for figure, offset in LOG_OFFSETS.items()}
-    by_type = materialize(days.groupBy("machine_type").agg(*(F.avg(value).alias(name) for name, value in levels.items())))
+    by_type = materialize(
+        days.groupBy("machine_type").agg(*(F.avg(value).alias(name) for name, value in levels.items()))
+    )
     by_machine = days.groupBy("machine_type", "machine").agg(
         F.count("*").alias("days"), *(F.sum(value).alias(f"{name}_sum") for name, value in levels.items())
     )
@@ -80,14 +82,16 @@ def unusual_machine_days(
 ) -> DataFrame:
     """The machine-days that score above `score_limit`, ranked, with the figure that departs most."""
     departures = [F.col(f"{figure}_departure") for figure in LOG_OFFSETS]
-    cells = list(combinations_with_replacement(range(len(departures)), 2))
+    products = {
+        f"{first}_by_{second}": F.col(f"{first}_departure") * F.col(f"{second}_departure")
+        for first, second in product(LOG_OFFSETS, repeat=2)
+    }
     days, moments = materialize_and_measure(
         _with_departures(materialize(with_machine_type(_faultless_days(fact, targets), machines))),
-        **{f"cell_{row}_{column}": F.avg(departures[row] * departures[column]) for row, column in cells},
+        **{name: F.zeroifnull(F.avg(value)) for name, value in products.items()},
     )
-    covariance = _MIN_VARIANCE * np.eye(len(departures))
-    for row, column in cells:
-        covariance[row, column] = covariance[column, row] = covariance[row, column] + (moments[f"cell_{row}_{column}"] or 0)
+    covariance = np.reshape([moments[name] for name in products], (len(departures), -1))
+    covariance += _MIN_VARIANCE * np.eye(len(departures))
 
     standardized = (
         F.struct((F.abs(departure) / deviation).alias("size"), F.lit(figure).alias("figure"))

@@ -36,9 +36,8 @@ def product_output_forecast(fact: DataFrame, cutoff: date = DEFAULT_CUTOFF, days
     scale = {weekday["weekday"]: weekday["output"] / weekday["weight"] / plant_output for weekday in weekdays}
 
     dates = [cutoff + timedelta(ahead) for ahead in range(days)]
-    forecasts = history.groupBy("product").agg(
-        as_rows({"start_date": day, "forecast_output": weighted_output * scale.get(day.weekday(), 0.0)} for day in dates)
-    )
+    week = ({"start_date": day, "forecast_output": weighted_output * scale.get(day.weekday(), 0.0)} for day in dates)
+    forecasts = history.groupBy("product").agg(as_rows(week))
     return forecasts.join(daily, ["product", "start_date"], "left").select(
         "product",
         F.col("start_date").alias("forecast_date"),

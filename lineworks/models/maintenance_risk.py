@@ -93,7 +93,8 @@ def train_risk_model(histories: DataFrame, path: str, cutoff: date = DEFAULT_CUT
 def maintenance_risk(histories: DataFrame, path: str, first: date, last: date) -> DataFrame:
     """The saved model's `risk` for each machine and date from `first` to `last`, beside what happened."""
     scored = classify(histories.where(F.col("as_of_date").between(first, last)), _features(), path)
-    return scored.select("machine", "as_of_date", "maintenance_next_day", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1]
+    return scored.select("machine", "as_of_date", "maintenance_next_day", risk.alias("risk"))
 
 
 def query_maintenance_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

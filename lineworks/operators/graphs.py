@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.operators.frames import as_rows, union_all
+from lineworks.operators.skew import join_lookup
 from lineworks.workspace import materialize, materialize_and_measure
 
 # Sums of the same costs in another order differ by rounding; a smaller gain is no improvement.
@@ -14,40 +15,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     """`node, component` for every node of the undirected links `a, b`; a component is named by its least node.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014). The number of links never
-    grows, and long chains collapse in a logarithmic number of passes.
+    grows, and long chains collapse in a logarithmic number of passes. The centre of a large component
+    is a hot key, which the joins split.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
-    return edges.unionByName(roots).withColumnRenamed("parent", "component")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    node, parent = F.col("node"), F.col("parent")
-    return edges.select(as_rows([{"centre": node, "neighbour": parent}, {"centre": parent, "neighbour": node}]))
-
-
-def _forms_stars(edges: DataFrame) -> bool:
-    """True when every node that has a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
-    return nodes.where((F.col("degree") > 1) & (F.col("least") < F.col("centre"))).isEmpty()
+    node, parent, centre = F.col("node"), F.col("parent"), F.col("centre")
+    while True:
+        around = edges.select(as_rows([{"centre": node, "neighbour": parent}, {"centre": parent, "neighbour": node}]))
+        # The links form stars once every node that has a lesser neighbour has no other neighbour.
+        least, counts = materialize_and_measure(
+            around.groupBy(centre).agg(
+                F.least(F.min("neighbour"), centre).alias("parent"), F.count("*").alias("links")
+            ),
+            unsettled=F.count_if((parent < centre) & (F.col("links") > 1)),
+        )
+        if not counts["unsettled"]:
+            return least.select(centre.alias("node"), parent.alias("component"))
+        edges = _small_star(_large_star(around, least))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(around: DataFrame, least: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node of its neighbourhood."""
-    around = _both_ways(edges)
-    least = around.groupBy("centre").agg(F.least(F.min("neighbour"), "centre").alias("parent"))
     greater = around.where(F.col("neighbour") > F.col("centre"))
-    return greater.join(least, "centre").select(F.col("neighbour").alias("node"), "parent")
+    return join_lookup(greater, least, ["centre"]).select(F.col("neighbour").alias("node"), "parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    least = materialize(edges.groupBy("node").agg(F.min("parent").alias("least")))
     attached = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(least, "node").select(attached.alias("node"), F.col("least").alias("parent")).distinct()
+    relinked = join_lookup(edges, least, ["node"]).select(attached.alias("node"), F.col("least").alias("parent"))
+    return materialize(relinked.distinct())
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import WEEK
-from lineworks.functions.figures import sum_or_zero
+from lineworks.functions.figures import sum_or_zero, summed
 from lineworks.operators.frames import as_rows
 
 
@@ -23,7 +23,8 @@ def cut(intervals: DataFrame, width: int, offset: int = 0) -> DataFrame:
     """
     begin, finish, slice_begin = F.col("begin"), F.col("finish"), F.col("slice_begin")
     first_slice = begin - F.pmod(begin - offset, F.lit(width))
-    return intervals.withColumn("slice_begin", F.explode(F.sequence(first_slice, finish - 1, F.lit(width)))).withColumns(
+    each_slice = F.explode(F.sequence(first_slice, finish - 1, F.lit(width)))
+    return intervals.withColumn("slice_begin", each_slice).withColumns(
         {
             "is_first_piece": begin >= slice_begin,
             "begin": F.greatest(begin, slice_begin),
@@ -62,7 +63,7 @@ def _merge_in_order(intervals: DataFrame, keys: Sequence[str], sums: Sequence[st
         intervals.withColumn("_after_gap", F.col("begin") > reach)
         .withColumn("_stretch", gaps_so_far)
         .groupBy(*keys, "_stretch")
-        .agg(F.min("begin").alias("begin"), F.max("finish").alias("finish"), *(F.sum(name).alias(name) for name in sums))
+        .agg(F.min("begin").alias("begin"), F.max("finish").alias("finish"), *summed(*sums))
         .drop("_stretch")
     )
 
@@ -84,7 +85,7 @@ def overlap_profile(intervals: DataFrame, keys: Sequence[str], width: int = WEEK
         cut(intervals, width)
         .select(*keys, "slice_begin", edges)
         .groupBy(*keys, "slice_begin", "at")
-        .agg(F.sum("_change").alias("_change"), F.sum("opened").alias("opened"))
+        .agg(*summed("_change", "opened"))
         .withColumns(
             {
                 "depth": F.sum("_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),

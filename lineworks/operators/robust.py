@@ -122,7 +122,8 @@ def _clip_array(values: Column, sigmas: float) -> Column:
         return F.when(state["settled"], state).otherwise(F.aggregate(within, no_values, add_value, tightened))
 
     unclipped = F.expr(
-        "struct(0L AS kept, 0D AS mean, 0D AS deviation, double('-inf') AS low, double('inf') AS high, false AS settled)"
+        "struct(0L AS kept, 0D AS mean, 0D AS deviation,"
+        " double('-inf') AS low, double('inf') AS high, false AS settled)"
     )
     # Every pass but the last drops a value, so one step per value is always enough.
     return F.aggregate(values, unclipped, clip_once)

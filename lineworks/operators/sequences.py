@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import WEEK
-from lineworks.functions.figures import named
+from lineworks.functions.figures import named, summed
 from lineworks.operators.frames import as_rows, union_all
 from lineworks.workspace import materialize
 
@@ -120,7 +120,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts:
     earlier_slices = whole_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*in_slice)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*summed(*amounts))
         .select(
             *in_slice,
             *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"running_{name}") for name in amounts),

@@ -4,11 +4,11 @@ Each report sums the log per machine and product before it looks up target rates
 is shuffled or joined. A pair that is listed more than once has its highest rate.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import start_date, week_start
-from lineworks.functions.figures import additive_figures, named, ratio, sum_or_zero
+from lineworks.functions.figures import additive_figures, named, ratio, sum_or_zero, summed
 from lineworks.functions.names import trimmed
 from lineworks.functions.rules import present
 from lineworks.functions.states import CHANGEOVER, MAINTENANCE, in_state, is_down, is_planned, is_running
@@ -22,7 +22,7 @@ from lineworks.workspace import materialize
 PERIOD_DAYS = 7
 
 
-def _pair_days(fact: DataFrame):
+def _pair_days(fact: DataFrame) -> GroupedData:
     return fact.where(present("machine", START)).groupBy(*map(trimmed, PAIR), start_date())
 
 
@@ -41,6 +41,7 @@ def oee_machine_day(fact: DataFrame, targets: DataFrame) -> DataFrame:
         sum_or_zero(TOTAL, counted).alias("counted_total"),
         sum_or_zero(GOOD, counted).alias("counted_good"),
     )
+    expected = F.sum(F.col("timed_min") * F.col("rate")) / 60
     return (
         pair_days.join(usable_rates(targets), PAIR, "left")
         .groupBy("machine", "start_date")
@@ -48,9 +49,7 @@ def oee_machine_day(fact: DataFrame, targets: DataFrame) -> DataFrame:
             F.sum("planned").alias("planned_min"),
             F.sum("run").alias("run_min"),
             ratio(F.sum("run"), F.sum("planned")).alias("availability"),
-            ratio(sum_or_zero("timed_total", present("rate")), F.sum(F.col("timed_min") * F.col("rate")) / 60).alias(
-                "speed_ratio"
-            ),
+            ratio(sum_or_zero("timed_total", present("rate")), expected).alias("speed_ratio"),
             ratio(F.sum("counted_good"), F.sum("counted_total")).alias("quality"),
         )
         .withColumn("oee", F.col("availability") * F.col("speed_ratio") * F.col("quality"))
@@ -103,7 +102,7 @@ def measure_rollup(fact: DataFrame, machines: DataFrame) -> DataFrame:
         with_machine_type(weeks, machines)
         .unionByName(zeros, allowMissingColumns=True)
         .rollup(*levels)
-        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in figures))
+        .agg(grain.alias("grain"), *summed(*figures))
         .where((F.col("record_count") > 0) | (F.col("grain") == "plant"))
         .select("grain", *levels, *figures)
     )
@@ -142,7 +141,7 @@ def time_loss_waterfall(fact: DataFrame, targets: DataFrame) -> DataFrame:
         pairs.join(usable_rates(targets), PAIR, "left")
         .groupBy("machine")
         .agg(
-            *(F.sum(name).alias(name) for name in by_state),
+            *summed(*by_state),
             (F.sum("run_min") - rated_min).alias("unrated_min"),
             (rated_min - minutes_at_target(F.col("total"))).alias("speed_loss_min"),
             minutes_at_target(F.col("total") - F.col("good")).alias("quality_loss_min"),

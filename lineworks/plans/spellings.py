@@ -65,7 +65,7 @@ def machine_name_clusters(fact: DataFrame, machines: DataFrame, targets: DataFra
         F.min_by("text", F.struct(-F.col("record_count"), "text")).alias("canonical_name"),
         F.count("*").alias("cluster_size"),
     )
-    return members.join(clusters, "component").select(
+    return join_lookup(members, materialize(clusters), ["component"]).select(
         F.col("text").alias("spelling"), "record_count", "canonical_name", "cluster_size"
     )
 
@@ -76,12 +76,13 @@ def state_label_suggestions(fact: DataFrame) -> DataFrame:
     suggestion = F.when(spelling == UNCLASSIFIED, UNCLASSIFIED)
     for label in (CHANGEOVER, MAINTENANCE, NO_ORDER):
         suggestion = suggestion.when(F.levenshtein(spelling, F.lit(label.lower()), MAX_DISTANCE) >= 0, label)
+    # A filter on the suggestion would be moved below the aggregation, and computed for every record.
+    if_any = F.explode(F.array_compact(F.array(suggestion)))
     return (
         fact.where(is_running())
         .groupBy(STATE)
         .agg(F.count("*").alias("record_count"), F.sum("duration").alias("misplaced_min"))
-        # A filter on the suggestion would be moved below the aggregation, and computed for every record.
-        .select(STATE, F.explode(F.array_compact(F.array(suggestion))).alias("suggestion"), "record_count", "misplaced_min")
+        .select(STATE, if_any.alias("suggestion"), "record_count", "misplaced_min")
     )
 
 
@@ -91,13 +92,17 @@ def repair_spellings(fact: DataFrame, machines: DataFrame, products: DataFrame,
     A name is replaced only within `max_distance` edits. Check `orphan_name_suggestions` first, and list any
     new machine whose name resembles an old one.
     """
-    suggested = materialize(orphan_name_suggestions(fact, machines, products).where(F.col("edit_distance") <= max_distance))
-    fixes = {kind: suggested.where(F.col("name_kind") == kind).withColumnRenamed("orphan_name", kind) for kind in PAIR}
+    close = materialize(orphan_name_suggestions(fact, machines, products)).where(F.col("edit_distance") <= max_distance)
+    fixes = {kind: close.where(F.col("name_kind") == kind).withColumnRenamed("orphan_name", kind) for kind in PAIR}
     fixes[STATE] = materialize(state_label_suggestions(fact))
     repaired = trim_names(fact).withColumn("repairs", F.lit(0))
     for name, fix in fixes.items():
-        replaced = {name: F.coalesce("suggestion", name), "repairs": F.col("repairs") + present("suggestion").cast("int")}
-        repaired = join_lookup(repaired, fix.select(name, "suggestion"), [name]).withColumns(replaced).drop("suggestion")
+        repaired = (
+            join_lookup(repaired, fix.select(name, "suggestion"), [name])
+            .withColumn(name, F.coalesce("suggestion", name))
+            .withColumn("repairs", F.col("repairs") + present("suggestion").cast("int"))
+            .drop("suggestion")
+        )
     return repaired.select(*fact.columns, "repairs")
 
 

@@ -1,6 +1,9 @@
 WITH records AS (FROM {{classified_records}} WHERE machine IS NOT NULL AND startdatetime IS NOT NULL),
 made AS (
-    SELECT machine, startdatetime, min(product) AS product FROM records WHERE running AND product IS NOT NULL GROUP BY 1, 2
+    SELECT machine, startdatetime, min(product) AS product
+    FROM records
+    WHERE running AND product IS NOT NULL
+    GROUP BY 1, 2
 )
 SELECT earlier.product AS from_product, later.product AS to_product, count(*) AS record_count,
        sum(duration) AS total_minutes, avg(duration) AS mean_minutes

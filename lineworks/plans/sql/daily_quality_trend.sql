@@ -4,7 +4,8 @@ SELECT startdatetime::DATE AS start_date, count(*) AS row_count,
        count(*) - count(DISTINCT f) AS surplus_rows,
        count(*) FILTER (duration <= 0) AS invalid_duration,
        count(*) FILTER (goodmadebiscuits > totalbiscuitsmade) AS good_exceeds_total,
-       count(*) FILTER (machine <> trim(machine, ' ')) + count(*) FILTER (product <> trim(product, ' ')) AS padded_cells,
+       count(*) FILTER (machine <> trim(machine, ' '))
+           + count(*) FILTER (product <> trim(product, ' ')) AS padded_cells,
        count(*) - count(machine_name) AS unknown_machine,
        count(*) - count(product_name) AS unknown_product
 FROM fact_oee f

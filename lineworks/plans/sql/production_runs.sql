@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT *, product IS DISTINCT FROM lag(product) OVER (PARTITION BY machine ORDER BY startdatetime, product) AS switch
+    SELECT *,
+           product IS DISTINCT FROM lag(product) OVER (PARTITION BY machine ORDER BY startdatetime, product) AS switch
     FROM {{classified_records}}
     WHERE machine IS NOT NULL AND product IS NOT NULL AND startdatetime IS NOT NULL
 ),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import DAY, start_date, to_seconds
-from lineworks.functions.figures import reject_rate, sum_or_zero
+from lineworks.functions.figures import reject_rate, sum_or_zero, summed
 from lineworks.functions.names import trimmed
 from lineworks.functions.rules import has_sound_counts, present
 from lineworks.functions.states import MAINTENANCE, in_state, is_running
@@ -63,11 +63,7 @@ def output_since_maintenance(fact: DataFrame) -> DataFrame:
 def quality_since_maintenance(fact: DataFrame, machines: DataFrame) -> DataFrame:
     """Per machine type, the reject rate by whole days since the last maintenance ended: the cost of wear."""
     days_since = F.floor((F.col("at") - F.col("maintained_at")) / DAY).alias("days_since")
-    by_machine = (
-        output_since_maintenance(fact)
-        .groupBy("machine", days_since)
-        .agg(*(F.sum(name).alias(name) for name in ("records", TOTAL, GOOD)))
-    )
+    by_machine = output_since_maintenance(fact).groupBy("machine", days_since).agg(*summed("records", TOTAL, GOOD))
     return (
         with_machine_type(by_machine, machines)
         .groupBy("machine_type", "days_since")

@@ -51,8 +51,8 @@ def table_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
 
 def table_presence(spark: SparkSession, database: str, tables: Iterable[str] = STAR_TABLES) -> DataFrame:
     """`table_name, is_present` for each expected table, spelt as the caller spelt it."""
-    found = Database(spark, database)
-    return small_frame(spark, [(table, found.exists(table)) for table in tables], "table_name string, is_present boolean")
+    presence = [(table, Database(spark, database).exists(table)) for table in tables]
+    return small_frame(spark, presence, "table_name string, is_present boolean")
 
 
 def scratch_database(spark: SparkSession) -> str:

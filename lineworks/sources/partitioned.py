@@ -15,6 +15,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NO_BATCH = -1
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns `schema` of the Parquet table at `path`. A table that was never written is empty."""
+    if not files.exists(spark, path):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
     """The table at `path`, with a folder for each value of `partition_value`: a date or a bucket number.
@@ -33,10 +40,8 @@ class PartitionedTable:
     partition_value: Column
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of some partitions. A table that was never written is empty."""
-        if not files.exists(self.spark, self.path):
-            return self._no_rows()
-        rows = self.spark.read.schema(self._with_partition(self._no_rows()).schema).parquet(self.path)
+        """The rows of the whole table, or of some partitions."""
+        rows = read_if_written(self.spark, self.path, self._with_partition(self._no_rows()).schema)
         if self._marker()[0] == "pending":
             settled = rows.where(~self._label().isin(self._changed_partitions()))
             rows = settled.unionByName(self._with_partition(self._changed_rows()))

@@ -16,4 +16,5 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFr
         # The file source takes only a folder or a glob.
         path = f"{path[:-1]}[{path[-1]}]"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lineworks.functions.figures import sum_or_zero
+from lineworks.functions.figures import sum_or_zero, summed
 from lineworks.functions.names import trimmed
 from lineworks.functions.rules import present
 from lineworks.functions.states import MAINTENANCE, in_state
@@ -64,8 +64,7 @@ def track_machine_performance(
 
     def add_batch(batch_sums: DataFrame, batch_id: int) -> None:
         def add(stored: DataFrame) -> DataFrame:
-            machines = union_all([stored, batch_sums]).groupBy("machine")
-            sums = machines.agg(*(F.sum(name).alias(name) for name in ("total_output", "expected_output")))
+            sums = union_all([stored, batch_sums]).groupBy("machine").agg(*summed("total_output", "expected_output"))
             return sums.withColumn("performance", performance())
 
         table.rewrite(table.partitions_of(batch_sums), add, batch_id)

@@ -16,6 +16,12 @@ CORRECTION_DAYS = 7
 JOIN_SALTS = 4
 
 
+def _first_deliveries(changes: DataFrame) -> DataFrame:
+    """Each change once. Copies are dropped per input partition first, so that a flood of them spreads out."""
+    per_partition = changes.withColumn("_origin", F.spark_partition_id()).dropDuplicates(["change_id", "_origin"])
+    return per_partition.drop("_origin").dropDuplicates(["change_id"])
+
+
 def track_changed_records(changes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the latest version of every changed record, with the number of distinct changes it has had.
 
@@ -25,7 +31,7 @@ def track_changed_records(changes: DataFrame, folder: str, every: str | None = N
     values = [name for name in FACT_COLUMNS if name not in RECORD_KEY]
     versions = (
         trim_names(changes.where(has_key()))
-        .dropDuplicates(["change_id"])
+        .transform(_first_deliveries)
         .groupBy(*RECORD_KEY)
         .agg(F.max(F.struct(*PRECEDENCE, "change_kind", *values)).alias("winner"), F.count("*").alias("change_count"))
         .select(*RECORD_KEY, "winner.*", "change_count")
@@ -50,7 +56,7 @@ def match_corrections(
     corrections = (
         changes.where(has_key() & ~is_withdrawal() & in_time)
         .select("change_id", *key, F.col(TOTAL).alias("new_total"), F.col(GOOD).alias("new_good"))
-        .dropDuplicates(["change_id"])
+        .transform(_first_deliveries)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     originals = records.where(has_key()).select(*key, TOTAL, GOOD, (F.spark_partition_id() % salts).alias("salt"))

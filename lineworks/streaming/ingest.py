@@ -12,7 +12,7 @@ from lineworks.schema import END, FACT, START, TOTAL, schema_of
 from lineworks.sources.csv_files import csv_stream
 from lineworks.sources.line_archive import unpack_table
 from lineworks.sources.tables import Folder
-from lineworks.streaming.sinks import StreamJob, append_rows
+from lineworks.streaming.sinks import StreamJob, append_rows, append_updates
 from lineworks.workspace import scratch_folder
 
 BACKLOG_BATCHES = 3
@@ -37,8 +37,21 @@ def ingested_files(records: DataFrame) -> DataFrame:
 
 
 def deduplicate_records(records: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Trim the names and append each distinct record once, however late a copy comes."""
-    return append_rows(trim_names(records).dropDuplicates(), folder, every)
+    """Trim the names and append each distinct record once, however late a copy comes.
+
+    A streaming `dropDuplicates` sends every copy of a record to one task. An aggregation combines them
+    before the shuffle, so this keeps the time of each record's first batch and emits it only in that one.
+    """
+    batch_time = F.current_timestamp()
+    first_occurrences = (
+        trim_names(records)
+        .withColumn("seen_at", batch_time)
+        .groupBy(*records.columns)
+        .agg(F.min("seen_at").alias("seen_at"))
+        .where(F.col("seen_at") == batch_time)
+        .drop("seen_at")
+    )
+    return append_updates(first_occurrences, folder, every)
 
 
 def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lineworks.sources.partitioned import PartitionedTable
+from lineworks.sources.partitioned import PartitionedTable, read_if_written
 from lineworks.workspace import is_local
 
 # State that no watermark trims has to live on disk, and be checkpointed by increments.
@@ -73,7 +73,18 @@ def append_rows(rows: DataFrame, folder: str, every: str | None) -> StreamJob:
     """Append a stream to a Parquet table. The sink's own log makes every row appear exactly once."""
     path = f"{folder}/table"
     query = _start(rows, rows.writeStream.format("parquet").option("path", path), folder, every)
-    return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return StreamJob([query], lambda: read_if_written(rows.sparkSession, path, rows.schema))
+
+
+def append_updates(updates: DataFrame, folder: str, every: str | None) -> StreamJob:
+    """Append the rows of a streaming aggregation. Each batch is a partition, which its replay overwrites."""
+    spark, path = updates.sparkSession, f"{folder}/table"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    query = _start(updates, updates.writeStream.outputMode("update").foreachBatch(append), folder, every)
+    return StreamJob([query], lambda: read_if_written(spark, path, updates.schema))
 
 
 def for_each_batch(

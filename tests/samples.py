@@ -101,7 +101,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         + [(None, "Spare"), (None, None), ("Unused", "Spare")],
         PRODUCTS: [("Wafer", 2400, 4, 24, 100), ("Wafer", 2400, 6, 12, 200), ("wafer ", 9000, 0, 9, 1)]
         + [("Crème", 100, 3, 10, 10), (" C", None, 1, 1, 1), (None, 1, 1, 1, 1), ('Ring, 2" \\ mini', 50, 7, 20, 2)],
-        TARGETS: [(pick.choice(machines), pick.choice(products), pick.choice([600, 660, 0, -5, None])) for _ in range(50)]
+        TARGETS: [
+            (pick.choice(machines), pick.choice(products), pick.choice([600, 660, 0, -5, None])) for _ in range(50)
+        ]
         + [("A|B", "C", 500), ("Unused", "Wafer", 100)],
     }
     return {**tables, CHANGES: changes, EXPORT_LINES: _export_lines(pick, tables)}
@@ -127,13 +129,14 @@ def _export_lines(pick: random.Random, tables: dict[str, list[tuple]]) -> list[t
         "fact 1+1 (50%).csv": ("fact", tables[FACT][:200]),
         "fäct=2.csv": ("fact", tables[FACT][150:400]),
         "fact_3.csv": ("fact", []),
+        "004": ("fact", tables[FACT][400:405]),
         "machines.csv": ("machine", tables[MACHINES]),
         "products.csv": ("product", tables[PRODUCTS]),
         "targets.csv": ("target_speeds", tables[TARGETS]),
     }
     lines = []
     for name, (sheet, rows) in files.items():
-        texts = [HEADERS[sheet], *map(line, rows), *(["", "  ", ",", HEADERS[sheet]] if rows else [])]
+        texts = [HEADERS[sheet], *map(line, rows), *(["", "  ", "\t", ",", HEADERS[sheet]] if rows else [])]
         lines += [(name, number, sheet, text) for number, text in enumerate(texts, start=1)]
     pick.shuffle(lines)
     return lines

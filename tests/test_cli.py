@@ -35,8 +35,11 @@ def test_from_an_export_to_reports(spark, run, tmp_path, awkward_plant):
     assert run("reconcile", database, tmp_path / "figures.csv").count("MISMATCH") == 1
     assert "0.9" in run("refresh", export, database)
     assert "accepted" in run("validate", database, tmp_path / "validated")
-    assert "2024-03-01" in run("store", database, tmp_path / "log")
-    assert "2024-03-20" in run("merge", tmp_path / "log", f"{awkward_plant}/fact_changes.parquet", tmp_path / "keyless")
+    summary, changes = ("--summary", tmp_path / "summary"), f"{awkward_plant}/fact_changes.parquet"
+    assert "2024-03-01" in run("store", database, tmp_path / "log", *summary)
+    assert "2024-03-20" in run("merge", tmp_path / "log", changes, tmp_path / "keyless", *summary)
+    (summarized,) = spark.read.parquet(str(tmp_path / "summary")).groupBy().sum("record_count").first()
+    assert summarized == spark.read.parquet(str(tmp_path / "log")).count()
     assert "2024-03-20" not in run("reload", tmp_path / "log", sheet, "2024-03-20", "2024-03-21", tmp_path / "strays")
 
 

@@ -21,7 +21,9 @@ def read_all(spark, reader, texts) -> dict:
 
 
 def test_times(spark):
-    readable = dict.fromkeys(["7/1/21 0:05", "07/01/21 00:05", "7/1/21 0:5", "7/1/21  0:05"], datetime(2021, 7, 1, 0, 5))
+    readable = dict.fromkeys(
+        ["7/1/21 0:05", "07/01/21 00:05", "7/1/21 0:5", "7/1/21  0:05"], datetime(2021, 7, 1, 0, 5)
+    )
     readable |= {
         "7/1/68 0:05": datetime(2068, 7, 1, 0, 5),
         "7/1/69 0:05": datetime(1969, 7, 1, 0, 5),
@@ -59,7 +61,9 @@ def test_scan_keeps_padding_quotes_and_bad_rows(spark, tmp_path):
     path = write_sheet(tmp_path, "target_speeds", *lines, name="rates + 5%.csv")
     rows = csv_scan(spark, path, schema_of(TARGETS))
     assert {row.file_name for row in rows.collect()} == {"rates + 5%.csv"}
-    expected = [("Oven ", 'Ring, 2" \\', 600), ("#7", " Wafer ", None), (None, None, None), ("Machine", "Product", None)]
+    expected = [
+        ("Oven ", 'Ring, 2" \\', 600), ("#7", " Wafer ", None), (None, None, None), ("Machine", "Product", None)
+    ]
     assert_same_rows(rows.drop("file_name"), expected)
 
 
@@ -84,20 +88,24 @@ def test_scan_refuses_missing_files_and_the_wrong_sheet(spark, tmp_path):
 
 def test_a_long_file_is_unpacked_in_pieces_without_losing_a_line(spark, tmp_path):
     texts = [HEADERS["machine"], *(f"Oven {number} ,Baking" for number in range(100)), "\t"]
-    lines = [("machines.csv", number, "machine", text) for number, text in enumerate(texts, start=1)]
+    lines = [("007", number, "machine", text) for number, text in enumerate(texts, start=1)]
     unpack_sheet(frame(spark, EXPORT_LINES, lines[::-1]), "machine", str(tmp_path), lines_per_piece=10)
     rows = csv_scan(spark, str(tmp_path / "machine"), schema_of(MACHINES))
     assert len(rows.inputFiles()) == 11
-    expected = [("machines.csv", f"Oven {number} ", "Baking") for number in range(100)]
-    assert_same_rows(rows, [*expected, ("machines.csv", "\t", None)])
+    expected = [("007", f"Oven {number} ", "Baking") for number in range(100)]
+    assert_same_rows(rows, [*expected, ("007", "\t", None)])
 
 
 def test_the_single_steps_agree_with_the_full_parse(spark, awkward_plant):
     records = run_sql(awkward_plant, spec_sql("fact_csv_parse"))
     assert exports.query_normalize_column_names(spark, awkward_plant).columns[-2] == "OEE_Category"
-    assert_same_rows(exports.query_parse_timestamps(spark, awkward_plant).select(START, END), records.select([START, END]))
+    assert_same_rows(
+        exports.query_parse_timestamps(spark, awkward_plant).select(START, END), records.select([START, END])
+    )
 
 
 def test_a_scan_without_schema_gets_the_types_that_inference_reports(spark, medium_plant):
     reported = exports.query_csv_schema_inference(spark, medium_plant).where("sheet = 'target_speeds'")
-    assert_same_rows(exports.query_csv_scan(spark, medium_plant).dtypes[1:], reported.select("column_name", "data_type"))
+    assert_same_rows(
+        exports.query_csv_scan(spark, medium_plant).dtypes[1:], reported.select("column_name", "data_type")
+    )

@@ -70,7 +70,9 @@ def test_a_value_at_exactly_one_percent_is_found_among_more_values_than_the_sket
     name = F.when(place < 10, "one percent").when(place < 18, "too rare").otherwise(F.col("id").cast("string"))
     others = (F.lit(value).alias(column) for column, value in zip(FACT_COLUMNS[1:], record()[1:]))
     fact = spark.range(200_000, numPartitions=5).select(name.alias("machine"), *others)
-    ((value, estimate, _),) = tuples(estimates.frequent_values(fact).where("column_name = 'machine'").drop("column_name"))
+    ((value, estimate, _),) = tuples(
+        estimates.frequent_values(fact).where("column_name = 'machine'").drop("column_name")
+    )
     assert value == "one percent" and 2000 <= estimate <= 2200
 
 
@@ -90,7 +92,9 @@ def test_active_machines(spark, folder, cleaned):
 def test_sample_draws_real_rows_and_does_not_depend_on_their_order(spark, folder, cleaned):
     sample = tuples(query_audit_sample(spark, folder))
     sizes = Counter(row["machine"] for row in cleaned)
-    draws = [(name, draw + 1, size, size / min(size, 3)) for name, size in sizes.items() for draw in range(min(size, 3))]
+    draws = [
+        (name, draw + 1, size, size / min(size, 3)) for name, size in sizes.items() for draw in range(min(size, 3))
+    ]
     assert_same_rows([row[:4] for row in sample], draws)
     assert Counter(row[4:] for row in sample) <= Counter(tuples(run_sql(folder, "FROM fact_oee")))
     assert_same_rows(audit_sample(Folder(spark, folder).fact.repartition(5, "duration")), sample)

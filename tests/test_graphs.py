@@ -61,12 +61,15 @@ def test_machine_product_effects_solve_the_ridge_equations(spark, request, plant
     folder = request.getfixturevalue(plant)
     qualities = f"""
         SELECT machine, product, sum(goodmadebiscuits) / sum(totalbiscuitsmade) FROM ({spec_sql("clean_fact")})
-        WHERE machine_product_key IS NOT NULL AND totalbiscuitsmade > 0 AND goodmadebiscuits BETWEEN 0 AND totalbiscuitsmade
+        WHERE machine_product_key IS NOT NULL
+          AND totalbiscuitsmade > 0 AND goodmadebiscuits BETWEEN 0 AND totalbiscuitsmade
         GROUP BY ALL
     """
     pairs = tuples(run_sql(folder, qualities))
     levels = sorted({level for machine, product, _ in pairs for level in [("machine", machine), ("product", product)]})
-    design = np.array([[level in [("machine", m), ("product", p)] for level in levels] for m, p, _ in pairs], dtype=float)
+    design = np.array(
+        [[level in [("machine", m), ("product", p)] for level in levels] for m, p, _ in pairs], dtype=float
+    )
     quality = np.array([pair[2] for pair in pairs])
     effects = np.linalg.solve(design.T @ design + np.eye(len(levels)), design.T @ (quality - quality.mean()))
     expected = zip(levels, design.sum(axis=0).astype(int).tolist(), (quality.mean() + effects).tolist())

@@ -52,12 +52,16 @@ def test_a_manifest_without_schemas_infers_types_and_reads_declared_times(spark,
     entry = load.ManifestEntry("log", "fact/*.csv", time_columns=["StartDateTime", "NotAColumn"])
     load.load_star_schema(spark, str(export), [entry], database)
     types = dict(catalog.table_scan(spark, database, "log").dtypes)
-    assert [types[name] for name in ("StartDateTime", "EndDateTime", "Duration")] == ["timestamp_ntz", "string", "bigint"]
+    assert [
+        types[name] for name in ("StartDateTime", "EndDateTime", "Duration")
+    ] == ["timestamp_ntz", "string", "bigint"]
 
 
 def test_a_failed_write_is_reported_and_the_rest_still_loads(spark, export, database):
     manifest = [load.ManifestEntry("not a name", "machine"), load.STAR_MANIFEST[1]]
-    assert [row.status for row in load.load_star_schema(spark, str(export), manifest, database).collect()] == ["FAILED", "LOADED"]
+    assert [
+        row.status for row in load.load_star_schema(spark, str(export), manifest, database).collect()
+    ] == ["FAILED", "LOADED"]
     profile = load.load_external_database(spark, str(export), jdbc.configured_url(spark), manifest)
     assert {row.table_name for row in profile.collect()} == {MACHINES}
 

@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineworks.functions.states import CHANGEOVER, MAINTENANCE, NO_ORDER
-from lineworks.models import anomalies, behaviour, forecast, maintenance_risk, missing_states, missing_targets, reject_rates
+from lineworks.models import (
+    anomalies,
+    behaviour,
+    forecast,
+    maintenance_risk,
+    missing_states,
+    missing_targets,
+    reject_rates,
+)
 from lineworks.models.training import DEFAULT_CUTOFF, starts_before
 from lineworks.schema import FACT, GOOD, MACHINES, STATE, TARGETS
 from lineworks.sources.tables import Folder
@@ -33,7 +41,9 @@ def altered_from(fact, day: date, column: str, value):
 def test_reject_rates(spark, request, plant):
     folder = request.getfixturevalue(plant)
     result = reject_rates.query_reject_rate_model(spark, folder).toArrow()
-    assert_same_rows(result.drop("predicted_rate"), run_sql(folder, f"{DAILY_REJECTS} HAVING start_date >= '2024-03-25'"))
+    assert_same_rows(
+        result.drop("predicted_rate"), run_sql(folder, f"{DAILY_REJECTS} HAVING start_date >= '2024-03-25'")
+    )
     days = result.to_pandas()
     assert days.predicted_rate.between(0, 1).all()
     if plant == "medium_plant":
@@ -56,8 +66,10 @@ def test_missing_states(spark, request, plant):
     folder = request.getfixturevalue(plant)
     result = missing_states.query_missing_state_model(spark, folder).toArrow()
     expected = f"""
-        SELECT *, CASE WHEN oee_category = '{CHANGEOVER}' THEN 'changeover' WHEN oee_category = '{NO_ORDER}' THEN 'no_order'
-                       WHEN oee_category = '{MAINTENANCE}' THEN 'maintenance' WHEN oee_category <> '0' THEN 'running' END AS s
+        SELECT *, CASE WHEN oee_category = '{CHANGEOVER}' THEN 'changeover'
+                       WHEN oee_category = '{NO_ORDER}' THEN 'no_order'
+                       WHEN oee_category = '{MAINTENANCE}' THEN 'maintenance'
+                       WHEN oee_category <> '0' THEN 'running' END AS s
         FROM fact_oee WHERE s IS NULL OR startdatetime >= '2024-03-25'
     """
     assert_same_rows(result.drop("predicted_state"), run_sql(folder, expected))
@@ -107,7 +119,9 @@ def test_a_pairs_own_target_never_affects_its_estimate(spark):
 def test_behaviour_clusters(spark, request, plant):
     folder = request.getfixturevalue(plant)
     result = behaviour.query_machine_behaviour_clusters(spark, folder).toArrow()
-    shares = ", ".join(f"sum(if({s}, duration, 0)) / sum(duration)" for s in ("running", "cleaning", "maintenance", "NOT planned"))
+    shares = ", ".join(
+        f"sum(if({s}, duration, 0)) / sum(duration)" for s in ("running", "cleaning", "maintenance", "NOT planned")
+    )
     expected = f"""
         SELECT machine, {shares} FROM {RECORDS} WHERE machine IS NOT NULL AND duration > 0 AND oee_category <> '0'
         GROUP BY machine HAVING count(*) >= 50
@@ -131,14 +145,17 @@ def test_maintenance_risk(spark, request, plant):
     result = maintenance_risk.query_maintenance_risk_model(spark, folder).toArrow()
     expected = f"""
         SELECT DISTINCT machine, start_date,
-               EXISTS (FROM {RECORDS} n WHERE n.maintenance AND n.machine = r.machine AND n.start_date = r.start_date + 1)
+               EXISTS (FROM {RECORDS} n
+                       WHERE n.maintenance AND n.machine = r.machine AND n.start_date = r.start_date + 1)
         FROM {RECORDS} r WHERE machine IS NOT NULL AND start_date BETWEEN '2024-03-25' AND '2024-03-30'
     """
     assert_same_rows(result.drop("risk"), run_sql(folder, expected))
     days = result.to_pandas()
     assert days.risk.between(0, 1).all()
     if plant == "medium_plant":
-        margins = np.subtract.outer(days.risk[days.maintenance_next_day].values, days.risk[~days.maintenance_next_day].values)
+        margins = np.subtract.outer(
+            days.risk[days.maintenance_next_day].values, days.risk[~days.maintenance_next_day].values
+        )
         assert (np.sign(margins).mean() + 1) / 2 > 0.78
 
 
@@ -160,7 +177,9 @@ def test_output_forecast(spark, request, plant):
     week = [DEFAULT_CUTOFF + timedelta(ahead) for ahead in range(7)]
     known = {product for product, day in made if day < DEFAULT_CUTOFF}
     rows = tuples(forecast.query_product_output_forecast(spark, folder))
-    assert_same_rows([row[:3] for row in rows], [(name, day, made.get((name, day), 0)) for name in known for day in week])
+    assert_same_rows(
+        [row[:3] for row in rows], [(name, day, made.get((name, day), 0)) for name in known for day in week]
+    )
     assert all(0 <= row[3] < np.inf for row in rows)
     if plant == "medium_plant":
         repeating = sum(abs(made.get((product, day - timedelta(7)), 0) - actual) for product, day, actual, _ in rows)
@@ -184,7 +203,10 @@ def test_unusual_days_finds_the_planted_ones_and_leaves_faulty_ones_to_the_audit
             total = int(pick.integers(580, 620))
             counts = {"total": total, "good": total - int(pick.integers(9, 15)), **planted.get((machine, day), {})}
             stop = 600 if (machine, day) == ("M3", 20) else int(pick.integers(4, 8))
-            fact += [record(machine, datetime(2024, 3, day), **counts), record(machine, datetime(2024, 3, day, 1), stop, 0, 0, MAINTENANCE)]
+            fact += [
+                record(machine, datetime(2024, 3, day), **counts),
+                record(machine, datetime(2024, 3, day, 1), stop, 0, 0, MAINTENANCE),
+            ]
     targets = frame(spark, TARGETS, [(f"M{number}", "Wafer", 650) for number in range(4)])
     unusual = anomalies.unusual_machine_days(frame(spark, FACT, fact), frame(spark, MACHINES, []), targets)
     assert_same_rows(

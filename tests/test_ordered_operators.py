@@ -18,7 +18,9 @@ WIDTHS = pytest.mark.parametrize("width", [1, 7, 10_000])
 def some_intervals(seed: int) -> list[tuple]:
     pick = random.Random(seed)
     begins = [pick.randrange(-150, 150) for _ in range(120)]
-    return [(pick.choice(["a", "b", None]), at, at + pick.choice([1, 2, 3, 7, 30]), pick.choice([5, None])) for at in begins]
+    return [
+        (pick.choice(["a", "b", None]), at, at + pick.choice([1, 2, 3, 7, 30]), pick.choice([5, None])) for at in begins
+    ]
 
 
 @WIDTHS
@@ -63,7 +65,9 @@ def test_nearest_marks(spark, width, inclusive):
 @WIDTHS
 def test_consecutive_runs(spark, width):
     pick = random.Random(width)
-    events = [(pick.choice("ab"), pick.randrange(-60, 60), pick.choice("xxxxxy"), pick.randrange(9)) for _ in range(200)]
+    events = [
+        (pick.choice("ab"), pick.randrange(-60, 60), pick.choice("xxxxxy"), pick.randrange(9)) for _ in range(200)
+    ]
     expected = [
         (key, run_no, value, sum(event[3] for event in run))
         for key, of_key in itertools.groupby(sorted(events), key=lambda event: event[0])

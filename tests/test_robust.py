@@ -55,7 +55,9 @@ def test_weighted_quantiles(groups, rows, many_partitions, rows_per_task):
     def described(values):
         ordered = sorted((value, weight(index)) for index, value in enumerate(values))
         running = list(itertools.accumulate(part for _, part in ordered))
-        reached = [[value for (value, _), sum_ in zip(ordered, running) if 100 * sum_ >= p * running[-1]] for p in (50, 90)]
+        reached = [
+            [value for (value, _), sum_ in zip(ordered, running) if 100 * sum_ >= p * running[-1]] for p in (50, 90)
+        ]
         return running[-1], *map(min, reached)
 
     actual = weighted_quantiles(rows, ["key"], "value", "weight", {"p50": 50, "p90": 90}, rows_per_task)

@@ -66,7 +66,8 @@ def test_suggestions_miss_no_close_name(spark, seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_clusters_follow_chains_of_single_typos(spark, seed):
     chain = ["z" * length for length in range(4, 40)]
-    used, listed, rated = mistyped_names(seed, 200) + chain, mistyped_names(seed + 10, 30), mistyped_names(seed + 20, 30)
+    used = mistyped_names(seed, 200) + chain
+    listed, rated = mistyped_names(seed + 10, 30), mistyped_names(seed + 20, 30)
     records = Counter(name.strip(" ").lower() for name in used)
     unvisited, expected = {name.strip(" ").lower() for name in used + listed + rated} - {""}, []
     while unvisited:
@@ -79,7 +80,9 @@ def test_clusters_follow_chains_of_single_typos(spark, seed):
         expected += [(name, records[name], canonical, len(cluster)) for name in cluster]
 
     clusters = machine_name_clusters(
-        frame(spark, FACT, map(record, [*used, None, "  "])), frame(spark, MACHINES, zip(listed)), frame(spark, TARGETS, zip(rated))
+        frame(
+            spark, FACT, map(record, [*used, None, "  "])
+        ), frame(spark, MACHINES, zip(listed)), frame(spark, TARGETS, zip(rated))
     )
     assert_same_rows(clusters, expected)
 

@@ -43,6 +43,14 @@ def deliver(inbox: Folder, table: str, rows, number: int) -> None:
     os.utime(path, (1.7e9 - number * 3.2e7,) * 2)
 
 
+def forget_last_commit(job: Path) -> None:
+    """Leave the checkpoint as a crash just after the output was written would, so that the batch is replayed."""
+    commits = job / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_with_restarts_and_a_crash(spark, awkward_plant, tmp_path, monkeypatch, name):
     whole, inbox = Folder(spark, awkward_plant), Folder(spark, tmp_path / "inbox")
@@ -66,6 +74,7 @@ def test_shuffled_arrivals_with_restarts_and_a_crash(spark, awkward_plant, tmp_p
                 run()
         else:
             run()
+            forget_last_commit(tmp_path / "job")
     assert_matches_sql(run(), awkward_plant, spec_sql(name))
 
     if name == "stream_apply_changes":
@@ -82,7 +91,9 @@ def test_a_late_record_joins_two_alerts_across_weeks_while_the_job_keeps_running
     try:
         job.queries[0].processAllAvailable()
         assert_same_rows(job.read().select("stop_min", "record_count"), [(120.0, 1), (180.0, 1)])
-        pq.write_table(arrow_table(FACT, [record(start="2024-03-03 23:00", minutes=120, state=CHANGEOVER)]), tmp_path / "late")
+        pq.write_table(
+            arrow_table(FACT, [record(start="2024-03-03 23:00", minutes=120, state=CHANGEOVER)]), tmp_path / "late"
+        )
         (tmp_path / "late").rename(Path(inbox.path(FACT), "late.parquet"))
         job.queries[0].processAllAvailable()
         assert_same_rows(job.read().select("stop_min", "record_count"), [(420.0, 3)])
@@ -94,6 +105,7 @@ def test_each_csv_file_is_ingested_once_across_restarts(spark, tmp_path):
     for number in range(1, 4):
         inbox = write_sheet(tmp_path, "fact", *["Oven ,3/1/24 8:00,,60,5"] * number, name=f"day {number}.csv")
         records = ingest.ingest_csv_files(spark, inbox, str(tmp_path / "job")).result()
+        forget_last_commit(tmp_path / "job")
     counts = ingest.ingested_files(records).select("file_name", "row_count", "total_output")
     assert_same_rows(counts, [(f"day {number}.csv", number, 5 * number) for number in range(1, 4)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -144,5 +144,7 @@ def test_rounding_noise_in_decimal_durations_decides_nothing(spark, targets):
     stops = [("Oven", 0.1), ("Oven", 0.2), ("Mixer", 0.3)]
     fact = frame(spark, FACT, [record(machine, minutes=minutes, state=MAINTENANCE) for machine, minutes in stops])
     assert_same_rows(downtime_pareto(fact).select("downtime_rank", "cumulative_share"), [(1, 1.0)] * 2)
-    fact = frame(spark, FACT, [record(minutes=minutes, total=total) for minutes, total in [(0.3, 3), (0.1, 2), (0.2, 6)]])
+    fact = frame(
+        spark, FACT, [record(minutes=minutes, total=total) for minutes, total in [(0.3, 3), (0.1, 2), (0.2, 6)]]
+    )
     assert demonstrated_speed(fact, targets).first().speed_p50 == 600
