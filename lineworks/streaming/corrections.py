@@ -1,19 +1,27 @@
 """Follow the feed of changes, which arrive out of order and may be delivered more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lineworks.functions.clock import start_date
+from lineworks.functions.clock import start_date, week_start
 from lineworks.functions.names import trimmed
+from lineworks.operators.frames import union_all
+from lineworks.operators.skew import join_lookup, repeat_rows
 from lineworks.plans.changes import PRECEDENCE, has_key, is_withdrawal
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import CHANGES, END, FACT, FACT_COLUMNS, GOOD, RECORD_KEY, START, TOTAL
+from lineworks.sources.partitioned import read_if_written
 from lineworks.sources.tables import Folder
-from lineworks.streaming.sinks import StreamJob, append_rows, keep_latest
+from lineworks.streaming.sinks import StreamJob, append_batches, append_rows, keep_latest
 from lineworks.workspace import scratch_folder
 
 CORRECTION_DAYS = 7
-JOIN_SALTS = 4
+_RECORD, _CORRECTION = "record", "correction"
+_DELTA = (
+    "change_id bigint, machine string, startdatetime timestamp_ntz, enddatetime timestamp_ntz,"
+    " total_delta bigint, good_delta bigint"
+)
 
 
 def _first_deliveries(changes: DataFrame) -> DataFrame:
@@ -42,31 +50,59 @@ def track_changed_records(changes: DataFrame, folder: str, every: str | None = N
     return StreamJob([*latest.queries, *quarantine.queries], latest.read)
 
 
-def match_corrections(
-    records: DataFrame, changes: DataFrame, folder: str, salts: int = JOIN_SALTS, every: str | None = None
-) -> StreamJob:
+def match_corrections(records: DataFrame, changes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Append how far each correction moves the counts of each record that it corrects.
 
     Only corrections received within seven days of the record's end count, but either side may reach the
-    stream first. Copies of one record are spread over `salts` tasks and every correction is sent to them
-    all, so the number must stay the same for the life of `folder`.
+    stream first, however late. A stream-stream join would therefore hold the whole log as executor state,
+    with all copies of a record in one task. Here each batch is counted into `<folder>/arrivals` instead,
+    and joined with what has arrived for the same weeks.
     """
+    spark = records.sparkSession
     in_time = F.col("received_at").between(F.col(END), F.col(END) + F.make_dt_interval(F.lit(CORRECTION_DAYS)))
-    key = [trimmed("machine"), START, END]
+    common = [trimmed("machine"), START, END, TOTAL, GOOD, week_start(start_date()).alias("week")]
+    corrections = changes.where(has_key() & ~is_withdrawal() & in_time)
+    arrivals = union_all(
+        [
+            records.where(has_key()).select(F.lit(_RECORD).alias("side"), *common),
+            corrections.select(F.lit(_CORRECTION).alias("side"), *common, "change_id"),
+        ]
+    )
+    stored_schema = StructType([*arrivals.schema, *StructType.fromDDL("copies bigint, batch bigint")])
+
+    def match_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        counted.write.mode("overwrite").partitionBy("side", "week").parquet(f"{folder}/arrivals/batch={batch_id}")
+        return _new_deltas(read_if_written(spark, f"{folder}/arrivals", stored_schema), batch_id)
+
+    return append_batches(arrivals, StructType.fromDDL(_DELTA), folder, every, match_batch)
+
+
+def _new_deltas(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """The matches of which the record or the correction first arrived in batch `batch_id`."""
+    side, is_new = F.col("side"), F.col("batch") == batch_id
+    records = arrivals.where(side == _RECORD).drop("change_id")
     corrections = (
-        changes.where(has_key() & ~is_withdrawal() & in_time)
-        .select("change_id", *key, F.col(TOTAL).alias("new_total"), F.col(GOOD).alias("new_good"))
-        .transform(_first_deliveries)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        arrivals.where(side == _CORRECTION)
+        .groupBy("change_id", *RECORD_KEY, "week", F.col(TOTAL).alias("new_total"), F.col(GOOD).alias("new_good"))
+        .agg(F.min("batch").alias("batch"))
     )
-    originals = records.where(has_key()).select(*key, TOTAL, GOOD, (F.spark_partition_id() % salts).alias("salt"))
-    deltas = corrections.join(originals, [*RECORD_KEY, "salt"]).select(
+
+    def in_weeks_with_new(arrived: str) -> Column:
+        return F.col("week").isin(arrivals.where(is_new & (side == arrived)).agg(F.collect_set("week")).first()[0])
+
+    corrected_weeks, logged_weeks = in_weeks_with_new(_CORRECTION), in_weeks_with_new(_RECORD)
+    pairings = [
+        (records.where(corrected_weeks), corrections.where(corrected_weeks & is_new)),
+        (records.where(is_new), corrections.where(logged_weeks & ~is_new)),
+    ]
+    matches = union_all(join_lookup(left, right.drop("week", "batch"), RECORD_KEY, "inner") for left, right in pairings)
+    return repeat_rows(matches, "copies").select(
         "change_id",
         *RECORD_KEY,
         (F.col("new_total") - F.col(TOTAL)).alias("total_delta"),
         (F.col("new_good") - F.col(GOOD)).alias("good_delta"),
     )
-    return append_rows(deltas, folder, every)
 
 
 def query_stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

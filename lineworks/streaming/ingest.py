@@ -12,7 +12,7 @@ from lineworks.schema import END, FACT, START, TOTAL, schema_of
 from lineworks.sources.csv_files import csv_stream
 from lineworks.sources.line_archive import unpack_table
 from lineworks.sources.tables import Folder
-from lineworks.streaming.sinks import StreamJob, append_rows, append_updates
+from lineworks.streaming.sinks import StreamJob, append_batches, append_rows
 from lineworks.workspace import scratch_folder
 
 BACKLOG_BATCHES = 3
@@ -51,7 +51,7 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
         .where(F.col("seen_at") == batch_time)
         .drop("seen_at")
     )
-    return append_updates(first_occurrences, folder, every)
+    return append_batches(first_occurrences, records.schema, folder, every)
 
 
 def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from lineworks.sources.partitioned import PartitionedTable, read_if_written
 from lineworks.workspace import is_local
@@ -76,15 +77,21 @@ def append_rows(rows: DataFrame, folder: str, every: str | None) -> StreamJob:
     return StreamJob([query], lambda: read_if_written(rows.sparkSession, path, rows.schema))
 
 
-def append_updates(updates: DataFrame, folder: str, every: str | None) -> StreamJob:
-    """Append the rows of a streaming aggregation. Each batch is a partition, which its replay overwrites."""
-    spark, path = updates.sparkSession, f"{folder}/table"
+def append_batches(
+    rows: DataFrame,
+    schema: StructType,
+    folder: str,
+    every: str | None,
+    produce: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+) -> StreamJob:
+    """Append what `produce` makes of each batch of new or updated rows. A replay overwrites its own partition."""
+    path = f"{folder}/table"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        produce(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    query = _start(updates, updates.writeStream.outputMode("update").foreachBatch(append), folder, every)
-    return StreamJob([query], lambda: read_if_written(spark, path, updates.schema))
+    query = _start(rows, rows.writeStream.outputMode("update").foreachBatch(append), folder, every)
+    return StreamJob([query], lambda: read_if_written(rows.sparkSession, path, schema))
 
 
 def for_each_batch(
