@@ -1,11 +1,15 @@
 """Audit and profile the loaded tables. Findings are results: they never fail a run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.functions.figures import sum_or_zero
+from lineworks.functions.rules import logic_rules
 from lineworks.jobs.reports import save_reports
 from lineworks.operators import checks
-from lineworks.operators.frames import empty_frame, small_frame, union_all
+from lineworks.operators.frames import as_rows, column, empty_frame, small_frame, union_all
 from lineworks.plans import defects, profiling
 from lineworks.plans.scorecard import quality_scorecard
 from lineworks.schema import FACT, MACHINES, PAIR, PRODUCTS, STAR_TABLES, schema_of
@@ -26,39 +30,53 @@ def quality_audit_report(spark: SparkSession, database: str) -> DataFrame:
     tables = Database(spark, database).star()
     missing = [("missing_table", table, None, None, None) for table in STAR_TABLES if table not in tables]
     findings = [small_frame(spark, missing, _FINDING)]
-
-    def report(check: str, rows: DataFrame, **columns) -> None:
-        labelled = {"check_name": check, **columns}
-        findings.append(rows.select(*(F.lit(value).alias(name) for name, value in labelled.items())))
-
-    place = {"table_name": F.col("table_name"), "column_name": F.col("column_name")}
-    if tables:
-        nulls = checks.null_profile(tables).where(F.col("null_count") > 0)
-        report("null_values", nulls, **place, finding_count=F.col("null_count"))
-
-    names = {table: tables[table] for table in _LISTS.values() if table in tables}
-    for table, listing in names.items():
-        (key,) = defects.INTENDED_KEYS[table]
-        repeats = {"found_value": F.col(key), "finding_count": F.col("occurrences")}
-        report("duplicate_key", checks.repeated_keys(listing, [key]), table_name=table, column_name=key, **repeats)
-
-    if FACT in tables:
-        fact = tables[FACT]
-        for counts in (defects.duplicate_group_count(fact), defects.logic_error_counts(fact)):
-            counted = counts.unpivot([], counts.columns, "check_name", "finding_count")
-            findings.append(counted.withColumn("table_name", F.lit(FACT)))
-        # The remaining checks need only the log's distinct names.
-        names[FACT] = materialize(fact.select(*PAIR).distinct())
-        for name, table in _LISTS.items():
-            if table in tables:
-                orphans = checks.orphans(names[FACT], name, tables[table], f"{name}_name")
-                report("orphan", orphans, table_name=FACT, column_name=name, found_value=F.col(name))
-
-    if names:
-        report("padded_value", defects.padded_values(names), **place, found_value=F.col("value"))
+    for table, rows in tables.items():
+        findings += _log_findings(rows, tables) if table == FACT else _list_findings(table, rows)
     return union_all(findings)
 
 
+def _labelled(rows: DataFrame, check: str, table: str, **columns: Column | str) -> DataFrame:
+    labels = {"check_name": check, "table_name": table, **columns}
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()))
+
+
+def _padding_findings(table: str, rows: DataFrame) -> DataFrame:
+    padded = checks.padded_values(rows, defects.NAME_COLUMNS[table])
+    return _labelled(padded, "padded_value", table, column_name=F.col("column_name"), found_value=F.col("value"))
+
+
+def _list_findings(table: str, rows: DataFrame) -> Iterator[DataFrame]:
+    nulls = checks.null_profile({table: rows}).where(F.col("null_count") > 0)
+    yield _labelled(nulls, "null_values", table, column_name=F.col("column_name"), finding_count=F.col("null_count"))
+    for key in defects.NAME_COLUMNS.get(table, []):
+        repeats = {"column_name": key, "found_value": F.col(key), "finding_count": F.col("occurrences")}
+        yield _labelled(checks.repeated_keys(rows, [key]), "duplicate_key", table, **repeats)
+        yield _padding_findings(table, rows)
+
+
+def _log_findings(fact: DataFrame, tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """Every count comes from the one pass that finds the copies; the rest needs only the distinct names."""
+    copies = F.col("count")
+    counts = [
+        ("duplicate_groups", None, F.count_if(copies > 1)),
+        *((rule, None, sum_or_zero(copies, broken)) for rule, broken in logic_rules().items()),
+        *(("null_values", name, sum_or_zero(copies, column(name).isNull())) for name in fact.columns),
+    ]
+    rows = as_rows(
+        {"check_name": check, "table_name": FACT, "column_name": name, "finding_count": count}
+        for check, name, count in counts
+    )
+    is_finding = (F.col("finding_count") > 0) | (F.col("check_name") != "null_values")
+    yield fact.groupBy(*map(column, fact.columns)).count().agg(rows).where(is_finding)
+
+    names = materialize(fact.select(*PAIR).distinct())
+    yield _padding_findings(FACT, names)
+    for name, listing in _LISTS.items():
+        if listing in tables:
+            orphans = checks.orphans(names, name, tables[listing], f"{name}_name")
+            yield _labelled(orphans, "orphan", FACT, column_name=name, found_value=F.col(name))
+
+
 def profiling_report_run(spark: SparkSession, database: str, output: str) -> DataFrame:
     """Save the eighteen profiling and audit reports under `output`, and return each one's number of rows.
 

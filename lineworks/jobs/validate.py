@@ -16,8 +16,7 @@ from lineworks.workspace import materialize, scratch_folder
 
 def _judge(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct row with its `copies`, its first `fault` if any, and whether one copy is `accepted`."""
-    rows = fact.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
-    faults = {"missing_value": has_missing_value(), **logic_rules()}
+    rows, faults = fact, {"missing_value": has_missing_value(), **logic_rules()}
     for name, listing in (("machine", machines), ("product", products)):
         key, listed = f"trimmed_{name}", f"{name}_is_listed"
         names = listing.select(F.trim(f"{name}_name").alias(key), F.lit(True).alias(listed)).distinct()
@@ -25,10 +24,10 @@ def _judge(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFra
         faults[f"unknown_{name}"] = F.col(listed).isNull()
 
     fault = F.coalesce(*(F.when(broken, verdict) for verdict, broken in faults.items()))
+    judged = rows.groupBy(*FACT_COLUMNS, fault.alias("fault")).agg(F.count("*").alias("copies"))
     # Exact copies are already one row, so this window holds only the paddings of one record.
     same_record = Window.partitionBy(*(F.trim(name) if name in PAIR else name for name in FACT_COLUMNS))
     is_first = F.row_number().over(same_record.orderBy(*PAIR)) == 1
-    judged = rows.select(*FACT_COLUMNS, "copies", fault.alias("fault"))
     return judged.withColumn("accepted", F.col("fault").isNull() & is_first)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lineworks.workspace import materialize_and_measure
 
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_TASK = 1_000_000
+# The most rows of one key that a single task is given.
+ROWS_PER_TASK = 250_000
 # A key that is not among this many of the largest holds under 0.01% of the rows and needs no splitting.
 MAX_HOT_KEYS = 10_000
 

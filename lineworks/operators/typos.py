@@ -8,9 +8,12 @@ one of them stands for all. A remnant therefore has few partners, however many t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineworks.operators.skew import join_lookup
+from lineworks.workspace import materialize_and_measure
+
 MAX_DISTANCE = 2
-# A text has about length²/2 remnants of two deletions. Longer texts are matched by their thirds instead.
-SHORT_TEXT = 64
+# A text has about length²/2 remnants of two deletions, and making four costs about as much as one comparison.
+PARTNERS_PER_SQUARED_LENGTH = 1 / 8
 
 
 def _without(text: Column, position: str) -> Column:
@@ -52,13 +55,27 @@ def closest_matches(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """For each `id, text` row of `wanted`, the closest of the `id, text` rows of `listed`, within two edits.
 
     Returns `id, match_id, distance` for the rows that have a match. Ties go to the least id.
+
+    Two edits leave one third of a listed text intact, so texts that share a third are compared directly.
+    Where so many share one that remnants are cheaper, those texts are matched by their remnants instead.
     """
-    length = F.length("text")
-    short = _by_remnants(wanted.where(length <= SHORT_TEXT), listed.where(length <= SHORT_TEXT + MAX_DISTANCE))
-    long = _by_thirds(wanted.where(length > SHORT_TEXT), listed.where(length > SHORT_TEXT - MAX_DISTANCE))
+    sought, offered = _thirds(wanted, MAX_DISTANCE), _thirds(listed, 0)
+    too_many = F.col("count") > PARTNERS_PER_SQUARED_LENGTH * F.col("length") ** 2
+    crowded, found = materialize_and_measure(
+        offered.groupBy("piece", "length").count().where(too_many).select("piece"), pieces=F.count("*")
+    )
+
+    def outside_crowds(thirds: DataFrame) -> DataFrame:
+        return join_lookup(thirds, crowded, ["piece"], "left_anti")
+
+    def in_crowds(texts: DataFrame, thirds: DataFrame) -> DataFrame:
+        return texts.join(join_lookup(thirds, crowded, ["piece"], "left_semi").select("id").distinct(), "id")
+
+    candidates = _candidates(outside_crowds(sought), outside_crowds(offered), "piece")
+    if found["pieces"]:
+        candidates = candidates.unionByName(_by_remnants(in_crowds(wanted, sought), in_crowds(listed, offered)))
     return (
-        short.unionByName(long)
-        .distinct()
+        candidates.distinct()
         .join(wanted.select("id", "text"), "id")
         .join(listed.select(F.col("id").alias("match_id"), F.col("text").alias("match")), "match_id")
         .withColumn("distance", F.levenshtein("text", "match", MAX_DISTANCE))
@@ -71,7 +88,7 @@ def closest_matches(wanted: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _candidates(sought: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     # Spark sizes exploded rows as if they had not been exploded, and would broadcast far too many.
-    return sought.hint("merge").join(offered, key).select("id", "match_id")
+    return sought.hint("merge").join(offered.select(key, F.col("id").alias("match_id")), key).select("id", "match_id")
 
 
 def _by_remnants(wanted: DataFrame, listed: DataFrame) -> DataFrame:
@@ -84,21 +101,17 @@ def _by_remnants(wanted: DataFrame, listed: DataFrame) -> DataFrame:
             .withColumn("remnant", F.xxhash64(_without(F.col("shortened"), "earlier")))
         )
 
-    representatives = remnants(listed).groupBy("remnant", "earlier", "later").agg(F.min("id").alias("match_id"))
+    representatives = remnants(listed).groupBy("remnant", "earlier", "later").agg(F.min("id").alias("id"))
     return _candidates(remnants(wanted), representatives, "remnant")
 
 
-def _by_thirds(wanted: DataFrame, listed: DataFrame) -> DataFrame:
-    """Two edits leave one third of a listed text intact, and move it by at most two places."""
-
-    def thirds(texts: DataFrame, slack: int) -> DataFrame:
-        begin, finish = (F.floor((F.col("third") + end) * F.col("length") / 3).cast("int") for end in (0, 1))
-        content = F.substring("text", begin + F.col("shift") + 1, finish - begin)
-        return (
-            texts.withColumn("length", _each_of(F.length("text") - slack, F.length("text") + slack))
-            .withColumn("shift", _each_of(-slack, slack))
-            .withColumn("third", _each_of(0, 2))
-            .withColumn("piece", F.xxhash64("length", "third", content))
-        )
-
-    return _candidates(thirds(wanted, MAX_DISTANCE), thirds(listed, 0).withColumnRenamed("id", "match_id"), "piece")
+def _thirds(texts: DataFrame, slack: int) -> DataFrame:
+    """A `piece` key for each third, as it would lie in a text up to `slack` longer or shorter, or moved as far."""
+    begin, finish = (F.floor((F.col("third") + end) * F.col("length") / 3).cast("int") for end in (0, 1))
+    content = F.substring("text", begin + F.col("shift") + 1, finish - begin)
+    return (
+        texts.withColumn("length", _each_of(F.length("text") - slack, F.length("text") + slack))
+        .withColumn("shift", _each_of(-slack, slack))
+        .withColumn("third", _each_of(0, 2))
+        .select("id", "length", F.xxhash64("length", "third", content).alias("piece"))
+    )

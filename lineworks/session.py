@@ -9,7 +9,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    # Group keys here are long names, for which the extra first-level hash map costs more than it saves.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A job of many reports overflows the default cache of 100 generated classes and compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

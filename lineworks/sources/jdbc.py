@@ -13,6 +13,7 @@ from lineworks.workspace import is_local
 
 URL_SETTING = "spark.lineworks.jdbc.url"
 BATCH_ROWS = 1000
+WRITE_ATTEMPTS = 3
 # A database serves far fewer connections than a cluster has tasks.
 CONNECTIONS = 8
 
@@ -20,9 +21,19 @@ CONNECTIONS = 8
 def jdbc_sink(
     rows: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None, connections: int = CONNECTIONS
 ) -> None:
-    """Replace `table` with exactly these rows and columns, sent in batches of 1,000 over several connections."""
+    """Replace `table` with exactly these rows and columns, sent in batches of 1,000 over several connections.
+
+    A task whose executor is lost just after it has committed sends its rows again. The table is therefore
+    counted afterwards, and written afresh if the count is off.
+    """
+    expected = rows.count()
     writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=connections)
-    writer.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
+    for _ in range(WRITE_ATTEMPTS):
+        writer.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
+        (stored,) = jdbc_scan(rows.sparkSession, url, f"(SELECT COUNT(*) AS n FROM {table}) t", properties).first()
+        if stored == expected:
+            return
+    raise OSError(f"{table} holds {stored} rows after {expected} were sent.")
 
 
 def jdbc_scan(

@@ -1,9 +1,12 @@
 """Alerts that late records can raise, extend or supersede."""
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.functions.clock import MINUTE, from_seconds, week_start
+from lineworks.functions.clock import DAY, MINUTE, from_seconds, week_start
 from lineworks.functions.names import trimmed
 from lineworks.functions.rules import breaks_logic, has_missing_value, present
 from lineworks.functions.states import is_down
@@ -53,10 +56,7 @@ def alert_on_long_stops(
     alerts = weekly_table("table", long_stops(pieces), F.col("stop_start"))
 
     def merge_batch(arrived: DataFrame, batch_id: int) -> None:
-        stops.finish_pending_change()
-        reach = arrived.groupBy("machine").agg(F.min("begin").alias("earliest"), F.max("finish").alias("latest"))
-        within_reach = (F.col("finish") >= F.col("earliest")) & (F.col("begin") <= F.col("latest"))
-        neighbours = stops.read().join(reach, "machine").where(within_reach)
+        neighbours = stops.read().where(_within_reach(arrived))
         weeks = stops.rewrite(
             stops.partitions_of(neighbours.select("begin").union(arrived.select("begin"))),
             lambda stored: merge_intervals(stored.unionByName(arrived), ["machine"], ["record_count"]),
@@ -67,6 +67,16 @@ def alert_on_long_stops(
     return StreamJob([for_each_batch(pieces, merge_batch, folder, every)], alerts.read)
 
 
+def _within_reach(arrived: DataFrame) -> Column:
+    """True for the stops that `arrived` might touch, in a form that lets the scan skip older files.
+
+    There is one range per year, so that a clock reset to 1970 does not bring in all history.
+    """
+    ranges = arrived.groupBy(F.floor(F.col("begin") / (365 * DAY))).agg(F.min("begin"), F.max("finish")).collect()
+    touching = ((F.col("finish") >= earliest) & (F.col("begin") <= latest) for _, earliest, latest in ranges)
+    return reduce(operator.or_, touching, F.lit(False))
+
+
 def query_stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_quality(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()
 

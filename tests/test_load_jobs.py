@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lineworks.jobs import audit, load, refresh, validate, verify
@@ -109,6 +110,21 @@ def test_a_trip_through_the_external_database_changes_nothing(spark, awkward_pla
     assert_same_rows(returned, rows)
 
 
+def test_rows_sent_twice_by_a_retried_task_do_not_stay(spark, monkeypatch):
+    write, attempts = DataFrameWriter.jdbc, []
+
+    def send_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if not attempts:
+            write(writer, url, table, "append", properties)
+        attempts.append(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", send_twice_at_first)
+    url = jdbc.configured_url(spark)
+    jdbc.jdbc_sink(spark.range(5), url, "things")
+    assert len(attempts) == 2 and jdbc.jdbc_scan(spark, url, "things").count() == 5
+
+
 def test_a_stopped_refresh_resumes_where_it_stopped(spark, awkward_plant, database, monkeypatch):
     folder, written = unpack_export(Folder(spark, awkward_plant).export_lines), []
 

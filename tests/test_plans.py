@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lineworks.operators import typos
 from lineworks.queries import all_queries
 from lineworks.sources.jdbc import configured_url
 from lineworks.workspace import scratch_folder
@@ -45,8 +46,16 @@ def test_the_scorecard_reads_and_shuffles_whole_records_once(plan_of, name):
     assert len(re.findall(r"hashpartitioning\(machine.*product", plan)) == 1
 
 
-def test_exploded_spellings_are_never_broadcast(plan_of):
-    assert not re.search(r"BroadcastHashJoin \[(remnant|piece)", plan_of("orphan_name_suggestions", "simple"))
+def test_exploded_spellings_are_never_broadcast(plan_of, monkeypatch):
+    monkeypatch.setattr(typos, "PARTNERS_PER_SQUARED_LENGTH", 0)
+    plan = plan_of("orphan_name_suggestions", "simple")
+    assert set(re.findall(r"(\w+)Join \[(remnant|piece)\S+ \S+ (\w+)", plan)) == {
+        ("SortMerge", "remnant", "Inner"),
+        ("SortMerge", "piece", "Inner"),
+        # These two broadcast the list of crowded pieces, which has been measured.
+        ("BroadcastHash", "piece", "LeftAnti"),
+        ("BroadcastHash", "piece", "LeftSemi"),
+    }
 
 
 def test_performance_reads_no_times_and_sums_before_it_joins(plan_of):

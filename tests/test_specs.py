@@ -2,6 +2,7 @@
 
 import pytest
 
+from lineworks.operators import skew
 from lineworks.queries import all_queries
 from lineworks.specs import spec_files, spec_sql
 from tests.comparison import assert_matches_sql
@@ -18,6 +19,18 @@ def test_query_matches_its_sql(spark, request, name, plant):
     assert_matches_sql(QUERIES[name](spark, folder), folder, spec_sql(name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["attach_target_speed", "downtime_pareto", "fact_validate_quarantine", "fact_merge_changes"]
+    + ["daily_summary_incremental", "stream_correction_deltas"],
+)
+def test_query_matches_its_sql_when_no_lookup_fits_a_broadcast(
+    spark, awkward_plant, many_partitions, monkeypatch, name
+):
+    monkeypatch.setattr(skew, "measured_bytes", lambda _: skew.BROADCAST_BYTES + 1)
+    assert_matches_sql(QUERIES[name](spark, awkward_plant), awkward_plant, spec_sql(name))
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_query_without_sql_copes_with_empty_tables(spark, empty_plant, name):
     rows = QUERIES[name](spark, empty_plant).collect()

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from lineworks.functions.states import MAINTENANCE
-from lineworks.operators.typos import SHORT_TEXT
+from lineworks.operators import typos
 from lineworks.plans.spellings import machine_name_clusters, orphan_name_suggestions, repair_spellings
 from lineworks.schema import FACT, MACHINES, PRODUCTS, TARGETS
 from tests.comparison import assert_same_rows
@@ -28,10 +28,10 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def mistyped_names(seed: int, count: int) -> list[str]:
-    """Names of all lengths, from empty to beyond the point where matching changes method, a few edits apart."""
+    """Names of all lengths, from empty to very long, a few edits apart."""
     letters = "abAB é🔧\t"
     fixed, pick = random.Random(0), random.Random(seed)
-    lengths = [1, 3, 8, 30, SHORT_TEXT - 1, SHORT_TEXT, SHORT_TEXT + 1, SHORT_TEXT + 2, 150]
+    lengths = [1, 3, 8, 30, 63, 64, 65, 66, 150]
     originals = ["".join(fixed.choices(letters, k=length)) for length in lengths]
     names = []
     for name in pick.choices(originals, k=count):
@@ -43,7 +43,9 @@ def mistyped_names(seed: int, count: int) -> list[str]:
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_suggestions_miss_no_close_name(spark, seed):
+@pytest.mark.parametrize("partners", [0, typos.PARTNERS_PER_SQUARED_LENGTH, 1000], ids=["remnants", "both", "thirds"])
+def test_suggestions_miss_no_close_name(spark, monkeypatch, seed, partners):
+    monkeypatch.setattr(typos, "PARTNERS_PER_SQUARED_LENGTH", partners)
     used = {"machine": mistyped_names(seed, 300), "product": mistyped_names(seed + 10, 300)}
     listed = {"machine": mistyped_names(seed + 20, 40), "product": mistyped_names(seed + 30, 15)}
     expected = []
