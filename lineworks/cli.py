@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "last": {"help": "last start date to replace", "type": date.fromisoformat},
     "quarantine": {"help": "folder for the rows that are set aside"},
     "tables": {"help": "folder of <table>.parquet inputs; for csv_ingest, of CSV files"},
-    "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "a name that `list` shows"},
     "stream": {"choices": sorted(_STREAMS)},
     "--summary": {"help": "folder of a machine-day summary to keep in step with the log"},
     "--every": {"help": "interval such as '1 minute'; without it, work off the backlog and end"},
@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*arguments, "--save"):
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
+    commands.add_parser("list", help="List the queries and what each is for.")
     command("load", "Load a CSV export into catalog tables.", "export", "database")
     command("load-external", "Load a CSV export into a JDBC database and read it back.", "export", "url")
     command("audit", "List every data-quality finding.", "database")
@@ -124,6 +125,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        print(*(f"{name:28} {query.__doc__}" for name, query in sorted(all_queries().items())), sep="\n")
+        return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lineworks").setLevel(logging.INFO)
     # Catalog tables have to outlive the process, so commands that name a database use the metastore.

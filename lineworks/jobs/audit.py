@@ -110,8 +110,10 @@ def profiling_report_run(spark: SparkSession, database: str, output: str) -> Dat
 
 
 def query_quality_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data-quality finding in the four tables."""
     return quality_audit_report(spark, attach_folder(Folder(spark, data_dir)))
 
 
 def query_profiling_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the eighteen profiling reports and count their rows."""
     return profiling_report_run(spark, attach_folder(Folder(spark, data_dir)), scratch_folder(spark, "reports"))

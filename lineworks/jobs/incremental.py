@@ -114,6 +114,7 @@ def refresh_summary(
 
 
 def query_fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, merge the changes into it, and return the merged rows."""
     tables, folder = Folder(spark, data_dir), scratch_folder(spark, "merge")
     stored = store_fact(tables.fact, f"{folder}/fact")
     merge_changes(stored, tables.changes, f"{folder}/quarantine")
@@ -123,6 +124,7 @@ def query_fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_fact_reload_days(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = DEFAULT_RELOAD_PERIOD
 ) -> DataFrame:
+    """Store the log, replace the days of `period` from the export, and return daily control totals."""
     tables, folder = Folder(spark, data_dir), scratch_folder(spark, "reload")
     stored = store_fact(tables.fact, f"{folder}/fact")
     reload_days(stored, exported_records(tables.export_lines), *period, f"{folder}/quarantine")
@@ -130,6 +132,7 @@ def query_fact_reload_days(
 
 
 def query_daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the machine-day summary, refresh what the changes touch, and return it."""
     tables = Folder(spark, data_dir)
     summary = store_summary(tables.fact, scratch_folder(spark, "summary"))
     refresh_summary(summary, lambda _: tables.fact, tables.changes)

@@ -63,5 +63,6 @@ def export_to_measures_refresh(
 
 
 def query_export_to_measures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, save its scorecard and measures, and return machine performance."""
     folder = unpack_export(Folder(spark, data_dir).export_lines)
     return export_to_measures_refresh(spark, folder, scratch_database(spark))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT machine, totalbiscuitsmade,
            CASE WHEN machine || startdatetime || enddatetime || duration || totalbiscuitsmade || goodmadebiscuits
                      || oee_category || product IS NULL THEN 'missing_value'
@@ -13,5 +13,5 @@ WITH judged AS (
     FROM {{clean_fact}} cleaned
 )
 SELECT machine, verdict, count(*) AS row_count, coalesce(sum(totalbiscuitsmade), 0)::BIGINT AS total_output
-FROM judged
+FROM assessed
 GROUP BY 1, 2

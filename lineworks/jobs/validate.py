@@ -14,7 +14,7 @@ from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, scratch_folder
 
 
-def _judge(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
+def _assess(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct row with its `copies`, its first `fault` if any, and whether one copy is `accepted`."""
     rows, faults = fact, {"missing_value": has_missing_value(), **logic_rules()}
     for name, listing in (("machine", machines), ("product", products)):
@@ -24,11 +24,11 @@ def _judge(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFra
         faults[f"unknown_{name}"] = F.col(listed).isNull()
 
     fault = F.coalesce(*(F.when(broken, verdict) for verdict, broken in faults.items()))
-    judged = rows.groupBy(*FACT_COLUMNS, fault.alias("fault")).agg(F.count("*").alias("copies"))
+    assessed = rows.groupBy(*FACT_COLUMNS, fault.alias("fault")).agg(F.count("*").alias("copies"))
     # Exact copies are already one row, so this window holds only the paddings of one record.
     same_record = Window.partitionBy(*(F.trim(name) if name in PAIR else name for name in FACT_COLUMNS))
     is_first = F.row_number().over(same_record.orderBy(*PAIR)) == 1
-    return judged.withColumn("accepted", F.col("fault").isNull() & is_first)
+    return assessed.withColumn("accepted", F.col("fault").isNull() & is_first)
 
 
 def fact_validate_quarantine(fact: DataFrame, machines: DataFrame, products: DataFrame, output: str) -> DataFrame:
@@ -39,14 +39,14 @@ def fact_validate_quarantine(fact: DataFrame, machines: DataFrame, products: Dat
     outputs. Returns the rows and output of the two together, per machine and verdict.
     """
     spark = fact.sparkSession
-    judged = materialize(_judge(fact, machines, products))
-    rejected = judged.select(
+    assessed = materialize(_assess(fact, machines, products))
+    rejected = assessed.select(
         *FACT_COLUMNS,
         F.coalesce("fault", F.lit("duplicate")).alias("verdict"),
         (F.col("copies") - F.col("accepted").cast("int")).alias("copies"),
     )
     outputs = {
-        "accepted": trim_names(judged.where("accepted").select(*FACT_COLUMNS)),
+        "accepted": trim_names(assessed.where("accepted").select(*FACT_COLUMNS)),
         "quarantine": repeat_rows(rejected, "copies"),
     }
     save_reports(spark, outputs, output)
@@ -62,5 +62,6 @@ def fact_validate_quarantine(fact: DataFrame, machines: DataFrame, products: Dat
 
 
 def query_fact_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the log into accepted and quarantined rows, and count them by machine and verdict."""
     tables = Folder(spark, data_dir)
     return fact_validate_quarantine(tables.fact, tables.machines, tables.products, scratch_folder(spark, "validated"))

@@ -117,4 +117,5 @@ def dashboard_reconciliation(clean: DataFrame, clean_targets: DataFrame, dashboa
 
 
 def query_measure_verification_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the measure reports and check that their totals agree."""
     return measure_verification_run(spark, attach_folder(Folder(spark, data_dir)), scratch_folder(spark, "reports"))

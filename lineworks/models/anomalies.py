@@ -111,5 +111,6 @@ def unusual_machine_days(
 
 
 def query_unusual_machine_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine-days that break no rule but depart from the machine's habits, ranked."""
     tables = Folder(spark, data_dir)
     return unusual_machine_days(tables.fact, tables.machines, tables.targets)

@@ -49,4 +49,5 @@ def machine_behaviour_clusters(fact: DataFrame, clusters: int = 4, min_records:
 
 
 def query_machine_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines in four kinds, by how they spend their time."""
     return machine_behaviour_clusters(Folder(spark, data_dir).fact)

@@ -47,4 +47,5 @@ def product_output_forecast(fact: DataFrame, cutoff: date = DEFAULT_CUTOFF, days
 
 
 def query_product_output_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week's forecast of good output per product, beside what was made."""
     return product_output_forecast(Folder(spark, data_dir).fact)

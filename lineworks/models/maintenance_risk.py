@@ -98,6 +98,7 @@ def maintenance_risk(histories: DataFrame, path: str, first: date, last: date) -
 
 
 def query_maintenance_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the model, then give each machine's risk of maintenance on the next day."""
     histories, path = materialize(machine_histories(Folder(spark, data_dir).fact)), scratch_folder(spark, "model")
     train_risk_model(histories, path)
     return maintenance_risk(histories, path, DEFAULT_CUTOFF, DEFAULT_CUTOFF + timedelta(TEST_DAYS - 1))

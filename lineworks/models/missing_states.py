@@ -58,6 +58,7 @@ def suggest_states(fact: DataFrame, path: str, cutoff: date = DEFAULT_CUTOFF) ->
 
 
 def query_missing_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the model, then suggest states for unlabelled and held-out records."""
     fact, path = Folder(spark, data_dir).fact, scratch_folder(spark, "model")
     train_state_model(fact, path)
     return suggest_states(fact, path)

@@ -79,5 +79,6 @@ def estimate_target_speeds(fact: DataFrame, machines: DataFrame, targets: DataFr
 
 
 def query_missing_target_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated target speed for every pair, beside any listed one."""
     tables = Folder(spark, data_dir)
     return estimate_target_speeds(tables.fact, tables.machines, tables.targets)

@@ -68,6 +68,7 @@ def predict_reject_rates(fact: DataFrame, path: str, cutoff: date = DEFAULT_CUTO
 
 
 def query_reject_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the model, then predict the held-out days' reject rates."""
     fact, path = Folder(spark, data_dir).fact, scratch_folder(spark, "model")
     train_reject_model(fact, path)
     return predict_reject_rates(fact, path)

@@ -1,7 +1,7 @@
 """Data-quality checks for any table.
 
 Text compares exactly unless a Spark `collation` is given; `UTF8_LCASE_RTRIM` gives the answers of a
-database that ignores case and trailing spaces. Nulls group together and match no reference.
+database that ignores case and trailing spaces. Nulls group together and match no listed key.
 """
 
 from collections.abc import Mapping, Sequence

@@ -34,10 +34,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join unaggregated `rows` to a `lookup` that grows with the data. `how` is inner or left-sided.
 
-    The lookup is measured and broadcast if it fits. Otherwise each hot key of `rows` is split into as
-    many parts as it needs tasks, and only the lookup rows of those keys are replicated.
+    The lookup is measured, and broadcast if it fits and the session allows broadcasts. Otherwise each hot
+    key of `rows` is split into as many parts as it needs tasks, and only its lookup rows are replicated.
     """
-    if measured_bytes(lookup) <= broadcast_bytes:
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = F.xxhash64(*keys)

@@ -87,13 +87,16 @@ def cheapest_changeover_paths(fact: DataFrame, products: DataFrame) -> DataFrame
 
 
 def query_production_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's consecutive runs of one product."""
     return production_runs(Folder(spark, data_dir).fact)
 
 
 def query_changeover_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning time of each switch between products."""
     return changeover_matrix(Folder(spark, data_dir).fact)
 
 
 def query_cheapest_changeover_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order of products that needs the least cleaning between any two."""
     tables = Folder(spark, data_dir)
     return cheapest_changeover_paths(tables.fact, tables.products)

@@ -53,4 +53,5 @@ def change_latency(changes: DataFrame) -> DataFrame:
 
 
 def query_change_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late the changes arrive."""
     return change_latency(Folder(spark, data_dir).changes)

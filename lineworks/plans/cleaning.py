@@ -90,14 +90,17 @@ def cleaning_impact(fact: DataFrame) -> DataFrame:
 
 
 def query_clean_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with trimmed names, also registered as the view `fact_oee_cleaned`."""
     clean_fact(Folder(spark, data_dir).fact).createOrReplaceTempView(CLEANED_VIEWS[FACT])
     return spark.table(CLEANED_VIEWS[FACT])
 
 
 def query_clean_target_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target speeds with trimmed names, also registered as the view `dim_targetspeeds_cleaned`."""
     clean_target_speeds(Folder(spark, data_dir).targets).createOrReplaceTempView(CLEANED_VIEWS[TARGETS])
     return spark.table(CLEANED_VIEWS[TARGETS])
 
 
 def query_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dropping repeated or impossible records would do to the plant totals."""
     return cleaning_impact(Folder(spark, data_dir).fact)

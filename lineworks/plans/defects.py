@@ -171,78 +171,96 @@ def target_coverage(fact: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def query_invalid_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that run backwards in time."""
     return invalid_time_rows(Folder(spark, data_dir).fact)
 
 
 def query_good_exceeds_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with more good units than units."""
     return good_exceeds_total_rows(Folder(spark, data_dir).fact)
 
 
 def query_negative_output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with a negative count."""
     return negative_output_rows(Folder(spark, data_dir).fact)
 
 
 def query_duration_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose duration and clock times disagree."""
     return duration_mismatch_rows(Folder(spark, data_dir).fact)
 
 
 def query_logic_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records break each logic rule."""
     return logic_error_counts(Folder(spark, data_dir).fact)
 
 
 def query_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that occur more than once, and how often."""
     return duplicate_rows(Folder(spark, data_dir).fact)
 
 
 def query_duplicate_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different records occur more than once."""
     return duplicate_group_count(Folder(spark, data_dir).fact)
 
 
 def query_conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of time that a machine logged twice with different values."""
     return conflicting_records(Folder(spark, data_dir).fact)
 
 
 def query_duplicate_machine_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the machine list repeats."""
     return duplicate_machine_keys(Folder(spark, data_dir).machines)
 
 
 def query_duplicate_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the product list repeats."""
     return duplicate_product_keys(Folder(spark, data_dir).products)
 
 
 def query_primary_key_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the product name could be the product list's primary key."""
     verdict = checks.primary_key_candidate(Folder(spark, data_dir).products, INTENDED_KEYS[PRODUCTS])
     return verdict.select("duplicate_keys", "is_candidate")
 
 
 def query_primary_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's intended key could be its primary key."""
     tables = Folder(spark, data_dir)
     return primary_key_candidates({table: tables.read(table) for table in INTENDED_KEYS})
 
 
 def query_padded_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct name that has outer spaces, and where it lies."""
     tables = Folder(spark, data_dir)
     return padded_values({table: tables.read(table) for table in NAME_COLUMNS})
 
 
 def query_padding_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's machine and product spellings that have outer spaces."""
     return padding_status(Folder(spark, data_dir).fact)
 
 
 def query_casing_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed products that differ only in case or padding."""
     return casing_variants(Folder(spark, data_dir).products)
 
 
 def query_orphan_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged machines that are not listed."""
     tables = Folder(spark, data_dir)
     return orphan_machines(tables.fact, tables.machines)
 
 
 def query_orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged products that are not listed."""
     tables = Folder(spark, data_dir)
     return orphan_products(tables.fact, tables.products)
 
 
 def query_target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every machine-product pair's target speed."""
     tables = Folder(spark, data_dir)
     return target_coverage(tables.fact, tables.targets)

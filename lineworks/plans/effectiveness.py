@@ -171,24 +171,29 @@ def downtime_pareto(fact: DataFrame) -> DataFrame:
 
 
 def query_oee_machine_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability, speed, quality and overall effectiveness per machine and day."""
     tables = Folder(spark, data_dir)
     return oee_machine_day(tables.fact, tables.targets)
 
 
 def query_rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's performance over the last seven days and the seven before."""
     tables = Folder(spark, data_dir)
     return rolling_performance(tables.fact, tables.targets)
 
 
 def query_measure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and output from the whole plant down to one machine's week."""
     tables = Folder(spark, data_dir)
     return measure_rollup(tables.fact, tables.machines)
 
 
 def query_time_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each machine's time was productive, and where the rest went."""
     tables = Folder(spark, data_dir)
     return time_loss_waterfall(tables.fact, tables.targets)
 
 
 def query_downtime_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine-product pairs ranked by downtime, with cumulative shares."""
     return downtime_pareto(Folder(spark, data_dir).fact)

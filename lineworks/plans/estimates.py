@@ -117,18 +117,22 @@ def active_machines(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
 
 
 def query_distinct_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different values each column of the log has."""
     return distinct_profile(Folder(spark, data_dir).fact)
 
 
 def query_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how long each state usually, and at worst, lasts per product."""
     return duration_quantiles(Folder(spark, data_dir).fact)
 
 
 def query_frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make up at least 1% of the log."""
     return frequent_values(Folder(spark, data_dir).fact)
 
 
 def query_active_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many machines made each product over a day, a week and four weeks."""
     stored = scratch_folder(spark, "machine-sketches")
     daily_machine_sketches(Folder(spark, data_dir).fact).write.parquet(stored)
     return active_machines(spark.read.parquet(stored))

@@ -19,7 +19,7 @@ from lineworks.sources.tables import Folder
 
 
 def csv_schema_inference(lines: DataFrame) -> DataFrame:
-    """The name and type that each column of each sheet would get without a schema, judged by every cell.
+    """The name and type that each column of each sheet would get without a schema, going by every cell.
 
     `text_count` tells how many cells keep a column from being numeric.
     """
@@ -118,6 +118,7 @@ def target_speed_changes(fact: DataFrame, targets: DataFrame, exported_targets:
 
 
 def query_target_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target speeds that loading the export would change."""
     tables = Folder(spark, data_dir)
     exported = read_sheet(tables.export_lines, TARGETS, partial(csv_scan, schema=schema_of(TARGETS)))
     return target_speed_changes(tables.fact, tables.targets, exported)
@@ -139,17 +140,21 @@ def query_parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_fact_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported log as typed records."""
     return exported_records(Folder(spark, data_dir).export_lines)
 
 
 def query_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column names and types that the exported text implies."""
     return csv_schema_inference(Folder(spark, data_dir).export_lines)
 
 
 def query_csv_cell_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported times and numbers that would load as null."""
     return csv_cell_loss_audit(Folder(spark, data_dir).export_lines)
 
 
 def query_export_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records a load would keep, add and lose on each day."""
     tables = Folder(spark, data_dir)
     return export_table_diff(tables.fact, exported_records(tables.export_lines))

@@ -113,26 +113,32 @@ def machine_performance(clean: DataFrame, clean_targets: DataFrame) -> DataFrame
 
 
 def query_oee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plant's planned time, downtime, run time and output."""
     return oee_totals(clean_fact(Folder(spark, data_dir).fact))
 
 
 def query_output_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and output in each machine state."""
     return output_by_category(clean_fact(Folder(spark, data_dir).fact))
 
 
 def query_stopped_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines that booked output while standing still."""
     return stopped_output(clean_fact(Folder(spark, data_dir).fact))
 
 
 def query_downtime_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How downtime divides into cleaning and maintenance."""
     return downtime_breakdown(clean_fact(Folder(spark, data_dir).fact))
 
 
 def query_attach_target_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record beside its target rate and expected output."""
     tables = Folder(spark, data_dir)
     return attach_target_speed(clean_fact(tables.fact), clean_target_speeds(tables.targets))
 
 
 def query_machine_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines ranked by output against target speed."""
     tables = Folder(spark, data_dir)
     return machine_performance(clean_fact(tables.fact), clean_target_speeds(tables.targets))

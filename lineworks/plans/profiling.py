@@ -87,32 +87,40 @@ def audit_sample(fact: DataFrame, per_machine: int = 3, seed: int = 0) -> DataFr
 
 
 def query_fact_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the log and the period it spans."""
     return fact_overview(Folder(spark, data_dir).fact)
 
 
 def query_machine_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines ranked by logged time."""
     return machine_activity(Folder(spark, data_dir).fact)
 
 
 def query_product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by their share of good units, worst first."""
     return product_quality(Folder(spark, data_dir).fact)
 
 
 def query_fact_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in each column of the log, as one row."""
     return null_counts(Folder(spark, data_dir).fact)
 
 
 def query_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in each column of each table."""
     return null_profile(Folder(spark, data_dir).star())
 
 
 def query_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored columns and types of each table."""
     return schema_report(spark, Folder(spark, data_dir).star())
 
 
 def query_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three records that started last."""
     return latest_records(Folder(spark, data_dir).fact)
 
 
 def query_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three random records per machine, the same on every run."""
     return audit_sample(Folder(spark, data_dir).fact)

@@ -116,7 +116,7 @@ def _defect_counts(
     """Partial counts of the log's rows and of every check, per `by`.
 
     Whole records are read and shuffled once, to find the copies; the rules are counted on the way. The two
-    reference checks read one column each, since regrouping the shuffled records by name would cost more.
+    name checks read one column each, since regrouping the shuffled records by name would cost more.
     """
     record = [collated(F.col(name), collation if name in _TEXT_COLUMNS else None).alias(name) for name in FACT_COLUMNS]
     copies = F.col("copies")
@@ -189,46 +189,56 @@ def scorecard_loose_match(fact: DataFrame, machines: DataFrame, products: DataFr
 
 
 def query_check_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's check for records with a null."""
     return check_null_rows(Folder(spark, data_dir).fact)
 
 
 def query_check_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's check for surplus copies."""
     return check_duplicate_rows(Folder(spark, data_dir).fact)
 
 
 def query_check_invalid_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's check for durations of zero or less."""
     return check_invalid_duration(Folder(spark, data_dir).fact)
 
 
 def query_check_good_exceeds_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's check for more good units than units."""
     return check_good_exceeds_total(Folder(spark, data_dir).fact)
 
 
 def query_check_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's check for names with outer spaces."""
     tables = Folder(spark, data_dir)
     return check_padding(tables.fact, tables.machines, tables.products)
 
 
 def query_check_machine_fk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's check for records of unlisted machines."""
     tables = Folder(spark, data_dir)
     return check_machine_fk(tables.fact, tables.machines)
 
 
 def query_check_product_fk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's check for records of unlisted products."""
     tables = Folder(spark, data_dir)
     return check_product_fk(tables.fact, tables.products)
 
 
 def query_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven checks, each OK or ERROR."""
     tables = Folder(spark, data_dir)
     return quality_scorecard(tables.fact, tables.machines, tables.products)
 
 
 def query_daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's counts for each day."""
     tables = Folder(spark, data_dir)
     return daily_quality_trend(tables.fact, tables.machines, tables.products)
 
 
 def query_scorecard_loose_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the scorecard changes when case and trailing spaces are ignored."""
     tables = Folder(spark, data_dir)
     return scorecard_loose_match(tables.fact, tables.machines, tables.products)

@@ -1,4 +1,4 @@
-"""How fast each machine really makes each product, judged from its running records."""
+"""How fast each machine really makes each product, going by its running records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +63,16 @@ def stable_speed_baseline(fact: DataFrame) -> DataFrame:
 
 
 def query_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that ran abnormally fast or slowly."""
     return speed_outliers(Folder(spark, data_dir).fact)
 
 
 def query_demonstrated_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speeds that each pair sustained, beside its target."""
     tables = Folder(spark, data_dir)
     return demonstrated_speed(tables.fact, tables.targets)
 
 
 def query_stable_speed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's normal speed and control limits."""
     return stable_speed_baseline(Folder(spark, data_dir).fact)

@@ -107,19 +107,23 @@ def repair_spellings(fact: DataFrame, machines: DataFrame, products: DataFrame,
 
 
 def query_state_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt state labels, and the time that they turn into run time."""
     return state_label_suggestions(Folder(spark, data_dir).fact)
 
 
 def query_repair_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with mistyped names and labels corrected."""
     tables = Folder(spark, data_dir)
     return repair_spellings(tables.fact, tables.machines, tables.products)
 
 
 def query_orphan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted names, each with the listed name closest to it."""
     tables = Folder(spark, data_dir)
     return orphan_name_suggestions(tables.fact, tables.machines, tables.products)
 
 
 def query_machine_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each machine name, and the one to keep."""
     tables = Folder(spark, data_dir)
     return machine_name_clusters(tables.fact, tables.machines, tables.targets)

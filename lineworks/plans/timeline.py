@@ -142,25 +142,31 @@ def concurrent_stops_peak(fact: DataFrame) -> DataFrame:
 
 
 def query_timeline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps and overlaps in each machine's log."""
     return timeline_coverage(Folder(spark, data_dir).fact)
 
 
 def query_shift_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and output per machine and eight-hour shift."""
     return shift_allocation(Folder(spark, data_dir).fact)
 
 
 def query_state_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's unbroken episodes of one state."""
     return state_episodes(Folder(spark, data_dir).fact)
 
 
 def query_longest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten longest stops of each machine type."""
     tables = Folder(spark, data_dir)
     return longest_stops(tables.fact, tables.machines)
 
 
 def query_maintenance_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's mean repair time and mean time between repairs."""
     return maintenance_reliability(Folder(spark, data_dir).fact)
 
 
 def query_concurrent_stops_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most machines under maintenance at once on each day."""
     return concurrent_stops_peak(Folder(spark, data_dir).fact)

@@ -125,18 +125,22 @@ def packed_output(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def query_reject_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's daily reject rate against its control limit."""
     return reject_control_chart(Folder(spark, data_dir).fact)
 
 
 def query_quality_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the reject rate grows with the days since maintenance."""
     tables = Folder(spark, data_dir)
     return quality_since_maintenance(tables.fact, tables.machines)
 
 
 def query_machine_product_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's and product's quality, adjusted for the other."""
     return machine_product_effects(Folder(spark, data_dir).fact)
 
 
 def query_packed_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily good output as pallets, cases, packs and loose units."""
     tables = Folder(spark, data_dir)
     return packed_output(tables.fact, tables.products)

@@ -78,8 +78,10 @@ def _within_reach(arrived: DataFrame) -> Column:
 
 
 def query_stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log, and return the alerts on machines that send faulty records."""
     return monitor_quality(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()
 
 
 def query_stream_long_stop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log, and return the alerts on stops of two hours or more."""
     return alert_on_long_stops(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()

@@ -73,13 +73,16 @@ def track_machine_performance(
 
 
 def query_stream_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log, and return output and quality per hour and product."""
     return track_hourly_output(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()
 
 
 def query_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log, and return each machine's latest state."""
     return track_current_state(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()
 
 
 def query_stream_machine_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log, and return each machine's performance."""
     tables = Folder(spark, data_dir)
     return track_machine_performance(tables.stream(FACT), tables.targets, scratch_folder(spark, "stream")).result()

@@ -106,9 +106,11 @@ def _new_deltas(arrivals: DataFrame, batch_id: int) -> DataFrame:
 
 
 def query_stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the changes, and return the latest version of each record that still exists."""
     return track_changed_records(Folder(spark, data_dir).stream(CHANGES), scratch_folder(spark, "stream")).result()
 
 
 def query_stream_correction_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log and the changes, and return how far each correction moves the counts."""
     tables = Folder(spark, data_dir)
     return match_corrections(tables.stream(FACT), tables.stream(CHANGES), scratch_folder(spark, "stream")).result()

@@ -40,21 +40,21 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
     """Trim the names and append each distinct record once, however late a copy comes.
 
     A streaming `dropDuplicates` sends every copy of a record to one task. An aggregation combines them
-    before the shuffle, so this keeps the time of each record's first batch and emits it only in that one.
+    before the shuffle, so this aggregates, and passes on the records that no other batch has seen.
     """
-    batch_time = F.current_timestamp()
     first_occurrences = (
         trim_names(records)
-        .withColumn("seen_at", batch_time)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*records.columns)
-        .agg(F.min("seen_at").alias("seen_at"))
-        .where(F.col("seen_at") == batch_time)
-        .drop("seen_at")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
     return append_batches(first_occurrences, records.schema, folder, every)
 
 
 def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the exported log's files in a few batches, and return what each contributed."""
     inbox = unpack_table(Folder(spark, data_dir).export_lines, FACT)
     backlog = spark.read.format("binaryFile").load(inbox).count()
     files_per_batch = max(1, math.ceil(backlog / BACKLOG_BATCHES))
@@ -62,4 +62,5 @@ def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log, and return each distinct record once."""
     return deduplicate_records(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()

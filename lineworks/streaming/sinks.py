@@ -37,8 +37,9 @@ class StreamJob:
     def result(self) -> DataFrame:
         """Wait for the job to end and read its table."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            # Taking turns lets the failure of any query surface while the others are still running.
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
         finally:
             self.stop()
         return self.read()

@@ -3,6 +3,7 @@
 import pytest
 
 from lineworks.cli import main
+from lineworks.queries import all_queries
 from lineworks.sources.catalog import scratch_database
 from lineworks.sources.jdbc import configured_url
 from lineworks.specs import spec_sql
@@ -19,6 +20,11 @@ def run(spark, capsys):
     return command
 
 
+def test_every_query_says_what_it_is_for(run):
+    lines = run("list").splitlines()
+    assert len(lines) == len(all_queries()) and all(line.endswith(".") for line in lines)
+
+
 def test_from_an_export_to_reports(spark, run, tmp_path, awkward_plant):
     export, database = tmp_path / "export", scratch_database(spark)
     sheet = write_sheet(export, "fact", "Oven ,3/1/24 8:00,3/1/24 9:00,60,540,500,Producing,Wafer")

@@ -25,7 +25,7 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
-def test_lookup_equals_a_plain_join(rows, lookup, many_partitions, how, broadcast_bytes):
+def test_lookup_equals_a_plain_join(rows, lookup, how, broadcast_bytes):
     joined = join_lookup(rows, lookup, ["key"], how, broadcast_bytes=broadcast_bytes, rows_per_task=50)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
@@ -35,6 +35,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_identical_rows(rows, lookup, ma
     assert largest_partition(join_lookup(rows, lookup, ["key"], broadcast_bytes=0, rows_per_task=50)) < 1000
 
 
+def test_only_a_lookup_that_fits_is_broadcast(rows, lookup, capsys):
+    size = measured_bytes(lookup)
+    for limit, salted in ((size, False), (size - 1, True)):
+        join_lookup(rows, lookup, ["key"], broadcast_bytes=limit).explain()
+        assert ("_salt" in capsys.readouterr().out) == salted
+
+
 def test_size_is_measured_from_the_text_itself(spark):
     assert measured_bytes(small_frame(spark, [("é" * 5000,), (None,)], "remark string")) == 10_000 + 2 * 16
 

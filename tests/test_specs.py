@@ -2,7 +2,6 @@
 
 import pytest
 
-from lineworks.operators import skew
 from lineworks.queries import all_queries
 from lineworks.specs import spec_files, spec_sql
 from tests.comparison import assert_matches_sql
@@ -24,10 +23,7 @@ def test_query_matches_its_sql(spark, request, name, plant):
     ["attach_target_speed", "downtime_pareto", "fact_validate_quarantine", "fact_merge_changes"]
     + ["daily_summary_incremental", "stream_correction_deltas"],
 )
-def test_query_matches_its_sql_when_no_lookup_fits_a_broadcast(
-    spark, awkward_plant, many_partitions, monkeypatch, name
-):
-    monkeypatch.setattr(skew, "measured_bytes", lambda _: skew.BROADCAST_BYTES + 1)
+def test_query_matches_its_sql_without_broadcasts(spark, awkward_plant, many_partitions, name):
     assert_matches_sql(QUERIES[name](spark, awkward_plant), awkward_plant, spec_sql(name))
 
 
