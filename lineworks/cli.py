@@ -43,13 +43,19 @@ _ARGUMENTS = {
     "figures": {"help": "CSV file of scope, subject, measure, shown_value and decimals"},
     "log": {"help": "folder of the stored log"},
     "changes": {"help": "Parquet table of changes"},
-    "sheet": {"help": "CSV files of exported records"},
+    "records": {"help": "CSV files of exported records"},
     "first": {"help": "first start date to replace", "type": date.fromisoformat},
     "last": {"help": "last start date to replace", "type": date.fromisoformat},
     "quarantine": {"help": "folder for the rows that are set aside"},
     "tables": {"help": "folder of <table>.parquet inputs; for csv_ingest, of CSV files"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "a name that `list` shows"},
     "stream": {"choices": sorted(_STREAMS)},
+    "--sheet": {
+        "help": "where a sheet lies within the export instead, such as fact='*Log.csv'; may be repeated",
+        "metavar": "SHEET=GLOB",
+        "type": lambda text: text.partition("=")[::2],
+        "action": "append",
+    },
     "--summary": {"help": "folder of a machine-day summary to keep in step with the log"},
     "--every": {"help": "interval such as '1 minute'; without it, work off the backlog and end"},
     "--save": {"help": f"write the whole result here as Parquet, not {SHOWN_ROWS} rows to the screen"},
@@ -66,17 +72,17 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     commands.add_parser("list", help="List the queries and what each is for.")
-    command("load", "Load a CSV export into catalog tables.", "export", "database")
-    command("load-external", "Load a CSV export into a JDBC database and read it back.", "export", "url")
+    command("load", "Load a CSV export into catalog tables.", "export", "database", "--sheet")
+    command("load-external", "Load a CSV export into a JDBC database and read it back.", "export", "url", "--sheet")
     command("audit", "List every data-quality finding.", "database")
     command("profile", "Save the eighteen profiling reports.", "database", "output")
     command("verify", "Save the four measure reports and check that they agree.", "database", "output")
     command("reconcile", "Compare the measures with a dashboard's figures.", "database", "figures")
-    command("refresh", "Load an export and save its scorecard and measures; resumable.", "export", "database")
+    command("refresh", "Load an export, then save its scorecard and measures.", "export", "database", "--sheet")
     command("validate", "Split the log into accepted rows and a quarantine.", "database", "output")
     command("store", "Start a date-partitioned log from the loaded one.", "database", "log", "--summary")
     command("merge", "Apply changes to the stored log.", "log", "changes", "quarantine", "--summary")
-    command("reload", "Replace some days of the stored log.", "log", "sheet", "first", "last", "quarantine")
+    command("reload", "Replace some days of the stored log.", "log", "records", "first", "last", "quarantine")
     command("query", "Run any report, model or job on a folder of Parquet tables.", "query", "tables")
     command("stream", "Start or resume a streaming job.", "stream", "tables", "output", "--every")
     return parser
@@ -84,11 +90,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     loaded = Database(spark, args.database) if "database" in args else None
+    manifest = load.star_manifest(**dict(vars(args).get("sheet") or []))
     match args.command:
         case "load":
-            return load.load_star_schema(spark, args.export, load.STAR_MANIFEST, args.database)
+            return load.load_star_schema(spark, args.export, manifest, args.database)
         case "load-external":
-            return load.load_external_database(spark, args.export, args.url)
+            return load.load_external_database(spark, args.export, args.url, manifest)
         case "audit":
             return audit.quality_audit_report(spark, args.database)
         case "profile":
@@ -99,7 +106,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             cleaned = clean_fact(loaded.fact), clean_target_speeds(loaded.targets)
             return verify.dashboard_reconciliation(*cleaned, verify.read_dashboard_figures(spark, args.figures))
         case "refresh":
-            return refresh.export_to_measures_refresh(spark, args.export, args.database)
+            return refresh.export_to_measures_refresh(spark, args.export, args.database, manifest)
         case "validate":
             return validate.fact_validate_quarantine(loaded.fact, loaded.machines, loaded.products, args.output)
         case "store":
@@ -114,7 +121,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
                 incremental.refresh_summary(incremental.summary_table(spark, args.summary), stored.read, changes)
             return incremental.daily_totals(stored.read())
         case "reload":
-            stored, exported = incremental.fact_table(spark, args.log), csv_scan(spark, args.sheet, schema_of(FACT))
+            stored, exported = incremental.fact_table(spark, args.log), csv_scan(spark, args.records, schema_of(FACT))
             incremental.reload_days(stored, exported, args.first, args.last, args.quarantine)
             return incremental.daily_totals(stored.read())
         case "stream":
@@ -126,7 +133,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        print(*(f"{name:28} {query.__doc__}" for name, query in sorted(all_queries().items())), sep="\n")
+        print("".join(f"{name:28} {query.__doc__}\n" for name, query in sorted(all_queries().items())), end="")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lineworks").setLevel(logging.INFO)

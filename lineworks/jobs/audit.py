@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.figures import sum_or_zero
-from lineworks.functions.rules import logic_rules
+from lineworks.functions.rules import breaks_logic, logic_rules
 from lineworks.jobs.reports import save_reports
 from lineworks.operators import checks
 from lineworks.operators.frames import as_rows, column, empty_frame, small_frame, union_all
@@ -15,7 +15,7 @@ from lineworks.plans.scorecard import quality_scorecard
 from lineworks.schema import FACT, MACHINES, PAIR, PRODUCTS, STAR_TABLES, schema_of
 from lineworks.sources.catalog import attach_folder
 from lineworks.sources.tables import Database, Folder
-from lineworks.workspace import materialize, scratch_folder
+from lineworks.workspace import materialize, run_concurrently, scratch_folder
 
 _FINDING = "check_name string, table_name string, column_name string, found_value string, finding_count bigint"
 # The list that each of the log's names refers to.
@@ -85,19 +85,21 @@ def profiling_report_run(spark: SparkSession, database: str, output: str) -> Dat
     stored = Database(spark, database).star()
     tables = {table: empty_frame(spark, schema_of(table)) for table in STAR_TABLES} | stored
     fact, machines, products = tables[FACT], tables[MACHINES], tables[PRODUCTS]
-    names = materialize(fact.select(*PAIR).distinct())
+    # Several reports need only the log's distinct names, its duplicates or its impossible records.
+    extracts = [fact.select(*PAIR).distinct(), defects.duplicate_rows(fact), fact.where(breaks_logic())]
+    names, duplicates, impossible = run_concurrently(spark, materialize, extracts)
     reports = {
         "fact_rows": fact,
-        "quality_scorecard": quality_scorecard(fact, machines, products),
-        "duplicate_rows": defects.duplicate_rows(fact),
+        "quality_scorecard": quality_scorecard(fact, machines, products, duplicates=duplicates),
+        "duplicate_rows": duplicates,
         "primary_key_candidates": defects.primary_key_candidates(tables),
         "fact_overview": profiling.fact_overview(fact),
         "machine_activity": profiling.machine_activity(fact),
         "product_quality": profiling.product_quality(fact),
         "fact_null_counts": checks.null_counts(fact),
-        "invalid_time_rows": defects.invalid_time_rows(fact),
-        "good_exceeds_total_rows": defects.good_exceeds_total_rows(fact),
-        "negative_output_rows": defects.negative_output_rows(fact),
+        "invalid_time_rows": defects.invalid_time_rows(impossible),
+        "good_exceeds_total_rows": defects.good_exceeds_total_rows(impossible),
+        "negative_output_rows": defects.negative_output_rows(impossible),
         "orphan_machines": defects.orphan_machines(names, machines),
         "orphan_products": defects.orphan_products(names, products),
         "padding_status": defects.padding_status(names),

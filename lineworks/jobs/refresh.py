@@ -21,10 +21,10 @@ from lineworks.workspace import run_concurrently
 log = logging.getLogger(__name__)
 
 
-def export_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A text that changes when any file of the export is added, removed or modified. Reads no content."""
+def export_fingerprint(spark: SparkSession, folder: str, manifest: Sequence[ManifestEntry]) -> str:
+    """A text that changes with the manifest, or when a file is added, removed or modified. Reads no content."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    file_hash = F.xxhash64("path", "length", "modificationTime")
+    file_hash = F.xxhash64("path", "length", "modificationTime", F.lit(repr(tuple(manifest))))
     count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(file_hash))).first()
     return f"{count}-{digest}"
 
@@ -38,7 +38,7 @@ def export_to_measures_refresh(
     stopped one redoes only the tables that lack the stamp. A sheet without files keeps its earlier table.
     Scorecard errors stop nothing. Returns the saved machine performance.
     """
-    stamp = export_fingerprint(spark, folder)
+    stamp = export_fingerprint(spark, folder, manifest)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     loaded = Database(spark, database)
 

@@ -19,7 +19,8 @@ STARTS = 3
 def machine_behaviour_clusters(fact: DataFrame, clusters: int = 4, min_records: int = 50) -> DataFrame:
     """Each machine's shares of time running, cleaning, in maintenance and without orders, and its k-means cluster.
 
-    Names with fewer than `min_records` usable records are left out; most are mistyped names.
+    Clusters are numbered from 0, starting with the one that runs most. Names with fewer than `min_records`
+    usable records are left out; most are mistyped names.
     """
     states = {
         "run_share": is_running(),
@@ -43,9 +44,12 @@ def machine_behaviour_clusters(fact: DataFrame, clusters: int = 4, min_records:
         return shares.withColumn("cluster_no", F.lit(0))
 
     points = VectorAssembler(inputCols=list(states), outputCol="features").transform(shares)
-    starts = [KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_no") for seed in range(STARTS)]
+    starts = [KMeans(k=clusters, seed=seed) for seed in range(STARTS)]
     models = run_concurrently(fact.sparkSession, lambda start: start.fit(points), starts)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres, reverse=True).index(centre) for centre in centres])
+    return best.transform(points).select(*shares.columns, F.get(numbers, "prediction").alias("cluster_no"))
 
 
 def query_machine_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

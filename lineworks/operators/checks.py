@@ -32,11 +32,16 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def key_counts(rows: DataFrame, keys: Sequence[str], collation: str | None = None) -> DataFrame:
+    """Every value of `keys` with its `occurrences`."""
+    kinds = dict(rows.select(*map(column, keys)).dtypes)
+    groups = [collated(column(key), collation if kind == "string" else None).alias(key) for key, kind in kinds.items()]
+    return rows.groupBy(*groups).agg(F.count("*").alias("occurrences"))
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str], collation: str | None = None) -> DataFrame:
     """The values of `keys` that occur in more than one row, with their `occurrences`."""
-    kinds = dict(rows.dtypes)
-    groups = [collated(column(key), collation if kinds[key] == "string" else None).alias(key) for key in keys]
-    return rows.groupBy(*groups).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
+    return key_counts(rows, keys, collation).where(F.col("occurrences") > 1)
 
 
 def primary_key_candidate(rows: DataFrame, keys: Sequence[str], collation: str | None = None) -> DataFrame:

@@ -30,12 +30,11 @@ def clean_fact(fact: DataFrame, drop_duplicates: bool = False, drop_invalid: boo
 
     Nothing is dropped unless asked for: rows that repeat after trimming, or rows that break a logic rule.
     """
-    cleaned = trim_names(fact.select(*FACT_COLUMNS))
     if drop_invalid:
-        cleaned = cleaned.where(~breaks_logic())
+        fact = fact.where(~breaks_logic())
     if drop_duplicates:
-        cleaned = cleaned.distinct()
-    return cleaned.selectExpr(*_cleaned_columns(FACT))
+        fact = trim_names(fact.select(*FACT_COLUMNS)).distinct()
+    return fact.selectExpr(*_cleaned_columns(FACT))
 
 
 def clean_target_speeds(targets: DataFrame) -> DataFrame:

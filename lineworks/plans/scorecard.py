@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lineworks.functions import rules
 from lineworks.functions.clock import start_date
 from lineworks.functions.figures import sum_or_zero
-from lineworks.functions.names import collated, is_padded, loosened
-from lineworks.operators.checks import flag_unlisted, primary_key_candidate
+from lineworks.functions.names import is_padded, loosened
+from lineworks.operators.checks import flag_unlisted, key_counts, primary_key_candidate
 from lineworks.operators.frames import as_rows, union_all
 from lineworks.schema import FACT_COLUMNS, PAIR, STATE
 from lineworks.sources.tables import Folder
@@ -98,57 +98,67 @@ def check_product_fk(fact: DataFrame, products: DataFrame, collation: str | None
 
 def _check_listed(fact: DataFrame, name: str, listing: DataFrame, collation: str | None) -> DataFrame:
     check = f"unknown_{name}"
-    return _verdicts(_unknown_names(fact, name, listing, (), collation), {check: sum_or_zero(check)})
+    return _verdicts(_name_defects(fact, name, listing, collation), {check: sum_or_zero(check)})
 
 
-def _unknown_names(
-    fact: DataFrame, name: str, listing: DataFrame, by: Sequence[Column], collation: str | None
+def _name_defects(
+    fact: DataFrame, name: str, listing: DataFrame, collation: str | None = None, by: Sequence[Column] = ()
 ) -> DataFrame:
-    """Partial counts `unknown_<name>` per `by`. The list is joined once each name is down to a few rows."""
-    names = fact.groupBy(name, *by).agg(F.count("*").alias(f"unknown_{name}"))
-    flagged = flag_unlisted(names, name, listing, f"{name}_name", "unlisted", collation)
-    return flagged.where("unlisted").drop(name, "unlisted")
+    """Partial counts `unknown_<name>` and `padded_cells` per `by`. Names are counted before the list is joined."""
+    names = flag_unlisted(fact.groupBy(name, *by).count(), name, listing, f"{name}_name", "unlisted", collation)
+    defects = {f"unknown_{name}": F.col("unlisted"), "padded_cells": is_padded(name)}
+    counts = {check: F.when(found, F.col("count")) for check, found in defects.items()}
+    return names.withColumns(counts).drop(name, "count", "unlisted")
 
 
-def _defect_counts(
-    fact: DataFrame, machines: DataFrame, products: DataFrame, by: Sequence[Column] = (), collation: str | None = None
-) -> DataFrame:
-    """Partial counts of the log's rows and of every check, per `by`.
-
-    Whole records are read and shuffled once, to find the copies; the rules are counted on the way. The two
-    name checks read one column each, since regrouping the shuffled records by name would cost more.
-    """
-    record = [collated(F.col(name), collation if name in _TEXT_COLUMNS else None).alias(name) for name in FACT_COLUMNS]
+def _record_defects(records: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """The log's rows and the checks on whole records, per `by`. A row of `records` stands for its `copies`."""
     copies = F.col("copies")
-    in_records = (
-        fact.groupBy(*record)
-        .agg(F.count("*").alias("copies"), _padded_cells(*PAIR))
-        .groupBy(*by)
-        .agg(
-            F.sum(copies).alias("row_count"),
-            sum_or_zero(copies, rules.has_missing_value()).alias("null_rows"),
-            F.sum(copies - 1).alias("surplus_rows"),
-            sum_or_zero(copies, rules.non_positive_duration()).alias("invalid_duration"),
-            sum_or_zero(copies, rules.good_exceeds_total()).alias("good_exceeds_total"),
-            F.sum("padded_cells").alias("padded_cells"),
-        )
+    return records.groupBy(*by).agg(
+        F.sum(copies).alias("row_count"),
+        sum_or_zero(copies, rules.has_missing_value()).alias("null_rows"),
+        F.sum(copies - 1).alias("surplus_rows"),
+        sum_or_zero(copies, rules.non_positive_duration()).alias("invalid_duration"),
+        sum_or_zero(copies, rules.good_exceeds_total()).alias("good_exceeds_total"),
     )
-    lists = {"machine": machines, "product": products}
-    return union_all([in_records, *(_unknown_names(fact, name, lists[name], by, collation) for name in lists)])
+
+
+def _distinct_records(fact: DataFrame, collation: str | None = None) -> DataFrame:
+    return key_counts(fact, FACT_COLUMNS, collation).withColumnRenamed("occurrences", "copies")
 
 
 def quality_scorecard(
-    fact: DataFrame, machines: DataFrame, products: DataFrame, collation: str | None = None
+    fact: DataFrame,
+    machines: DataFrame,
+    products: DataFrame,
+    collation: str | None = None,
+    duplicates: DataFrame | None = None,
 ) -> DataFrame:
-    """All seven checks as `check_name, description, error_count, status`, even for empty tables."""
-    in_log = _defect_counts(fact, machines, products, collation=collation)
-    counts = union_all([in_log, *_padded_list_cells(machines, products)])
-    return _verdicts(counts, {check: sum_or_zero(check) for check in CHECKS})
+    """All seven checks as `check_name, description, error_count, status`, even for empty tables.
+
+    Whole records are read and shuffled once, to find the copies, and the rules are counted on the way.
+    A caller that already has `duplicate_rows` passes them as `duplicates` to save that shuffle. The name
+    checks read one column each, since regrouping the shuffled records by name would cost more.
+    """
+    if duplicates is None:
+        counts = [_record_defects(_distinct_records(fact, collation))]
+    else:
+        surplus = duplicates.select((F.col("occurrences") - 1).alias("surplus_rows"))
+        counts = [_record_defects(fact.withColumn("copies", F.lit(1))), surplus]
+    counts += [_name_defects(fact, "machine", machines, collation), _name_defects(fact, "product", products, collation)]
+    counts += _padded_list_cells(machines, products)
+    return _verdicts(union_all(counts), {check: sum_or_zero(check) for check in CHECKS})
 
 
 def daily_quality_trend(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
     """The scorecard's counts for the log per start date, to show when it went wrong."""
-    days = _defect_counts(fact, machines, products, by=[start_date()]).groupBy("start_date")
+    by = [start_date()]
+    counts = [
+        _record_defects(_distinct_records(fact), by),
+        _name_defects(fact, "machine", machines, by=by),
+        _name_defects(fact, "product", products, by=by),
+    ]
+    days = union_all(counts).groupBy("start_date")
     return days.agg(*(sum_or_zero(count).alias(count) for count in ["row_count", *CHECKS]))
 
 

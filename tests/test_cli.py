@@ -49,6 +49,14 @@ def test_from_an_export_to_reports(spark, run, tmp_path, awkward_plant):
     assert "2024-03-20" not in run("reload", tmp_path / "log", sheet, "2024-03-20", "2024-03-21", tmp_path / "strays")
 
 
+def test_a_sheet_can_lie_anywhere_in_the_export(spark, run, tmp_path):
+    (tmp_path / "Week 9 - Machines.csv").write_text("Machine Name,Machine Type\nOven ,Baking")
+    outcome = run("load", tmp_path, scratch_database(spark), "--sheet", "machine=*Machines.csv")
+    assert (outcome.count("LOADED"), outcome.count("SKIPPED")) == (1, 3)
+    with pytest.raises(ValueError, match="machines"):
+        run("load", tmp_path, "unused", "--sheet", "machines=*.csv")
+
+
 @pytest.mark.parametrize("command", [("query", "stream_current_state"), ("stream", "current_state")])
 def test_results_can_be_saved(spark, run, tmp_path, awkward_plant, command):
     job_folder = [tmp_path / "job"] if command[0] == "stream" else []

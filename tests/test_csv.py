@@ -54,6 +54,7 @@ def test_names_and_times_of_any_sheet(spark):
     assert rows.columns == ["Seen_At", "_No._1"]
     parsed = parse_timestamps(rows, ["seen_at", "absent"], "dd.MM.yyyy HH:mm")
     assert tuples(parsed) == [(datetime(2024, 3, 31, 2, 30), "x")]
+    assert tuples(parse_timestamps(parsed, ["seen_at"])) == tuples(parsed)
 
 
 def test_scan_keeps_padding_quotes_and_bad_rows(spark, tmp_path):
@@ -86,6 +87,22 @@ def test_scan_refuses_missing_files_and_the_wrong_sheet(spark, tmp_path):
         csv_scan(spark, write_sheet(tmp_path, "machine", "Oven,Baking"), schema_of(TARGETS))
 
 
+def test_files_with_swapped_columns_are_not_read_by_position(spark, tmp_path):
+    (tmp_path / "monday.csv").write_text("Machine,Product\nOven,Wafer")
+    (tmp_path / "tuesday.csv").write_text("Product,Machine\nWafer,Oven")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_scan(spark, str(tmp_path)).collect()
+
+
+def test_unusual_headers_lose_no_column(spark, tmp_path):
+    (tmp_path / "parts.csv").write_text("piece,No. of parts,\nlid,2,x", encoding="utf-8-sig")
+    rows = csv_scan(spark, str(tmp_path))
+    assert rows.columns[1:3] == ["piece", "No._of_parts"] and tuples(rows) == [("parts.csv", "lid", 2, "x")]
+    (tmp_path / "parts.csv").write_text("File Name\nmanual.pdf")
+    with pytest.raises(HeaderError, match="reserved"):
+        csv_scan(spark, str(tmp_path))
+
+
 def test_a_long_file_is_unpacked_in_pieces_without_losing_a_line(spark, tmp_path):
     texts = [HEADERS["machine"], *(f"Oven {number} ,Baking" for number in range(100)), "\t"]
     lines = [("007", number, "machine", text) for number, text in enumerate(texts, start=1)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lineworks.jobs import audit, load, refresh, validate, verify
 from lineworks.plans import cleaning
 from lineworks.plans.profiling import schema_report
-from lineworks.schema import FACT, FACT_COLUMNS, MACHINES, PRODUCTS, TARGETS
+from lineworks.schema import END, FACT, FACT_COLUMNS, MACHINES, PRODUCTS, START, TARGETS
 from lineworks.sources import catalog, jdbc
 from lineworks.sources.line_archive import unpack_export
 from lineworks.sources.tables import Database, Folder
@@ -58,6 +58,14 @@ def test_a_manifest_without_schemas_infers_types_and_reads_declared_times(spark,
     ] == ["timestamp_ntz", "string", "bigint"]
 
 
+def test_the_jobs_accept_tables_that_kept_the_case_of_their_headers(spark, export, database, tmp_path):
+    manifest = [load.ManifestEntry(entry.table, entry.path, time_columns=[START, END]) for entry in load.STAR_MANIFEST]
+    load.load_star_schema(spark, str(export), manifest, database)
+    assert ("null_values", FACT, "OEE_Category", None, 1) in tuples(audit.quality_audit_report(spark, database))
+    assert ("duplicate_rows", 1) in tuples(audit.profiling_report_run(spark, database, str(tmp_path / "profile")))
+    assert all(row.agrees for row in verify.measure_verification_run(spark, database, str(tmp_path / "sums")).collect())
+
+
 def test_a_failed_write_is_reported_and_the_rest_still_loads(spark, export, database):
     manifest = [load.ManifestEntry("not a name", "machine"), load.STAR_MANIFEST[1]]
     assert [
@@ -151,6 +159,13 @@ def test_a_changed_export_is_refreshed_again(spark, export, database):
     assert catalog.table_scan(spark, database, "quality_scorecard").count() == 7
 
 
+def test_a_changed_manifest_is_refreshed_again(spark, export, database):
+    write_sheet(export, "target_speeds", "Oven ,Wafer,1080", name="revised.csv")
+    for name, performance in (("export.csv", 0.9), ("revised.csv", 0.5)):
+        manifest = load.star_manifest(target_speeds=f"target_speeds/{name}")
+        assert refresh.export_to_measures_refresh(spark, str(export), database, manifest).first()[-1] == performance
+
+
 def test_the_audit_reports_missing_tables_and_checks_the_others(spark, export, database):
     assert {row.check_name for row in audit.quality_audit_report(spark, database).collect()} == {"missing_table"}
     load.load_star_schema(spark, str(export), load.STAR_MANIFEST, database)

@@ -129,6 +129,7 @@ def test_behaviour_clusters(spark, request, plant):
     assert_same_rows(result.drop("cluster_no"), run_sql(folder, expected))
     machines = result.drop("machine").to_pandas().set_index("cluster_no")
     assert set(machines.index) <= {0, 1, 2, 3}
+    assert machines.groupby(level=0).run_share.mean().is_monotonic_decreasing
     if plant == "medium_plant":
         within = ((machines - machines.groupby(level=0).transform("mean")) ** 2).to_numpy().sum()
         assert within <= 0.25 * ((machines - machines.mean()) ** 2).to_numpy().sum()

@@ -68,6 +68,13 @@ def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(oee_category,PM (Maintenance))" in plan_of("concurrent_stops_peak")
 
 
+@pytest.mark.parametrize("name", ["state_episodes", "timeline_coverage", "longest_stops", "concurrent_stops_peak"])
+def test_records_are_combined_and_sliced_before_their_first_window(plan_of, name):
+    below_last_window = plan_of(name, "simple").rpartition("Window [")[2]
+    window, *feeding = below_last_window.splitlines()
+    assert "slice_begin" in window and any("partial_" in step for step in feeding)
+
+
 @pytest.mark.parametrize("name", ["longest_stops", "audit_sample"])
 def test_a_top_few_per_group_is_cut_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name, "simple"))
