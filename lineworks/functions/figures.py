@@ -34,7 +34,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator / denominator)
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """`value` within the bounds; null becomes the lower one."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

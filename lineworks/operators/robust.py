@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineworks.functions.figures import clamp
 from lineworks.operators.frames import union_all
 from lineworks.operators.sequences import running_totals
 from lineworks.operators.skew import ROWS_PER_TASK, join_lookup, split_by_group_size
@@ -61,13 +62,22 @@ def with_median_and_spread(
     described = described.withColumn("spread", F.median(distance).over(group))
     if large is None:
         return described
-    centred = materialize(join_lookup(large, _large_group_medians(large, keys, F.col(value)), keys))
+    large = materialize(large)
+    centred = join_lookup(large, _large_group_medians(large, keys, F.col(value)), keys)
     spreads = _large_group_medians(centred, keys, distance).select(*keys, F.col("median").alias("spread"))
     return described.unionByName(join_lookup(centred, spreads, keys))
 
 
 def _large_group_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    counted = running_totals(rows.groupBy(*keys, value.alias("_value")).count(), keys, F.asc("_value"), ["count"])
+    """The exact median of each group, sorting only its middle hundredth.
+
+    A sketch that is off by at most 0.1% of the ranks gives two values that enclose the median. Moving all
+    values outside them onto the nearer one leaves the median as it is, and lets them be counted together.
+    """
+    bounds = rows.groupBy(*keys).agg(F.percentile_approx(value, [0.495, 0.505], 1000).alias("_bounds"))
+    bounds = materialize(bounds.select(*keys, F.col("_bounds")[0].alias("_low"), F.col("_bounds")[1].alias("_high")))
+    enclosed = join_lookup(rows, bounds, keys).withColumn("_value", clamp(value, F.col("_low"), F.col("_high")))
+    counted = running_totals(enclosed.groupBy(*keys, "_value").count(), keys, F.asc("_value"), ["count"])
     past_half = 2 * F.col("running_count") - F.col("all_count")
     lower_middle = F.min(F.when(past_half >= 0, F.col("_value")))
     upper_middle = F.min(F.when(past_half > 0, F.col("_value")))
