@@ -142,17 +142,23 @@ def _clip_array(values: Column, sigmas: float) -> Column:
 def _clip_large_groups(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """The same clipping as one distributed aggregation per pass, over the groups that still have outliers."""
     values = materialize(rows.select(*keys, value))
-    active = values.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
     kept = F.when(F.col(value).between(F.col("low"), F.col("high")), F.col(value))
-    low = F.greatest(F.min(kept), F.avg(kept) - sigmas * F.stddev(kept))
-    high = F.least(F.max(kept), F.avg(kept) + sigmas * F.stddev(kept))
+    # Averaging distances from the last mean keeps the rounding of a long sum well below the deviation.
+    mean = F.first("mean") + F.avg(kept - F.col("mean"))
+    low = F.greatest(F.min(kept), mean - sigmas * F.stddev(kept))
+    high = F.least(F.max(kept), mean + sigmas * F.stddev(kept))
     settled = (F.min(kept) == F.max(kept)) | ((low == F.min(kept)) & (high == F.max(kept)))
+
+    unsettled = materialize(
+        values.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"), F.avg(value).alias("mean"))
+    )
     finished = []
     while True:
+        active = join_lookup(values, unsettled.select(*keys, "low", "high", "mean"), keys, "inner")
         described = active.groupBy(*keys).agg(
             F.count("*").alias("group_size"),
             F.count(kept).alias("kept"),
-            F.avg(kept).alias("mean"),
+            mean.alias("mean"),
             F.stddev(kept).alias("deviation"),
             low.alias("low"),
             high.alias("high"),
@@ -162,4 +168,4 @@ def _clip_large_groups(rows: DataFrame, keys: Sequence[str], value: str, sigmas:
         finished.append(groups.where("settled"))
         if not counts["unsettled"]:
             return union_all(finished)
-        active = join_lookup(values, groups.where(~F.col("settled")).select(*keys, "low", "high"), keys, "inner")
+        unsettled = groups.where(~F.col("settled"))

@@ -55,8 +55,8 @@ def join_lookup(
         with_parts = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
         return with_parts.withColumn("_salt", salt).drop("_key_hash", "_parts")
 
-    # The input partition spreads even identical rows and, unlike a random number, survives a task retry.
-    spread = salted(rows, F.spark_partition_id() % parts)
+    # The input partition spreads even identical rows. Unlike a random number, the salt survives a task retry.
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns) % parts + F.spark_partition_id(), parts))
     replicated = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,11 +1,13 @@
 """Order statistics against plain loops, with the task size set so that no, some or all groups count as large."""
 
 import itertools
+import math
 import random
 import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lineworks.operators.frames import small_frame
 from lineworks.operators.robust import sigma_clip, weighted_quantiles, with_median_and_spread
@@ -80,6 +82,13 @@ def test_sigma_clip(groups, rows, many_partitions, rows_per_task):
     assert_same_rows(sigma_clip(rows, ["key"], "value", 3, rows_per_task), expected)
 
 
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 1000])
+def test_rounding_in_a_long_sum_does_not_clip_nearly_equal_values(spark, rows_per_task):
+    value = F.when(F.col("id") % 2 == 0, 0.1).otherwise(math.nextafter(0.1, 1))
+    rows = spark.range(200_000).select(F.lit("steady").alias("key"), value.alias("value"))
+    assert_same_rows(sigma_clip(rows, ["key"], "value", 3, rows_per_task), [("steady", 200_000, 200_000, 0.1, 0.0)])
+
+
 @pytest.mark.parametrize("plant", ["medium_plant", "awkward_plant"])
 def test_stable_speed_baseline(spark, request, plant):
     folder, speeds, expected = request.getfixturevalue(plant), defaultdict(list), []
