@@ -1,7 +1,9 @@
 """Tables in the Spark catalog."""
 
+import json
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +20,35 @@ _STAMP_PROPERTY = "lineworks.stamp"
 def table_overwrite(rows: DataFrame, database: str, table: str, stamp: str | None = None) -> int:
     """Replace a table's schema and rows, creating the database if needed, and return the number of rows.
 
-    The rows are written under another name and then swapped in, so a write that fails or is stopped
-    leaves the earlier table as it was. `stamp` is stored with the new table; see `table_stamp`.
+    A table takes turns between two folders. The rows are written to the one not in use and the catalog
+    is then pointed at it, so no files move, and a write that fails or is stopped leaves the earlier table
+    as it was. `stamp` is stored with the finished table; see `table_stamp`.
     """
-    spark = rows.sparkSession
+    spark, name = rows.sparkSession, f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    target, incoming = f"{database}.{table}", f"{database}.{table}_incoming_{uuid.uuid4().hex[:8]}"
-    location = f"{spark.catalog.getDatabase(database).locationUri}/{table.lower()}"
-    if not spark.catalog.tableExists(target) and files.exists(spark, location):
-        raise FileExistsError(f"{location} holds files that the catalog does not know as {target}.")
+    in_use = _location(spark, name) if spark.catalog.tableExists(name) else ""
+    folders = [f"/{table.lower()}.{side}" for side in ("blue", "green")]
+    spare = next(folder for folder in folders if not in_use.endswith(folder))
+    location = unquote(spark.catalog.getDatabase(database).locationUri) + spare
 
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.format("parquet").saveAsTable(incoming)
+    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(location)
+    if in_use.endswith(tuple(folders)) and spark.table(name).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{_STAMP_PROPERTY}')")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, location, "parquet", rows.schema)
     if stamp:
-        spark.sql(f"ALTER TABLE {incoming} SET TBLPROPERTIES ('{_STAMP_PROPERTY}' = '{stamp}')")
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {target}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_STAMP_PROPERTY}' = '{stamp}')")
     return written.get["rows"]
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()
+    return json.loads(description)["location"]
+
+
 def table_stamp(spark: SparkSession, database: str, table: str) -> str | None:
     """The stamp that a table was last written with, if it exists and has one."""
     if not Database(spark, database).exists(table):

@@ -43,7 +43,7 @@ def test_loading_twice_equals_loading_once_and_skips_a_missing_sheet(spark, expo
             (TARGETS, "LOADED", 1, 3, 0),
         ]
     assert catalog.table_scan(spark, "not_there_yet", FACT).count() == 5
-    assert len(spark.catalog.listTables("not_there_yet", "*incoming*")) == 0
+    assert sum(not table.isTemporary for table in spark.catalog.listTables("not_there_yet")) == 3
     assert caplog.messages[0].count("Row(") == 3
     presence = catalog.table_presence(spark, "not_there_yet", ["Fact_OEE", PRODUCTS])
     assert tuples(presence) == [("Fact_OEE", True), (PRODUCTS, False)]
@@ -95,11 +95,19 @@ def test_overwriting_replaces_the_schema_too(spark, database):
 def test_files_that_the_catalog_does_not_know_are_left_alone(spark, tmp_path):
     spark.sql(f"CREATE DATABASE occupied LOCATION '{tmp_path}'")
     spark.range(3).write.parquet(str(tmp_path / "things"))
-    with pytest.raises(FileExistsError):
-        catalog.table_overwrite(spark.range(5), "occupied", "things")
+    for rows in (5, 6, 7):
+        catalog.table_overwrite(spark.range(rows), "occupied", "things")
+        assert catalog.table_scan(spark, "occupied", "things").count() == rows
     assert spark.read.parquet(str(tmp_path / "things")).count() == 3
 
 
+def test_tables_lie_within_their_database_and_take_turns_between_two_folders(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE spaced LOCATION '{tmp_path}/plant data'")
+    for rows in (1, 2, 3):
+        catalog.table_overwrite(spark.range(rows), "spaced", "things")
+    assert {path.name for path in (tmp_path / "plant data").iterdir()} == {"things.blue", "things.green"}
+
+
 def test_the_schema_report_shows_declared_lengths(spark, database):
     spark.sql(f"CREATE TABLE {database}.{MACHINES} (machine_name VARCHAR(40), machine_type STRING) USING parquet")
     assert tuples(schema_report(spark, Database(spark, database).star())) == [
