@@ -43,7 +43,10 @@ def machine_behaviour_clusters(fact: DataFrame, clusters: int = 4, min_records:
     if not summary["differ"]:
         return shares.withColumn("cluster_no", F.lit(0))
 
-    points = VectorAssembler(inputCols=list(states), outputCol="features").transform(shares)
+    # The starting centres are sampled by row position, so a fixed order makes the fit repeatable.
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    in_order = shares.repartition(cores, "machine").sortWithinPartitions("machine")
+    points = VectorAssembler(inputCols=list(states), outputCol="features").transform(in_order)
     starts = [KMeans(k=clusters, seed=seed) for seed in range(STARTS)]
     models = run_concurrently(fact.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)

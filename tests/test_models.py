@@ -135,6 +135,12 @@ def test_behaviour_clusters(spark, request, plant):
         assert within <= 0.25 * ((machines - machines.mean()) ** 2).to_numpy().sum()
 
 
+def test_behaviour_clusters_do_not_depend_on_row_order(spark, medium_plant):
+    fact = Folder(spark, medium_plant).fact
+    reordered = behaviour.machine_behaviour_clusters(fact.repartition(7, "duration"))
+    assert_same_rows(reordered, behaviour.machine_behaviour_clusters(fact))
+
+
 def test_machines_that_behave_alike_share_a_cluster_even_if_there_are_few(spark):
     fact = frame(spark, FACT, [record("Oven"), record("Mixer")] * 50)
     assert tuples(behaviour.machine_behaviour_clusters(fact).select("cluster_no")) == [(0,), (0,)]
