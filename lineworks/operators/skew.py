@@ -1,12 +1,14 @@
 """Operators for data in which one key may hold a large share of all rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from lineworks.operators.frames import column
 from lineworks.workspace import materialize_and_measure
 
 BROADCAST_BYTES = 64 * 2**20
@@ -17,10 +19,24 @@ MAX_HOT_KEYS = 10_000
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of flat rows in memory: a word per field and per row, and the bytes of their text."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = reduce(operator.add, texts, F.lit(8 * (len(rows.columns) + 1)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """The size of rows in memory: a word per field and per row, and the bytes of their texts and arrays."""
+    return rows.agg(F.sum(_fields_bytes(rows.schema, column))).first()[0] or 0
+
+
+def _fields_bytes(fields: StructType, value_of: Callable[[str], Column]) -> Column:
+    sizes = (_content_bytes(value_of(field.name), field.dataType) for field in fields)
+    return reduce(operator.add, sizes, F.lit(8 * (len(fields) + 1)).cast("long"))
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its own word."""
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StructType):
+        return _fields_bytes(kind, value.getField)
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, nothing, lambda total, item: total + 8 + _content_bytes(item, kind.elementType))
+        return F.coalesce(size, nothing)
+    return F.coalesce(F.octet_length(value), nothing) if isinstance(kind, (StringType, BinaryType)) else nothing
 
 
 def join_lookup(
