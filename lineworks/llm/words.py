@@ -97,8 +97,8 @@ class Words:
         texts = self.texts.to_pylist()
         changed, firsts = np.unique(self.rows[first], return_index=True)
         for row, (low, high) in zip(changed, pairwise([*firsts, len(first)])):
-            kept = [self.text_offsets[row], *cuts[low:high].ravel(), self.text_offsets[row + 1] - 1]
-            texts[row] = b"".join(self.data[start:stop] for start, stop in zip(kept[::2], kept[1::2]))
+            kept = [0, *(cuts[low:high].ravel() - self.text_offsets[row]), None]
+            texts[row] = b"".join(texts[row][start:stop] for start, stop in zip(kept[::2], kept[1::2]))
         return pa.array(texts, pa.binary()).view(pa.string())
 
     def _runs(self, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
