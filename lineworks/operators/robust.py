@@ -17,6 +17,8 @@ from lineworks.workspace import materialize, materialize_and_measure
 
 # Lets 0.3 count as half of 0.1 + 0.2 + 0.3, which doubles make a little more than 0.6.
 _PERCENT_SLACK = 1e-12
+# Keeps a value that lies exactly on a limit, whichever way the deviation was rounded.
+_LIMIT_SLACK = 1e-9
 
 
 def weighted_quantiles(
@@ -107,6 +109,11 @@ def sigma_clip(
     return clipped.select(*keys, "group_size", "kept", "mean", "deviation")
 
 
+def _reach(deviation: Column, sigmas: float) -> Column:
+    """How far from the mean a value may lie, in groups of any size."""
+    return deviation * (sigmas * (1 + _LIMIT_SLACK))
+
+
 def _clip_array(values: Column, sigmas: float) -> Column:
     def add_value(moments: Column, value: Column) -> Column:
         """Welford's update, which leaves the mean of equal values exact."""
@@ -122,8 +129,8 @@ def _clip_array(values: Column, sigmas: float) -> Column:
                 moments["kept"].alias("kept"),
                 moments["mean"].alias("mean"),
                 deviation.alias("deviation"),
-                F.greatest(state["low"], moments["mean"] - sigmas * deviation).alias("low"),
-                F.least(state["high"], moments["mean"] + sigmas * deviation).alias("high"),
+                F.greatest(state["low"], moments["mean"] - _reach(deviation, sigmas)).alias("low"),
+                F.least(state["high"], moments["mean"] + _reach(deviation, sigmas)).alias("high"),
                 (moments["kept"] == state["kept"]).alias("settled"),
             )
 
@@ -145,8 +152,8 @@ def _clip_large_groups(rows: DataFrame, keys: Sequence[str], value: str, sigmas:
     kept = F.when(F.col(value).between(F.col("low"), F.col("high")), F.col(value))
     # Averaging distances from the last mean keeps the rounding of a long sum well below the deviation.
     mean = F.first("mean") + F.avg(kept - F.col("mean"))
-    low = F.greatest(F.min(kept), mean - sigmas * F.stddev(kept))
-    high = F.least(F.max(kept), mean + sigmas * F.stddev(kept))
+    low = F.greatest(F.min(kept), mean - _reach(F.stddev(kept), sigmas))
+    high = F.least(F.max(kept), mean + _reach(F.stddev(kept), sigmas))
     settled = (F.min(kept) == F.max(kept)) | ((low == F.min(kept)) & (high == F.max(kept)))
 
     unsettled = materialize(

@@ -82,6 +82,19 @@ def test_sigma_clip(groups, rows, many_partitions, rows_per_task):
     assert_same_rows(sigma_clip(rows, ["key"], "value", 3, rows_per_task), expected)
 
 
+@pytest.mark.parametrize("rows_per_task", [10_000, 0])
+def test_values_exactly_on_a_limit_stay_in_any_order_and_group_size(spark, rows_per_task):
+    pick = random.Random(0)
+    shapes = [(6075, 19)] * 20 + [(pick.randrange(1000, 90_000), pick.randrange(1, 200)) for _ in range(200)]
+    values = [
+        (str(key), float(value))
+        for key, (mean, deviation) in enumerate(shapes)
+        for value in pick.sample([mean] * 17 + [mean - 3 * deviation, mean + 3 * deviation], 19)
+    ]
+    kept = sigma_clip(small_frame(spark, values, "key string, value double"), ["key"], "value", 3, rows_per_task)
+    assert_same_rows(kept, [(str(key), 19, 19, *shape) for key, shape in enumerate(shapes)])
+
+
 @pytest.mark.parametrize("rows_per_task", [1_000_000, 1000])
 def test_rounding_in_a_long_sum_does_not_clip_nearly_equal_values(spark, rows_per_task):
     value = F.when(F.col("id") % 2 == 0, 0.1).otherwise(math.nextafter(0.1, 1))
