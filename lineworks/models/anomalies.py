@@ -5,10 +5,10 @@ is learned per machine, leaning on the machine's type while it has few days. A d
 Mahalanobis distance from that, so an odd combination of the three stands out as well as an odd value.
 """
 
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import start_date
@@ -23,8 +23,9 @@ from lineworks.schema import GOOD, PAIR, START, TOTAL
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, materialize_and_measure
 
-# One in a thousand draws from a three-dimensional normal distribution lies further out than this.
-SCORE_LIMIT = 4.03
+# One in a thousand draws from a normal distribution of so many dimensions lies further out than this.
+RARE_DISTANCES = {3: 4.03, 2: 3.72, 1: 3.29}
+SCORE_LIMIT = RARE_DISTANCES[3]
 PRIOR_DAYS = 3
 # Each figure is compared on a log scale, after adding an amount below which differences mean nothing.
 LOG_OFFSETS = {"speed_ratio": 0.01, "reject_rate": 0.002, "downtime_share": 0.05}
@@ -32,8 +33,12 @@ _MIN_VARIANCE = 1e-6
 
 
 def _faultless_days(fact: DataFrame, targets: DataFrame) -> DataFrame:
-    """The three figures of each machine-day that has them all, and no record that breaks a rule."""
-    rated = present("rate")
+    """The figures of each machine-day that has planned time and no record that breaks a rule; null where undefined."""
+    day, pair, machine = (Window.partitionBy("machine", *more) for more in (["start_date"], ["product"], []))
+    run, total, rated = F.col("run"), F.col("total"), present("rate")
+    # A pair without a target gets the one that puts its usual speed where its machine's other pairs usually are.
+    usual_ratio = ratio(60 * F.sum(F.when(rated, total)).over(machine), F.sum(run * F.col("rate")).over(machine))
+    usual_speed = ratio(60 * F.sum(total).over(pair), F.sum(run).over(pair))
     return (
         fact.where(present("machine", START))
         .groupBy(*map(trimmed, PAIR), start_date())
@@ -45,14 +50,16 @@ def _faultless_days(fact: DataFrame, targets: DataFrame) -> DataFrame:
             sum_or_zero(GOOD, is_running()).alias("good"),
         )
         .join(usable_rates(targets), PAIR, "left")
+        .withColumn("faults", F.sum("faults").over(day))
+        .where(F.col("faults") == 0)
+        .withColumn("rate", F.coalesce("rate", ratio(usual_speed, usual_ratio), usual_speed))
         .groupBy("machine", "start_date")
         .agg(
-            F.sum("faults").alias("faults"),
-            ratio(sum_or_zero("total", rated), F.sum(F.col("run") * F.col("rate")) / 60).alias("speed_ratio"),
-            (1 - ratio(F.sum("good"), F.sum("total"))).alias("reject_rate"),
-            ratio(F.sum("down"), F.sum("down") + F.sum("run")).alias("downtime_share"),
+            ratio(F.sum(total), F.sum(run * F.col("rate")) / 60).alias("speed_ratio"),
+            (1 - ratio(F.sum("good"), F.sum(total))).alias("reject_rate"),
+            ratio(F.sum("down"), F.sum("down") + F.sum(run)).alias("downtime_share"),
         )
-        .where((F.col("faults") == 0) & present(*LOG_OFFSETS))
+        .where(present("downtime_share"))
     )
 
 
@@ -63,9 +70,13 @@ def _with_departures(days: DataFrame) -> DataFrame:
         days.groupBy("machine_type").agg(*(F.avg(value).alias(name) for name, value in levels.items()))
     )
     by_machine = days.groupBy("machine_type", "machine").agg(
-        F.count("*").alias("days"), *(F.sum(value).alias(f"{name}_sum") for name, value in levels.items())
+        *(F.count(value).alias(f"{name}_days") for name, value in levels.items()),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in levels.items()),
     )
-    shrunk = {name: (F.col(f"{name}_sum") + PRIOR_DAYS * F.col(name)) / (F.col("days") + PRIOR_DAYS) for name in levels}
+    shrunk = {
+        name: (F.col(f"{name}_sum") + PRIOR_DAYS * F.col(name)) / (F.col(f"{name}_days") + PRIOR_DAYS)
+        for name in levels
+    }
     usual = join_lookup(by_machine, by_type, ["machine_type"]).select("machine", *named(shrunk))
     return days.join(usual, "machine").withColumns(
         {f"{figure}_departure": levels[f"{figure}_level"] - F.col(f"{figure}_level") for figure in LOG_OFFSETS}
@@ -73,14 +84,30 @@ def _with_departures(days: DataFrame) -> DataFrame:
 
 
 def _mahalanobis(departures: list[Column], covariance: np.ndarray) -> Column:
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
+    """Null if any departure is. Variances are kept above a floor, since each was estimated on other days."""
+    variances, axes = np.linalg.eigh(covariance)
+    whitening = (axes / np.sqrt(np.maximum(variances, _MIN_VARIANCE + 0.01 * covariance.diagonal().min()))).T.tolist()
     return F.sqrt(sum(sum(factor * value for factor, value in zip(row, departures)) ** 2 for row in whitening))
 
 
+def _score(departures: list[Column], covariance: np.ndarray) -> Column:
+    """The distance in as many figures as the day has, scaled so that the limit is equally rare for any number."""
+    return F.coalesce(
+        *(
+            _mahalanobis([departures[at] for at in figures], covariance[np.ix_(figures, figures)]) * SCORE_LIMIT / limit
+            for count, limit in RARE_DISTANCES.items()
+            for figures in combinations(range(len(departures)), count)
+        )
+    )
+
+
 def unusual_machine_days(
     fact: DataFrame, machines: DataFrame, targets: DataFrame, score_limit: float = SCORE_LIMIT
 ) -> DataFrame:
-    """The machine-days that score above `score_limit`, ranked, with the figure that departs most."""
+    """The machine-days that score above `score_limit`, ranked, with the figure that departs most.
+
+    Every fault-free day with planned time is scored. One on which the machine never ran has only its downtime.
+    """
     departures = [F.col(f"{figure}_departure") for figure in LOG_OFFSETS]
     products = {
         f"{first}_by_{second}": F.col(f"{first}_departure") * F.col(f"{second}_departure")
@@ -91,11 +118,11 @@ def unusual_machine_days(
         **{name: F.zeroifnull(F.avg(value)) for name, value in products.items()},
     )
     covariance = np.reshape([moments[name] for name in products], (len(departures), -1))
-    covariance += _MIN_VARIANCE * np.eye(len(departures))
+    deviations = np.sqrt(covariance.diagonal() + _MIN_VARIANCE).tolist()
 
     standardized = (
         F.struct((F.abs(departure) / deviation).alias("size"), F.lit(figure).alias("figure"))
-        for figure, departure, deviation in zip(LOG_OFFSETS, departures, np.sqrt(covariance.diagonal()).tolist())
+        for figure, departure, deviation in zip(LOG_OFFSETS, departures, deviations)
     )
     unusual = days.select(
         "machine",
@@ -103,7 +130,7 @@ def unusual_machine_days(
         "start_date",
         *LOG_OFFSETS,
         F.greatest(*standardized)["figure"].alias("main_departure"),
-        _mahalanobis(departures, covariance).alias("score"),
+        _score(departures, covariance).alias("score"),
     ).where(F.col("score") > score_limit)
     worst_first = F.struct(-F.col("score"), "machine", "start_date")
     ranked = running_totals(unusual.withColumn("days", F.lit(1)), [], worst_first, ["days"])

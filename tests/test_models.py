@@ -222,6 +222,23 @@ def test_unusual_days_finds_the_planted_ones_and_leaves_faulty_ones_to_the_audit
     )
 
 
+def test_unusual_days_include_those_without_running_time_or_a_target(spark):
+    pick, fact = np.random.default_rng(0), [record("Rated", datetime(2024, 4, 1), 1440, 0, 0, MAINTENANCE)]
+    for machine in ("Rated", "Unrated"):
+        for day in range(1, 31):
+            total = 250 if (machine, day) == ("Unrated", 7) else int(pick.integers(580, 620))
+            fact += [
+                record(machine, datetime(2024, 3, day), 60, total, int(total * pick.uniform(0.97, 0.99))),
+                record(machine, datetime(2024, 3, day, 1), int(pick.integers(4, 8)), 0, 0, MAINTENANCE),
+            ]
+    targets = frame(spark, TARGETS, [("Rated", "Wafer", 650)])
+    unusual = anomalies.unusual_machine_days(frame(spark, FACT, fact), frame(spark, MACHINES, []), targets)
+    assert_same_rows(
+        unusual.select("machine", F.day("start_date"), "main_departure"),
+        [("Rated", 1, "downtime_share"), ("Unrated", 7, "speed_ratio")],
+    )
+
+
 @PLANTS
 def test_unusual_days_are_ranked_by_score(spark, request, plant):
     days = anomalies.query_unusual_machine_days(spark, request.getfixturevalue(plant)).toArrow().to_pandas()
