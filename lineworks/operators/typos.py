@@ -2,7 +2,7 @@
 
 Two texts are within k edits only if deleting at most k characters from each leaves the same remnant.
 Texts that leave the same remnant by deleting at the same places are interchangeable for matching, so
-one of them stands for all. A remnant therefore has few partners, however many texts resemble each other.
+two of them stand for all. A remnant therefore has few partners, however many texts resemble each other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,7 +54,7 @@ def single_typo_links(texts: DataFrame) -> DataFrame:
 def closest_matches(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """For each `id, text` row of `wanted`, the closest of the `id, text` rows of `listed`, within two edits.
 
-    Returns `id, match_id, distance` for the rows that have a match. Ties go to the least id.
+    Returns `id, match_id, distance, is_tied` for the rows that have a match. Ties go to the least id.
 
     Two edits leave one third of a listed text intact, so texts that share a third are compared directly.
     Where so many share one that remnants are cheaper, those texts are matched by their remnants instead.
@@ -81,8 +81,11 @@ def closest_matches(wanted: DataFrame, listed: DataFrame) -> DataFrame:
         .withColumn("distance", F.levenshtein("text", "match", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
         .groupBy("id")
-        .agg(F.min(F.struct("distance", "match_id")).alias("best"))
-        .select("id", "best.match_id", "best.distance")
+        .agg(
+            F.min(F.struct("distance", "match_id")).alias("best"),
+            F.max_by("match_id", F.struct(-F.col("distance"), "match_id")).alias("last_as_close"),
+        )
+        .select("id", "best.*", (F.col("last_as_close") != F.col("best.match_id")).alias("is_tied"))
     )
 
 
@@ -101,7 +104,8 @@ def _by_remnants(wanted: DataFrame, listed: DataFrame) -> DataFrame:
             .withColumn("remnant", F.xxhash64(_without(F.col("shortened"), "earlier")))
         )
 
-    representatives = remnants(listed).groupBy("remnant", "earlier", "later").agg(F.min("id").alias("id"))
+    first_and_last = F.explode(F.array_distinct(F.array(F.min("id"), F.max("id"))))
+    representatives = remnants(listed).groupBy("remnant", "earlier", "later").agg(first_and_last.alias("id"))
     return _candidates(remnants(wanted), representatives, "remnant")
 
 

@@ -12,7 +12,7 @@ from lineworks.operators.graphs import connected_components
 from lineworks.operators.skew import join_lookup
 from lineworks.operators.typos import MAX_DISTANCE, closest_matches, single_typo_links
 from lineworks.plans.cleaning import trim_names
-from lineworks.schema import PAIR, STATE
+from lineworks.schema import STATE
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, run_concurrently, with_ids
 
@@ -23,24 +23,45 @@ def orphan_name_suggestions(fact: DataFrame, machines: DataFrame, products: Data
     The distance ignores case, so a name that differs only in case is suggested at distance 0.
     """
     lists = {"machine": machines, "product": products}
-    return union_all(run_concurrently(fact.sparkSession, lambda kind: _suggestions(fact, kind, lists[kind]), lists))
+
+    def suggestions(kind: str) -> DataFrame:
+        listed = _listed_names(kind, lists[kind])
+        return _closest_names(_used_names(fact, kind), listed, listed).select(
+            F.lit(kind).alias("name_kind"),
+            F.col("name").alias("orphan_name"),
+            "record_count",
+            "suggestion",
+            F.col("distance").alias("edit_distance"),
+        )
+
+    return union_all(run_concurrently(fact.sparkSession, suggestions, lists))
+
+
+def _listed_names(kind: str, listing: DataFrame) -> DataFrame:
+    return listing.select(F.trim(f"{kind}_name").alias("name")).dropna().distinct()
 
 
-def _suggestions(fact: DataFrame, kind: str, listing: DataFrame) -> DataFrame:
-    names = listing.select(F.trim(f"{kind}_name").alias("name")).dropna().distinct()
+def _used_names(fact: DataFrame, kind: str) -> DataFrame:
+    return fact.where(present(kind)).groupBy(F.trim(kind).alias("name")).agg(F.count("*").alias("record_count"))
+
+
+def _closest_names(used: DataFrame, listed: DataFrame, offered: DataFrame) -> DataFrame:
+    """The `used` names that are not `listed`, each with the closest of those `offered` as its `suggestion`."""
     # Ids rise with the names, so the least id is the first name.
-    listed = with_ids(names.orderBy("name")).withColumn("text", F.lower("name"))
-    used = fact.where(present(kind)).groupBy(F.trim(kind).alias("name")).agg(F.count("*").alias("record_count"))
+    offered = with_ids(offered.orderBy("name")).withColumn("text", F.lower("name"))
     unlisted = flag_unlisted(used, "name", listed, "name", "unlisted").where("unlisted")
     orphans = with_ids(unlisted).withColumn("text", F.lower("name"))
-    suggestions = listed.select(F.col("id").alias("match_id"), F.col("name").alias("suggestion"))
-    return orphans.join(closest_matches(orphans, listed).join(suggestions, "match_id"), "id", "left").select(
-        F.lit(kind).alias("name_kind"),
-        F.col("name").alias("orphan_name"),
-        "record_count",
-        "suggestion",
-        F.col("distance").alias("edit_distance"),
-    )
+    suggestions = offered.select(F.col("id").alias("match_id"), F.col("name").alias("suggestion"))
+    return orphans.join(closest_matches(orphans, offered).join(suggestions, "match_id"), "id", "left")
+
+
+def _safe_repairs(fact: DataFrame, kind: str, listing: DataFrame, max_distance: int) -> DataFrame:
+    """`<kind>, suggestion` for the unlisted names that are closest to just one listed name, ignoring its case."""
+    used, listed = materialize(_used_names(fact, kind)), _listed_names(kind, listing)
+    most_used = F.min_by("name", F.struct(-F.zeroifnull("record_count"), "name")).alias("name")
+    offered = listed.join(used, "name", "left").groupBy(F.lower("name")).agg(most_used).select("name")
+    clear = _closest_names(used, listed, offered).where((F.col("distance") <= max_distance) & ~F.col("is_tied"))
+    return materialize(clear.select(F.col("name").alias(kind), "suggestion"))
 
 
 def machine_name_clusters(fact: DataFrame, machines: DataFrame, targets: DataFrame) -> DataFrame:
@@ -89,11 +110,13 @@ def state_label_suggestions(fact: DataFrame) -> DataFrame:
 def repair_spellings(fact: DataFrame, machines: DataFrame, products: DataFrame, max_distance: int = 1) -> DataFrame:
     """The log with trimmed names and the suggested names and labels put in. `repairs` counts a row's changed cells.
 
-    A name is replaced only within `max_distance` edits. Check `orphan_name_suggestions` first, and list any
-    new machine whose name resembles an old one.
+    A name is replaced only within `max_distance` edits, and left alone if different listed names are equally close.
+    Where the list spells a name in several cases, the one that the log uses most is put in. List any new machine
+    whose name resembles a single old one first.
     """
-    close = materialize(orphan_name_suggestions(fact, machines, products)).where(F.col("edit_distance") <= max_distance)
-    fixes = {kind: close.where(F.col("name_kind") == kind).withColumnRenamed("orphan_name", kind) for kind in PAIR}
+    spark, lists = fact.sparkSession, {"machine": machines, "product": products}
+    found = run_concurrently(spark, lambda kind: _safe_repairs(fact, kind, lists[kind], max_distance), lists)
+    fixes = dict(zip(lists, found))
     fixes[STATE] = materialize(state_label_suggestions(fact))
     repaired = trim_names(fact).withColumn("repairs", F.lit(0))
     for name, fix in fixes.items():

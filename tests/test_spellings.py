@@ -100,3 +100,15 @@ def test_repairs_replace_only_close_spellings_and_keep_every_row(spark):
     lists = frame(spark, MACHINES, [("Oven ",), ("Oven",)]), frame(spark, PRODUCTS, [("Wafer",)])
     repaired = repair_spellings(frame(spark, FACT, [logged for logged, _, _ in cases]), *lists)
     assert_same_rows(repaired, [(*expected, repairs) for _, expected, repairs in cases])
+
+
+@pytest.mark.parametrize("partners", [0, 1000], ids=["remnants", "thirds"])
+def test_repairs_prefer_the_usual_case_and_leave_ties_alone(spark, monkeypatch, partners):
+    monkeypatch.setattr(typos, "PARTNERS_PER_SQUARED_LENGTH", partners)
+    logged = [("Oven 1", "Maple Minis")] * 2 + [("Oven 3", "MAPLE MINIS"), ("Ovn 2", "Maple inis")]
+    repaired = repair_spellings(
+        frame(spark, FACT, [record(machine, product=product) for machine, product in logged]),
+        frame(spark, MACHINES, zip(["Oven 1", "Oven 2"])),
+        frame(spark, PRODUCTS, zip(["MAPLE MINIS", "Maple Minis"])),
+    )
+    assert_same_rows(repaired.select("machine", "product"), [*logged[:3], ("Oven 2", "Maple Minis")])
