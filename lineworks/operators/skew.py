@@ -16,6 +16,8 @@ BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_TASK = 250_000
 # A key that is not among this many of the largest holds under 0.01% of the rows and needs no splitting.
 MAX_HOT_KEYS = 10_000
+# Hot keys are estimated from a sample with this many rows per task's worth. It affects only how rows are spread.
+SAMPLED_PER_TASK = 100
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -54,21 +56,28 @@ def join_lookup(
     key of `rows` is split into as many parts as it needs tasks, and only its lookup rows are replicated.
     """
     allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and measured_bytes(lookup) <= broadcast_bytes:
+    if allowed and broadcast_bytes and measured_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_parts"))
+    fraction = min(1.0, SAMPLED_PER_TASK / rows_per_task)
+    # Written down, because both sides must be salted by the very same estimate.
+    hot_keys, found = materialize_and_measure(
+        rows.select(key_hash.alias("_key_hash"))
+        .sample(fraction, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS),
+        keys=F.count("*"),
     )
+    if not found["keys"]:
+        return rows.join(lookup, list(keys), how)
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(side, salt):
-        with_parts = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        with_parts = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return with_parts.withColumn("_salt", salt).drop("_key_hash", "_parts")
 
     # The input partition spreads even identical rows. Unlike a random number, the salt survives a task retry.

@@ -38,12 +38,14 @@ def test_a_lookup_too_large_to_broadcast_spreads_identical_rows(rows, lookup, ma
 def test_only_a_lookup_that_fits_is_broadcast(rows, lookup, capsys):
     size = measured_bytes(lookup)
     for limit, salted in ((size, False), (size - 1, True)):
-        join_lookup(rows, lookup, ["key"], broadcast_bytes=limit).explain()
+        join_lookup(rows, lookup, ["key"], broadcast_bytes=limit, rows_per_task=50).explain()
         assert ("_salt" in capsys.readouterr().out) == salted
 
 
 def test_size_is_measured_from_the_text_itself(spark):
     assert measured_bytes(small_frame(spark, [("é" * 5000,), (None,)], "remark string")) == 10_000 + 2 * 16
+    nested = small_frame(spark, [(b"abc", [{"word": "four"}] * 10)], "digest binary, words array<struct<word: string>>")
+    assert measured_bytes(nested) == 24 + 3 + 10 * (8 + 16 + 4)
 
 
 def test_many_copies_are_made_by_many_tasks(spark):
