@@ -8,14 +8,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from lineworks.functions.clock import start_date
 from lineworks.functions.figures import additive_figures, named, sum_or_zero
 from lineworks.functions.names import trimmed
+from lineworks.operators.frames import union_all
 from lineworks.operators.skew import join_lookup
-from lineworks.plans.changes import apply_changes, has_key, winning_changes
-from lineworks.schema import FACT, GOOD, TOTAL, schema_of
+from lineworks.plans.changes import apply_changes, has_key, is_withdrawal, winning_changes, without_changed
+from lineworks.schema import FACT, FACT_COLUMNS, GOOD, TOTAL, schema_of
 from lineworks.sources.line_archive import exported_records
 from lineworks.sources.partitioned import PartitionedTable, read_if_written
 from lineworks.sources.tables import Folder
@@ -25,45 +26,74 @@ MACHINE_DAY = ["machine", "start_date"]
 DEFAULT_RELOAD_PERIOD = (date(2024, 3, 28), date(2024, 4, 4))
 
 
-def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The stored log. `change_id` tells which change a row came from, and is null for a loaded row."""
-    return PartitionedTable(spark, path, schema_of(FACT).add("change_id", LongType()), "start_date", start_date())
+class StoredLog:
+    """The log at `path`, kept together with the change that last won for each key.
+
+    Such a change stays even if it is no record, because it was a withdrawal or a reload has replaced it. That is
+    how a later merge recognises the changes that are repeated or outdated.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        bookkeeping = StructType.fromDDL("change_id bigint, received_at timestamp_ntz, is_record boolean")
+        self.table = PartitionedTable(spark, path, StructType([*schema_of(FACT), *bookkeeping]), start_date())
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The records of all or some start dates. `change_id` tells which change each came from, if any."""
+        return self.table.read(days).where("is_record").select(*FACT_COLUMNS, "change_id")
 
 
 def _as_loaded(records: DataFrame) -> DataFrame:
-    return records.withColumn("change_id", F.lit(None).cast("bigint"))
+    no_change = {"change_id": F.lit(None).cast("bigint"), "received_at": F.lit(None).cast("timestamp_ntz")}
+    return records.select(*FACT_COLUMNS).withColumns({**no_change, "is_record": F.lit(True)})
 
 
-def store_fact(fact: DataFrame, path: str) -> PartitionedTable:
+def store_fact(fact: DataFrame, path: str) -> StoredLog:
     """Start a stored log from a full load."""
-    table = fact_table(fact.sparkSession, path)
-    table.create(_as_loaded(fact))
-    return table
+    log = StoredLog(fact.sparkSession, path)
+    log.table.create(_as_loaded(fact))
+    return log
 
 
-def merge_changes(table: PartitionedTable, changes: DataFrame, quarantine: str) -> None:
-    """Apply `changes` to the stored log. Those that lack part of their key are added to `quarantine`, once.
-
-    The changes of a later call win over those of an earlier one, so merge in order of receipt.
-    """
-    set_aside = read_if_written(table.spark, quarantine, changes.schema)
+def quarantine_keyless(changes: DataFrame, quarantine: str) -> None:
+    """Add the changes that lack part of their key to the table at `quarantine`, each once."""
+    set_aside = read_if_written(changes.sparkSession, quarantine, changes.schema)
     keyless = changes.where(~has_key()).distinct().join(set_aside, "change_id", "left_anti")
     keyless.write.mode("append").parquet(quarantine)
-    winners = materialize(winning_changes(changes))
-    table.rewrite(table.partitions_of(winners), lambda stored: apply_changes(stored, winners))
 
 
-def reload_days(table: PartitionedTable, exported: DataFrame, first: date, last: date, quarantine: str) -> None:
+def merge_changes(log: StoredLog, changes: DataFrame, quarantine: str) -> None:
+    """Apply those of `changes` that beat every change merged before. Those without a key go to `quarantine`.
+
+    How changes are split over merges, ordered or repeated makes no difference to the log.
+    """
+    quarantine_keyless(changes, quarantine)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        winners = materialize(winning_changes(changes, applied=stored.where(F.col("change_id").isNotNull())))
+        return union_all([without_changed(stored, winners), winners.withColumn("is_record", ~is_withdrawal())])
+
+    log.table.rewrite(log.table.partitions_of(changes.where(has_key())), merged)
+
+
+def reload_days(log: StoredLog, exported: DataFrame, first: date, last: date, quarantine: str) -> None:
     """Replace the start dates from `first` to `last` with the exported records; a date they lack ends up empty.
 
     Exported records that start outside the period, or have no start, go to the period's folder in `quarantine`.
+    Changes that were merged before the reload are not applied again after it.
     """
-    table.finish_pending_change()
     exported = materialize(exported)
     in_period = F.coalesce(start_date().between(first, last), F.lit(False))
     exported.where(~in_period).write.mode("overwrite").parquet(f"{quarantine}/period={first}_{last}")
-    days = [str(first + timedelta(days)) for days in range((last - first).days + 1)]
-    table.replace(days, _as_loaded(exported.where(in_period)))
+
+    def reloaded(stored: DataFrame) -> DataFrame:
+        superseded = stored.where(F.col("change_id").isNotNull()).withColumn("is_record", F.lit(False))
+        return superseded.unionByName(_as_loaded(exported.where(in_period)))
+
+    log.table.rewrite(_days(first, last), reloaded)
+
+
+def _days(first: date, last: date) -> list[str]:
+    return [str(first + timedelta(days)) for days in range((last - first).days + 1)]
 
 
 def daily_totals(fact: DataFrame) -> DataFrame:
@@ -87,7 +117,7 @@ def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
         "machine string, start_date date, record_count bigint, planned_min double, downtime_min double,"
         " total_output bigint, good_output bigint, refreshed boolean"
     )
-    return PartitionedTable(spark, path, schema, "start_date", F.col("start_date"))
+    return PartitionedTable(spark, path, schema, F.col("start_date"))
 
 
 def store_summary(fact: DataFrame, path: str) -> PartitionedTable:
@@ -102,15 +132,20 @@ def refresh_summary(
 ) -> None:
     """Recompute the machine-days that `changes` touch, and drop those that they leave without records.
 
-    `read_log` returns at least the records of the given start dates; the stored log's `read` returns just
-    those. They must reflect all earlier changes. Whether these ones are merged yet makes no difference.
+    `read_log` returns at least the records of the given start dates, as they are with the changes merged. The stored
+    log's `read` returns just those.
     """
-    winners = materialize(winning_changes(changes))
-    touched = materialize(winners.select(trimmed("machine"), start_date()).distinct())
+    touched = materialize(changes.where(has_key()).select(trimmed("machine"), start_date()).distinct())
     records = read_log(summary.partitions_of(touched))
     dated = records.withColumns({"machine": F.trim("machine"), "start_date": start_date()})
     affected = join_lookup(dated, touched, MACHINE_DAY, "left_semi").drop("start_date")
-    summary.upsert(MACHINE_DAY, touched, _summarize(apply_changes(affected, winners), refreshed=True))
+    summary.upsert(MACHINE_DAY, touched, _summarize(affected, refreshed=True))
+
+
+def resummarize_days(summary: PartitionedTable, log: StoredLog, first: date, last: date) -> None:
+    """Bring the summary in step with a log whose start dates from `first` to `last` were reloaded."""
+    days = _days(first, last)
+    summary.replace(days, _summarize(log.read(days), refreshed=True))
 
 
 def query_fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +170,6 @@ def query_daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataF
     """Store the machine-day summary, refresh what the changes touch, and return it."""
     tables = Folder(spark, data_dir)
     summary = store_summary(tables.fact, scratch_folder(spark, "summary"))
-    refresh_summary(summary, lambda _: tables.fact, tables.changes)
+    merged = apply_changes(tables.fact, materialize(winning_changes(tables.changes)))
+    refresh_summary(summary, lambda _: merged, tables.changes)
     return summary.read()

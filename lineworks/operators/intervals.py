@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.clock import WEEK
 from lineworks.functions.figures import sum_or_zero, summed
 from lineworks.operators.frames import as_rows
+from lineworks.workspace import materialize
 
 
 def cut(intervals: DataFrame, width: int, offset: int = 0) -> DataFrame:
@@ -34,11 +35,13 @@ def cut(intervals: DataFrame, width: int, offset: int = 0) -> DataFrame:
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), width: int = WEEK
+    intervals: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), width: int = WEEK, scratch: bool = True
 ) -> DataFrame:
     """Merge the intervals of a key that overlap or touch, directly or through others.
 
-    Returns `keys`, `begin`, `finish` and the total of each column in `sums`, nulls adding 0.
+    Returns `keys`, `begin`, `finish` and the total of each column in `sums`, nulls adding 0. The stretches of
+    each slice are written to scratch space, so that the intervals are sorted once; without `scratch` they are
+    sorted twice, and nothing is left behind.
     """
     pieces = (
         cut(intervals, width)
@@ -49,6 +52,8 @@ def merge_intervals(
         )
     )
     within_slices = _merge_in_order(pieces, [*keys, "slice_begin"], sums)
+    if scratch:
+        within_slices = materialize(within_slices)
     # Only the first and last stretch of a slice can go on in a neighbouring slice.
     at_edge = (F.col("begin") == F.col("slice_begin")) | (F.col("finish") == F.col("slice_begin") + width)
     across_slices = _merge_in_order(within_slices.where(at_edge), keys, sums)

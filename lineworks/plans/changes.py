@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.clock import start_date
 from lineworks.functions.rules import present
+from lineworks.operators.frames import union_all
 from lineworks.operators.skew import join_lookup
 from lineworks.schema import END, FACT_COLUMNS, RECORD_KEY, START
 from lineworks.sources.tables import Folder
@@ -24,20 +25,28 @@ def is_withdrawal() -> Column:
     return F.col("change_kind") == "delete"
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """The one change that counts for each key."""
-    latest_first = Window.partitionBy(F.trim("machine"), START, END).orderBy(*map(F.desc, PRECEDENCE))
-    ranked = changes.where(has_key()).withColumn("place", F.row_number().over(latest_first))
-    return ranked.where(F.col("place") == 1).drop("place")
+def winning_changes(changes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """The one change that counts for each key, unless a change already `applied` is the same or a later one."""
+    contenders = changes.where(has_key()).withColumn("is_new", F.lit(True))
+    if applied is not None:
+        contenders = union_all([contenders, applied.select(*RECORD_KEY, *PRECEDENCE, F.lit(False).alias("is_new"))])
+    latest_first = Window.partitionBy(F.trim("machine"), START, END).orderBy(*map(F.desc, PRECEDENCE), "is_new")
+    ranked = contenders.withColumn("place", F.row_number().over(latest_first))
+    return ranked.where((F.col("place") == 1) & F.col("is_new")).drop("place", "is_new")
 
 
-def apply_changes(records: DataFrame, winners: DataFrame) -> DataFrame:
-    """Remove the records that `winners` refer to, and add those they carry, marked with their `change_id`."""
+def without_changed(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """The records that `winners` do not refer to."""
     key = F.trim("machine")
     changed = winners.select(key.alias("trimmed_machine"), START, END)
     untouched = join_lookup(records.withColumn("trimmed_machine", key), changed, changed.columns, "left_anti")
+    return untouched.select(*records.columns)
+
+
+def apply_changes(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """Remove the records that `winners` refer to, and add those they carry, marked with their `change_id`."""
     carried = winners.where(~is_withdrawal()).select(*FACT_COLUMNS, "change_id")
-    return carried.unionByName(untouched.drop("trimmed_machine"), allowMissingColumns=True)
+    return union_all([carried, without_changed(records, winners)])
 
 
 def change_latency(changes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""A plain partitioned Parquet table that is changed by overwriting only the partitions concerned."""
+"""A partitioned Parquet table in which a change writes only the partitions concerned, once, and shows all at once."""
 
+import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,61 +11,107 @@ from pyspark.sql.types import StructType
 from lineworks.operators.frames import empty_frame, join_nulls_equal
 from lineworks.sources import files
 
-# The folder name that Spark gives to the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NO_BATCH = -1
+NULL_PARTITION = "none"
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns `schema` of the Parquet table at `path`. A table that was never written is empty."""
-    if not files.exists(spark, path):
+    return read_folders(spark, [path] if files.exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    if not folders:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
+
+def partition_label(value: Column) -> Column:
+    """A date or a bucket number as the text by which its partition is known."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The folder that holds each partition's rows, and what the last change did."""
+
+    version: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    changed: Sequence[str] = ()
+    batch_id: int | None = None
+    columns: str = ""
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "_Manifest":
+        versions = [int(name) for name in files.list_names(spark, f"{path}/_manifest/current")]
+        if not versions:
+            return cls()
+        return cls(**json.loads(files.read_text(spark, f"{path}/_manifest/{max(versions) % 2}.json")))
+
+    def publish(self, spark: SparkSession, path: str) -> None:
+        """The version in force is the name of an empty file, since a rename is atomic."""
+        files.write_text(spark, f"{path}/_manifest/{self.version % 2}.json", json.dumps(asdict(self)))
+        current = f"{path}/_manifest/current"
+        if self.version == 1:
+            files.write_text(spark, f"{current}/1", "")
+        else:
+            files.rename(spark, f"{current}/{self.version - 1}", f"{current}/{self.version}")
+
+
+def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any `PartitionedTable`, such as the stored log or a stream's board."""
+    manifest = _Manifest.load(spark, path)
+    if not manifest.version:
+        raise FileNotFoundError(f"There is no stored table at {path}.")
+    folders = [f"{path}/_slots/{folder}" for folder in manifest.folders.values()]
+    return read_folders(spark, folders, StructType.fromDDL(manifest.columns))
 
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """The table at `path`, with a folder for each value of `partition_value`: a date or a bucket number.
-
-    Partitions are referred to by their value as text. One writer may change the table at a time.
+    """The table at `path`, with a partition for each value of `partition_value`: a date or a bucket number.
 
-    A change that is computed from the table's own rows is first written in full to `_change`, which
-    readers ignore, and only then copied over the partitions. A stop before that point leaves the table
-    untouched. After a later stop, `read` already gives the changed rows and the next change finishes the copy.
+    Each partition takes turns between two folders. A change writes to those not in use and then switches a small
+    manifest, so a stop at any point leaves the table either as it was or wholly changed. The folders are hidden
+    from plain Parquet readers, which would see both turns. One writer may change the table at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_name: str
     partition_value: Column
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions."""
-        rows = read_if_written(self.spark, self.path, self._with_partition(self._no_rows()).schema)
-        if self._marker()[0] == "pending":
-            settled = rows.where(~self._label().isin(self._changed_partitions()))
-            rows = settled.unionByName(self._with_partition(self._changed_rows()))
-        if partitions is not None:
-            rows = rows.where(self._label().isin(list(partitions)))
-        return rows.select(*self.schema.names)
+        folders = _Manifest.load(self.spark, self.path).folders
+        wanted = sorted(folders if partitions is None else folders.keys() & set(partitions))
+        return read_folders(self.spark, [f"{self.path}/_slots/{folders[label]}" for label in wanted], self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to; at most one for each date or bucket."""
-        labels = rows.select(self.partition_value.alias(self.partition_name)).select(self._label()).distinct()
-        return [label for (label,) in labels.collect()]
+        return [label for (label,) in rows.select(partition_label(self.partition_value)).distinct().collect()]
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows of the table."""
-        if not self.read().isEmpty():
+        if _Manifest.load(self.spark, self.path).folders:
             raise FileExistsError(f"{self.path} already holds rows.")
-        self._write(rows)
+        self.replace([], rows)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make `rows`, which do not read this table, the content of `partitions`. Safe to repeat."""
-        for emptied in set(partitions) - self._write(rows):
-            folder = f"{self.path}/{self.partition_name}={emptied}"
-            self._no_rows().drop(self.partition_name).write.mode("overwrite").parquet(folder)
+    def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make `rows`, which may read this table, the content of `partitions` and of any others that they fall in."""
+        before, written = _Manifest.load(self.spark, self.path), Observation()
+        in_first_slot = [label for label, folder in before.folders.items() if folder.endswith("slot=0")]
+        placed = rows.select(*self.schema.names, partition_label(self.partition_value).alias("partition"))
+        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+        placed = placed.hint("rebalance", "partition").observe(written, F.collect_set("partition").alias("labels"))
+        writer = placed.withColumn("slot", F.col("partition").isin(in_first_slot).cast("int")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("partition", "slot")
+        writer.parquet(f"{self.path}/_slots")
+
+        folders = {label: folder for label, folder in before.folders.items() if label not in partitions}
+        folders |= {label: f"partition={label}/slot={int(label in in_first_slot)}" for label in written.get["labels"]}
+        last_batch = before.batch_id if batch_id is None else batch_id
+        after = _Manifest(before.version + 1, folders, list(partitions), last_batch, self.schema.toDDL())
+        after.publish(self.spark, self.path)
 
     def rewrite(
         self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -73,14 +120,11 @@ class PartitionedTable:
 
         A stream passes its `batch_id`, so that a batch which is replayed after a stop is not applied twice.
         """
-        last_batch = self.finish_pending_change()
-        if batch_id is not None and batch_id == last_batch:
-            return self._changed_partitions()
+        last = _Manifest.load(self.spark, self.path)
+        if batch_id is not None and batch_id == last.batch_id:
+            return last.changed
         if partitions:
-            change(self.read(partitions)).write.mode("overwrite").parquet(f"{self.path}/_change/rows")
-            files.write_text(self.spark, f"{self.path}/_change/partitions", "\n".join(partitions))
-            self._mark("pending", last_batch if batch_id is None else batch_id)
-            self.finish_pending_change()
+            self.replace(partitions, change(self.read(partitions)), batch_id)
         return partitions
 
     def upsert(self, keys: Sequence[str], touched: DataFrame, rows: DataFrame) -> None:
@@ -89,48 +133,3 @@ class PartitionedTable:
             self.partitions_of(touched),
             lambda stored: join_nulls_equal(stored, touched.select(*keys), keys, "left_anti").unionByName(rows),
         )
-
-    def finish_pending_change(self) -> int:
-        """Complete a change that was stopped while being copied, and return the last batch applied."""
-        status, batch_id = self._marker()
-        if status == "pending":
-            self.replace(self._changed_partitions(), self._changed_rows())
-            self._mark("applied", batch_id)
-        return batch_id
-
-    def _write(self, rows: DataFrame) -> set[str]:
-        written = Observation()
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        balanced = self._with_partition(rows).hint("rebalance", self.partition_name)
-        writer = balanced.observe(written, F.collect_set(self._label()).alias("partitions")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_name).parquet(self.path)
-        return set(written.get["partitions"])
-
-    def _no_rows(self) -> DataFrame:
-        return empty_frame(self.spark, self.schema)
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).withColumn(self.partition_name, self.partition_value)
-
-    def _label(self) -> Column:
-        return F.coalesce(F.col(self.partition_name).cast("string"), F.lit(NULL_PARTITION))
-
-    def _changed_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/_change/rows")
-
-    def _changed_partitions(self) -> list[str]:
-        return files.read_text(self.spark, f"{self.path}/_change/partitions").splitlines()
-
-    def _marker(self) -> tuple[str | None, int]:
-        """The status and batch of the last change. They are the name of a file, since a rename is atomic."""
-        names = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/_change/status"))
-        markers = [(status, int(batch_id)) for status, batch_id in names]
-        return max(markers, key=lambda marker: marker[::-1], default=(None, _NO_BATCH))
-
-    def _mark(self, status: str, batch_id: int) -> None:
-        folder = f"{self.path}/_change/status"
-        last_status, last_batch = self._marker()
-        if last_status:
-            files.rename(self.spark, f"{folder}/{last_status}.{last_batch}", f"{folder}/{status}.{batch_id}")
-        else:
-            files.write_text(self.spark, f"{folder}/{status}.{batch_id}", "")

@@ -31,7 +31,7 @@ def monitor_quality(records: DataFrame, folder: str, min_bad: int = 3, every: st
         .agg(F.count("*").alias("record_count"), F.count_if("bad").alias("bad_count"))
         .where(F.col("bad_count") >= min_bad)
     )
-    return keep_latest(alerts, ["machine", "window_start"], ("day", F.col("window_start").cast("date")), folder, every)
+    return keep_latest(alerts, ["machine", "window_start"], F.col("window_start").cast("date"), folder, every)
 
 
 def alert_on_long_stops(
@@ -50,7 +50,7 @@ def alert_on_long_stops(
         return long.select("machine", *span_columns("stop"), "record_count")
 
     def weekly_table(name, rows, began):
-        return PartitionedTable(spark, f"{folder}/{name}", rows.schema, "week", week_start(began.cast("date")))
+        return PartitionedTable(spark, f"{folder}/{name}", rows.schema, week_start(began.cast("date")))
 
     stops = weekly_table("stops", pieces, from_seconds(F.col("begin")))
     alerts = weekly_table("table", long_stops(pieces), F.col("stop_start"))
@@ -59,7 +59,7 @@ def alert_on_long_stops(
         neighbours = stops.read().where(_within_reach(arrived))
         weeks = stops.rewrite(
             stops.partitions_of(neighbours.select("begin").union(arrived.select("begin"))),
-            lambda stored: merge_intervals(stored.unionByName(arrived), ["machine"], ["record_count"]),
+            lambda stored: merge_intervals(stored.unionByName(arrived), ["machine"], ["record_count"], scratch=False),
             batch_id,
         )
         alerts.replace(weeks, long_stops(stops.read(weeks)))

@@ -33,7 +33,7 @@ def track_hourly_output(records: DataFrame, folder: str, every: str | None = Non
             F.try_divide(100.0 * good, total).alias("quality_pct"),
         )
     )
-    return keep_latest(hours, ["hour_start", "product"], ("day", F.col("hour_start").cast("date")), folder, every)
+    return keep_latest(hours, ["hour_start", "product"], F.col("hour_start").cast("date"), folder, every)
 
 
 def track_current_state(records: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -59,7 +59,7 @@ def track_machine_performance(
     join would instead shuffle every record of a hot pair to one task once the targets outgrow a broadcast.
     """
     schema = StructType.fromDDL("machine string, total_output bigint, expected_output double, performance double")
-    table = PartitionedTable(records.sparkSession, f"{folder}/table", schema, *by_machine())
+    table = PartitionedTable(records.sparkSession, f"{folder}/table", schema, by_machine())
     sum_batch = partial(machine_sums, clean_targets=clean_target_speeds(targets))
 
     def add_batch(batch_sums: DataFrame, batch_id: int) -> None:

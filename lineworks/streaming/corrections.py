@@ -45,7 +45,7 @@ def track_changed_records(changes: DataFrame, folder: str, every: str | None = N
         .select(*RECORD_KEY, "winner.*", "change_count")
         .select(*FACT_COLUMNS, "change_id", "change_count", is_withdrawal().alias("removed"))
     )
-    latest = keep_latest(versions, RECORD_KEY, ("start_date", start_date()), folder, every)
+    latest = keep_latest(versions, RECORD_KEY, start_date(), folder, every)
     quarantine = append_rows(changes.where(~has_key()), f"{folder}/quarantine", every)
     return StreamJob([*latest.queries, *quarantine.queries], latest.read)
 

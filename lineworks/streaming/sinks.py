@@ -49,9 +49,9 @@ class StreamJob:
             query.stop()
 
 
-def by_machine() -> tuple[str, Column]:
+def by_machine() -> Column:
     """The partitioning of a table that has one row per machine."""
-    return "bucket", F.pmod(F.hash("machine"), F.lit(MACHINE_BUCKETS))
+    return F.pmod(F.hash("machine"), F.lit(MACHINE_BUCKETS))
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -117,13 +117,13 @@ def for_each_batch(
 
 
 def keep_latest(
-    updates: DataFrame, keys: Sequence[str], partitioning: tuple[str, Column], folder: str, every: str | None
+    updates: DataFrame, keys: Sequence[str], partition_value: Column, folder: str, every: str | None
 ) -> StreamJob:
     """Keep the latest row for each key of a streaming aggregation in a table.
 
     If `updates` has a boolean column `removed`, a row in which it is true deletes its key.
     """
-    table = PartitionedTable(updates.sparkSession, f"{folder}/table", updates.drop("removed").schema, *partitioning)
+    table = PartitionedTable(updates.sparkSession, f"{folder}/table", updates.drop("removed").schema, partition_value)
     kept = ~F.col("removed") if "removed" in updates.columns else F.lit(True)
 
     def upsert(batch: DataFrame, _: int) -> None:

@@ -1,5 +1,6 @@
 """Changing stored tables: only the days concerned are written, and a stopped change can be run again."""
 
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineworks.jobs import incremental
+from lineworks.jobs.history import History
 from lineworks.schema import CHANGES, FACT
-from lineworks.sources.partitioned import PartitionedTable
+from lineworks.sources import files
+from lineworks.sources.partitioned import PartitionedTable, read_stored_table
 from lineworks.sources.tables import Folder
 from lineworks.specs import spec_sql
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import frame, record
 
 FIRST, SECOND, THIRD = (record(start=f"2024-03-0{day} 08:00") for day in (1, 2, 3))
@@ -19,8 +22,15 @@ UNTIMED = record(start=None)
 RECEIVED = datetime(2024, 3, 9)
 
 
-def files_of(table: PartitionedTable, day: str) -> set[Path]:
-    return set(Path(table.path, f"start_date={day}").glob("*.parquet"))
+def files_of(table: PartitionedTable | incremental.StoredLog, day: str) -> set[str]:
+    return set(table.read([day]).inputFiles())
+
+
+def deliveries(spark, folder: str, seed: int) -> list:
+    """The changes shuffled into three deliveries, of which the later ones repeat parts of the earlier ones."""
+    changes = tuples(Folder(spark, folder).changes)
+    random.Random(seed).shuffle(changes)
+    return [frame(spark, CHANGES, part) for part in (changes[:100], changes[70:200], changes[170:] + changes[:30])]
 
 
 def test_a_merge_writes_only_the_days_it_changes(spark, tmp_path):
@@ -30,7 +40,8 @@ def test_a_merge_writes_only_the_days_it_changes(spark, tmp_path):
     changes = [(1, RECEIVED, "upsert", *corrected), (2, RECEIVED, "delete", *THIRD), (3, RECEIVED, "delete", *UNTIMED)]
     incremental.merge_changes(table, frame(spark, CHANGES, changes), str(tmp_path / "quarantine"))
     assert_same_rows(table.read(), [(*FIRST, None), (*corrected, 1), (*UNTIMED, None)])
-    assert_same_rows(spark.read.parquet(table.path).drop("start_date"), table.read())
+    # Four partitions were stored, and two of them were then written once more.
+    assert len(list(Path(tmp_path, "log").rglob("*.parquet"))) == 6
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), changes[2:])
     assert untouched and files_of(table, "2024-03-01") == untouched
 
@@ -52,23 +63,23 @@ def test_a_stored_log_is_not_started_twice(spark, tmp_path):
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = incremental.store_fact(frame(spark, FACT, [FIRST, SECOND]), str(tmp_path / "log"))
     with pytest.raises(Exception, match="stopped"):
-        table.rewrite(["2024-03-01"], lambda stored: stored.where(F.raise_error(F.lit("stopped")).isNull()))
-    table.finish_pending_change()
+        table.table.rewrite(["2024-03-01"], lambda stored: stored.where(F.raise_error(F.lit("stopped")).isNull()))
     assert_same_rows(table.read(), [(*FIRST, None), (*SECOND, None)])
 
 
-def test_a_merge_stopped_between_two_partitions_is_finished_by_the_next(spark, awkward_plant, tmp_path, monkeypatch):
+def test_a_merge_stopped_after_writing_its_days_shows_nothing_and_can_be_rerun(
+    spark, awkward_plant, tmp_path, monkeypatch
+):
     tables, quarantine = Folder(spark, awkward_plant), str(tmp_path / "quarantine")
-    table, replace = incremental.store_fact(tables.fact, str(tmp_path / "log")), PartitionedTable.replace
+    table = incremental.store_fact(tables.fact, str(tmp_path / "log"))
 
-    def lose_a_partition_and_stop(self, partitions, rows):
-        replace(self, partitions[:1], rows.limit(0))
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(PartitionedTable, "replace", lose_a_partition_and_stop)
+        patched.setattr(files, "rename", stop)
         incremental.merge_changes(table, tables.changes, quarantine)
-    assert_matches_sql(table.read(), awkward_plant, spec_sql("fact_merge_changes"))
+    assert_same_rows(table.read().drop("change_id"), tables.fact)
     for _ in range(2):
         incremental.merge_changes(table, tables.changes, quarantine)
         assert_matches_sql(table.read(), awkward_plant, spec_sql("fact_merge_changes"))
@@ -97,9 +108,46 @@ def test_the_summary_updates_inserts_and_deletes_only_touched_days(spark, tmp_pa
         (3, RECEIVED, "upsert", *record(start="2024-03-04 12:00")),
     ]
     for _ in range(2):
+        incremental.merge_changes(log, frame(spark, CHANGES, changes), str(tmp_path / "quarantine"))
         incremental.refresh_summary(summary, log.read, frame(spark, CHANGES, changes))
         assert_same_rows(
             summary.read().select("machine", F.day("start_date"), "record_count", "refreshed"),
             [("Oven", 1, 1, False), ("Oven", 2, 2, True), ("Mixer", 2, 1, False), ("Oven", 4, 1, True)],
         )
     assert untouched and files_of(summary, "2024-03-01") == untouched
+
+
+def test_repeated_older_changes_undo_no_correction_withdrawal_or_reload(spark, tmp_path):
+    log = incremental.store_fact(frame(spark, FACT, [FIRST, SECOND]), str(tmp_path / "log"))
+    corrected, reloaded = record(good=2), record(good=3)
+    older = [(7, datetime(2024, 3, 5), "upsert", *record(good=1)), (8, datetime(2024, 3, 5), "upsert", *SECOND)]
+    newer = [(1, RECEIVED, "upsert", *corrected), (2, RECEIVED, "delete", *SECOND)]
+    for delivery in (older + newer, older):
+        incremental.merge_changes(log, frame(spark, CHANGES, delivery), str(tmp_path / "keyless"))
+        assert_same_rows(log.read(), [(*corrected, 1)])
+    day = date(2024, 3, 1)
+    incremental.reload_days(log, frame(spark, FACT, [reloaded]), day, day, str(tmp_path / "strays"))
+    incremental.merge_changes(log, frame(spark, CHANGES, older + newer), str(tmp_path / "keyless"))
+    assert_same_rows(log.read(), [(*reloaded, None)])
+
+
+def test_three_shuffled_deliveries_give_the_log_and_summary_of_one(spark, awkward_plant, tmp_path):
+    fact = Folder(spark, awkward_plant).fact
+    log = incremental.store_fact(fact, str(tmp_path / "log"))
+    summary = incremental.store_summary(fact, str(tmp_path / "summary"))
+    for changes in deliveries(spark, awkward_plant, seed=1):
+        incremental.merge_changes(log, changes, str(tmp_path / "quarantine"))
+        incremental.refresh_summary(summary, log.read, changes)
+    assert_matches_sql(log.read(), awkward_plant, spec_sql("fact_merge_changes"))
+    assert_matches_sql(read_stored_table(spark, summary.path), awkward_plant, spec_sql("daily_summary_incremental"))
+
+
+def test_the_history_does_not_depend_on_deliveries_and_reproduces_earlier_logs(spark, awkward_plant, tmp_path):
+    history = History(spark, str(tmp_path / "history"))
+    history.start(Folder(spark, awkward_plant).fact)
+    for changes in deliveries(spark, awkward_plant, seed=2):
+        history.add(changes, str(tmp_path / "quarantine"))
+    assert_matches_sql(history.versions(), awkward_plant, spec_sql("fact_version_history"))
+    for time in (datetime(1960, 1, 1), datetime(2024, 3, 25), datetime(2024, 4, 2)):
+        by_then = f"WITH sent AS (FROM fact_changes), fact_changes AS (FROM sent WHERE received_at <= '{time}')"
+        assert_matches_sql(history.as_of(time), awkward_plant, f"{by_then} FROM ({spec_sql('fact_merge_changes')})")
