@@ -1,4 +1,4 @@
-"""Parquet files as a stream."""
+"""Files as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,3 +18,10 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFr
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
     return reader.schema(schema).parquet(path)
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Stream the `path` of each file that lies or arrives in `folder`, without reading it."""
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(schema).load(folder, recursiveFileLookup=True).select("path")

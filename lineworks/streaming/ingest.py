@@ -1,28 +1,57 @@
 """Take in records as they arrive."""
 
+import logging
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lineworks.functions.clock import start_date
 from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.rules import present
+from lineworks.operators.frames import empty_frame, join_nulls_equal, small_frame, union_all
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import END, FACT, START, TOTAL, schema_of
-from lineworks.sources.csv_files import csv_stream
+from lineworks.sources import files
+from lineworks.sources.csv_files import HeaderError, apply_schema, files_by_header, read_alike_files
 from lineworks.sources.line_archive import unpack_table
+from lineworks.sources.partitioned import partition_label, read_folders, read_if_written
+from lineworks.sources.streams import arriving_files
 from lineworks.sources.tables import Folder
-from lineworks.streaming.sinks import StreamJob, append_batches, append_rows
+from lineworks.streaming.sinks import StreamJob, append_batches, for_each_batch
 from lineworks.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 BACKLOG_BATCHES = 3
 
 
 def ingest_csv_files(
     spark: SparkSession, inbox: str, folder: str, files_per_batch: int = 1000, every: str | None = None
 ) -> StreamJob:
-    """Append the typed records of each CSV file that arrives in `inbox`, with its `file_name`, exactly once."""
-    return append_rows(csv_stream(spark, inbox, schema_of(FACT), files_per_batch), folder, every)
+    """Append the typed records of each CSV file that arrives in `inbox`, with its `file_name`, exactly once.
+
+    A file's columns are found by its own header. A file whose header lacks one is listed in `<folder>/quarantine`
+    with the reason, and the stream goes on.
+    """
+    schema = StructType([*StructType.fromDDL("file_name string"), *schema_of(FACT)])
+
+    def read_batch(arrived: DataFrame, batch_id: int) -> DataFrame:
+        records, refused = [empty_frame(spark, schema)], []
+        for paths in files_by_header(spark, [files.literal_glob(path) for (path,) in arrived.collect()]):
+            try:
+                records.append(apply_schema(read_alike_files(spark, inbox, paths), schema_of(FACT)))
+            except HeaderError as error:
+                log.error("Not ingesting %s: %s", ", ".join(paths), error)
+                refused += [(path, str(error)) for path in paths]
+        if refused:
+            listed = small_frame(spark, refused, "path string, reason string")
+            listed.write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
+        return union_all(records)
+
+    return append_batches(arriving_files(spark, inbox, files_per_batch), schema, folder, every, read_batch)
 
 
 def ingested_files(records: DataFrame) -> DataFrame:
@@ -39,18 +68,21 @@ def ingested_files(records: DataFrame) -> DataFrame:
 def deduplicate_records(records: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Trim the names and append each distinct record once, however late a copy comes.
 
-    A streaming `dropDuplicates` sends every copy of a record to one task. An aggregation combines them
-    before the shuffle, so this aggregates, and passes on the records that no other batch has seen.
+    The table itself is the memory of what has been seen, so the stream keeps no state. It is partitioned by start
+    `day`, and a batch is compared only with what earlier batches wrote for its own days.
     """
-    first_occurrences = (
-        trim_names(records)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*records.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return append_batches(first_occurrences, records.schema, folder, every)
+    spark, path, day = records.sparkSession, f"{folder}/table", partition_label(start_date())
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        days = [f"{path}/day={label}" for (label,) in batch.select(day).distinct().collect()]
+        own = f"batch={batch_id}"
+        earlier = [f"{each}/{name}" for each in days for name in files.list_names(spark, each) if name != own]
+        unseen = join_nulls_equal(batch, read_folders(spark, earlier, batch.schema), batch.columns, "left_anti")
+        writer = unseen.withColumns({"day": day, "batch": F.lit(batch_id)}).hint("rebalance", "day").write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
+
+    query = for_each_batch(trim_names(records), append_unseen, folder, every, lambda batch: batch.distinct())
+    return StreamJob([query], partial(read_if_written, spark, path, records.schema))
 
 
 def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

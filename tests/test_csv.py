@@ -94,6 +94,26 @@ def test_files_with_swapped_columns_are_not_read_by_position(spark, tmp_path):
         csv_scan(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("ending, options", [(",", {}), ("", {"mixed_headers": True})])
+def test_headers_that_spark_cannot_check_or_that_may_differ_are_followed(spark, tmp_path, ending, options):
+    (tmp_path / "monday 100%.csv").write_text(f"Machine,Product{ending}\nOven,Wafer")
+    (tmp_path / "tuesday {2}.csv").write_text(f"\nproduct,Machine{ending}\nWafer,Oven", encoding="utf-8-sig")
+    assert tuples(csv_scan(spark, str(tmp_path), **options).select("machine", "product")) == [("Oven", "Wafer")] * 2
+    (tmp_path / "wednesday.csv").write_text(f"Machine,Colour{ending}\nOven,Red")
+    with pytest.raises(HeaderError, match="colour, product"):
+        csv_scan(spark, str(tmp_path), **options)
+
+
+def test_archived_files_keep_their_own_headers(spark, tmp_path):
+    archived = {"a": [HEADERS["machine"], *["Oven,Baking"] * 3], "b": ["Machine Type,Machine Name", "Baking,Oven"]}
+    lines = [(name, number, "machine", text) for name in archived for number, text in enumerate(archived[name], 1)]
+    unpack_sheet(frame(spark, EXPORT_LINES, lines), "machine", str(tmp_path), lines_per_piece=2)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_scan(spark, str(tmp_path / "machine"), schema_of(MACHINES)).collect()
+    rows = csv_scan(spark, str(tmp_path / "machine"), schema_of(MACHINES), mixed_headers=True)
+    assert_same_rows(rows, [(name, "Oven", "Baking") for name in "aaab"])
+
+
 def test_unusual_headers_lose_no_column(spark, tmp_path):
     (tmp_path / "parts.csv").write_text("piece,No. of parts,\nlid,2,x", encoding="utf-8-sig")
     rows = csv_scan(spark, str(tmp_path))

@@ -9,13 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lineworks.functions.states import CHANGEOVER, MAINTENANCE
-from lineworks.schema import CHANGES, FACT
+from lineworks.schema import CHANGES, FACT, GOOD, TOTAL
 from lineworks.sources.partitioned import PartitionedTable
 from lineworks.sources.tables import Folder
 from lineworks.specs import spec_sql
 from lineworks.streaming import alerts, boards, corrections, ingest
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import arrow_table, record, write_sheet
+from tests.samples import HEADERS, arrow_table, record, write_sheet
 
 ARRIVALS = 3
 JOBS = {
@@ -109,3 +109,29 @@ def test_each_csv_file_is_ingested_once_across_restarts(spark, tmp_path):
     counts = ingest.ingested_files(records).select("file_name", "row_count", "total_output")
     assert_same_rows(counts, [(f"day {number}.csv", number, 5 * number) for number in range(1, 4)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_arriving_files_are_read_by_their_own_headers_or_set_aside(spark, tmp_path):
+    inbox = Path(write_sheet(tmp_path, "fact", "Oven,,,60,540,500"))
+    swapped = HEADERS["fact"].replace("TotalBiscuitsMade,GoodMadeBiscuits", "GoodMadeBiscuits,TotalBiscuitsMade")
+    (inbox / "swapped [2].csv").write_text(f"{swapped}\nOven,,,60,500,540")
+    (inbox / "machines.csv").write_text(f"{HEADERS['machine']}\nOven,Baking")
+    (inbox / "empty.csv").touch()
+    records = ingest.ingest_csv_files(spark, str(inbox), str(tmp_path / "job")).result()
+    assert_same_rows(records.select(TOTAL, GOOD), [(540, 500)] * 2)
+    (refused,) = spark.read.parquet(str(tmp_path / "job/quarantine")).collect()
+    assert refused.path.endswith("machines.csv") and "lacks" in refused.reason
+
+
+def test_deduplication_keeps_no_state_and_reads_only_the_days_of_a_batch(spark, tmp_path):
+    inbox, job = Folder(spark, tmp_path / "inbox"), tmp_path / "job"
+    deliver(inbox, FACT, arrow_table(FACT, [record(start="2024-02-01 08:00"), record()]), 0)
+    ingest.deduplicate_records(inbox.stream(FACT), str(job)).result()
+    (february,) = job.glob("table/day=2024-02-01/*/*.parquet")
+    intact = february.read_bytes()
+    # Spoilt on purpose: reading this day would now fail.
+    february.write_bytes(bytes(len(intact)))
+    deliver(inbox, FACT, arrow_table(FACT, [record("Oven "), record("Mixer")]), 1)
+    distinct = ingest.deduplicate_records(inbox.stream(FACT), str(job)).result()
+    february.write_bytes(intact)
+    assert distinct.count() == 3 and not (job / "checkpoint" / "state").exists()
