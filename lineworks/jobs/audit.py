@@ -11,8 +11,8 @@ from lineworks.jobs.reports import save_reports
 from lineworks.operators import checks
 from lineworks.operators.frames import as_rows, column, empty_frame, small_frame, union_all
 from lineworks.plans import defects, profiling
-from lineworks.plans.scorecard import quality_scorecard
-from lineworks.schema import FACT, MACHINES, PAIR, PRODUCTS, STAR_TABLES, schema_of
+from lineworks.plans.scorecard import scorecard_of_pairs
+from lineworks.schema import FACT, FACT_COLUMNS, MACHINES, PAIR, PRODUCTS, STAR_TABLES, schema_of
 from lineworks.sources.catalog import attach_folder
 from lineworks.sources.tables import Database, Folder
 from lineworks.workspace import materialize, run_concurrently, scratch_folder
@@ -23,11 +23,15 @@ _LISTS = {"machine": MACHINES, "product": PRODUCTS}
 
 
 def quality_audit_report(spark: SparkSession, database: str) -> DataFrame:
+    """`audit_findings` for the tables of a catalog database."""
+    return audit_findings(spark, Database(spark, database).star())
+
+
+def audit_findings(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per finding: nulls, duplicates, impossible values, padded names and names the lists lack.
 
     A table that does not exist is reported as `missing_table`, and the checks that need it are left out.
     """
-    tables = Database(spark, database).star()
     missing = [("missing_table", table, None, None, None) for table in STAR_TABLES if table not in tables]
     findings = [small_frame(spark, missing, _FINDING)]
     for table, rows in tables.items():
@@ -85,18 +89,19 @@ def profiling_report_run(spark: SparkSession, database: str, output: str) -> Dat
     stored = Database(spark, database).star()
     tables = {table: empty_frame(spark, schema_of(table)) for table in STAR_TABLES} | stored
     fact, machines, products = tables[FACT], tables[MACHINES], tables[PRODUCTS]
-    # Several reports need only the log's distinct names, its duplicates or its impossible records.
-    extracts = [fact.select(*PAIR).distinct(), defects.duplicate_rows(fact), fact.where(breaks_logic())]
+    # Several reports need only the log's sums per pair of names, its duplicates or its impossible records.
+    extracts = [profiling.pair_profile(fact), defects.duplicate_rows(fact), fact.where(breaks_logic())]
     names, duplicates, impossible = run_concurrently(spark, materialize, extracts)
+    records = sum_or_zero("records")
     reports = {
         "fact_rows": fact,
-        "quality_scorecard": quality_scorecard(fact, machines, products, duplicates=duplicates),
+        "quality_scorecard": scorecard_of_pairs(names, duplicates, machines, products),
         "duplicate_rows": duplicates,
         "primary_key_candidates": defects.primary_key_candidates(tables),
-        "fact_overview": profiling.fact_overview(fact),
-        "machine_activity": profiling.machine_activity(fact),
-        "product_quality": profiling.product_quality(fact),
-        "fact_null_counts": checks.null_counts(fact),
+        "fact_overview": profiling.fact_overview(names, records),
+        "machine_activity": profiling.machine_activity(names, records),
+        "product_quality": profiling.product_quality(names),
+        "fact_null_counts": names.agg(*(sum_or_zero(f"null_{name}").alias(f"null_{name}") for name in FACT_COLUMNS)),
         "invalid_time_rows": defects.invalid_time_rows(impossible),
         "good_exceeds_total_rows": defects.good_exceeds_total_rows(impossible),
         "negative_output_rows": defects.negative_output_rows(impossible),

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineworks.operators.frames import join_nulls_equal
+from lineworks.operators.skew import join_lookup
+from lineworks.workspace import materialize
+
+BUCKETS = 32
 
 
 def row_hash(*columns: str) -> Column:
@@ -14,28 +17,41 @@ def row_hash(*columns: str) -> Column:
 def stratified_sample(rows: DataFrame, stratum: Column, size: int, seed: int = 0) -> DataFrame:
     """Draw `size` rows from each stratum without replacement; identical rows are separate rows.
 
-    Every row waits an exponentially distributed time and the first to arrive are drawn. The waits come
-    from a hash of the row, so the draw does not depend on row order or partitioning. Of n identical
-    rows only the first `size` arrivals are generated: the k-th comes Exp(1) / (n - k + 1) after the last.
+    Rows are first only counted, per stratum and hash bucket. The counts decide which bucket each draw comes from,
+    and only those buckets are shuffled to decide on the rows. Nothing depends on row order or partitioning.
     """
-    copies = F.col("_copies")
+    hashed = rows.withColumns({"stratum": stratum, "_row_hash": row_hash(*rows.columns)})
+    bucketed = hashed.withColumn("_bucket", F.xxhash64(row_hash("stratum"), F.pmod("_row_hash", F.lit(BUCKETS))))
+    counts = bucketed.groupBy("stratum", "_bucket").count()
+    counts = counts.withColumn("stratum_rows", F.sum("count").over(Window.partitionBy("stratum")))
+    draws = _first_to_arrive(counts, "stratum", "_bucket", size, seed)
+    draws = materialize(draws.select("stratum", "stratum_rows", "_bucket", F.col("_place").alias("draw_no"), "_copy"))
+
+    candidates = join_lookup(bucketed, draws.select("_bucket"), ["_bucket"], "left_semi")
+    counted = candidates.groupBy("_bucket", "_row_hash", *rows.columns).count()
+    drawn = _first_to_arrive(counted, "_bucket", "_row_hash", size, seed).withColumn("_copy", F.col("_place"))
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
+    return draws.join(drawn, ["_bucket", "_copy"]).select(
+        "stratum", "draw_no", "stratum_rows", weight.alias("sample_weight"), *rows.columns
+    )
+
+
+def _first_to_arrive(counted: DataFrame, group: str, identity: str, size: int, seed: int) -> DataFrame:
+    """`size` random units of each group, where a row stands for `count` units: which `_copy`, in which `_place`.
+
+    Every unit waits an exponentially distributed time, taken from a hash of the row's `identity`. Of a row's n units
+    only the first `size` arrivals are generated: the k-th comes Exp(1) / (n - k + 1) after the last.
+    """
+    copies = F.col("count")
 
     def wait(earlier: int) -> Column:
-        random_bits = F.shiftrightunsigned(F.xxhash64("_row_hash", F.lit(seed), F.lit(earlier)), 11)
+        random_bits = F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed), F.lit(earlier)), 11)
         return F.when(F.col("_copy") > earlier, -F.log((random_bits + 1) / 2.0**53) / (copies - earlier)).otherwise(0.0)
 
-    drawn = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumns({"stratum": stratum, "_row_hash": row_hash(*rows.columns)})
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
+    return (
+        counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
         .withColumn("_arrival", sum(map(wait, range(size))))
-        # Spark applies this limit before the shuffle too, so a hot stratum sends `size` rows per task.
-        .withColumn("draw_no", F.row_number().over(Window.partitionBy("stratum").orderBy("_arrival")))
-        .where(F.col("draw_no") <= size)
-    )
-    sizes = rows.groupBy(stratum.alias("stratum")).agg(F.count("*").alias("stratum_rows"))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return join_nulls_equal(drawn, sizes, ["stratum"]).select(
-        "stratum", "draw_no", "stratum_rows", weight.alias("sample_weight"), *rows.columns
+        # Spark applies this limit before the shuffle too, so a hot group sends `size` rows per task.
+        .withColumn("_place", F.row_number().over(Window.partitionBy(group).orderBy("_arrival")))
+        .where(F.col("_place") <= size)
     )

@@ -9,69 +9,56 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineworks.functions.clock import WEEK
+from lineworks.functions.clock import DAY, WEEK
 from lineworks.functions.figures import named, summed
-from lineworks.operators.frames import as_rows, union_all
+from lineworks.operators.frames import join_nulls_equal
 from lineworks.workspace import materialize
 
 
 def nearest_marks(
-    events: DataFrame, keys: Sequence[str], figures: Mapping[str, Column], inclusive: bool = False, width: int = WEEK
+    events: DataFrame,
+    keys: Sequence[str],
+    figures: Mapping[str, Column],
+    inclusive: bool = False,
+    width: int = WEEK,
+    wanted: Column | bool = True,
 ) -> DataFrame:
     """An as-of lookup among events that have a time `at`, in seconds, and a nullable `mark`.
 
-    Returns one row per key and time, with the aggregates in `figures`, the `previous_mark` before that
-    time and the `next_mark` after it. With `inclusive`, a mark at the same time counts as both. Of
-    several marks at one time, the least is taken.
+    Returns one row per key and time whose aggregates in `figures` are `wanted`, with the `previous_mark` before that
+    time and the `next_mark` after it. With `inclusive`, a mark at the same time counts as both. Of several marks at
+    one time, the least is taken. The events are read once.
     """
-    at = F.col("at")
-    sliced = events.withColumn("_slice", F.floor(at / width))
-
-    def ranked(distance: Column) -> Column:
-        """The mark in a form whose minimum is the nearest one."""
-        return F.when(F.col("mark").isNotNull(), F.struct(distance.alias("distance"), "mark"))
-
-    moments = (
-        sliced.groupBy(*keys, "_slice", "at")
-        .agg(F.min("mark").alias("mark"), *named(figures))
-        .withColumns({"_behind": ranked(-at), "_ahead": ranked(at)})
+    at, mark, in_slice = F.col("at"), F.col("mark"), [*keys, "_slice"]
+
+    def nearest(value: Column, partition: Sequence[str], order: Column) -> Column:
+        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(frame)
+
+    # Besides the wanted rows, each slice's first and last mark are kept, to be carried into the other slices.
+    is_first, is_last = (mark.isNotNull() & F.col(other).isNull() for other in ("_behind", "_ahead"))
+    moments = materialize(
+        events.groupBy(*keys, F.floor(at / width).alias("_slice"), "at")
+        .agg(F.min(mark).alias("mark"), *named(figures))
+        .withColumns({"_behind": nearest(mark, in_slice, at.asc()), "_ahead": nearest(mark, in_slice, at.desc())})
+        .where(F.lit(wanted) | is_first | is_last)
     )
-
-    def nearest(name: str, partition: Sequence[str], order: Column, last_row: int) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
-        return F.min(name).over(frame)
-
-    # Every slice gets two extra rows, just outside its ends, that carry the nearest marks of other slices.
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.min(ranked(-at)).alias("_last"), F.min(ranked(at)).alias("_first"))
-        .withColumn("_before", nearest("_last", keys, F.asc("_slice"), -1))
-        .withColumn("_after", nearest("_first", keys, F.desc("_slice"), -1))
-        .select(
-            *keys,
-            "_slice",
-            F.lit(True).alias("_carried"),
-            as_rows(
-                [
-                    {"at": F.col("_slice") * width - 1, "_behind": F.col("_before"), "_ahead": None},
-                    {"at": (F.col("_slice") + 1) * width, "_behind": None, "_ahead": F.col("_after")},
-                ]
-            ),
-        )
+    carried = moments.groupBy(*in_slice).agg(
+        nearest(F.min(F.when(is_last, mark)), keys, F.asc("_slice")).alias("_before"),
+        nearest(F.min(F.when(is_first, mark)), keys, F.desc("_slice")).alias("_after"),
     )
-
-    in_slice, last_row = [*keys, "_slice"], 0 if inclusive else -1
-    return (
-        union_all([moments, carried])
-        .withColumn("previous_mark", nearest("_behind", in_slice, at.asc(), last_row)["mark"])
-        .withColumn("next_mark", nearest("_ahead", in_slice, at.desc(), last_row)["mark"])
-        .where(F.col("_carried").isNull())
-        .select(*keys, "at", *figures, "previous_mark", "next_mark")
+    own = [mark] if inclusive else []
+    return join_nulls_equal(moments.where(F.lit(wanted)), carried, in_slice).select(
+        *keys,
+        "at",
+        *figures,
+        F.coalesce(*own, "_behind", "_before").alias("previous_mark"),
+        F.coalesce(*own, "_ahead", "_after").alias("next_mark"),
     )
 
 
 def consecutive_runs(
-    events: DataFrame, keys: Sequence[str], value: str, combine: Mapping[str, str], width: int = WEEK
+    events: DataFrame, keys: Sequence[str], value: str, combine: Mapping[str, str], width: int = DAY
 ) -> DataFrame:
     """Cut each key's events, ordered by `at` and then `value`, into maximal runs of one value.
 

@@ -48,8 +48,7 @@ def changeover_matrix(fact: DataFrame) -> DataFrame:
     )
     figures = {"records": F.count("cleaning_min"), "minutes": sum_or_zero("cleaning_min")}
     return (
-        nearest_marks(events, ["machine"], figures)
-        .where(F.col("records") > 0)
+        nearest_marks(events, ["machine"], figures, wanted=F.col("records") > 0)
         .groupBy(F.col("previous_mark").alias("from_product"), F.col("next_mark").alias("to_product"))
         .agg(
             F.sum("records").alias("record_count"),

@@ -66,6 +66,14 @@ def with_machine_type(rows: DataFrame, machines: DataFrame) -> DataFrame:
     return rows.join(types, "machine", "left").fillna({"machine_type": UNKNOWN_TYPE})
 
 
+def pack_sizes(products: DataFrame) -> DataFrame:
+    """The units per pallet, case and pack of each trimmed `product` that has all three; of several sets the largest."""
+    sizes = ["bsicuits_per_pallet", "biscuits_per_case", "biscuits_per_pack"]
+    complete = products.where(present(*sizes) & (F.least(*sizes) > 0))
+    largest = complete.groupBy(F.trim("product_name").alias("product")).agg(F.max(F.struct(*sizes)).alias("sizes"))
+    return largest.select("product", "sizes.*")
+
+
 def cleaning_impact(fact: DataFrame) -> DataFrame:
     """The plant totals under each of the four combinations of `clean_fact`'s options, from one pass."""
     distinct_rows = trim_names(fact).groupBy(*FACT_COLUMNS).count().withColumn("valid", (~breaks_logic()).cast("int"))

@@ -3,36 +3,54 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from lineworks.functions.figures import summed
 from lineworks.functions.names import trimmed
 from lineworks.operators.checks import null_counts, null_profile, preview
 from lineworks.operators.frames import small_frame
 from lineworks.operators.sampling import stratified_sample
-from lineworks.schema import END, FACT_COLUMNS, GOOD, START, TOTAL
+from lineworks.plans.scorecard import row_checks
+from lineworks.schema import END, FACT_COLUMNS, GOOD, PAIR, START, TOTAL
 from lineworks.sources.tables import Folder
 
 
-def fact_overview(fact: DataFrame) -> DataFrame:
+def pair_profile(fact: DataFrame) -> DataFrame:
+    """The log condensed, in one pass, to a row per raw machine and product that several reports can share.
+
+    Times and amounts keep their names, as the earliest start, the latest end and sums. Given such rows, a report
+    needs only to be told how to count the `records`. Null cells and the scorecard's row rules are counted too.
+    """
+    return fact.groupBy(*PAIR).agg(
+        F.count("*").alias("records"),
+        F.min(START).alias(START),
+        F.max(END).alias(END),
+        *summed("duration", TOTAL, GOOD),
+        *(F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in FACT_COLUMNS),
+        *(F.count_if(broken).alias(check) for check, broken in row_checks().items()),
+    )
+
+
+def fact_overview(fact: DataFrame, records: Column | None = None) -> DataFrame:
     """One row: the number of records, the first start, the last end, and the midnights between the two."""
     first_start, last_end = F.min(START), F.max(END)
     return fact.agg(
-        F.count("*").alias("row_count"),
+        (F.count("*") if records is None else records).alias("row_count"),
         first_start.alias("first_start"),
         last_end.alias("last_end"),
         F.datediff(last_end.cast("date"), first_start.cast("date")).cast("bigint").alias("days_observed"),
     )
 
 
-def machine_activity(fact: DataFrame) -> DataFrame:
+def machine_activity(fact: DataFrame, records: Column | None = None) -> DataFrame:
     """Machines ranked by the time logged for them in all states. Minutes and hours have two decimals."""
     minutes = F.sum("duration")
     return (
         fact.groupBy(trimmed("machine"))
         .agg(
-            F.count("*").alias("record_count"),
+            (F.count("*") if records is None else records).alias("record_count"),
             F.round(minutes, 2).alias("total_minutes"),
             F.round(minutes / 60, 2).alias("total_hours"),
         )

@@ -39,6 +39,15 @@ CHECKS = {
 }
 
 
+def row_checks() -> dict[str, Column]:
+    """The checks that a record fails by itself."""
+    return {
+        "null_rows": rules.has_missing_value(),
+        "invalid_duration": rules.non_positive_duration(),
+        "good_exceeds_total": rules.good_exceeds_total(),
+    }
+
+
 def _status(errors: Column) -> Column:
     return F.when(errors == 0, "OK").otherwise("ERROR")
 
@@ -105,7 +114,11 @@ def _name_defects(
     fact: DataFrame, name: str, listing: DataFrame, collation: str | None = None, by: Sequence[Column] = ()
 ) -> DataFrame:
     """Partial counts `unknown_<name>` and `padded_cells` per `by`. Names are counted before the list is joined."""
-    names = flag_unlisted(fact.groupBy(name, *by).count(), name, listing, f"{name}_name", "unlisted", collation)
+    return _counted_name_defects(fact.groupBy(name, *by).count(), name, listing, collation)
+
+
+def _counted_name_defects(counted: DataFrame, name: str, listing: DataFrame, collation: str | None = None) -> DataFrame:
+    names = flag_unlisted(counted, name, listing, f"{name}_name", "unlisted", collation)
     defects = {f"unknown_{name}": F.col("unlisted"), "padded_cells": is_padded(name)}
     counts = {check: F.when(found, F.col("count")) for check, found in defects.items()}
     return names.withColumns(counts).drop(name, "count", "unlisted")
@@ -116,10 +129,8 @@ def _record_defects(records: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     copies = F.col("copies")
     return records.groupBy(*by).agg(
         F.sum(copies).alias("row_count"),
-        sum_or_zero(copies, rules.has_missing_value()).alias("null_rows"),
         F.sum(copies - 1).alias("surplus_rows"),
-        sum_or_zero(copies, rules.non_positive_duration()).alias("invalid_duration"),
-        sum_or_zero(copies, rules.good_exceeds_total()).alias("good_exceeds_total"),
+        *(sum_or_zero(copies, broken).alias(check) for check, broken in row_checks().items()),
     )
 
 
@@ -128,26 +139,29 @@ def _distinct_records(fact: DataFrame, collation: str | None = None) -> DataFram
 
 
 def quality_scorecard(
-    fact: DataFrame,
-    machines: DataFrame,
-    products: DataFrame,
-    collation: str | None = None,
-    duplicates: DataFrame | None = None,
+    fact: DataFrame, machines: DataFrame, products: DataFrame, collation: str | None = None
 ) -> DataFrame:
     """All seven checks as `check_name, description, error_count, status`, even for empty tables.
 
-    Whole records are read and shuffled once, to find the copies, and the rules are counted on the way.
-    A caller that already has `duplicate_rows` passes them as `duplicates` to save that shuffle. The name
+    Whole records are read and shuffled once, to find the copies, and the rules are counted on the way. The name
     checks read one column each, since regrouping the shuffled records by name would cost more.
     """
-    if duplicates is None:
-        counts = [_record_defects(_distinct_records(fact, collation))]
-    else:
-        surplus = duplicates.select((F.col("occurrences") - 1).alias("surplus_rows"))
-        counts = [_record_defects(fact.withColumn("copies", F.lit(1))), surplus]
+    counts = [_record_defects(_distinct_records(fact, collation))]
     counts += [_name_defects(fact, "machine", machines, collation), _name_defects(fact, "product", products, collation)]
-    counts += _padded_list_cells(machines, products)
-    return _verdicts(union_all(counts), {check: sum_or_zero(check) for check in CHECKS})
+    return _scorecard(counts, machines, products)
+
+
+def scorecard_of_pairs(pairs: DataFrame, duplicates: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
+    """`quality_scorecard` for a caller that already has the log's `pair_profile` and `duplicate_rows`."""
+    counts = [pairs.select(*row_checks()), duplicates.select((F.col("occurrences") - 1).alias("surplus_rows"))]
+    for name, listing in zip(PAIR, (machines, products)):
+        counts.append(_counted_name_defects(pairs.groupBy(name).agg(F.sum("records").alias("count")), name, listing))
+    return _scorecard(counts, machines, products)
+
+
+def _scorecard(log_counts: list[DataFrame], machines: DataFrame, products: DataFrame) -> DataFrame:
+    counts = union_all([*log_counts, *_padded_list_cells(machines, products)])
+    return _verdicts(counts, {check: sum_or_zero(check) for check in CHECKS})
 
 
 def daily_quality_trend(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:

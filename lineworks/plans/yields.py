@@ -11,7 +11,7 @@ from lineworks.functions.states import MAINTENANCE, in_state, is_running
 from lineworks.operators.effects import two_way_effects
 from lineworks.operators.frames import union_all
 from lineworks.operators.sequences import nearest_marks
-from lineworks.plans.cleaning import with_machine_type
+from lineworks.plans.cleaning import pack_sizes, with_machine_type
 from lineworks.schema import END, GOOD, PAIR, START, TOTAL
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize_and_measure
@@ -56,7 +56,7 @@ def output_since_maintenance(fact: DataFrame) -> DataFrame:
     )
     is_output = F.col("mark").isNull()
     figures = {"records": F.count_if(is_output), **{count: sum_or_zero(count, is_output) for count in (TOTAL, GOOD)}}
-    moments = nearest_marks(events, ["machine"], figures, inclusive=True).where(F.col("records") > 0)
+    moments = nearest_marks(events, ["machine"], figures, inclusive=True, wanted=F.col("records") > 0)
     return moments.select("machine", "at", *figures, F.col("previous_mark").alias("maintained_at"))
 
 
@@ -112,16 +112,13 @@ def packed_output(fact: DataFrame, products: DataFrame) -> DataFrame:
     All four are null for a product without a complete set of sizes. Of several sets the largest is used.
     """
     sizes = {"pallets": "bsicuits_per_pallet", "cases": "biscuits_per_case", "packs": "biscuits_per_pack"}
-    complete = products.where(present(*sizes.values()) & (F.least(*sizes.values()) > 0))
-    packaging = complete.groupBy(F.trim("product_name").alias("product")).agg(
-        F.max(F.struct(*sizes.values())).alias("sizes")
-    )
     left, containers = F.col("good_output"), []
     for container, size in sizes.items():
-        containers.append(F.call_function("div", left, F.col("sizes")[size]).alias(container))
-        left %= F.col("sizes")[size]
+        containers.append(F.call_function("div", left, F.col(size)).alias(container))
+        left %= F.col(size)
     days = daily_good_output(fact)
-    return days.join(packaging, "product", "left").select(*days.columns, *containers, left.alias("loose_units"))
+    sized = days.join(pack_sizes(products), "product", "left")
+    return sized.select(*days.columns, *containers, left.alias("loose_units"))
 
 
 def query_reject_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:

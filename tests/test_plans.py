@@ -23,9 +23,44 @@ def plan_of(spark, small_plant, capsys):
     return explain
 
 
+@pytest.fixture
+def steps_of(spark, small_plant, capsys, monkeypatch):
+    """The plans of everything that a query writes on its way, and then of its result."""
+
+    def explain(name: str, mode: str = "formatted") -> list[str]:
+        written, plans, frames = [], [], type(spark.range(0))
+        writer = frames.write.fget
+        monkeypatch.setattr(frames, "write", property(lambda rows: written.append(rows) or writer(rows)))
+        result = QUERIES[name](spark, small_plant)
+        for rows in [*written, result]:
+            rows.explain(mode)
+            plans.append(capsys.readouterr().out)
+        return plans
+
+    return explain
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [("profiling_report_run", 5), ("changeover_matrix", 1), ("state_episodes", 1), ("table_presence", 0)],
+)
+def test_a_whole_job_scans_the_log_no_more_than_it_must(steps_of, name, scans):
+    assert "".join(steps_of(name)).count("fact_oee.parquet") == scans
+
+
+def test_episodes_are_sorted_within_their_slices_once(steps_of):
+    assert len(re.findall(r"Sort \[.*slice_begin", "".join(steps_of("state_episodes", "simple")))) == 1
+
+
+def test_the_sample_shuffles_whole_records_only_from_the_buckets_drawn(steps_of):
+    counting, drawing = steps_of("audit_sample", "simple")
+    assert not re.search(r"hashpartitioning\(.*duration", counting)
+    assert re.search(r"hashpartitioning\([^\n]*duration.*BroadcastHashJoin \[_bucket[^\n]*LeftSemi", drawing, re.DOTALL)
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_python_no_cross_join_and_no_window_over_everything(plan_of, name):
-    plan = plan_of(name)
+def test_no_python_no_cross_join_and_no_window_over_everything(steps_of, name):
+    plan = "".join(steps_of(name))
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
@@ -69,8 +104,8 @@ def test_filters_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize("name", ["state_episodes", "timeline_coverage", "longest_stops", "concurrent_stops_peak"])
-def test_records_are_combined_and_sliced_before_their_first_window(plan_of, name):
-    below_last_window = plan_of(name, "simple").rpartition("Window [")[2]
+def test_records_are_combined_and_sliced_before_their_first_window(steps_of, name):
+    below_last_window = steps_of(name, "simple")[0].rpartition("Window [")[2]
     window, *feeding = below_last_window.splitlines()
     assert "slice_begin" in window and any("partial_" in step for step in feeding)
 
