@@ -3,16 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineworks.jobs import audit, incremental, load, refresh, validate, verify
+from lineworks.jobs import audit, checkup, history, incremental, load, publish, refresh, validate, verify
 from lineworks.plans.cleaning import clean_fact, clean_target_speeds
 from lineworks.queries import all_queries
 from lineworks.schema import CHANGES, FACT, schema_of
 from lineworks.session import build_session
 from lineworks.sources.csv_files import csv_scan
+from lineworks.sources.partitioned import read_stored_table
 from lineworks.sources.tables import Database, Folder
 from lineworks.streaming import alerts, boards, corrections, ingest
 
@@ -42,6 +43,10 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "figures": {"help": "CSV file of scope, subject, measure, shown_value and decimals"},
     "log": {"help": "folder of the stored log"},
+    "history": {"help": "folder of the stored history"},
+    "table": {"help": "folder of a stored table, such as a summary or <stream folder>/table"},
+    "model": {"help": "database to publish the dashboard's tables in"},
+    "time": {"help": "a time of receipt, such as 2024-03-31T18:00", "type": datetime.fromisoformat},
     "changes": {"help": "Parquet table of changes"},
     "records": {"help": "CSV files of exported records"},
     "first": {"help": "first start date to replace", "type": date.fromisoformat},
@@ -56,6 +61,7 @@ _ARGUMENTS = {
         "type": lambda text: text.partition("=")[::2],
         "action": "append",
     },
+    "--hand-edited": {"help": "allow line breaks in quoted cells, and columns in any order", "action": "store_true"},
     "--summary": {"help": "folder of a machine-day summary to keep in step with the log"},
     "--every": {"help": "interval such as '1 minute'; without it, work off the backlog and end"},
     "--save": {"help": f"write the whole result here as Parquet, not {SHOWN_ROWS} rows to the screen"},
@@ -72,9 +78,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     commands.add_parser("list", help="List the queries and what each is for.")
-    command("load", "Load a CSV export into catalog tables.", "export", "database", "--sheet")
+    command("load", "Load a CSV export into catalog tables.", "export", "database", "--sheet", "--hand-edited")
     command("load-external", "Load a CSV export into a JDBC database and read it back.", "export", "url", "--sheet")
     command("audit", "List every data-quality finding.", "database")
+    command("checkup", "Audit and measure the tables of a JDBC database where they lie.", "url", "output")
+    command("publish", "Publish keyed tables for a dashboard.", "database", "model")
     command("profile", "Save the eighteen profiling reports.", "database", "output")
     command("verify", "Save the four measure reports and check that they agree.", "database", "output")
     command("reconcile", "Compare the measures with a dashboard's figures.", "database", "figures")
@@ -82,7 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", "Split the log into accepted rows and a quarantine.", "database", "output")
     command("store", "Start a date-partitioned log from the loaded one.", "database", "log", "--summary")
     command("merge", "Apply changes to the stored log.", "log", "changes", "quarantine", "--summary")
-    command("reload", "Replace some days of the stored log.", "log", "records", "first", "last", "quarantine")
+    command("reload", "Replace some stored days.", "log", "records", "first", "last", "quarantine", "--summary")
+    command("records", "Read the stored log.", "log")
+    command("read", "Read a stored summary, or a table that a stream keeps current.", "table")
+    command("history-start", "Start a history of versions from the loaded log.", "database", "history")
+    command("history-add", "Add a delivery of changes to the history.", "history", "changes", "quarantine")
+    command("as-of", "Give the log as it stood at an earlier time.", "history", "time")
     command("query", "Run any report, model or job on a folder of Parquet tables.", "query", "tables")
     command("stream", "Start or resume a streaming job.", "stream", "tables", "output", "--every")
     return parser
@@ -93,11 +106,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     manifest = load.star_manifest(**dict(vars(args).get("sheet") or []))
     match args.command:
         case "load":
-            return load.load_star_schema(spark, args.export, manifest, args.database)
+            job = load.load_multiline_export if args.hand_edited else load.load_star_schema
+            return job(spark, args.export, manifest, args.database)
         case "load-external":
             return load.load_external_database(spark, args.export, args.url, manifest)
         case "audit":
             return audit.quality_audit_report(spark, args.database)
+        case "checkup":
+            return checkup.external_database_checkup(spark, args.url, args.output)
+        case "publish":
+            return publish.publish_reporting_model(loaded, args.model)
         case "profile":
             return audit.profiling_report_run(spark, args.database, args.output)
         case "verify":
@@ -115,15 +133,30 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
                 incremental.store_summary(stored.read(), args.summary)
             return incremental.daily_totals(stored.read())
         case "merge":
-            stored, changes = incremental.fact_table(spark, args.log), spark.read.parquet(args.changes)
+            stored, changes = incremental.StoredLog(spark, args.log), spark.read.parquet(args.changes)
             incremental.merge_changes(stored, changes, args.quarantine)
             if args.summary:
                 incremental.refresh_summary(incremental.summary_table(spark, args.summary), stored.read, changes)
             return incremental.daily_totals(stored.read())
         case "reload":
-            stored, exported = incremental.fact_table(spark, args.log), csv_scan(spark, args.records, schema_of(FACT))
+            stored, exported = incremental.StoredLog(spark, args.log), csv_scan(spark, args.records, schema_of(FACT))
             incremental.reload_days(stored, exported, args.first, args.last, args.quarantine)
+            if args.summary:
+                summary = incremental.summary_table(spark, args.summary)
+                incremental.resummarize_days(summary, stored, args.first, args.last)
             return incremental.daily_totals(stored.read())
+        case "records":
+            return incremental.StoredLog(spark, args.log).read()
+        case "read":
+            return read_stored_table(spark, args.table)
+        case "history-start":
+            history.History(spark, args.history).start(loaded.fact)
+            return history.History(spark, args.history).versions()
+        case "history-add":
+            history.History(spark, args.history).add(spark.read.parquet(args.changes), args.quarantine)
+            return history.History(spark, args.history).versions()
+        case "as-of":
+            return history.History(spark, args.history).as_of(args.time)
         case "stream":
             return _STREAMS[args.stream](Folder(spark, args.tables), folder=args.output, every=args.every).result()
         case _:

@@ -1,12 +1,18 @@
-"""Saving a set of reports."""
+"""Saving a set of reports, and listing their figures."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from lineworks.operators.frames import union_all
+from lineworks.schema import STATE
 from lineworks.workspace import run_concurrently
 
+# The column that says what each row of a report is about. Other reports have a single row.
+SUBJECTS = {"quality_scorecard": "check_name", "output_by_category": STATE, "machine_performance": "machine"}
+
 
 def save_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Write each report as Parquet to `<folder>/<name>`, replacing an earlier one, and return the row counts."""
@@ -17,3 +23,23 @@ def save_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
         return written.get["rows"]
 
     return dict(zip(reports, run_concurrently(spark, save, reports)))
+
+
+def read_saved(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The reports as `save_reports` wrote them."""
+    return {
+        name: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in reports.items()
+    }
+
+
+def numeric_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """`report_name, subject, measure, figure` for every numeric cell of the reports, null ones included."""
+
+    def cells(name: str, report: DataFrame) -> DataFrame:
+        subject = F.col(SUBJECTS[name]) if name in SUBJECTS else F.lit(None).cast("string")
+        measures = (field.name for field in report.schema if isinstance(field.dataType, NumericType))
+        figures = (F.col(measure).cast("double").alias(measure) for measure in measures)
+        labelled = report.select(F.lit(name).alias("report_name"), subject.alias("subject"), *figures)
+        return labelled.unpivot(["report_name", "subject"], None, "measure", "figure")
+
+    return union_all(cells(name, report) for name, report in reports.items())

@@ -1,4 +1,2 @@
-SELECT 'fact_oee' AS table_name, true AS is_present, count(*) AS row_count FROM fact_oee
-UNION ALL SELECT 'dim_machine', true, count(*) FROM dim_machine
-UNION ALL SELECT 'dim_product', true, count(*) FROM dim_product
-UNION ALL SELECT 'dim_targetspeeds', true, count(*) FROM dim_targetspeeds
+SELECT table_name, table_name IN (SELECT table_name FROM information_schema.tables) AS is_present
+FROM (VALUES ('fact_oee'), ('dim_machine'), ('dim_product'), ('dim_targetspeeds')) expected (table_name)

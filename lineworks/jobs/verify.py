@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.states import is_down, is_planned
-from lineworks.jobs.reports import save_reports
+from lineworks.jobs.reports import numeric_cells, read_saved, save_reports
 from lineworks.operators.frames import union_all
+from lineworks.operators.skew import join_lookup
 from lineworks.plans import measures
-from lineworks.plans.cleaning import CLEANED_VIEWS, create_cleaned_views
-from lineworks.schema import FACT, STATE, TARGETS
+from lineworks.plans.cleaning import CLEANED_VIEWS, clean_fact, clean_target_speeds, create_cleaned_views
+from lineworks.schema import DASHBOARD, FACT, TARGETS, schema_of
 from lineworks.sources.catalog import attach_folder, table_scan
-from lineworks.sources.csv_files import csv_scan
+from lineworks.sources.csv_files import apply_schema, normalize_column_names, read_cells
 from lineworks.sources.tables import Folder
-from lineworks.workspace import scratch_folder
+from lineworks.workspace import materialize, scratch_folder
 
 # Sums of the same doubles in a different order agree to well within this fraction.
 RELATIVE_TOLERANCE = 1e-9
+# Lets a value that lies exactly half a unit from the one shown match despite its binary form.
+ROUNDING_TOLERANCE = 1e-12
 FIGURE_KEY = ["scope", "subject", "measure"]
 _SUMMED_MEASURES = ["planned_min", "downtime_min", "total_output", "good_output"]
 
@@ -45,7 +47,7 @@ def measure_verification_run(spark: SparkSession, database: str, output: str) ->
     """
     reports = measure_reports_from_views(spark, database)
     save_reports(spark, reports, output)
-    saved = {name: spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in reports.items()}
+    saved = read_saved(reports, output)
     minutes = F.col("total_minutes")
     sources = {
         "plant_value": saved["oee_totals"],
@@ -66,56 +68,60 @@ def measure_verification_run(spark: SparkSession, database: str, output: str) ->
 
 
 def recomputed_figures(clean: DataFrame, clean_targets: DataFrame) -> DataFrame:
-    """Every figure of the four measure reports as `scope, subject, measure, value`.
+    """Every figure of the four measure reports as `scope, subject, measure, recomputed_value`.
 
     The scope is `plant`, `state` or `machine`, and the subject the state label or machine name.
     """
-    scopes = {"output_by_category": ("state", STATE), "machine_performance": ("machine", "machine")}
-
-    def figures(name: str, report: DataFrame) -> DataFrame:
-        scope, subject = scopes.get(name, ("plant", None))
-        values = [F.col(measure).cast("double").alias(measure) for measure in report.columns if measure != subject]
-        about = F.col(subject) if subject else F.lit(None).cast("string")
-        labelled = report.select(F.lit(scope).alias("scope"), about.alias("subject"), *values)
-        return labelled.unpivot(["scope", "subject"], None, "measure", "value")
-
-    return union_all(figures(name, report) for name, report in measure_reports(clean, clean_targets).items())
+    report = F.col("report_name")
+    scope = F.when(report == "output_by_category", "state").when(report == "machine_performance", "machine")
+    return numeric_cells(measure_reports(clean, clean_targets)).select(
+        scope.otherwise("plant").alias("scope"), "subject", "measure", F.col("figure").alias("recomputed_value")
+    )
 
 
 def read_dashboard_figures(spark: SparkSession, path: str) -> DataFrame:
-    """A dashboard's figures from a CSV export, in the form that `dashboard_reconciliation` takes."""
-    columns = "scope string, subject string, measure string, shown_value double, decimals bigint"
-    return csv_scan(spark, path, StructType.fromDDL(columns))
+    """A dashboard's figures from a CSV export, in which `figure_id` is optional."""
+    cells = normalize_column_names(read_cells(spark, path))
+    if "figure_id" not in map(str.lower, cells.columns):
+        cells = cells.withColumn("figure_id", F.lit(None).cast("string"))
+    return apply_schema(cells, schema_of(DASHBOARD))
 
 
 def dashboard_reconciliation(clean: DataFrame, clean_targets: DataFrame, dashboard: DataFrame) -> DataFrame:
-    """Compare the recomputed figures with a dashboard's `scope, subject, measure, shown_value, decimals`.
+    """Compare the recomputed figures with a dashboard's `figure_id, scope, subject, measure, shown_value, decimals`.
 
-    A figure is a `MATCH` if the two differ by no more than display rounding explains, or both are blank.
-    Otherwise it is a `MISMATCH`, `NOT_SHOWN` by the dashboard, or `NOT_COMPUTED` from the log.
+    Every dashboard row gets a row, and so does every recomputed figure that is `NOT_SHOWN`. A shown figure is
+    `NOT_COMPUTED` if the reports have no such cell. It is a `MATCH` if both are blank or they differ by at most half
+    a unit of the last place shown, whole numbers if `decimals` is null, and otherwise a `MISMATCH`. The dashboard's
+    machine names are trimmed; other text compares exactly.
     """
-    ours = recomputed_figures(clean, clean_targets).select(F.struct(*FIGURE_KEY).alias("figure"), "value")
-    theirs = dashboard.select(F.struct(*FIGURE_KEY).alias("figure"), "shown_value", "decimals")
+    subject = F.when(F.col("scope") == "machine", F.trim("subject")).otherwise(F.col("subject"))
     # Nulls within a struct are equal, which lets the plant's null subject match.
-    both = ours.withColumn("computed", F.lit(True)).join(theirs.withColumn("shown", F.lit(True)), "figure", "full")
+    figure = F.struct(*FIGURE_KEY).alias("figure")
+    theirs = dashboard.withColumn("subject", subject).select("figure_id", figure, "shown_value", "decimals")
+    ours = recomputed_figures(clean, clean_targets).select(figure, "recomputed_value", F.lit(True).alias("computed"))
+    ours = materialize(ours)
 
-    value, shown_value = F.col("value"), F.col("shown_value")
-    allowed = F.coalesce(0.5 * F.pow(10.0, -F.col("decimals")), F.lit(0)) + RELATIVE_TOLERANCE * F.abs(value)
+    value, shown_value = F.col("recomputed_value"), F.col("shown_value")
+    allowed = 0.5 * F.pow(10.0, -F.zeroifnull("decimals")) + ROUNDING_TOLERANCE * F.abs(value)
     status = (
-        F.when(F.col("shown").isNull(), "NOT_SHOWN")
-        .when(F.col("computed").isNull(), "NOT_COMPUTED")
+        F.when(F.col("computed").isNull(), "NOT_COMPUTED")
         .when(shown_value.eqNullSafe(value) | (F.abs(shown_value - value) <= allowed), "MATCH")
         .otherwise("MISMATCH")
     )
-    return both.select(
-        "figure.*",
-        value.alias("recomputed_value"),
-        shown_value,
-        (shown_value - value).alias("difference"),
-        status.alias("status"),
-    )
+    shown = join_lookup(theirs, ours, ["figure"]).withColumn("status", status)
+    hidden = ours.join(theirs.select("figure").distinct(), "figure", "left_anti")
+    compared = union_all([shown, hidden.withColumn("status", F.lit("NOT_SHOWN"))])
+    return compared.select("figure_id", "figure.*", shown_value, value, "status")
 
 
 def query_measure_verification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the measure reports and check that their totals agree."""
     return measure_verification_run(spark, attach_folder(Folder(spark, data_dir)), scratch_folder(spark, "reports"))
+
+
+def query_dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the dashboard beside the same figure recomputed from the log."""
+    tables = Folder(spark, data_dir)
+    clean, clean_targets = clean_fact(tables.fact), clean_target_speeds(tables.targets)
+    return dashboard_reconciliation(clean, clean_targets, tables.read(DASHBOARD))

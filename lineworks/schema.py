@@ -1,6 +1,6 @@
 """The star schema: one log of machine states and three hand-kept lists."""
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 FACT = "fact_oee"
 MACHINES = "dim_machine"
@@ -10,6 +10,8 @@ STAR_TABLES = (FACT, MACHINES, PRODUCTS, TARGETS)
 
 CHANGES = "fact_changes"
 EXPORT_LINES = "csv_lines"
+DASHBOARD = "dashboard_figures"
+ALL_TABLES = (*STAR_TABLES, CHANGES, EXPORT_LINES, DASHBOARD)
 
 START = "startdatetime"
 END = "enddatetime"
@@ -48,6 +50,14 @@ _COLUMN_TYPES = {
     TARGETS: {"machine": _TEXT, "product": _TEXT, "target_biscuits_per_hour": _COUNT},
     CHANGES: {"change_id": _COUNT, "received_at": _TIME, "change_kind": _TEXT, **_FACT_TYPES},
     EXPORT_LINES: {"file_name": _TEXT, "line_no": _COUNT, "sheet": _TEXT, "line_text": _TEXT},
+    DASHBOARD: {
+        "figure_id": _COUNT,
+        "scope": _TEXT,
+        "subject": _TEXT,
+        "measure": _TEXT,
+        "shown_value": DoubleType(),
+        "decimals": IntegerType(),
+    },
 }
 
 

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.operators.frames import small_frame
+from lineworks.operators.frames import small_frame, union_all
 from lineworks.schema import STAR_TABLES
 from lineworks.sources import files
 from lineworks.sources.tables import Database, Folder
@@ -61,10 +61,23 @@ def table_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     return Database(spark, database).stored(table)
 
 
-def table_presence(spark: SparkSession, database: str, tables: Iterable[str] = STAR_TABLES) -> DataFrame:
-    """`table_name, is_present` for each expected table, spelt as the caller spelt it."""
-    presence = [(table, Database(spark, database).exists(table)) for table in tables]
-    return small_frame(spark, presence, "table_name string, is_present boolean")
+def table_presence(
+    spark: SparkSession, database: str, tables: Iterable[str] = STAR_TABLES, with_counts: bool = False
+) -> DataFrame:
+    """`table_name, is_present` for each expected table, spelt as the caller spelt it. Only the catalog is read.
+
+    `with_counts` adds the `row_count` of those that exist, counted in one job.
+    """
+    exists = {table: Database(spark, database).exists(table) for table in tables}
+    presence = small_frame(spark, exists.items(), "table_name string, is_present boolean")
+    if not with_counts:
+        return presence
+    counts = (
+        table_scan(spark, database, table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+        for table in filter(exists.get, exists)
+    )
+    no_counts = small_frame(spark, [], "table_name string, row_count bigint")
+    return presence.join(union_all([no_counts, *counts]), "table_name", "left")
 
 
 def scratch_database(spark: SparkSession) -> str:

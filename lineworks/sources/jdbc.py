@@ -4,11 +4,12 @@ import tempfile
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from lineworks.operators.frames import column
+from lineworks.sources.tables import Tables
 from lineworks.workspace import is_local
 
 URL_SETTING = "spark.lineworks.jdbc.url"
@@ -16,57 +17,105 @@ BATCH_ROWS = 1000
 WRITE_ATTEMPTS = 3
 # A database serves far fewer connections than a cluster has tasks.
 CONNECTIONS = 8
+# How the SQLSTATE of an unknown table begins, in the standard and in X/Open.
+_NO_SUCH_TABLE = ("42", "S0002")
 
 
 def jdbc_sink(
     rows: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None, connections: int = CONNECTIONS
-) -> None:
-    """Replace `table` with exactly these rows and columns, sent in batches of 1,000 over several connections.
+) -> int:
+    """Replace `table` with exactly these rows, sent in batches of 1,000 over several connections, and count them.
 
     A task whose executor is lost just after it has committed sends its rows again. The table is therefore
-    counted afterwards, and written afresh if the count is off.
+    counted afterwards, and written afresh if the count is off. `rows` should be cheap to read again.
     """
     expected = rows.count()
     writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=connections)
     for _ in range(WRITE_ATTEMPTS):
         writer.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
-        (stored,) = jdbc_scan(rows.sparkSession, url, f"(SELECT COUNT(*) AS n FROM {table}) t", properties).first()
+        (stored,) = _read(rows.sparkSession, url, f"(SELECT COUNT(*) AS n FROM {table}) t", properties).first()
         if stored == expected:
-            return
+            return expected
     raise OSError(f"{table} holds {stored} rows after {expected} were sent.")
 
 
 def jdbc_scan(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None, ranges: Sequence[str] = ()
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None, parts: int = CONNECTIONS
 ) -> DataFrame:
-    """Read `table`, with times as zone-less. Each of `ranges`, from `even_ranges`, is read by its own task."""
-    options = {"preferTimestampNTZ": "true", "fetchsize": str(BATCH_ROWS), **(properties or {})}
-    return spark.read.jdbc(url, table, predicates=list(ranges) or None, properties=options)
+    """Read `table` in about `parts` ranges, a task for each, with times as zone-less.
 
+    Filters are not sent to the database, which may compare text more leniently than Spark does.
+    """
+    return _read(spark, url, table, properties, _ranges(spark, url, table, properties, parts))
+
+
+def _read(
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None, ranges: Sequence[str] = ()
+) -> DataFrame:
+    options = {"preferTimestampNTZ": "true", "pushDownPredicate": "false", "fetchsize": str(BATCH_ROWS)}
+    return spark.read.jdbc(url, table, predicates=list(ranges) or None, properties={**options, **(properties or {})})
 
-def even_ranges(rows: DataFrame, count: int = CONNECTIONS, quote: str = '"') -> list[str]:
-    """SQL conditions that split a table like `rows` into up to `count` similar parts, each row in exactly one.
 
-    The tables have no key, and equal-width ranges would be thrown by outliers, so the split is at the
-    quantiles of the first numeric column or, failing that, of the length of the first text column.
+def _ranges(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None, parts: int) -> list[str]:
+    """SQL conditions that split `table` into similar parts, each row in exactly one.
+
+    The tables have no key, and equal-width ranges would be thrown by outliers. The database is instead asked for
+    the size and mean of each range of the first numeric column, or else of the length of the first text column, and
+    the ranges that are too large are halved at their means.
     """
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    if numbers:
-        value, in_sql = column(numbers[0]), f"{quote}{numbers[0]}{quote}"
-    elif texts:
-        value, in_sql = F.length(F.rtrim(column(texts[0]))), f"{{fn LENGTH({quote}{texts[0]}{quote})}}"
-    else:
-        return []
-    fractions = [part / count for part in range(1, count)]
-    cuts = sorted(set(rows.select(value.alias("value")).approxQuantile("value", fractions, 0.01)))
-    if not cuts:
+    schema = _read(spark, url, table, properties).schema
+    quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    values = [quoted(field.name) for field in schema if isinstance(field.dataType, NumericType)]
+    values += [f"{{fn LENGTH({quoted(field.name)})}}" for field in schema if isinstance(field.dataType, StringType)]
+    if not values:
         return []
-    return [
-        f"{in_sql} < {cuts[0]} OR {in_sql} IS NULL",
-        *(f"{in_sql} >= {low} AND {in_sql} < {high}" for low, high in pairwise(cuts)),
-        f"{in_sql} >= {cuts[-1]}",
-    ]
+    value, cuts, ranges = values[0], [], ["1 = 1"]
+    for _ in range((parts - 1).bit_length()):
+        figures = ", ".join(
+            f"{function}(CASE WHEN {condition} THEN 1e0 * {value} END) AS {function}_{number}"
+            for number, condition in enumerate(ranges)
+            for function in ("COUNT", "AVG")
+        )
+        found = _read(spark, url, f"(SELECT {figures} FROM {table}) t", properties).first()
+        sizes, means = found[::2], found[1::2]
+        cuts = sorted({*cuts, *(float(mean) for size, mean in zip(sizes, means) if size * parts > sum(sizes))})
+        if not cuts:
+            break
+        ranges = [
+            f"{value} < {cuts[0]} OR {value} IS NULL",
+            *(f"{value} >= {low} AND {value} < {high}" for low, high in pairwise(cuts)),
+            f"{value} >= {cuts[-1]}",
+        ]
+    return ranges
+
+
+class External(Tables):
+    """The tables of the JDBC database at `url`, whoever loaded them."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
+        super().__init__(spark)
+        self.url, self.properties = url, properties
+
+    def exists(self, table: str) -> bool:
+        """Whether the database knows the table. A database that cannot be reached is an error."""
+        try:
+            _read(self.spark, self.url, table, self.properties)
+        except (PySparkException, Py4JJavaError) as error:
+            if not _sql_state(error).startswith(_NO_SUCH_TABLE):
+                raise
+            return False
+        return True
+
+    def stored(self, table: str) -> DataFrame:
+        rows = jdbc_scan(self.spark, self.url, table, self.properties)
+        return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def _sql_state(error: PySparkException | Py4JJavaError) -> str:
+    """The SQLSTATE of an error of the database's or of Spark's, which spell the method differently."""
+    source = error.java_exception if isinstance(error, Py4JJavaError) else error
+    methods = {"getSQLState", "getSqlState"} & set(dir(source))
+    return next((getattr(source, method)() or "" for method in methods), "")
 
 
 def configured_url(spark: SparkSession) -> str:

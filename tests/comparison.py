@@ -8,13 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lineworks.schema import CHANGES, EXPORT_LINES, STAR_TABLES
+from lineworks.schema import ALL_TABLES
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run `sql` in DuckDB over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for table in (*STAR_TABLES, CHANGES, EXPORT_LINES):
+        for table in ALL_TABLES:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")

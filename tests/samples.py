@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lineworks.functions.states import CHANGEOVER, MAINTENANCE, NO_ORDER
-from lineworks.schema import CHANGES, EXPORT_LINES, FACT, MACHINES, PRODUCTS, STAR_TABLES, TARGETS, schema_of
+from lineworks.schema import ALL_TABLES, CHANGES, DASHBOARD, EXPORT_LINES, FACT, MACHINES, PRODUCTS, TARGETS, schema_of
 
 RUNNING = "Producing"
 HEADERS = {
@@ -38,9 +38,9 @@ def frame(spark: SparkSession, table: str, rows) -> DataFrame:
 
 
 def write_tables(folder: Path, **rows) -> str:
-    """Write all six tables to `folder`; those that are not given are empty."""
+    """Write all the tables to `folder`; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for table in (*STAR_TABLES, CHANGES, EXPORT_LINES):
+    for table in ALL_TABLES:
         pq.write_table(arrow_table(table, rows.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 
@@ -106,7 +106,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ]
         + [("A|B", "C", 500), ("Unused", "Wafer", 100)],
     }
-    return {**tables, CHANGES: changes, EXPORT_LINES: _export_lines(pick, tables)}
+    shown = [("machine", machine, "planned_min", 0.0, -5) for machine in [*machines, "Retired"]]
+    shown += [("state", state, "record_count", 100.0, -2) for state in [*states, None]]
+    shown += [("plant", None, "cc_share", 1.0, None), ("plant", None, "run_min", None, 0), (None,) * 5]
+    figures = [(number, *figure) for number, figure in enumerate(shown)]
+    return {**tables, CHANGES: changes, EXPORT_LINES: _export_lines(pick, tables), DASHBOARD: figures}
 
 
 def _export_lines(pick: random.Random, tables: dict[str, list[tuple]]) -> list[tuple]:

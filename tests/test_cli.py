@@ -34,7 +34,10 @@ def test_from_an_export_to_reports(spark, run, tmp_path, awkward_plant):
     (tmp_path / "figures.csv").write_text("scope,subject,measure,shown_value,decimals\nplant,,run_min,61,0")
 
     assert run("load", export, database).count("LOADED") == 4
-    assert "machine_type" in run("load-external", export, configured_url(spark))
+    assert "multiline_count" in run("load", export, database, "--hand-edited")
+    assert "machine_type" in run("load-external", export, url := configured_url(spark))
+    assert "planned_min" in run("checkup", url, tmp_path / "checkup")
+    assert "Baking" in run("publish", database, scratch_database(spark))
     assert "padded_value" in run("audit", database)
     assert "casing_variants" in run("profile", database, tmp_path / "profile")
     assert run("verify", database, tmp_path / "measures").count("true") == 5
@@ -44,9 +47,15 @@ def test_from_an_export_to_reports(spark, run, tmp_path, awkward_plant):
     summary, changes = ("--summary", tmp_path / "summary"), f"{awkward_plant}/fact_changes.parquet"
     assert "2024-03-01" in run("store", database, tmp_path / "log", *summary)
     assert "2024-03-20" in run("merge", tmp_path / "log", changes, tmp_path / "keyless", *summary)
-    (summarized,) = spark.read.parquet(str(tmp_path / "summary")).groupBy().sum("record_count").first()
-    assert summarized == spark.read.parquet(str(tmp_path / "log")).count()
-    assert "2024-03-20" not in run("reload", tmp_path / "log", sheet, "2024-03-20", "2024-03-21", tmp_path / "strays")
+    period = "2024-03-20", "2024-03-21"
+    assert "2024-03-20" not in run("reload", tmp_path / "log", sheet, *period, tmp_path / "strays", *summary)
+    run("read", tmp_path / "summary", "--save", tmp_path / "days")
+    run("records", tmp_path / "log", "--save", tmp_path / "records")
+    (summarized,) = spark.read.parquet(str(tmp_path / "days")).groupBy().sum("record_count").first()
+    assert summarized == spark.read.parquet(str(tmp_path / "records")).count()
+    assert "Wafer" in run("history-start", database, tmp_path / "history")
+    run("history-add", tmp_path / "history", changes, tmp_path / "keyless")
+    assert run("as-of", tmp_path / "history", "1960-01-01T00:00").count("Oven") == 1
 
 
 def test_a_sheet_can_lie_anywhere_in_the_export(spark, run, tmp_path):

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lineworks.jobs import audit, load, refresh, validate, verify
-from lineworks.plans import cleaning
+from lineworks.jobs import audit, checkup, load, publish, refresh, validate, verify
+from lineworks.plans import cleaning, measures
 from lineworks.plans.profiling import schema_report
 from lineworks.schema import END, FACT, FACT_COLUMNS, MACHINES, PRODUCTS, START, TARGETS
 from lineworks.sources import catalog, jdbc
@@ -46,7 +46,9 @@ def test_loading_twice_equals_loading_once_and_skips_a_missing_sheet(spark, expo
     assert sum(not table.isTemporary for table in spark.catalog.listTables("not_there_yet")) == 3
     assert caplog.messages[0].count("Row(") == 3
     presence = catalog.table_presence(spark, "not_there_yet", ["Fact_OEE", PRODUCTS])
-    assert tuples(presence) == [("Fact_OEE", True), (PRODUCTS, False)]
+    assert tuples(presence) == [("Fact_OEE", True), (PRODUCTS, False)] and not presence.inputFiles()
+    counted = catalog.table_presence(spark, "not_there_yet", [FACT, PRODUCTS], with_counts=True)
+    assert_same_rows(counted, [(FACT, True, 5), (PRODUCTS, False, None)])
 
 
 def test_a_manifest_without_schemas_infers_types_and_reads_declared_times(spark, export, database):
@@ -121,7 +123,7 @@ def test_a_trip_through_the_external_database_changes_nothing(spark, awkward_pla
     rows, url = Folder(spark, awkward_plant).read(table), jdbc.configured_url(spark)
     for _ in range(2):
         jdbc.jdbc_sink(rows, url, table)
-    returned = jdbc.jdbc_scan(spark, url, table, ranges=jdbc.even_ranges(rows))
+    returned = jdbc.jdbc_scan(spark, url, table)
     assert returned.dtypes == rows.dtypes and returned.select(F.spark_partition_id()).distinct().count() > 1
     assert_same_rows(returned, rows)
 
@@ -227,3 +229,59 @@ def test_reconciliation_allows_for_display_rounding_only(spark, tmp_path):
         (None, "cc_share"): "MATCH",
         ("Producing", "good_output"): "MISMATCH",
     }
+
+
+def test_reconciliation_notices_a_broken_formula(spark, small_plant, monkeypatch):
+    def matching_downtimes() -> int:
+        compared = verify.query_dashboard_reconciliation(spark, small_plant)
+        return compared.where("measure = 'downtime_min' AND status = 'MATCH'").count()
+
+    with_true_formula = matching_downtimes()
+    monkeypatch.setattr(measures, "is_down", measures.is_planned)
+    assert matching_downtimes() < with_true_formula / 2
+
+
+def test_the_external_load_reports_each_table_with_three_rows(spark, export, caplog):
+    caplog.set_level(logging.INFO, "lineworks")
+    load.load_external_database(spark, str(export), jdbc.configured_url(spark))
+    assert [message.split()[0] for message in caplog.messages] == ["Loaded", "Loaded", "Skipping", "Loaded"]
+    assert caplog.messages[0].count("Row(") == 3
+
+
+def test_the_checkup_takes_tables_as_others_loaded_them(spark, tmp_path):
+    url, fact = jdbc.configured_url(spark), frame(spark, FACT, [record("Oven "), record("Oven")])
+    jdbc.jdbc_sink(fact.toDF(*map(str.upper, fact.columns)).withColumn("NOTE", F.lit(None).cast("int")), url, FACT)
+    figures = tuples(checkup.external_database_checkup(spark, url, str(tmp_path)))
+    assert ("oee_totals", None, "planned_min", 120.0) in figures
+    assert ("quality_scorecard", "Fact_OEE - Duplicate Rows", "error_count", 0.0) in figures
+    findings = tuples(spark.read.parquet(str(tmp_path / "quality_audit_report")))
+    assert {("missing_table", MACHINES, None, None, None), ("null_values", FACT, "note", None, 2)} <= set(findings)
+    assert len(list(tmp_path.iterdir())) == 6
+
+
+def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark):
+    with pytest.raises(Exception, match="not found"):
+        jdbc.External(spark, jdbc.configured_url(spark).removesuffix(";create=true")).star()
+
+
+def test_publishing_again_replaces_the_model_unless_its_keys_are_broken(spark, awkward_plant, database, monkeypatch):
+    tables = Folder(spark, awkward_plant)
+    for _ in range(2):
+        publish.publish_reporting_model(tables, database)
+    machines = catalog.table_scan(spark, database, "model_machine")
+    assert {None, "", "Unused", "Slow"} <= {row.machine for row in machines.collect()}
+    monkeypatch.setattr(publish, "key_of", lambda name: F.lower(name).alias(f"{name}_key"))
+    with pytest.raises(publish.BrokenModelError, match="model_fact.machine_key.*the key of model_machine"):
+        publish.publish_reporting_model(tables, database)
+    assert_matches_sql(publish.describe_model(spark, database), awkward_plant, spec_sql("publish_reporting_model"))
+
+
+def test_a_hand_edited_export_keeps_every_record_whole(spark, tmp_path, database):
+    lines = ['"\nOven\n","Ring,\n2""",600', "", "  ", '"  "', "  ,,", 'Mixer ,Wafer,"6\n"']
+    write_sheet(tmp_path, "target_speeds", *lines)
+    (tmp_path / "target_speeds" / "more [1].csv").write_text('Product,TARGET Biscuits per hour,machine\n"A\nB",7,Kiln')
+    profile = load.load_multiline_export(spark, str(tmp_path), load.STAR_MANIFEST, database)
+    expected = [("\nOven\n", 'Ring,\n2"', 600), ("Mixer ", "Wafer", None), ("Kiln", "A\nB", 7)]
+    expected += [("  ", None, None)] * 2
+    assert_same_rows(catalog.table_scan(spark, database, TARGETS), expected)
+    assert (TARGETS, "machine", 5, 0, 1, 20) in tuples(profile) and profile.count() == 3
