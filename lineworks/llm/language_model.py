@@ -111,8 +111,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
     fields = "n_tokens long, n_known long, log_counts double, log_units double, rare array<binary>"
-    scored = docs.select("doc_id", text_function(partial(_score, shared), fields)(F.col("text").cast("string")).alias("s"))
-    scored = stored(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"))
+    score = text_function(partial(_score, shared), fields)
+    scored = docs.select("doc_id", score(F.col("text").cast("string")).alias("sums"))
+    scored = stored(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
 
     rare = attach(scored.select("row", F.explode("rare").alias("token")), model.counts, ["token"])
     tails = rare.groupBy("row").agg(
@@ -153,7 +154,7 @@ def _contexts(units: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokenized = (_tokens(batch["text"][rows]) for rows in chunks(batch["text"]))
-        counted = pa.concat_tables(pa.table({"token": distinct, "n": np.bincount(ids)}) for distinct, ids, _ in tokenized)
+        counted = pa.concat_tables(pa.table({"token": found, "n": np.bincount(ids)}) for found, ids, _ in tokenized)
         summed = counted.group_by("token", use_threads=False).aggregate([("n", "sum")])
         yield from pa.table({"token": summed["token"], "count": summed["n_sum"]}).to_batches()
 
@@ -169,8 +170,8 @@ def _vocabulary(counts: DataFrame, own_units: int, shared_units: int, common_tok
     shared_sizes, own_sizes = np.ones(shared_units, np.int64), token_counts[:own_units] + 1
     for number, size in counts.groupBy(ending).agg(F.sum(F.col("count") + 1)).collect():
         shared_sizes[number] += size
-    for token, size in zip(tokens[:own_units].to_pylist(), own_sizes):
-        shared_sizes[zlib.crc32(token[-_ENDING_BYTES:]) % shared_units] -= size
+    for token, count in zip(tokens[:own_units].to_pylist(), token_counts):
+        shared_sizes[zlib.crc32(token[-_ENDING_BYTES:]) % shared_units] -= count + 1 if count else 0
 
     sizes = np.append(own_sizes, shared_sizes)
     largest_first = np.argsort(-sizes, kind="stable")
@@ -225,5 +226,5 @@ def query_text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), in_fold(7, 2)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -20,7 +20,9 @@ LEARNING_RATE = 0.2
 # Tokens of one class share their noise samples in groups, which makes the contrast a batched matrix product.
 _GROUP_TOKENS = 32
 _GROUPS_PER_STEP = 64
-_TOKENS_PER_PRODUCT = 2048
+_TOKENS_PER_PRODUCT = 1024
+# The share of the empty places that fill up the last class.
+_NEVER = 1e-20
 
 
 class LogBilinear:
@@ -38,24 +40,23 @@ class LogBilinear:
         self.first_class, self.first_context = by_class.size, by_class.size + n_classes
         self.weights = np.zeros((self.first_context + len(counts) + CONTEXT, dimensions), np.float32)
         # Outputs start at zero, where the model gives every unit its frequency.
-        self.weights[self.first_context : -CONTEXT] = np.random.default_rng(0).normal(0, 0.05, (len(counts), dimensions))
+        random = np.random.default_rng(0)
+        self.weights[self.first_context : -CONTEXT] = random.normal(0, 0.05, (len(counts), dimensions))
         self.weights[-CONTEXT:] = 0.5
 
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each unit after its column of `contexts`."""
-        result = np.empty(len(units))
-        classes = self.weights[self.first_class : self.first_context]
-        with np.errstate(divide="ignore"):
-            class_priors, unit_priors = np.log(self.class_shares), np.log(self.unit_shares)
+        outputs, result = self.weights[: self.first_context].copy(), np.empty(len(units))
+        outputs[:, -1] += np.log(np.append(self.unit_shares, self.class_shares).clip(_NEVER))
         order, bounds = self._by_class(units, np.arange(len(units)))
+        contexts, places = contexts.take(order, axis=1), units[order] % CLASS_SIZE
         for number, (low, high) in enumerate(pairwise(bounds)):
-            outputs = np.vstack([self.weights[number * CLASS_SIZE : (number + 1) * CLASS_SIZE], classes])
-            priors = np.append(unit_priors[number], class_priors).astype(np.float32)[:, None]
+            members, classes = outputs[number * CLASS_SIZE :][:CLASS_SIZE], outputs[self.first_class :]
             for start in range(low, high, _TOKENS_PER_PRODUCT):
-                tokens = order[start : min(start + _TOKENS_PER_PRODUCT, high)]
-                scores = outputs @ self._predict(self._context_vectors(contexts[:, tokens])).T + priors
-                within = _log_softmax_at(scores[:CLASS_SIZE], units[tokens] % CLASS_SIZE)
-                result[tokens] = within + _log_softmax_at(scores[CLASS_SIZE:], number)
+                some = slice(start, min(start + _TOKENS_PER_PRODUCT, high))
+                predicted = self._predict(self._context_vectors(contexts[:, some])).T
+                within = _log_softmax_at(members @ predicted, places[some])
+                result[order[some]] = within + _log_softmax_at(classes @ predicted, number)
         return result
 
     def train(self, contexts: np.ndarray, units: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
@@ -66,11 +67,14 @@ class LogBilinear:
         slots[ranges(offsets_of(groups)[:-1] * _GROUP_TOKENS, np.diff(bounds))] = order
         slots = random.permutation(slots.reshape(-1, _GROUP_TOKENS))
         rivals = self._class_and_noise(units[slots[:, 0]] // CLASS_SIZE, random)
+        contexts, units = contexts.take(slots, axis=1), units[slots]
         for start in range(0, len(slots), _GROUPS_PER_STEP):
-            tokens = slots[start : start + _GROUPS_PER_STEP]
-            gradient = self._gradient(contexts[:, tokens], units[tokens], tokens >= 0, rivals[start:][: len(tokens)])
+            some = slice(start, start + _GROUPS_PER_STEP)
+            gradient = self._gradient(contexts[:, some], units[some], slots[some] >= 0, rivals[some])
             squares += gradient * gradient
-            self.weights += LEARNING_RATE * gradient / np.sqrt(squares)
+            gradient *= LEARNING_RATE
+            gradient /= np.sqrt(squares)
+            self.weights += gradient
 
     def _by_class(self, units: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`tokens` sorted by class, and where each class begins."""
@@ -119,8 +123,9 @@ class LogBilinear:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
     """Add each vector to its row. Rows may repeat."""
-    width = table.shape[1]
-    np.add.at(table.ravel(), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), vectors.ravel())
+    cells = (rows.reshape(-1, 1).astype(np.intp) * table.shape[1] + np.arange(table.shape[1])).ravel()
+    # `add.at` is thirty times slower on arrays whose dtype came out of a pickle, as a broadcast model's does.
+    np.add.at(table.ravel().view(table.dtype.type), cells, vectors.ravel().view(vectors.dtype.type))
 
 
 def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
