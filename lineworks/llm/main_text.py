@@ -6,6 +6,7 @@ its siblings that look like more of the same.
 """
 
 from collections import Counter
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,9 @@ CONTENT_LABELS = frozenset("article body content entry main post story text".spl
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
+TITLE_FACTOR = 2
+# A sibling needs this many points, and this share of the best container's.
+SIBLING_POINTS = 10
 SIBLING_SHARE = 0.2
 SHORT_PARAGRAPH = 25
 
@@ -61,14 +65,15 @@ def extract_main_text(html: str) -> str:
     chars = _subtree_sums(elements, ((paragraph.element, len(paragraph.text)) for paragraph in paragraphs))
     links = _subtree_sums(elements, ((paragraph.element, paragraph.link_chars) for paragraph in paragraphs))
     link_density = {element: links[element] / max(chars[element], 1) for element in elements}
+    titled = {each.element.parent for each in paragraphs if each.element.tag == "h1"}
     scores = {
-        element: (points + _bonus(element)) * (1 - link_density[element])
-        for element, points in _points(paragraphs).items()
+        element: (points * (TITLE_FACTOR if element in titled else 1) + _bonus(element)) * (1 - link_density[element])
+        for element, points in _points(paragraphs, ANCESTOR_SHARES).items()
     }
     if not any(scores.values()):
         return ""
-    best = _whole_article(max(scores, key=scores.get), scores, chars)
-    kept = {best, *_similar_siblings(best, elements, scores, chars, link_density)}
+    best = _whole_article(max(scores, key=scores.get), chars)
+    kept = {best, *_similar_siblings(best, elements, _points(paragraphs, [1]), chars, link_density)}
     for element in elements:
         if element.parent in kept and not (element.tag in _LINK_LIST_TAGS and link_density[element] > 0.5):
             kept.add(element)
@@ -114,13 +119,14 @@ def _without_furniture(elements: list[Element], paragraphs: list[Paragraph]) ->
     return [paragraph for paragraph in paragraphs if paragraph.element not in dropped]
 
 
-def _points(paragraphs: list[Paragraph]) -> Counter:
+def _points(paragraphs: list[Paragraph], shares: Sequence[float]) -> Counter:
+    """What each element gets of the paragraphs' points: their containers the first share, those above the next."""
     points = Counter()
     for paragraph in paragraphs:
         length, element = len(paragraph.text), paragraph.element
         earned = min(length / SHORT_PARAGRAPH, 1) * (1 + paragraph.text.count(",") + min(length / 100, 3))
         container = element if element.has_blocks or not element.parent or _bonus(element) else element.parent
-        for share in ANCESTOR_SHARES:
+        for share in shares:
             points[container] += earned * share
             if not (container := container.parent):
                 break
@@ -132,35 +138,37 @@ def _bonus(element: Element) -> float:
     return CONTENT_BONUS if marked else 0
 
 
-def _whole_article(best: Element, scores: dict[Element, float], chars: Counter) -> Element:
+def _whole_article(best: Element, chars: Counter) -> Element:
     """The best container, or the ancestor of which it is evidently just a part."""
     ancestor = best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    if ancestor:
-        return ancestor
-    top_score = scores[best]
     while best.parent and (best.tag in _PARTS_OF_PROSE or chars[best.parent] == chars[best]):
         best = best.parent
-    # A parent earns half of each child's points, so it only comes this close if it has several good children.
-    is_section = best.parent and best.parent.parent and scores.get(best.parent, 0) >= 0.75 * top_score
-    return best.parent if is_section and best.tag != "main" else best
+    return ancestor or best
 
 
-def _similar_siblings(best: Element, elements: list[Element], scores, chars, link_density) -> list[Element]:
-    """The siblings that continue the best container. Only its like continues an `article` or `main` element."""
-    enough = max(10, SIBLING_SHARE * scores.get(best, 0))
+def _similar_siblings(
+    best: Element, elements: list[Element], own_points: Counter, chars: Counter, link_density: dict[Element, float]
+) -> list[Element]:
+    """The siblings that continue the best container: loose prose, or a container of the same kind.
+
+    Where markup does not tell kinds apart, a container must earn its place with paragraphs of its own. A thread of
+    comments, each in a box, has none.
+    """
+    enough = max(SIBLING_POINTS, SIBLING_SHARE * own_points[best])
 
     def continues(sibling: Element) -> bool:
-        alike = (sibling.tag, sibling.labels) == (best.tag, best.labels)
-        scores_well = scores.get(sibling, 0) - _bonus(sibling) >= enough
+        alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
         if best.tag in ("article", "main"):
-            return alike and scores_well
-        is_prose = sibling.tag in HEADINGS or (sibling.tag in _PROSE_TAGS and chars[sibling] > 80)
-        is_more = is_prose or (alike and (best.labels or best.tag == "section"))
-        return scores_well or bool(is_more and link_density[sibling] < 0.25)
-
-    return [element for element in elements if element.parent is best.parent and continues(element)]
+            return alike and own_points[sibling] >= enough
+        if sibling.tag in _PROSE_TAGS:
+            return sibling.tag in HEADINGS or chars[sibling] > 80
+        is_marked_alike = alike and bool(best.classes or best.tag == "section")
+        return is_marked_alike or (own_points[sibling] >= enough and (alike or _bonus(sibling) > 0))
+
+    siblings = (element for element in elements if element.parent is best.parent)
+    return [sibling for sibling in siblings if link_density[sibling] < 0.25 and continues(sibling)]
 
 
 def query_page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"
 _LISTS_AND_TABLES = _names("dl menu ol table ul")
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words end at punctuation, capitals and closing digits. Letters amid digits are part of a generated name.
+_LABEL_WORD = re.compile(r"(?:(?<![A-Za-z\d])[a-z]|[A-Z])(?:[a-z]+|[A-Z]*)(?![a-z]|\d+[a-z])")
 
 
 @dataclass(eq=False, slots=True)
@@ -35,6 +36,7 @@ class Element:
     # The words of its class, id, role and itemprop, in lower case.
     labels: frozenset[str] = frozenset()
     hidden: bool = False
+    classes: str = ""
     has_blocks: bool = False
     # The list item, cell or row that it is or lies in, within the nearest list or table.
     item: "Element | None" = None
@@ -71,8 +73,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID or tag in ("html", "head", "body"):
-            if tag in ("br", "hr"):
-                self.handle_data(" ")
+            if tag in ("br", "hr") and not self.current.hidden:
+                self.end_paragraph()
             return
         attributes = dict(attrs)
         labels, hidden = frozenset(), tag in _NEVER_TEXT
@@ -83,6 +85,7 @@ class _TreeBuilder(HTMLParser):
             hidden |= bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         if tag in _BLOCKS:
             self._start_block(tag, labels, hidden)
+            self.current.classes = attributes.get("class") or ""
         elif hidden or self.current.hidden or labels & self.unwanted_labels:
             self._open(tag, labels, True)
         elif tag == "a" and "href" in attributes:

@@ -17,21 +17,24 @@ ARTICLE = f"Title {ONE} {TWO} {THREE}"
 LINKS = "".join(f'<li><a href="/{number}">Another story, number {number}</a>' for number in range(8))
 
 FURNITURE = {
-    "semantic": f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav>{{}}<aside><p>{NOISE}</aside><footer>{NOISE}",
-    "classes": f'<div id="topMenu">Home</div><div class="cookie-notice"><p>{NOISE}</div>{{}}<div class="ad">{NOISE}</div>',
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav>{{}}<aside><p>{NOISE}</aside><footer>{NOISE}",
+    "classes": f'<div id="topMenu">Home</div><div class="cookie-notice"><p>{NOISE}</div>{{}}<p class="ad2">{NOISE}',
     "long comments": '{}<section id="comments">' + f'<article><div class="content"><p>{NOISE}</div></article>' * 30,
     "long sidebar": '<div class="sidebar">' + f"<p>{NOISE}</p>" * 12 + "</div>{}",
     "unmarked": f"<div><ul>{LINKS}</ul></div>{{}}<div><ul>{LINKS}</ul></div><div>All rights reserved</div>",
+    "unmarked comments": "<div>{}<div>" + f"<div><b>Reader</b><p>{NOISE}</div>" * 4,
+    "generated names": f'<div class="f3ad9c"><div class="c1">{{}}</div><div class="c2"><p>{NOISE}<p>{NOISE}</div>',
     "wrapped": f'<form><div class="page with-sidebar">{{}}<div class="sidebar">{NOISE}</div></div></form>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{{}}<tr><td>Contact us</table>",
-    "scripts": '<title>Tab</title><style>p{{}}</style><script>a="</p><p>x"</script><!-- <p>y -->{}<form><p>Sign up</form>',
+    "scripts": '<title>Tab</title><style>p{{}}</style><script>a="</p><p>x"</script><!-- <p>y -->{}<form><p>Sign up',
 }
 BODIES = {
     "article": f"<article><h1>Title</h1>{PARAGRAPHS}</article>",
     "plain": f"<div><h1>Title</h1>{PARAGRAPHS}</div>",
     "title beside": f'<div><h1>Title</h1><div class="entry">{PARAGRAPHS}</div><div class="share">Share</div></div>',
     "own header": f"<main><article><header><h1>Title</h1><p>By us</p></header><div>{PARAGRAPHS}</div></article></main>",
-    "split": f'<div><h1>Title</h1><div class="x"><p>{ONE}<p>{TWO}</div><div class="ad">Buy</div><div class="x"><p>{THREE}</div></div>',
+    "split": f'<div><h1>Title</h1><div class="x"><p>{ONE}<p>{TWO}</div><div class="ad">Buy</div>'
+    f'<div class="x"><p>{THREE}</div></div>',
     "line breaks": f"<div><div>Title<br>{ONE}<br><br>{TWO}<br/>{THREE}</div></div>",
     "interrupted": f'<article><h1>Title</h1><p><b>{ONE}<span class="ad">Buy <span>it</span> now</span><p>{TWO}'
     f'<div hidden>x</div><aside>{NOISE}</aside><ul>{LINKS}</ul><p style="display: none">y</p>{THREE}</article>',
@@ -51,7 +54,8 @@ def test_the_article_is_found_in_any_surroundings(furniture, body):
         ("just text", "just text"),
         (FURNITURE["semantic"].format(""), ""),
         (f"<ul>{LINKS}</ul>", ""),
-        ("<p> a&amp;b &lt;c&gt;\n\t&#233;&euro; un<i>broken</i> <a href=x>link</a> 1 < 2 <![x]>", "a&b <c> é€ unbroken link 1 < 2"),
+        ("<p> a&amp;b &lt;c&gt;\n\t&#233;&euro; ", "a&b <c> é€"),
+        ("<p>un<i>broken</i> <a href=x>link</a> 1 < 2 <![x]>", "unbroken link 1 < 2"),
         ("<article><p>Hi.</p><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></p></div></article>", "Hi. a b c d"),
     ],
 )
