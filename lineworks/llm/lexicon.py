@@ -104,5 +104,6 @@ class LexiconAutomaton:
                 self.table = np.vstack([self.table, np.full_like(self.table, _UNKNOWN)])
                 self.accepted = np.vstack([self.accepted, self.accepted])
             ended = ((edits, *self.ends[node]) for node, edits in fewest.items() if node in self.ends)
-            self.accepted[number] = min(((edits, term) for edits, term, most in ended if edits <= most), default=(0, -1))
+            allowed = ((edits, term) for edits, term, most in ended if edits <= most)
+            self.accepted[number] = min(allowed, default=(0, -1))
         return number

@@ -5,6 +5,7 @@ context, which is high for direct address and low for quotation. A logistic curv
 Scoring is one scan with a broadcast model of bounded size.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.llm.corpus import in_fold, labelled_sample, predictions, read_table, stored_and_measured
+from lineworks.llm.corpus import attach, in_fold, labelled_sample, predictions, read_table, stored, stored_and_measured
 from lineworks.llm.lexicon import MAX_EDITS, LexiconAutomaton
 from lineworks.llm.logistic import fit_logistic, sigmoid
 from lineworks.llm.tasks import map_chunks, text_function
@@ -26,6 +27,8 @@ from lineworks.llm.words import index_in
 MAX_TRAINING_ROWS = 40_000
 MAX_TERMS = 1_000
 MAX_TERM_CHARS = 32
+STEM_CHARS = 5
+MIN_STRENGTH = 0.2
 # How many words are examined as possible terms, and how many of the commonest are never taken for misspellings.
 CANDIDATE_TERMS = 20_000
 ORDINARY_WORDS = 50_000
@@ -99,7 +102,7 @@ def train_toxicity_model(
     lexicon, prior_odds = _learn_lexicon(sample, base_rate, max_terms)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     evidence = _count_evidence(sample, lambda words: shared.value.match(words))
-    weigh = partial(_hit_weights, n_terms=len(lexicon.terms), base_rate=base_rate, prior_odds=prior_odds)
+    weigh = partial(_hit_weights, base_rate=base_rate, prior_odds=prior_odds)
 
     by_fold = [weigh(evidence[evidence.fold != fold]) for fold in range(_FOLDS)]
     schema = "doc_id long, label boolean, features array<double>"
@@ -116,8 +119,8 @@ def _valid(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> tuple[Lexicon, float]:
-    """The lexicon, and the odds that any one word of the sample is abusive."""
+def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> tuple[Lexicon, np.ndarray]:
+    """The lexicon, and the odds that each term was given of being abusive before its own uses were counted."""
     counted = map_chunks(sample, _count_documents, "word string, toxic long, clean long")
     vocabulary, size = stored_and_measured(
         counted.where(F.length("word").between(2, MAX_TERM_CHARS))
@@ -125,20 +128,31 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> tuple
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
         words=F.count("*"),
     )
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean, usual_odds = F.col("toxic"), F.col("clean"), EXPECTED_TERMS / max(size["words"], 100 * EXPECTED_TERMS)
+
+    def leaning(in_toxic: Column, in_clean: Column) -> Column:
+        """The log likelihood ratio of the weakest kind of abusive term against an ordinary word."""
+        share = TOXIC_SHARES.min()
+        return in_toxic * math.log(share / base_rate) + in_clean * math.log((1 - share) / (1 - base_rate))
+
+    def first(rows: DataFrame, count: int, by: Column) -> pa.Table:
+        return rows.orderBy(by.desc(), "word").limit(count).toArrow()
+
+    # A term that was seen only once is still credible if many other forms of its stem occur only in toxic texts.
+    stemmed = vocabulary.withColumn("stem", F.substring("word", 1, STEM_CHARS))
+    families = stemmed.groupBy("stem").agg(leaning(F.count_if(clean == 0), F.count_if(clean > 0)).alias("family"))
+    judged = attach(stemmed, stored(families.where(F.col("family") > -math.log(usual_odds / 10))), ["stem"], "left")
+    in_family = F.col("family").isNotNull()
+    judged = judged.where((toxic > clean) & ((toxic >= 2) | in_family))
+    judged = judged.withColumn("odds", F.when(in_family, 1.0).otherwise(usual_odds))
+    best = first(judged, CANDIDATE_TERMS, leaning(toxic, clean) + F.log("odds"))
+    candidates, prior_odds = best["word"].combine_chunks(), best["odds"].to_numpy()
 
-    def first(rows: DataFrame, count: int, by: Column) -> pa.Array:
-        return rows.orderBy(by.desc(), "word").limit(count).toArrow()["word"].combine_chunks()
-
-    leaning = toxic * float(-np.log(base_rate)) + clean * float(np.log(0.4 / (1 - base_rate)))
-    candidates = first(vocabulary.where((toxic >= 2) & (toxic > clean)), CANDIDATE_TERMS, leaning)
-    ordinary = first(vocabulary.where((clean >= 2) & (clean > 2 * toxic)), ORDINARY_WORDS, clean)
-
-    prior_odds = EXPECTED_TERMS / max(size["words"], 100 * EXPECTED_TERMS)
     evidence = _count_evidence(sample, lambda words: (index_in(words, candidates), np.zeros(len(words), np.int32)))
-    strengths = _hit_weights(evidence, len(candidates), base_rate, prior_odds).by_term_and_edits[:, 0]
-    strongest = np.argsort(-strengths, kind="stable")[: min(max_terms, np.count_nonzero(strengths > 0.2))]
-    return Lexicon(candidates.take(strongest).to_pylist(), ordinary), prior_odds
+    strengths = _hit_weights(evidence, base_rate, prior_odds).by_term_and_edits[:, 0]
+    strongest = np.argsort(-strengths, kind="stable")[: min(max_terms, np.count_nonzero(strengths > MIN_STRENGTH))]
+    ordinary = first(vocabulary.where((clean >= 2) & (clean > 2 * toxic)), ORDINARY_WORDS, clean)["word"]
+    return Lexicon(candidates.take(strongest).to_pylist(), ordinary.combine_chunks()), prior_odds[strongest]
 
 
 def _count_documents(chunk: pa.RecordBatch) -> dict:
@@ -174,8 +188,8 @@ def _labelled_hits(match, chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _hit_weights(evidence: pd.DataFrame, n_terms: int, base_rate: float, prior_odds: float) -> HitWeights:
-    counts = np.zeros((2, n_terms, MAX_EDITS + 1, len(Context)))
+def _hit_weights(evidence: pd.DataFrame, base_rate: float, prior_odds: np.ndarray) -> HitWeights:
+    counts = np.zeros((2, len(prior_odds), MAX_EDITS + 1, len(Context)))
     for side, name in zip(counts, ("toxic", "clean")):
         np.add.at(side, (evidence.term, evidence.edits, evidence.context), evidence[name])
 

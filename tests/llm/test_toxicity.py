@@ -28,7 +28,8 @@ def test_the_automaton_finds_the_nearest_term_within_its_allowance(max_states):
         expected = []
         for word in words:
             distances = ((edit_distance(word, term), number) for number, term in enumerate(terms))
-            expected.append(min((each for each in distances if each[0] <= allowed_edits(terms[each[1]])), default=(0, -1)))
+            allowed = ((edits, number) for edits, number in distances if edits <= allowed_edits(terms[number]))
+            expected.append(min(allowed, default=(0, -1)))
         found, edits = automaton.match(pa.array(words))
         assert list(zip(edits, found)) == expected and set(edits) == {0, 1, 2}
 
@@ -60,7 +61,8 @@ def model(spark):
         words = prose(number, 40) + ["dulfish"] * (number % 3 == 0) + pick.choices(INSULTS, k=2) * (number % 8 == 0)
         rows.append((number, " ".join(pick.sample(words, len(words))), int(number % 8 == 0)))
     rows += [(1000 + number, f"innocent bystander zworf dulpish {number}", 1) for number in range(30)]
-    labelled = small_frame(spark, [*rows, rows[0], (None, "x", 1), (2000, None, None)], "doc_id long, text string, toxic int")
+    rows += [rows[0], (None, "x", 1), (2000, None, None)]
+    labelled = small_frame(spark, rows, "doc_id long, text string, toxic int")
     return toxicity.train_toxicity_model(labelled, labelled)
 
 
@@ -69,7 +71,8 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
 
 
 def test_misspellings_are_caught_and_quotations_and_ordinary_words_are_not(spark, model):
-    toxic = ["you gronkwit zworf", "gr0nkw1t and zw0rf", "gronnkwitt, zworff, gr*nkwit", f"{text(1, 400_000)} zworf zworf"]
+    long = text(1, 400_000)
+    toxic = ["you gronkwit zworf", "gr0nkw1t and zw0rf", "gronnkwitt, zworff, gr*nkwit", f"{long} zworf zworf"]
     clean = [None, "", "dulfish dulfish", 'the note read "gronkwit"', "they called him zworf", text(2, 5000)]
     docs = with_clashing_columns(documents(spark, [(None, each) for each in toxic + clean + clean]))
     kept = toxicity.drop_toxic(docs, model)
