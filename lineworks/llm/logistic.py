@@ -11,7 +11,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, l1: float = 0.0, l2: float = 0.01) -> tuple[float, np.ndarray]:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, l1: float = 0.0, l2: float = 0.01
+) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise the summed log loss plus `l1` |w| and `l2` w²/2.
 
     Each Newton step solves its quadratic model by coordinate descent, which sets weights exactly to zero. The

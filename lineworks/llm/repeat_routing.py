@@ -26,7 +26,8 @@ def suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     A window's anchor is the least hash among its runs of half its length, so equal windows have equal anchors and
     neighbouring windows mostly do (Schleimer, Wilkerson and Aiken, 2003).
     """
-    runs = map_chunks(texts, partial(_anchored_runs, window), "anchor long, key long, start int, stop int, seen boolean")
+    schema = "anchor long, key long, start int, stop int, seen boolean"
+    runs = map_chunks(texts, partial(_anchored_runs, window), schema)
     is_shared = F.col("seen") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     return merged_spans(runs.withColumn("is_shared", is_shared).where("is_shared"))
 

@@ -10,7 +10,7 @@ stream through it, and a shard that much of the corpus repeats is replicated to
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lineworks.llm.corpus import attach, keyed, read_table, spread, stored, stored_and_measured, with_new_text
 from lineworks.llm.repeat_routing import merged_spans, routes, suspect_windows
 from lineworks.llm.suffix_automaton import SuffixAutomaton
-from lineworks.llm.tasks import map_batches, map_chunks, structs, text_function
+from lineworks.llm.tasks import map_batches, map_chunks, structs, text_chunks, text_function
 from lineworks.llm.words import SPANS, Words
 
 WINDOW = 20
@@ -113,8 +113,8 @@ def _cut_passages(chunk: pa.RecordBatch) -> dict:
 
 
 def _match_broadcast(passages: DataFrame, window: int) -> DataFrame:
-    references = passages.where(~F.col("is_streamed") & (F.col("copy") == 0))
-    built = map_batches(spread(references, "shard").sortWithinPartitions("shard"), _build, "shard long, automaton binary")
+    references = spread(passages.where(~F.col("is_streamed") & (F.col("copy") == 0)), "shard")
+    built = map_batches(references.sortWithinPartitions("shard"), _build, "shard long, automaton binary")
     automata = passages.sparkSession.sparkContext.broadcast(dict(built.collect()))
     streamed = passages.where("is_streamed").sortWithinPartitions("shard", "copy")
     return map_batches(streamed, partial(_stream, window, automata), "key long, start int, stop int")
@@ -125,9 +125,9 @@ def _match_by_shard(passages: DataFrame, window: int) -> DataFrame:
     return map_batches(references_first, partial(_stream, window, None), "key long, start int, stop int")
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bool, Iterator]]:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, Iterator]]:
     """The shard, the role and the passages of each run of rows, without holding a run in memory."""
-    rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist())
+    rows = (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
     for (shard, _, is_streamed), group in groupby(rows, itemgetter("shard", "copy", "is_streamed")):
         yield shard, is_streamed, map(itemgetter("key", "start", "text"), group)
 

@@ -158,13 +158,14 @@ def archived_pages(entries: DataFrame) -> DataFrame:
     A revisit has the size of its response's payload, and that response's page in `refers_to`. Both are null if the
     response was lost.
     """
+    holder = F.when(F.col("record_type") == "response", F.col("record_id")).otherwise(F.col("refers_to"))
     records = stored(
         entries.where(F.col("record_type").isin("response", "revisit")).select(
             F.try_element_at("fields", F.lit("page-id")).try_cast("long").alias("page_id"),
             F.length("payload").cast("long").alias("payload_bytes"),
             "payload_digest",
             "record_type",
-            F.when(F.col("record_type") == "response", F.col("record_id")).otherwise(F.col("refers_to")).alias("holder"),
+            holder.alias("holder"),
         )
     )
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))

@@ -1,11 +1,13 @@
 """Small corpora for the tests. All their texts, the insults and the corrupted ones included, are made up."""
 
+import os
 import random
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from lineworks.operators.frames import small_frame
 from lineworks.specs import spec_sql
 from tests.comparison import assert_same_rows
 
+NEEDS_VOCABULARIES = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set.")
 SCHEMAS = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
@@ -63,10 +66,11 @@ def awkward_corpus() -> dict[str, list[tuple]]:
     vectors = [[pick.choice([-0.5, 0.0, 0.25, 0.2501]) for _ in range(3)] for _ in range(700)]
     vectors[100:107] = [None, [1.0, None, 1.0], [float("nan")] * 3, [float("inf"), 0, 0], [], [9.0], [-1e-9] * 3]
     htmls = [None, "", "<p>Same</p>", "<p>Same</p>", "<p>Same</p>", "\r\n\r\nWARC/1.1\r\n\x00é", f"<p>{text(4, 9000)}"]
+    urls = [None, "http://a.example/ b\r\nX: y"]
     return {
         "documents": [(7 * number - 20, each) for number, each in enumerate(texts)][::-1],
         "embeddings": [(number - 200, vector) for number, vector in enumerate(vectors)],
-        "pages": [(number - 3, [None, "http://a.example/ b\r\nX: y"][number % 2], html) for number, html in enumerate(htmls)],
+        "pages": [(number - 3, urls[number % 2], html) for number, html in enumerate(htmls)],
         "benchmark": [(9, item), (10, item), (10, item), (11, "short item"), (12, None), (13, "?!")],
         "labels": [(7 * number - 20, pick.choice([0, 1, None]), pick.choice([0, 0, None])) for number in range(60)],
     }

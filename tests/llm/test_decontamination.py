@@ -31,7 +31,8 @@ def test_equal_hashes_alone_mark_nothing(monkeypatch):
 
 def test_spans_or_documents_are_removed(spark):
     long = text(1, 400_000)
-    rows = [(1, "Keep THIS. Two plus two? Keep that"), (None, f"{long} two-plus-two"), (2, None), (3, "two"), (3, "two")]
+    rows = [(1, "Keep THIS. Two plus two? Keep that"), (None, f"{long} two-plus-two")]
+    rows += [(2, None), (3, "two"), (3, "two")]
     docs = with_clashing_columns(documents(spark, rows))
     benchmark = small_frame(spark, [(None, "two plus two")], "item_id string, text string")
     cut, kept = decontamination.cut_contamination(docs, benchmark), decontamination.drop_contaminated(docs, benchmark)

@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 
 from lineworks.llm import packing
 from lineworks.llm.tokenizing import Encoder, tokenizer_file
-from tests.llm.corpora import documents, text, with_clashing_columns
+from tests.llm.corpora import NEEDS_VOCABULARIES, documents, text, with_clashing_columns
+
+pytestmark = NEEDS_VOCABULARIES
 
 FRAGMENTS = [*"aZ9 .,!?'\t\n\x0b\x1c\x00\x85\xa0 ̸́éΣİ中🙂<", "'s", "'LL", "word", "<|endoftext|>"]
 

@@ -4,7 +4,9 @@ import pytest
 
 import corpus_pipeline
 from lineworks.llm.corpus import read_table, stored
-from tests.llm.corpora import text, write_corpus
+from tests.llm.corpora import NEEDS_VOCABULARIES, text, write_corpus
+
+pytestmark = NEEDS_VOCABULARIES
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -19,7 +21,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
     trimmed = repeating | {301: text(301, 80)}
-    expected = [clean | copies | repeating | leaking, clean | repeating | leaking, clean | trimmed | leaking, clean | trimmed]
+    unclean = [copies | repeating | leaking, repeating | leaking, trimmed | leaking, trimmed]
+    expected = [clean | rest for rest in unclean]
     docs = original = read_table(spark, folder, "documents")
     for (_, stage), kept in zip(corpus_pipeline.STAGES, expected):
         docs = stored(stage(spark, docs, folder))
