@@ -11,9 +11,9 @@ from lineworks.operators.skew import join_lookup, repeat_rows
 from lineworks.plans.changes import PRECEDENCE, has_key, is_withdrawal
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import CHANGES, END, FACT, FACT_COLUMNS, GOOD, RECORD_KEY, START, TOTAL
-from lineworks.sources.partitioned import read_if_written
+from lineworks.sources.partitioned import PartitionedTable, read_if_written
 from lineworks.sources.tables import Folder
-from lineworks.streaming.sinks import StreamJob, append_batches, append_rows, keep_latest
+from lineworks.streaming.sinks import StreamJob, append_batches, append_rows, for_each_batch
 from lineworks.workspace import scratch_folder
 
 CORRECTION_DAYS = 7
@@ -24,30 +24,34 @@ _DELTA = (
 )
 
 
-def _first_deliveries(changes: DataFrame) -> DataFrame:
-    """Each change once. Copies are dropped per input partition first, so that a flood of them spreads out."""
-    per_partition = changes.withColumn("_origin", F.spark_partition_id()).dropDuplicates(["change_id", "_origin"])
-    return per_partition.drop("_origin").dropDuplicates(["change_id"])
+def _latest_versions(distinct_changes: DataFrame) -> DataFrame:
+    values = [name for name in FACT_COLUMNS if name not in RECORD_KEY]
+    return (
+        distinct_changes.groupBy(*RECORD_KEY)
+        .agg(F.max(F.struct(*PRECEDENCE, "change_kind", *values)).alias("winner"), F.count("*").alias("change_count"))
+        .select(*RECORD_KEY, "winner.*", "change_count")
+        .where(~is_withdrawal())
+        .select(*FACT_COLUMNS, "change_id", "change_count")
+    )
 
 
 def track_changed_records(changes: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the latest version of every changed record, with the number of distinct changes it has had.
 
-    A withdrawal removes the record from the table but stays in the stream's state, so an older change that
-    arrives afterwards cannot bring it back. Changes that lack part of their key go to `<folder>/quarantine`.
+    Each distinct change is kept once in `<folder>/changes`, not as stream state, and a batch recomputes only its own
+    start dates from them. So an older change that arrives after a withdrawal cannot bring the record back. Changes
+    that lack part of their key go to `<folder>/quarantine`.
     """
-    values = [name for name in FACT_COLUMNS if name not in RECORD_KEY]
-    versions = (
-        trim_names(changes.where(has_key()))
-        .transform(_first_deliveries)
-        .groupBy(*RECORD_KEY)
-        .agg(F.max(F.struct(*PRECEDENCE, "change_kind", *values)).alias("winner"), F.count("*").alias("change_count"))
-        .select(*RECORD_KEY, "winner.*", "change_count")
-        .select(*FACT_COLUMNS, "change_id", "change_count", is_withdrawal().alias("removed"))
-    )
-    latest = keep_latest(versions, RECORD_KEY, start_date(), folder, every)
+    spark, keyed = changes.sparkSession, trim_names(changes.where(has_key()))
+    seen = PartitionedTable(spark, f"{folder}/changes", keyed.schema, start_date())
+    latest = PartitionedTable(spark, f"{folder}/table", _latest_versions(seen.read([])).schema, start_date())
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        days = seen.rewrite(seen.partitions_of(batch), lambda stored: stored.unionByName(batch).distinct(), batch_id)
+        latest.replace(days, _latest_versions(seen.read(days)))
+
     quarantine = append_rows(changes.where(~has_key()), f"{folder}/quarantine", every)
-    return StreamJob([*latest.queries, *quarantine.queries], latest.read)
+    return StreamJob([for_each_batch(keyed, apply_batch, folder, every), *quarantine.queries], latest.read)
 
 
 def match_corrections(records: DataFrame, changes: DataFrame, folder: str, every: str | None = None) -> StreamJob:

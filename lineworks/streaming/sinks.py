@@ -119,14 +119,10 @@ def for_each_batch(
 def keep_latest(
     updates: DataFrame, keys: Sequence[str], partition_value: Column, folder: str, every: str | None
 ) -> StreamJob:
-    """Keep the latest row for each key of a streaming aggregation in a table.
-
-    If `updates` has a boolean column `removed`, a row in which it is true deletes its key.
-    """
-    table = PartitionedTable(updates.sparkSession, f"{folder}/table", updates.drop("removed").schema, partition_value)
-    kept = ~F.col("removed") if "removed" in updates.columns else F.lit(True)
+    """Keep the latest row for each key of a streaming aggregation in a table."""
+    table = PartitionedTable(updates.sparkSession, f"{folder}/table", updates.schema, partition_value)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.upsert(keys, batch, batch.where(kept).drop("removed"))
+        table.upsert(keys, batch, batch)
 
     return StreamJob([for_each_batch(updates, upsert, folder, every)], table.read)
