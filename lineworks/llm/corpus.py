@@ -95,6 +95,11 @@ def attach(
     return join_lookup(rows, lookup, keys, how, broadcast_bytes=BROADCAST_BYTES, rows_per_task=rows_per_task)
 
 
+def attach_wide(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two sides that are alike in size and much work per row, with hot keys split finely."""
+    return join_lookup(rows, lookup, keys, "inner", broadcast_bytes=0, rows_per_task=10_000)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are few in bytes but much work, which Spark would otherwise merge into few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -4,26 +4,27 @@ Two texts are linked if at least 0.8 of the columns match when their five-word s
 connected component of these links. Texts that share a signature form a bucket, and no bucket is capped:
 
 1. Exact copies are set aside, however many there are.
-2. Each bucket's members are aligned with one pivot, which joins a large family of near copies in linear work.
+2. Each bucket's members are compared with a few pivots, which joins a large family of near copies in linear work.
 3. In buckets that are still crowded, as around boilerplate, counting shingles shows who can have no further link.
-4. What remains is compared across classes only, and aligned only if a bound from small bitmaps allows a link.
+4. What remains is compared across classes only.
+
+A pair is aligned only if a bound from two small bitmaps allows a link.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.llm.alignment import SLACK
-from lineworks.llm.corpus import attach, keyed, read_table, spread, stored, stored_and_measured, unpacked
+from lineworks.llm.components import components
+from lineworks.llm.corpus import attach, attach_wide, keyed, read_table, spread, stored, stored_and_measured, unpacked
 from lineworks.llm.order_minhash import SKETCH, OrderMinHash
 from lineworks.llm.tasks import text_function
-from lineworks.operators.graphs import connected_components
 
 # A bucket is crowded if it has more members than this outside its largest class.
 CROWD = 256
-
-_TEXTS_PER_TASK = 10_000
+PIVOTS = 16
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(), crowd: int = CROWD) -> DataFrame:
@@ -86,24 +87,27 @@ class _Linker:
 
     def groups(self, members: DataFrame) -> DataFrame:
         """`key, group` for the members that are not the first of their group."""
-        crowded_before = float("inf")
+        # At first a family has the same pivot in most of its buckets, so each member is aligned about once.
+        members, crowded = self._after_pivots(members, 1, F.xxhash64("key"))
         for attempt in count():
-            members, crowded = self._undecided(self._link_to_pivots(members, attempt))
-            # New pivots are worth their cost only while they keep halving the crowds.
-            if not 0 < crowded < crowded_before / 2:
+            if not crowded:
                 break
             crowded_before = crowded
-        self._link_across_groups(self._without_loners(members) if crowded else members)
+            members, crowded = self._after_pivots(members, PIVOTS, F.xxhash64("key", "bucket", F.lit(attempt)))
+            # More pivots are worth their cost only while they keep halving the crowds.
+            if crowded > crowded_before / 2:
+                members = self._without_loners(members)
+                break
+        self._link(members, stored(members.where("outside")))
         return self.groups_by_key.where(F.col("key") != F.col("group"))
 
-    def _link_to_pivots(self, members: DataFrame, attempt: int) -> DataFrame:
-        """Compare each bucket with one member, at first any and later an outsider, which then leaves the bucket."""
-        eligible = members.where("outside") if attempt else members
-        drawn = eligible.groupBy("bucket").agg(F.min_by("key", F.xxhash64("key", F.lit(attempt))).alias("key"))
-        pivots = stored(members.join(drawn, ["bucket", "key"]).select("bucket", _as_side("other")))
-        paired = attach(members, pivots, ["bucket"]).where(F.col("key") != F.col("other.key"))
-        self._merge(self._verified(self._plausible(paired)))
-        return paired.select("bucket", "key", "size", "parity")
+    def _after_pivots(self, members: DataFrame, per_bucket: int, lot: Column) -> tuple[DataFrame, int]:
+        """Link each bucket with its members of least `lot`, which have then met all the others and leave it."""
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(lot))
+        pivots = stored(members.withColumn("place", place).where(F.col("place") <= per_bucket))
+        self._link(members, pivots)
+        others = attach(members, pivots.select("bucket", "key"), ["bucket", "key"], "left_anti")
+        return self._undecided(others.select("bucket", "key", "size", "parity"))
 
     def _undecided(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members of buckets with several groups, and how many of them are outsiders in crowded buckets."""
@@ -136,22 +140,33 @@ class _Linker:
         may_link = F.col("shared") >= self._matches_needed(F.col("size") + least_partner)
         return stored(attach(members, stored(shared), ["group"], "left").where(~is_crowded | may_link))
 
-    def _link_across_groups(self, members: DataFrame) -> None:
-        """Compare each bucket's outsiders with its members of other groups. One link between two groups is enough."""
-        outsiders = stored(members.where("outside").select("bucket", _as_side("other")))
-        paired = attach(spread(members, "key"), outsiders, ["bucket"], rows_per_task=_TEXTS_PER_TASK)
-        pairs = stored(self._plausible(paired.where(~F.col("outside") | (F.col("key") < F.col("other.key")))))
-        likeliest = pairs.groupBy("a", "b").agg(F.min(F.struct("differing", "left", "right")).alias("pair"))
-        links = stored(self._verified(likeliest.select("a", "b", "pair.*")))
-        self._merge(links.union(self._verified(attach(pairs, links, ["a", "b"], "left_anti"))))
+    def _link(self, members: DataFrame, pivots: DataFrame) -> None:
+        """Merge the groups of each member and each pivot of its bucket that align.
+
+        One link between two groups is enough, so their other pairs are aligned only if the likeliest fails.
+        """
+        others = pivots.select("bucket", F.struct("key", "size", "parity", "group").alias("other"))
+        pairs = self._plausible(attach_wide(members, others, ["bucket"]))
+        place = F.row_number().over(Window.partitionBy("a", "b").orderBy("differing", "left", "right"))
+        pairs, found = stored_and_measured(
+            pairs.withColumn("likeliest", place == 1), pairs=F.count("*"), likeliest=F.count_if("likeliest")
+        )
+        if not found["pairs"]:
+            return
+        links, verified = stored_and_measured(self._verified(pairs.where("likeliest")), links=F.count("*"))
+        if found["pairs"] > found["likeliest"] > verified["links"]:
+            untried = attach(pairs.where(~F.col("likeliest")), links, ["a", "b"], "left_anti")
+            links = links.union(stored(self._verified(stored(untried))))
+        merged = attach(self.groups_by_key, components(links).toDF("group", "merged"), ["group"], "left")
+        self.groups_by_key = stored(merged.select("key", F.coalesce("merged", "group").alias("group")))
 
     def _plausible(self, paired: DataFrame) -> DataFrame:
         """The distinct pairs `left, right`, of the groups `a, b`, that sizes and bitmaps do not prove to be unlike."""
-        size, other_size = F.col("size"), F.col("other.size")
-        differing = F.greatest(F.abs(size - other_size), _differing_bits(F.col("parity"), F.col("other.parity")))
-        may_link = (size + other_size - differing) / 2 >= self._matches_needed(size + other_size)
+        total_size, differing = F.col("size") + F.col("other.size"), _differing_bits("parity", "other.parity")
+        needed = self._matches_needed(total_size)
         return (
-            paired.where((F.col("group") != F.col("other.group")) & may_link)
+            paired.where((F.col("group") != F.col("other.group")) & (F.least("size", "other.size") >= needed))
+            .where((total_size - differing) / 2 >= needed)
             .select(
                 F.least("key", "other.key").alias("left"),
                 F.greatest("key", "other.key").alias("right"),
@@ -167,36 +182,37 @@ class _Linker:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The groups `a, b` of the pairs whose texts align."""
+        with_texts = pairs
         for side in ("left", "right"):
-            texts = self.texts.toDF(side, f"{side}_text")
-            pairs = attach(pairs, texts, [side], rows_per_task=_TEXTS_PER_TASK)
+            texts = attach(self.texts.toDF(side, f"{side}_text"), pairs.select(side), [side], "left_semi")
+            # Spark splits this join where one pivot has very many partners.
+            with_texts = with_texts.join(texts, side)
         alike = text_function(self.method.alike, "boolean")
-        return spread(pairs, "left", "right").where(alike("left_text", "right_text")).select("a", "b")
+        return with_texts.where(alike("left_text", "right_text")).select("a", "b")
 
-    def _merge(self, links: DataFrame) -> None:
-        merged = attach(self.groups_by_key, connected_components(links).toDF("group", "merged"), ["group"], "left")
-        self.groups_by_key = stored(merged.select("key", F.coalesce("merged", "group").alias("group")))
-
-
-def _as_side(name: str) -> Column:
-    return F.struct("key", "size", "parity", "group").alias(name)
 
-
-def _differing_bits(left: Column, right: Column) -> Column:
+def _differing_bits(left: str, right: str) -> Column:
     """A lower bound on the k-mers that only one of two texts has, from their parity bitmaps.
 
     A bitmap of twice the other's length is folded in half. Texts that differ more in length get the bound 0.
     """
-    width = F.least(F.size(left), F.size(right))
 
-    def folded(bitmap: Column, at: Column) -> Column:
-        return F.get(bitmap, at).bitwiseXOR(F.coalesce(F.get(bitmap, at + width), F.lit(0)))
+    def xor(one: Column | str, other: Column | str) -> Column:
+        return F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
+
+    def bits(bitmap: Column) -> Column:
+        return F.aggregate(bitmap, F.lit(0), lambda total, word: total + F.bit_count(word))
 
-    def add(bits: Column, at: Column) -> Column:
-        return bits + F.bit_count(folded(left, at).bitwiseXOR(folded(right, at)))
+    def against_folded(short: str, long: str) -> Column:
+        half = F.size(short)
+        return bits(xor(short, xor(F.slice(long, 1, half), F.slice(long, half + 1, half))))
 
-    comparable = F.greatest(F.size(left), F.size(right)) <= 2 * width
-    return F.when(comparable, F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add)).otherwise(0)
+    return (
+        F.when(F.size(left) == F.size(right), bits(xor(left, right)))
+        .when(2 * F.size(left) == F.size(right), against_folded(left, right))
+        .when(F.size(left) == 2 * F.size(right), against_folded(right, left))
+        .otherwise(0)
+    )
 
 
 def query_near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Alignment against the full table, and classes against aligning every pair."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lineworks.llm import alignment, near_duplicates
+from lineworks.llm.components import components
 from lineworks.llm.order_minhash import OrderMinHash
+from lineworks.operators.frames import small_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, prose, text, with_clashing_columns
 
@@ -29,7 +31,8 @@ def brute_force_classes(rows) -> list[tuple]:
     shingled = {doc_id: shingles(each) for doc_id, each in rows}
     sets, classes = {doc_id: set(each) for doc_id, each in shingled.items()}, {doc_id: {doc_id} for doc_id in shingled}
     for (a, left), (b, right) in combinations(shingled.items(), 2):
-        if b not in classes[a] and sets[a] & sets[b] and 9 * common_subsequence(left, right) >= 4 * (len(left) + len(right)):
+        undecided = b not in classes[a] and sets[a] & sets[b]
+        if undecided and 9 * common_subsequence(left, right) >= 4 * (len(left) + len(right)):
             merged = classes[a] | classes[b]
             classes |= dict.fromkeys(merged, merged)
     return [(doc_id, min(members), doc_id != min(members)) for doc_id, members in classes.items()]
@@ -62,6 +65,15 @@ def test_signatures_respond_to_order_and_to_repetition():
     assert shared[0] > 0.95 and shared[1] < 0.05 and shared[2] < 0.05
 
 
+@pytest.mark.parametrize("links_per_task", [1000, 50])
+def test_components_within_and_across_tasks(spark, links_per_task):
+    nodes = random.Random(0).sample(range(-500, 500), 100)
+    chains = nodes[:90], nodes[90:]
+    links = small_frame(spark, [(7, 7), *pairwise(chains[0]), *pairwise(chains[1])], "a long, b long")
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert_same_rows(components(links, links_per_task), expected)
+
+
 def test_the_query_finds_the_classes_of_all_pairs(spark, any_corpus):
     rows = list(zip(*pq.read_table(f"{any_corpus}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
     assert_same_rows(near_duplicates.query_near_duplicate_classes(spark, any_corpus), brute_force_classes(rows))
