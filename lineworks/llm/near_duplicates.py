@@ -22,7 +22,7 @@ from lineworks.llm.corpus import attach, attach_wide, keyed, read_table, spread,
 from lineworks.llm.order_minhash import SKETCH, OrderMinHash
 from lineworks.llm.tasks import text_function
 
-# A bucket is crowded if it has more members than this outside its largest class.
+# A bucket of several groups is crowded if it has more members than this. Those not in the largest are outsiders.
 CROWD = 256
 PIVOTS = 16
 
@@ -118,18 +118,19 @@ class _Linker:
             .agg(
                 F.max(F.struct("members", "group"))["group"].alias("largest"),
                 (F.sum("members") - F.max("members")).alias("outsiders"),
+                (F.sum("members") > self.crowd).alias("is_crowded"),
                 F.min("size").alias("least_size"),
             )
             .where(F.col("outsiders") > 0),
-            crowded=F.sum(F.when(F.col("outsiders") > self.crowd, F.col("outsiders"))),
+            crowded=F.sum(F.when(F.col("is_crowded"), F.col("outsiders"))),
         )
         undecided = attach(members, buckets, ["bucket"]).withColumn("outside", F.col("group") != F.col("largest"))
         return undecided, found["crowded"] or 0
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Take out of crowded buckets the members whose group shares too few k-mers with all others to be linked."""
-        is_crowded = F.col("outsiders") > self.crowd
-        crowd = attach(self.texts, stored(members.where(is_crowded).select("key", "group").distinct()), ["key"])
+        """Where outsiders are many, take out those whose group shares too few k-mers with all others to be linked."""
+        are_many = F.col("outsiders") > self.crowd
+        crowd = attach(self.texts, stored(members.where(are_many).select("key", "group").distinct()), ["key"])
         kmers = text_function(self.method.labelled_kmers, "array<long>")("text")
         held = spread(crowd, "key").select("group", kmers.alias("kmers"))
         held = stored(held.select("group", F.explode("kmers").alias("kmer")).distinct())
@@ -138,7 +139,7 @@ class _Linker:
         shared = private.union(held.select("group", F.lit(1))).groupBy("group").agg(F.sum("kmers").alias("shared"))
         least_partner = F.greatest("least_size", F.col("size") * self.method.threshold)
         may_link = F.col("shared") >= self._matches_needed(F.col("size") + least_partner)
-        return stored(attach(members, stored(shared), ["group"], "left").where(~is_crowded | may_link))
+        return stored(attach(members, stored(shared), ["group"], "left").where(~are_many | may_link))
 
     def _link(self, members: DataFrame, pivots: DataFrame) -> None:
         """Merge the groups of each member and each pivot of its bucket that align.

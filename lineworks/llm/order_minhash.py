@@ -3,6 +3,9 @@
 A text's k-mers are its runs of k words, each labelled with how often it has occurred before. A signature takes the
 few k-mers that are least under a random permutation and hashes them in the order in which the text has them. Two
 texts share a signature only if they share those k-mers in the same order, so signatures respond to edit similarity.
+
+A k-mer counts only the first few times that a text has it, as repeats are masked in genomes. Otherwise two unrelated
+texts would pass for copies just because both go on to repeat the same word a thousand times.
 """
 
 from dataclasses import dataclass
@@ -29,24 +32,30 @@ class OrderMinHash:
     threshold: float = 0.8
     signatures: int = 20
     minima: int = 4
+    counted_occurrences: int = 3
+
+    def kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashed k-mers of all the texts, plain and labelled, and where each text's begin.
 
-    def kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed k-mers of all the texts, and where each text's begin. A text of under k words is one k-mer."""
+        A text of under k words is one k-mer.
+        """
         words = Words(texts, lower=True)
         starts = offsets_of(np.maximum(words.counts, self.shingle_words))
         padded = np.zeros(starts[-1], np.uint64)
         padded[ranges(starts[:-1], words.counts)] = words.hashes()
         sizes = np.diff(starts) - self.shingle_words + 1
-        return window_hashes(padded, self.shingle_words)[ranges(starts[:-1], sizes)], offsets_of(sizes)
+        kmers = window_hashes(padded, self.shingle_words)[ranges(starts[:-1], sizes)]
+        earlier = _earlier_occurrences(kmers, sizes)
+        counted = earlier < self.counted_occurrences
+        return kmers[counted], mixed(kmers + earlier)[counted], offsets_of(counted)[offsets_of(sizes)]
 
     def labelled_kmers(self, texts: pa.Array) -> pa.Array:
-        kmers, bounds = self.kmers(texts)
-        return _as_lists(_labelled(kmers, bounds), bounds)
+        _, labelled, bounds = self.kmers(texts)
+        return _as_lists(labelled, bounds)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """A `SKETCH` of each text: a digest of all its k-mers, their number, its signatures and its parity bitmap."""
-        kmers, bounds = self.kmers(texts)
-        labelled = _labelled(kmers, bounds)
+        kmers, labelled, bounds = self.kmers(texts)
         seeds = mixed(np.arange(self.signatures)) | np.uint64(1)
         signatures = np.column_stack([self._signature(labelled, bounds, seed) for seed in seeds])
         return structs(
@@ -58,7 +67,7 @@ class OrderMinHash:
 
     def alike(self, left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
         """Whether the k-mers of each pair of texts align at the threshold or above."""
-        sides = (np.split(kmers, bounds[1:-1]) for kmers, bounds in map(self.kmers, (left_texts, right_texts)))
+        sides = (np.split(kmers, bounds[1:-1]) for kmers, _, bounds in map(self.kmers, (left_texts, right_texts)))
         return pa.array([are_alike(left, right, self.threshold) for left, right in zip(*sides)], pa.bool_())
 
     def _signature(self, labelled: np.ndarray, bounds: np.ndarray, seed: np.uint64) -> np.ndarray:
@@ -78,14 +87,14 @@ def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))
 
 
-def _labelled(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A hash of each k-mer together with the number of times that its text had it before."""
-    in_text = kmers ^ np.repeat(mixed(np.arange(len(bounds) - 1)), np.diff(bounds))
-    order, places = np.argsort(in_text, kind="stable"), np.arange(len(kmers))
+def _earlier_occurrences(kmers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each k-mer's text had it before."""
+    in_text = kmers ^ np.repeat(mixed(np.arange(len(sizes))), sizes)
+    order, places = np.argsort(in_text, kind="stable"), np.arange(len(kmers), dtype=np.uint64)
     is_first = np.append(True, np.diff(in_text[order]) != 0)
-    occurrences = np.empty_like(places)
-    occurrences[order] = places - np.maximum.accumulate(places * is_first)
-    return mixed(kmers + occurrences.astype(np.uint64))
+    earlier = np.empty_like(places)
+    earlier[order] = places - np.maximum.accumulate(places * is_first)
+    return earlier
 
 
 def _parity(labelled: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -1,7 +1,8 @@
 """Alignment against the full table, and classes against aligning every pair."""
 
 import random
-from itertools import combinations, pairwise
+from collections import defaultdict
+from itertools import combinations, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ def common_subsequence(left, right) -> int:
 def brute_force_classes(rows) -> list[tuple]:
     def shingles(each):
         words = (each or "").encode().lower().split()
-        return np.array([hash(tuple(words[start : start + 5])) for start in range(max(1, len(words) - 4))])
+        runs = [hash(tuple(words[start : start + 5])) for start in range(max(1, len(words) - 4))]
+        earlier = defaultdict(count)
+        return np.array([run for run in runs if next(earlier[run]) < 3])
 
     shingled = {doc_id: shingles(each) for doc_id, each in rows}
     sets, classes = {doc_id: set(each) for doc_id, each in shingled.items()}, {doc_id: {doc_id} for doc_id in shingled}
@@ -59,12 +62,17 @@ def test_the_band_decides_as_the_full_table_does(monkeypatch, strip_rows):
 
 def test_signatures_respond_to_order_and_to_repetition():
     parts = [text(number, 200) for number in range(8)]
-    texts = [" ".join(parts), " ".join([*parts, "more"]), " ".join(parts[::-1]), "a " * 50, "a " * 500]
+    texts = [" ".join(parts), " ".join([*parts, "more"]), " ".join(parts[::-1]), parts[0], f"{parts[0]} " * 3]
     signatures = np.array(OrderMinHash(signatures=200).sketch(pa.array(texts)).field("signatures").to_pylist())
     shared = [(signatures[a] == signatures[b]).mean() for a, b in ((0, 1), (0, 2), (3, 4))]
     assert shared[0] > 0.95 and shared[1] < 0.05 and shared[2] < 0.05
 
 
+def test_a_shared_filler_does_not_make_texts_alike():
+    left, right = (pa.array([text(seed, 20) + " la" * 2000]) for seed in (1, 2))
+    assert OrderMinHash().alike(left, right).to_pylist() == [False]
+
+
 @pytest.mark.parametrize("links_per_task", [1000, 50])
 def test_components_within_and_across_tasks(spark, links_per_task):
     nodes = random.Random(0).sample(range(-500, 500), 100)
