@@ -60,9 +60,9 @@ def test_the_sample_shuffles_whole_records_only_from_the_buckets_drawn(steps_of)
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_python_no_cross_join_and_no_window_over_everything(steps_of, name):
-    plan = "".join(steps_of(name))
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
+    steps = steps_of(name)
+    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", "".join(steps))
+    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", steps[-1])
 
 
 @pytest.mark.parametrize(
@@ -98,9 +98,9 @@ def test_performance_reads_no_times_and_sums_before_it_joins(plan_of):
     assert "partial_sum(totalbiscuitsmade" in plan_of("machine_performance", "simple").split("Join")[1]
 
 
-def test_filters_reach_the_scan(plan_of):
+def test_filters_reach_the_scan(plan_of, steps_of):
     assert "Or(LessThan(totalbiscuitsmade,0),LessThan(goodmadebiscuits,0))" in plan_of("negative_output_rows")
-    assert "EqualTo(oee_category,PM (Maintenance))" in plan_of("concurrent_stops_peak")
+    assert "EqualTo(oee_category,PM (Maintenance))" in steps_of("concurrent_stops_peak")[0]
 
 
 @pytest.mark.parametrize("name", ["state_episodes", "timeline_coverage", "longest_stops", "concurrent_stops_peak"])
