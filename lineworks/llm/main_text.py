@@ -72,8 +72,7 @@ def extract_main_text(html: str) -> str:
     }
     if not any(scores.values()):
         return ""
-    best = _whole_article(max(scores, key=scores.get), chars)
-    kept = {best, *_similar_siblings(best, elements, _points(paragraphs, [1]), chars, link_density)}
+    kept = _article_parts(max(scores, key=scores.get), _points(paragraphs, [1]), chars, link_density)
     for element in elements:
         if element.parent in kept and not (element.tag in _LINK_LIST_TAGS and link_density[element] > 0.5):
             kept.add(element)
@@ -100,7 +99,7 @@ def _without_furniture(elements: list[Element], paragraphs: list[Paragraph]) ->
             return False
         if element.tag in FURNITURE_TAGS or element.labels & FURNITURE_LABELS:
             return True
-        if element.tag in LAYOUT_TAGS or element.labels & LAYOUT_LABELS:
+        if element.tag in LAYOUT_TAGS or (element.labels & LAYOUT_LABELS and element.tag not in HEADINGS):
             share = prose[element] / max(prose[elements[0]], 1)
             return not (share > 0.5 if landmarks[element] else share > 0.9 and prose[element] > 500)
         return False
@@ -109,7 +108,7 @@ def _without_furniture(elements: list[Element], paragraphs: list[Paragraph]) ->
     for element in elements[1:]:
         if element.parent in dropped or is_furniture(element):
             dropped.add(element)
-        elif element.tag == "article" or element.parent in in_article:
+        elif _bonus(element) or element.parent in in_article:
             in_article.add(element)
         is_header = element.parent in in_article and "header" in {element.tag, *element.labels}
         if (is_header or element.parent in in_article_header) and not element.labels & FURNITURE_LABELS:
@@ -124,8 +123,9 @@ def _points(paragraphs: list[Paragraph], shares: Sequence[float]) -> Counter:
     points = Counter()
     for paragraph in paragraphs:
         length, element = len(paragraph.text), paragraph.element
-        earned = min(length / SHORT_PARAGRAPH, 1) * (1 + paragraph.text.count(",") + min(length / 100, 3))
-        container = element if element.has_blocks or not element.parent or _bonus(element) else element.parent
+        weight = 1 if element.tag == "h1" else min(length / SHORT_PARAGRAPH, 1)
+        earned = weight * (1 + paragraph.text.count(",") + min(length / 100, 3))
+        container = element if element.children or not element.parent or _bonus(element) else element.parent
         for share in shares:
             points[container] += earned * share
             if not (container := container.parent):
@@ -138,19 +138,22 @@ def _bonus(element: Element) -> float:
     return CONTENT_BONUS if marked else 0
 
 
-def _whole_article(best: Element, chars: Counter) -> Element:
-    """The best container, or the ancestor of which it is evidently just a part."""
-    ancestor = best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    while best.parent and (best.tag in _PARTS_OF_PROSE or chars[best.parent] == chars[best]):
+def _article_parts(best: Element, own_points: Counter, chars: Counter, link_density: dict) -> set[Element]:
+    """The best container and its similar siblings. If they fill their parent, that is one section of perhaps more."""
+    article = best
+    while article and article.tag != "article":
+        article = article.parent
+    best = article or best
+    while best.parent:
+        parts = {best, *_similar_siblings(best, own_points, chars, link_density)}
+        fills_parent = sum(chars[part] for part in parts) == chars[best.parent]
+        if best.tag in ("article", "main") or not (fills_parent or best.tag in _PARTS_OF_PROSE):
+            return parts
         best = best.parent
-    return ancestor or best
+    return {best}
 
 
-def _similar_siblings(
-    best: Element, elements: list[Element], own_points: Counter, chars: Counter, link_density: dict[Element, float]
-) -> list[Element]:
+def _similar_siblings(best: Element, own_points: Counter, chars: Counter, link_density: dict) -> list[Element]:
     """The siblings that continue the best container: loose prose, or a container of the same kind.
 
     Where markup does not tell kinds apart, a container must earn its place with paragraphs of its own. A thread of
@@ -167,8 +170,7 @@ def _similar_siblings(
         is_marked_alike = alike and bool(best.classes or best.tag == "section")
         return is_marked_alike or (own_points[sibling] >= enough and (alike or _bonus(sibling) > 0))
 
-    siblings = (element for element in elements if element.parent is best.parent)
-    return [sibling for sibling in siblings if link_density[sibling] < 0.25 and continues(sibling)]
+    return [sibling for sibling in best.parent.children if link_density[sibling] < 0.25 and continues(sibling)]
 
 
 def query_page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 
@@ -37,7 +37,8 @@ class Element:
     labels: frozenset[str] = frozenset()
     hidden: bool = False
     classes: str = ""
-    has_blocks: bool = False
+    # Its visible block elements.
+    children: list["Element"] = field(default_factory=list)
     # The list item, cell or row that it is or lies in, within the nearest list or table.
     item: "Element | None" = None
 
@@ -122,7 +123,7 @@ class _TreeBuilder(HTMLParser):
         self.end_paragraph()
         self._open(tag, labels, hidden)
         if not self.current.hidden:
-            self.current.parent.has_blocks = True
+            self.current.parent.children.append(self.current)
             self.elements.append(self.current)
 
     def _end_item(self, tags) -> None:

@@ -35,6 +35,7 @@ BODIES = {
     "own header": f"<main><article><header><h1>Title</h1><p>By us</p></header><div>{PARAGRAPHS}</div></article></main>",
     "split": f'<div><h1>Title</h1><div class="x"><p>{ONE}<p>{TWO}</div><div class="ad">Buy</div>'
     f'<div class="x"><p>{THREE}</div></div>',
+    "sections": f"<div><section><h1>Title</h1><div><p>{ONE}<p>{TWO}</div></section><section><p>{THREE}</section></div>",
     "line breaks": f"<div><div>Title<br>{ONE}<br><br>{TWO}<br/>{THREE}</div></div>",
     "interrupted": f'<article><h1>Title</h1><p><b>{ONE}<span class="ad">Buy <span>it</span> now</span><p>{TWO}'
     f'<div hidden>x</div><aside>{NOISE}</aside><ul>{LINKS}</ul><p style="display: none">y</p>{THREE}</article>',
