@@ -111,7 +111,7 @@ class _Linker:
 
     def _undecided(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members of buckets with several groups, and how many of them are outsiders in crowded buckets."""
-        members = stored(attach(members, self.groups_by_key, ["key"]))
+        members = attach(members, self.groups_by_key, ["key"])
         sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("members"), F.min("size").alias("size"))
         buckets, found = stored_and_measured(
             sizes.groupBy("bucket")
@@ -125,7 +125,7 @@ class _Linker:
             crowded=F.sum(F.when(F.col("is_crowded"), F.col("outsiders"))),
         )
         undecided = attach(members, buckets, ["bucket"]).withColumn("outside", F.col("group") != F.col("largest"))
-        return undecided, found["crowded"] or 0
+        return stored(undecided), found["crowded"] or 0
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Where outsiders are many, take out those whose group shares too few k-mers with all others to be linked."""
