@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lineworks.llm.corpus import attach, in_fold, read_table, stored, stored_and_measured
 from lineworks.llm.log_bilinear import CONTEXT, LogBilinear
-from lineworks.llm.tasks import chunks, lists, map_batches, structs, text_chunks, text_function
+from lineworks.llm.tasks import lists, map_batches, structs, text_chunks, text_function
 from lineworks.llm.words import Words, index_in
 
 OWN_UNITS = 3072
@@ -41,6 +41,7 @@ TRAINING_STEPS = (1 / 16, 1 / 4, 1)
 # No word is empty, so this can stand for the end.
 _END = b""
 _ENDING_BYTES = 3
+_CHUNKS_COUNTED_TOGETHER = 6
 
 
 @dataclass(frozen=True)
@@ -152,16 +153,25 @@ def _contexts(units: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokenized = (_tokens(batch["text"][rows]) for rows in chunks(batch["text"]))
-        counted = pa.concat_tables(pa.table({"token": found, "n": np.bincount(ids)}) for found, ids, _ in tokenized)
-        summed = counted.group_by("token", use_threads=False).aggregate([("n", "sum")])
+    tokenized = (_tokens(chunk["text"]) for chunk in text_chunks(batches))
+    counted = (pa.table({"token": distinct, "n": np.bincount(ids)}) for distinct, ids, _ in tokenized)
+    while some := list(islice(counted, _CHUNKS_COUNTED_TOGETHER)):
+        summed = pa.concat_tables(some).group_by("token", use_threads=False).aggregate([("n", "sum")])
         yield from pa.table({"token": summed["token"], "count": summed["n_sum"]}).to_batches()
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The end, and the commonest short tokens. Counting by powers of two first spares sorting the long tail."""
+    short, is_end = counts.where(F.length("token") <= COMMON_TOKEN_BYTES), F.length("token") == 0
+    octave = F.floor(F.log2("count"))
+    octaves = sorted(short.groupBy(octave).count().collect(), reverse=True)
+    reached = zip((number for number, _ in octaves), accumulate(tokens for _, tokens in octaves))
+    lowest = next((number for number, tokens in reached if tokens >= limit), 0)
+    return short.where(is_end | (octave >= lowest)).orderBy(~is_end, F.desc("count"), "token").limit(limit).toArrow()
+
+
 def _vocabulary(counts: DataFrame, own_units: int, shared_units: int, common_tokens: int) -> Vocabulary:
-    short = counts.where(F.length("token") <= COMMON_TOKEN_BYTES)
-    common = short.orderBy(F.length("token") > 0, F.desc("count"), "token").limit(common_tokens).toArrow()
+    common = _commonest(counts, common_tokens)
     if not common.num_rows:
         common = pa.table({"token": [_END], "count": [0]})
     tokens, token_counts = common["token"].combine_chunks(), common["count"].to_numpy()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.llm.corpus import read_table, spread
-from lineworks.llm.tasks import ship_package
+from lineworks.llm.tasks import prepare_workers
 
 _LONG = np.iinfo(np.int64)
 # How many queries advance together, and the most documents that each scores between two looks at its k-th score.
@@ -53,7 +53,7 @@ def top_k(
     Rows without an id or weights take no part. Of rows that share an id, the least vector stands for it. A shorter
     vector has zeros for its missing terms, and a score beyond 64 bits becomes the nearest that fits.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     queries, documents = (side.select("id", "weights").dropna() for side in (queries, documents))
     batches = max(1, math.ceil(queries.count() / batch_rows))
     shards = max(1, math.ceil(documents.count() / shard_rows))

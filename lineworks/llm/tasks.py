@@ -18,11 +18,21 @@ from lineworks.workspace import scratch_folder
 
 # Working arrays take some thirty times the size of the text that they describe.
 CHUNK_BYTES = 2 * 2**20
+# A batch lies outside the JVM's heap, in several copies on its way to Python and back.
+BATCH_BYTES = 4 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_package = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library and, unless the session has chosen a size, small batches."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there."""
     if spark.sparkContext in _contexts_with_package:
         return
@@ -37,9 +47,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def chunks(texts: pa.Array) -> list[slice]:
-    """Consecutive ranges of rows that each hold at most `CHUNK_BYTES` of text and one more whole text."""
+    """Consecutive ranges of rows that each hold about `CHUNK_BYTES` of whole texts."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    numbers = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+    numbers = (np.cumsum(sizes) - sizes) * round(sizes.sum() / CHUNK_BYTES) // (sizes.sum() + 1)
     cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
@@ -49,7 +59,7 @@ def text_function(function: Callable[..., pa.Array], return_type: str) -> Callab
 
     Other columns of the table never leave the JVM, so their names and types do not matter.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in chunks(columns[0])])
@@ -60,7 +70,7 @@ def text_function(function: Callable[..., pa.Array], return_type: str) -> Callab
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

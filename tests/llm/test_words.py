@@ -51,4 +51,4 @@ def test_window_hashes_are_equal_exactly_for_equal_windows(values, length):
 def test_chunks_hold_whole_texts_of_bounded_size(monkeypatch):
     monkeypatch.setattr(tasks, "CHUNK_BYTES", 10)
     texts = pa.array(["aaaa", None, "b" * 35, "cc", "d" * 9, "e"])
-    assert tasks.chunks(texts) == [slice(0, 3), slice(3, 4), slice(4, 5), slice(5, 6)]
+    assert tasks.chunks(texts) == [slice(0, 3), slice(3, 5), slice(5, 6)]
