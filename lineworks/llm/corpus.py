@@ -36,8 +36,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
     Null labels are ignored, and an id with both labels counts as 1.
     """
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(F.col(label) > 0).alias("label"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    labels, lot = labels.where(F.col(label).isNotNull()), F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    # Only about twice as many ids as are wanted get as far as the sort.
+    (ids,) = labels.agg(F.approx_count_distinct("doc_id")).first()
+    known = labels.where(lot * ids <= 2 * max_rows).groupBy("doc_id").agg(F.max(F.col(label) > 0).alias("label"))
+    drawn = known.orderBy(lot, "doc_id").limit(max_rows)
     return docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
 
 
@@ -53,8 +56,9 @@ def unpacked(rows: DataFrame, **replaced: Column) -> DataFrame:
 
 
 def with_new_text(rows: DataFrame) -> DataFrame:
-    """The columns of `doc`, with `text` from the column of that name and `n_chars` to match."""
-    return unpacked(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    """The columns of `doc`, with `text` from the column of that name and, where that differs, `n_chars` to match."""
+    n_chars = F.when(F.col("text").eqNullSafe(F.col("doc.text")), F.col("doc.n_chars")).otherwise(F.length("text"))
+    return unpacked(rows, text=F.col("text"), n_chars=n_chars)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

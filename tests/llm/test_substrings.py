@@ -57,7 +57,7 @@ def test_what_stays_keeps_its_layout_whatever_the_ids(spark):
     passage, long = text(1, 20), text(2, 400_000)
     rows = [(1, passage), (1, passage), (None, f"A\n\nb {passage}\n c\td")]
     rows += [(2, None), (3, " "), (4, f"{long} {passage}")]
-    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "-1L AS n_chars")
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "bigint(length(text)) AS n_chars")
     result = substrings.remove_repeats(docs)
     assert result.dtypes == docs.dtypes
     expected = [(1, passage), (None, "A\n\nb c\td"), (2, None), (3, " "), (4, f"{long} ")]
