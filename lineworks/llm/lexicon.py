@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from lineworks.llm.words import objects
+
 MAX_EDITS = 2
 MAX_STATES = 100_000
 
@@ -57,7 +59,7 @@ class LexiconAutomaton:
         if len(self.states) > self.max_states:
             self._start_afresh()
         lengths = pc.utf8_length(words).to_numpy()
-        characters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+        characters = np.frombuffer("".join(objects(words)).encode("utf-32-le"), "<u4")
         symbols, starts = self.symbol_of.take(characters, mode="clip"), np.cumsum(lengths) - lengths
         states = np.where(lengths <= self.longest_match, _START, _DEAD)
         reading = np.arange(len(words))

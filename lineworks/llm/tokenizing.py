@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lineworks.llm.words import Words, byte_class
+from lineworks.llm.words import Words, byte_class, objects
 
 ID_TYPE = np.dtype("<u4")
 # An entry takes about 150 bytes in each Python worker.
@@ -61,7 +61,7 @@ class Encoder:
             return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
         words = Words(_with_marks_apart(Words(texts)))
         distinct, places = words.encoded()
-        ids = pa.array(self._ids_of(distinct.to_pylist()), pa.binary()).take(places)
+        ids = pa.array(self._ids_of(objects(distinct)), pa.binary()).take(places)
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds.astype(np.int32), ids), b"")
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:

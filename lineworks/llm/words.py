@@ -67,7 +67,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         distinct, ids = self.encoded()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))[ids]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, objects(distinct)), np.uint64, len(distinct))[ids]
 
     def window_starts(self, length: int) -> np.ndarray:
         """The positions at which `length` consecutive words of one text begin."""
@@ -109,6 +109,11 @@ class Words:
         return np.flatnonzero(mask & ~continues[:-1]), np.flatnonzero(mask & ~continues[1:])
 
 
+def objects(words: pa.Array) -> list:
+    """The strings or bytes of an array. `to_pylist` takes many times as long, as it makes a scalar of each first."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive pieces begins, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
