@@ -75,6 +75,17 @@ def _shared_values(rows: DataFrame, name: str) -> DataFrame:
     return counted.where(F.col("rows") > 1).drop("rows")
 
 
+def _first_rows(rows: DataFrame, keys: list[str], order: list[Column | str], limit: int) -> DataFrame:
+    """The first rows of each group. Spark picks each partition's before it shuffles, so a group may be of any size."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+
+
+def _stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    written, found = stored_and_measured(rows, rows_written=F.count("*"))
+    return written, found["rows_written"]
+
+
 class _Linker:
     """Merges groups of texts until no bucket holds a link between two groups.
 
@@ -103,8 +114,7 @@ class _Linker:
 
     def _after_pivots(self, members: DataFrame, per_bucket: int, lot: Column) -> tuple[DataFrame, int]:
         """Link each bucket with its members of least `lot`, which have then met all the others and leave it."""
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(lot))
-        pivots = stored(members.withColumn("place", place).where(F.col("place") <= per_bucket))
+        pivots = stored(_first_rows(members, ["bucket"], [lot], per_bucket))
         self._link(members, pivots)
         others = attach(members, pivots.select("bucket", "key"), ["bucket", "key"], "left_anti")
         return self._undecided(others.select("bucket", "key", "size", "parity"))
@@ -147,17 +157,17 @@ class _Linker:
         One link between two groups is enough, so their other pairs are aligned only if the likeliest fails.
         """
         others = pivots.select("bucket", F.struct("key", "size", "parity", "group").alias("other"))
-        pairs = self._plausible(attach_wide(members, others, ["bucket"]))
-        place = F.row_number().over(Window.partitionBy("a", "b").orderBy("differing", "left", "right"))
-        pairs, found = stored_and_measured(
-            pairs.withColumn("likeliest", place == 1), pairs=F.count("*"), likeliest=F.count_if("likeliest")
-        )
-        if not found["pairs"]:
+        pairs, n_pairs = _stored_and_counted(self._plausible(attach_wide(members, others, ["bucket"])))
+        if not n_pairs:
             return
-        links, verified = stored_and_measured(self._verified(pairs.where("likeliest")), links=F.count("*"))
-        if found["pairs"] > found["likeliest"] > verified["links"]:
-            untried = attach(pairs.where(~F.col("likeliest")), links, ["a", "b"], "left_anti")
-            links = links.union(stored(self._verified(stored(untried))))
+        likeliest, n_tried = _stored_and_counted(_first_rows(pairs, ["a", "b"], ["differing", "left", "right"], 1))
+        links, n_links = _stored_and_counted(self._verified(likeliest))
+        if n_pairs > n_tried > n_links:
+            pair = F.struct("left", "right")
+            failed = likeliest.select("a", "b", pair.alias("tried")).join(links, ["a", "b"], "left_anti")
+            untried, n_untried = _stored_and_counted(attach(pairs, failed, ["a", "b"]).where(pair != F.col("tried")))
+            if n_untried:
+                links = links.union(stored(self._verified(untried)))
         merged = attach(self.groups_by_key, components(links).toDF("group", "merged"), ["group"], "left")
         self.groups_by_key = stored(merged.select("key", F.coalesce("merged", "group").alias("group")))
 
@@ -185,7 +195,7 @@ class _Linker:
         """The groups `a, b` of the pairs whose texts align."""
         with_texts = pairs
         for side in ("left", "right"):
-            texts = attach(self.texts.toDF(side, f"{side}_text"), pairs.select(side), [side], "left_semi")
+            texts = attach(self.texts.toDF(side, f"{side}_text"), pairs.select(side).distinct(), [side], "left_semi")
             # Spark splits this join where one pivot has very many partners.
             with_texts = with_texts.join(texts, side)
         alike = text_function(self.method.alike, "boolean")

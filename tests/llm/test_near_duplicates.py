@@ -1,6 +1,7 @@
 """Alignment against the full table, and classes against aligning every pair."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, count, pairwise
 
@@ -8,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lineworks.llm import alignment, near_duplicates
 from lineworks.llm.components import components
-from lineworks.llm.order_minhash import OrderMinHash
+from lineworks.llm.corpus import stored
+from lineworks.llm.order_minhash import SKETCH, OrderMinHash
+from lineworks.llm.tasks import text_function
 from lineworks.operators.frames import small_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, prose, text, with_clashing_columns
@@ -110,3 +114,25 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     result = near_duplicates.drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes
     assert_same_rows(result.select("doc_id", "text", "key"), [(*row, "key") for row in kept])
+
+
+def test_two_groups_are_linked_even_if_their_likeliest_pair_fails(spark):
+    parts = [prose(number, 100) for number in range(2)]
+    # The second text has nearly all the shingles of the first, but in another order.
+    texts = [parts[0] + parts[1], parts[1] + parts[0], parts[0] + parts[1] + prose("more", 30)]
+    texts = small_frame(spark, [(key, " ".join(words)) for key, words in enumerate(texts)], "key long, text string")
+    method, group = OrderMinHash(), F.least("key", F.lit(1)).alias("group")
+    sketched = texts.withColumn("sketch", text_function(method.sketch, SKETCH)("text"))
+    members = stored(sketched.select(F.lit(0).alias("bucket"), "key", "sketch.size", "sketch.parity", group))
+    linker = near_duplicates._Linker(texts, method, near_duplicates.CROWD)
+    linker.groups_by_key = members.select("key", "group")
+    linker._link(members, members.where("key = 0"))
+    assert_same_rows(linker.groups_by_key, [(0, 0), (1, 0), (2, 0)])
+
+
+def test_a_large_group_is_thinned_before_its_shuffle(spark, capsys):
+    rows = spark.range(1000, numPartitions=10).withColumn("bucket", F.least("id", F.lit(1)))
+    first = near_duplicates._first_rows(rows, ["bucket"], [F.desc("id")], 2)
+    first.explain()
+    assert re.search("Exchange hashpartitioning.*WindowGroupLimit.*Partial", capsys.readouterr().out, re.DOTALL)
+    assert_same_rows(first, [(0, 0), (999, 1), (998, 1)])
