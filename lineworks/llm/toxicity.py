@@ -1,4 +1,4 @@
-"""Scoring documents for abuse with a lexicon that is learned from labels and tolerates misspellings.
+"""Scoring documents for abuse with a lexicon, given or learned from labels, that tolerates misspellings.
 
 A hit weighs as much as its term is abusive, times the trust in that spelling of the term, times the score of its
 context, which is high for direct address and low for quotation. A logistic curve turns a text's hits into a chance.
@@ -6,7 +6,7 @@ Scoring is one scan with a broadcast model of bounded size.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lineworks.llm.corpus import attach, in_fold, labelled_sample, predictions, read_table, stored, stored_and_measured
 from lineworks.llm.lexicon import MAX_EDITS, LexiconAutomaton
 from lineworks.llm.logistic import fit_logistic, sigmoid
-from lineworks.llm.tasks import map_chunks, text_function
+from lineworks.llm.tasks import lists, map_chunks, structs, text_function
 from lineworks.llm.term_hits import Context, Passages
 from lineworks.llm.words import index_in
 
@@ -39,6 +39,11 @@ EXPECTED_TERMS = 200
 TOXIC_SHARES = np.array([0.6, 0.9, 0.99])
 PRIOR_SPELLING_TRUST = np.array([1.0, 0.9, 0.7])
 PRIOR_CONTEXT_SCORES = np.array([0.9, 1.0, 0.2, 0.1])
+# The curve for a lexicon without labels, by which a single hit rejects a text if it weighs 0.5 or more.
+PRIOR_INTERCEPT = -4.0
+PRIOR_COEFFICIENTS = np.array([8.0, 1.0])
+
+HITS = "array<struct<word: string, term: string, edits: int, context: string, weight: double>>"
 
 _FOLDS = 5
 _FEATURES = ("strongest_hit", "log_other_hits")
@@ -77,6 +82,22 @@ class ToxicityModel:
         shared = SparkSession.active().sparkContext.broadcast(self)
         return text_function(partial(_score, shared), "double")(_valid(text))
 
+    def hits(self, text: Column | str) -> Column:
+        """Why a text scores as it does: its `HITS` in text order. Null and empty texts have none."""
+        shared = SparkSession.active().sparkContext.broadcast(self)
+        return text_function(partial(_listed_hits, shared), HITS)(_valid(text))
+
+
+def model_of_terms(terms: Iterable[str], ordinary_words: Iterable[str] = ()) -> ToxicityModel:
+    """A model that needs no labels, from single words that are known to be abusive. Case does not matter.
+
+    `ordinary_words` are never taken for misspellings of a term. Without terms, every score is below 0.5.
+    """
+    terms = sorted({term.lower() for term in terms if term})
+    lexicon = Lexicon(terms, pa.array([word.lower() for word in ordinary_words], pa.string()))
+    weights = HitWeights(np.tile(PRIOR_SPELLING_TRUST, (len(terms), 1)), PRIOR_CONTEXT_SCORES)
+    return ToxicityModel(lexicon, weights, PRIOR_INTERCEPT, PRIOR_COEFFICIENTS)
+
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs`, repeats included, that score below `threshold`."""
@@ -206,16 +227,37 @@ def _hit_weights(evidence: pd.DataFrame, base_rate: float, prior_odds: np.ndarra
     return HitWeights(by_term_and_edits, trust(*(by_term_and_edits[:, 0] @ counts[:, :, 0]), PRIOR_CONTEXT_SCORES))
 
 
+class _Hits:
+    """The words of `texts` that match a term, in text order, as parallel arrays."""
+
+    def __init__(self, lexicon: Lexicon, weights: HitWeights, texts: pa.Array):
+        passages = Passages(texts)
+        terms, edits = lexicon.match(passages.vocabulary)
+        positions = np.flatnonzero((terms >= 0)[passages.ids])
+        ids, self.rows = passages.ids[positions], passages.words.rows[positions]
+        self.words, self.terms, self.edits = passages.vocabulary.take(ids), terms[ids], edits[ids]
+        self.contexts = passages.contexts(positions)
+        self.weights = weights.by_term_and_edits[self.terms, self.edits] * weights.by_context[self.contexts]
+
+
+def _listed_hits(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    model = shared.value
+    hits = _Hits(model.lexicon, model.weights, texts)
+    described = structs(
+        word=hits.words,
+        term=pa.array(model.lexicon.terms, pa.string()).take(hits.terms),
+        edits=hits.edits,
+        context=pa.array([context.name.lower() for context in Context]).take(hits.contexts),
+        weight=hits.weights,
+    )
+    return lists(described, hits.rows, len(texts))
+
+
 def _features(lexicon: Lexicon, weights: HitWeights, texts: pa.Array) -> np.ndarray:
-    passages = Passages(texts)
-    terms, edits = lexicon.match(passages.vocabulary)
-    positions = np.flatnonzero((terms >= 0)[passages.ids])
-    ids, rows = passages.ids[positions], passages.words.rows[positions]
-    hits = weights.by_term_and_edits[terms[ids], edits[ids]] * weights.by_context[passages.contexts(positions)]
-    strongest = np.zeros(len(texts))
-    np.maximum.at(strongest, rows, hits)
+    hits, strongest = _Hits(lexicon, weights, texts), np.zeros(len(texts))
+    np.maximum.at(strongest, hits.rows, hits.weights)
     # Squares, so that the many faint hits of a long text do not add up to a clear one.
-    others = np.bincount(rows, hits**2, len(texts)) - strongest**2
+    others = np.bincount(hits.rows, hits.weights**2, len(texts)) - strongest**2
     return np.column_stack([strongest, strongest * np.log1p(others)])
 
 
