@@ -1,14 +1,15 @@
 """Classes of near-duplicate documents, from Order MinHash candidates that banded alignment has verified.
 
-Two texts are linked if at least 0.8 of the columns match when their five-word shingles are aligned. A class is a
-connected component of these links. Texts that share a signature form a bucket, and no bucket is capped:
+Two texts are linked if at least 0.8 of the columns match when all their five-word shingles are aligned, and they share
+at least half of their distinct shingles. A class is a connected component of these links. Texts that share a signature
+form a bucket, and no bucket is capped:
 
 1. Exact copies are set aside, however many there are.
 2. Each bucket's members are compared with a few pivots, which joins a large family of near copies in linear work.
 3. In buckets that are still crowded, as around boilerplate, counting shingles shows who can have no further link.
 4. What remains is compared across classes only.
 
-A pair is aligned only if a bound from two small bitmaps allows a link.
+A pair is aligned only if the bounds from their small bitmaps allow a link.
 """
 
 from itertools import count
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from lineworks.llm.alignment import SLACK
 from lineworks.llm.components import components
 from lineworks.llm.corpus import attach, attach_wide, keyed, read_table, spread, stored, stored_and_measured, unpacked
-from lineworks.llm.order_minhash import SKETCH, OrderMinHash
+from lineworks.llm.order_minhash import LABELLED_KMERS, SKETCH, OrderMinHash
 from lineworks.llm.tasks import text_function
 
 # A bucket of several groups is crowded if it has more members than this. Those not in the largest are outsiders.
@@ -94,6 +95,7 @@ class _Linker:
 
     def __init__(self, texts: DataFrame, method: OrderMinHash, crowd: int):
         self.texts, self.method, self.crowd = texts, method, crowd
+        self.thresholds = {"total": method.threshold, "distinct": method.distinct_threshold}
         self.groups_by_key = texts.select("key", F.col("key").alias("group"))
 
     def groups(self, members: DataFrame) -> DataFrame:
@@ -122,14 +124,15 @@ class _Linker:
     def _undecided(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The members of buckets with several groups, and how many of them are outsiders in crowded buckets."""
         members = attach(members, self.groups_by_key, ["key"])
-        sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("members"), F.min("size").alias("size"))
+        least_size = F.struct(F.min("size.total").alias("total"), F.min("size.distinct").alias("distinct"))
+        sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("members"), least_size.alias("size"))
         buckets, found = stored_and_measured(
             sizes.groupBy("bucket")
             .agg(
                 F.max(F.struct("members", "group"))["group"].alias("largest"),
                 (F.sum("members") - F.max("members")).alias("outsiders"),
                 (F.sum("members") > self.crowd).alias("is_crowded"),
-                F.min("size").alias("least_size"),
+                least_size.alias("least_size"),
             )
             .where(F.col("outsiders") > 0),
             crowded=F.sum(F.when(F.col("is_crowded"), F.col("outsiders"))),
@@ -141,14 +144,21 @@ class _Linker:
         """Where outsiders are many, take out those whose group shares too few k-mers with all others to be linked."""
         are_many = F.col("outsiders") > self.crowd
         crowd = attach(self.texts, stored(members.where(are_many).select("key", "group").distinct()), ["key"])
-        kmers = text_function(self.method.labelled_kmers, "array<long>")("text")
+        kmers = text_function(self.method.labelled_kmers, LABELLED_KMERS)("text")
         held = spread(crowd, "key").select("group", kmers.alias("kmers"))
-        held = stored(held.select("group", F.explode("kmers").alias("kmer")).distinct())
-        holders = held.groupBy("kmer").agg(F.count("*").alias("groups"), F.min("group").alias("group"))
-        private = holders.where(F.col("groups") == 1).select("group", F.lit(-1).alias("kmers"))
-        shared = private.union(held.select("group", F.lit(1))).groupBy("group").agg(F.sum("kmers").alias("shared"))
-        least_partner = F.greatest("least_size", F.col("size") * self.method.threshold)
-        may_link = F.col("shared") >= self._matches_needed(F.col("size") + least_partner)
+        held = stored(held.select("group", F.inline("kmers")).distinct())
+        holders = held.groupBy("kmer", "is_first").agg(F.count("*").alias("groups"), F.min("group").alias("group"))
+        private = holders.where(F.col("groups") == 1).select("group", "is_first", F.lit(-1).alias("kmers"))
+        firsts = F.when(F.col("is_first"), F.col("kmers")).otherwise(0)
+        counts = F.struct(F.sum("kmers").alias("total"), F.sum(firsts).alias("distinct"))
+        shared = private.union(held.select("group", "is_first", F.lit(1))).groupBy("group").agg(counts.alias("shared"))
+
+        def shares_enough(kind: str) -> Column:
+            size = F.col("size")[kind]
+            least_partner = F.greatest(F.col("least_size")[kind], size * self.thresholds[kind])
+            return F.col("shared")[kind] >= self._matches_needed(kind, size + least_partner)
+
+        may_link = shares_enough("total") & shares_enough("distinct")
         return stored(attach(members, stored(shared), ["group"], "left").where(~are_many | may_link))
 
     def _link(self, members: DataFrame, pivots: DataFrame) -> None:
@@ -173,11 +183,17 @@ class _Linker:
 
     def _plausible(self, paired: DataFrame) -> DataFrame:
         """The distinct pairs `left, right`, of the groups `a, b`, that sizes and bitmaps do not prove to be unlike."""
-        total_size, differing = F.col("size") + F.col("other.size"), _differing_bits("parity", "other.parity")
-        needed = self._matches_needed(total_size)
+        firsts, repeats = (_differing_bits(f"parity.{kind}", f"other.parity.{kind}") for kind in ("firsts", "repeats"))
+        differing = firsts + repeats
+
+        def may_match(kind: str, unshared: Column) -> Column:
+            size, other_size = F.col("size")[kind], F.col("other.size")[kind]
+            needed = self._matches_needed(kind, size + other_size)
+            return (F.least(size, other_size) >= needed) & ((size + other_size - unshared) / 2 >= needed)
+
         return (
-            paired.where((F.col("group") != F.col("other.group")) & (F.least("size", "other.size") >= needed))
-            .where((total_size - differing) / 2 >= needed)
+            paired.where(F.col("group") != F.col("other.group"))
+            .where(may_match("distinct", firsts) & may_match("total", differing))
             .select(
                 F.least("key", "other.key").alias("left"),
                 F.greatest("key", "other.key").alias("right"),
@@ -188,8 +204,8 @@ class _Linker:
             .distinct()
         )
 
-    def _matches_needed(self, total_size: Column) -> Column:
-        return total_size * (self.method.threshold / (1 + self.method.threshold)) - SLACK
+    def _matches_needed(self, kind: str, both_sizes: Column) -> Column:
+        return both_sizes * (self.thresholds[kind] / (1 + self.thresholds[kind])) - SLACK
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The groups `a, b` of the pairs whose texts align."""

@@ -4,8 +4,8 @@ A text's k-mers are its runs of k words, each labelled with how often it has occ
 few k-mers that are least under a random permutation and hashes them in the order in which the text has them. Two
 texts share a signature only if they share those k-mers in the same order, so signatures respond to edit similarity.
 
-A k-mer counts only the first few times that a text has it, as repeats are masked in genomes. Otherwise two unrelated
-texts would pass for copies just because both go on to repeat the same word a thousand times.
+Every occurrence of a k-mer is sketched and aligned. Texts must also share half of their distinct k-mers. Otherwise
+two unrelated texts would pass for copies just because both go on to repeat the same word a thousand times.
 """
 
 from dataclasses import dataclass
@@ -15,27 +15,41 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from lineworks.llm.alignment import are_alike
+from lineworks.llm.alignment import SLACK, are_alike
 from lineworks.llm.tasks import structs
 from lineworks.llm.words import Words, mixed, offsets_of, ranges, window_hashes
 
-SKETCH = "digest binary, size long, signatures array<long>, parity array<long>"
+SKETCH = (
+    "digest binary, size struct<total: long, distinct: long>, signatures array<long>, "
+    "parity struct<firsts: array<long>, repeats: array<long>>"
+)
+LABELLED_KMERS = "array<struct<kmer: long, is_first: boolean>>"
 
 _LOW_BITS = np.uint64(2**32 - 1)
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """With the defaults, two texts on the threshold share a signature with a chance of 1 - (1 - 0.8⁴)²⁰ > 0.9999."""
+    """With the defaults, two texts on the threshold share a signature with a chance of 1 - (1 - 0.8⁴)²⁰ > 0.9999.
+
+    The chance is lower if they begin at different places in a repeated passage, which reorders some labels.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     signatures: int = 20
     minima: int = 4
-    counted_occurrences: int = 3
 
-    def kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashed k-mers of all the texts, plain and labelled, and where each text's begin.
+    @property
+    def distinct_threshold(self) -> float:
+        """The least Jaccard similarity of the distinct k-mers.
+
+        It is lenient because a repetitive text has few of them, and each word that a copy changes adds k more.
+        """
+        return min(self.threshold, 0.5)
+
+    def kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashed k-mers of all the texts, and where each text's begin.
 
         A text of under k words is one k-mer.
         """
@@ -44,31 +58,40 @@ class OrderMinHash:
         padded = np.zeros(starts[-1], np.uint64)
         padded[ranges(starts[:-1], words.counts)] = words.hashes()
         sizes = np.diff(starts) - self.shingle_words + 1
-        kmers = window_hashes(padded, self.shingle_words)[ranges(starts[:-1], sizes)]
-        earlier = _earlier_occurrences(kmers, sizes)
-        counted = earlier < self.counted_occurrences
-        return kmers[counted], mixed(kmers + earlier)[counted], offsets_of(counted)[offsets_of(sizes)]
+        return window_hashes(padded, self.shingle_words)[ranges(starts[:-1], sizes)], offsets_of(sizes)
 
     def labelled_kmers(self, texts: pa.Array) -> pa.Array:
-        _, labelled, bounds = self.kmers(texts)
-        return _as_lists(labelled, bounds)
+        """The `LABELLED_KMERS` of each text. Its first occurrences stand for its distinct k-mers."""
+        kmers, bounds = self.kmers(texts)
+        labelled, is_first = _labelled(kmers, bounds)
+        occurrences = structs(kmer=labelled.view(np.int64), is_first=is_first)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), occurrences)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """A `SKETCH` of each text: a digest of all its k-mers, their number, its signatures and its parity bitmap."""
-        kmers, labelled, bounds = self.kmers(texts)
+        """A `SKETCH` of each text: a digest of all its k-mers, their number, its signatures and its parity bitmaps."""
+        kmers, bounds = self.kmers(texts)
+        labelled, is_first = _labelled(kmers, bounds)
+        first_bounds = offsets_of(is_first)[bounds]
         seeds = mixed(np.arange(self.signatures)) | np.uint64(1)
         signatures = np.column_stack([self._signature(labelled, bounds, seed) for seed in seeds])
         return structs(
             digest=pa.array([xxhash.xxh3_128_digest(kmers[low:high]) for low, high in pairwise(bounds)], pa.binary()),
-            size=np.diff(bounds),
+            size=structs(total=np.diff(bounds), distinct=np.diff(first_bounds)),
             signatures=_as_lists(signatures.ravel(), np.arange(len(bounds)) * self.signatures),
-            parity=_parity(labelled, bounds),
+            parity=structs(
+                firsts=_parity(labelled[is_first], first_bounds),
+                repeats=_parity(labelled[~is_first], bounds - first_bounds),
+            ),
         )
 
     def alike(self, left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
-        """Whether the k-mers of each pair of texts align at the threshold or above."""
-        sides = (np.split(kmers, bounds[1:-1]) for kmers, _, bounds in map(self.kmers, (left_texts, right_texts)))
-        return pa.array([are_alike(left, right, self.threshold) for left, right in zip(*sides)], pa.bool_())
+        """Whether the k-mers of each pair of texts align at the threshold or above, and not by a filler alone."""
+        sides = (np.split(kmers, bounds[1:-1]) for kmers, bounds in map(self.kmers, (left_texts, right_texts)))
+        alike = [
+            _sets_are_alike(left, right, self.distinct_threshold) and are_alike(left, right, self.threshold)
+            for left, right in zip(*sides)
+        ]
+        return pa.array(alike, pa.bool_())
 
     def _signature(self, labelled: np.ndarray, bounds: np.ndarray, seed: np.uint64) -> np.ndarray:
         # A rank with the position in its low bits, so that the least value also tells where it is.
@@ -87,6 +110,18 @@ def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))
 
 
+def _sets_are_alike(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
+    """Whether the Jaccard similarity of the distinct k-mers is at least `threshold`."""
+    in_left, in_right, in_either = (len(pa.array(kmers).unique()) for kmers in (left, right, np.append(left, right)))
+    return in_left + in_right - in_either >= threshold * in_either - SLACK
+
+
+def _labelled(kmers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each k-mer hashed with its label, and whether it is the first occurrence in its text."""
+    earlier = _earlier_occurrences(kmers, np.diff(bounds))
+    return mixed(kmers + earlier), earlier == 0
+
+
 def _earlier_occurrences(kmers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How often each k-mer's text had it before."""
     in_text = kmers ^ np.repeat(mixed(np.arange(len(sizes))), sizes)

@@ -2,8 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
-from itertools import combinations, count, pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +30,12 @@ def common_subsequence(left, right) -> int:
 def brute_force_classes(rows) -> list[tuple]:
     def shingles(each):
         words = (each or "").encode().lower().split()
-        runs = [hash(tuple(words[start : start + 5])) for start in range(max(1, len(words) - 4))]
-        earlier = defaultdict(count)
-        return np.array([run for run in runs if next(earlier[run]) < 3])
+        return np.array([hash(tuple(words[start : start + 5])) for start in range(max(1, len(words) - 4))])
 
     shingled = {doc_id: shingles(each) for doc_id, each in rows}
     sets, classes = {doc_id: set(each) for doc_id, each in shingled.items()}, {doc_id: {doc_id} for doc_id in shingled}
     for (a, left), (b, right) in combinations(shingled.items(), 2):
-        undecided = b not in classes[a] and sets[a] & sets[b]
+        undecided = b not in classes[a] and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
         if undecided and 9 * common_subsequence(left, right) >= 4 * (len(left) + len(right)):
             merged = classes[a] | classes[b]
             classes |= dict.fromkeys(merged, merged)
@@ -77,6 +74,24 @@ def test_a_shared_filler_does_not_make_texts_alike():
     assert OrderMinHash().alike(left, right).to_pylist() == [False]
 
 
+def test_every_repeat_of_a_passage_counts(spark):
+    # Made up for the test: a chant, a copy without its first tenth, a much shorter one, and one with two other words.
+    chant = prose("chant", 32) * 5
+    changed = [*chant[:110], "one", *chant[111:140], "two", *chant[141:]]
+    rows = [(number, " ".join(words)) for number, words in enumerate([chant, chant[16:], chant[:100], changed])]
+    expected = [(0, 0, False), (1, 0, True), (2, 2, False), (3, 0, True)]
+    assert brute_force_classes(rows) == expected
+    assert_same_rows(near_duplicates.near_duplicate_classes(documents(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_copies_are_found_among_texts_that_share_only_a_filler(spark, crowd):
+    # Made up for the test: 60 unrelated openings and near copies of ten of them, all padded with one word.
+    rows = [(number, text(number % 60, 20) + " la" * (500 + number // 60)) for number in range(70)]
+    classes = near_duplicates.near_duplicate_classes(documents(spark, rows), crowd=crowd)
+    assert_same_rows(classes, [(number, number % 60, number >= 60) for number in range(70)])
+
+
 @pytest.mark.parametrize("links_per_task", [1000, 50])
 def test_components_within_and_across_tasks(spark, links_per_task):
     nodes = random.Random(0).sample(range(-500, 500), 100)
@@ -100,7 +115,8 @@ def test_families_chains_and_boilerplate_lose_no_link(spark, request, crowd):
         chain.append(edited(chain[-1], 2, pick))
     family = [edited(prose("family", 100), pick.randrange(5), pick) for _ in range(60)]
     boilerplate = [prose("notice", 70) + prose(number, pick.choice([5, 9, 14, 30])) for number in range(60)]
-    texts = [" ".join(words) for words in [*chain, *family, *boilerplate, *[prose("copied", 30)] * 70]]
+    chants = [(prose("chant", 32) * 5)[trimmed:] for trimmed in (0, 16)]
+    texts = [" ".join(words) for words in [*chain, *family, *boilerplate, *chants, *[prose("copied", 30)] * 70]]
     rows = list(enumerate(pick.sample(texts, len(texts))))
     classes = near_duplicates.near_duplicate_classes(documents(spark, rows), crowd=crowd)
     assert_same_rows(classes, brute_force_classes(rows))
