@@ -2,7 +2,7 @@
 
 A hit weighs as much as its term is abusive, times the trust in that spelling of the term, times the score of its
 context, which is high for direct address and low for quotation. A logistic curve turns a text's hits into a chance.
-Scoring is one scan with a broadcast model of bounded size.
+Scoring is one scan with a broadcast model, whose size the labelled sample bounds.
 """
 
 import math
@@ -25,12 +25,10 @@ from lineworks.llm.term_hits import Context, Passages
 from lineworks.llm.words import index_in
 
 MAX_TRAINING_ROWS = 40_000
-MAX_TERMS = 1_000
 MAX_TERM_CHARS = 32
 STEM_CHARS = 5
 MIN_STRENGTH = 0.2
-# How many words are examined as possible terms, and how many of the commonest are never taken for misspellings.
-CANDIDATE_TERMS = 20_000
+# How many of the commonest words are never taken for misspellings.
 ORDINARY_WORDS = 50_000
 
 # What is believed before the labels say otherwise: the number of abusive terms, the share of their uses that lie in
@@ -104,9 +102,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Learn `labels.toxic` from a repeatable sample of at most `max_rows` labelled documents.
 
     Evidence is counted in distinct phrases, so that many copies of one toxic text do not make all its words abusive.
@@ -120,7 +116,7 @@ def train_toxicity_model(
         total=F.sum(F.length("text")),
     )
     base_rate = float(np.clip((uses["toxic"] or 0) / (uses["total"] or 1), 1e-3, 1 - 1e-3))
-    lexicon, prior_odds = _learn_lexicon(sample, base_rate, max_terms)
+    lexicon, prior_odds = _learn_lexicon(sample, base_rate)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     evidence = _count_evidence(sample, lambda words: shared.value.match(words))
     weigh = partial(_hit_weights, base_rate=base_rate, prior_odds=prior_odds)
@@ -140,7 +136,7 @@ def _valid(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> tuple[Lexicon, np.ndarray]:
+def _learn_lexicon(sample: DataFrame, base_rate: float) -> tuple[Lexicon, np.ndarray]:
     """The lexicon, and the odds that each term was given of being abusive before its own uses were counted."""
     counted = map_chunks(sample, _count_documents, "word string, toxic long, clean long")
     vocabulary, size = stored_and_measured(
@@ -156,9 +152,6 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> tuple
         share = TOXIC_SHARES.min()
         return in_toxic * math.log(share / base_rate) + in_clean * math.log((1 - share) / (1 - base_rate))
 
-    def first(rows: DataFrame, count: int, by: Column) -> pa.Table:
-        return rows.orderBy(by.desc(), "word").limit(count).toArrow()
-
     # A term that was seen only once is still credible if many other forms of its stem occur only in toxic texts.
     stemmed = vocabulary.withColumn("stem", F.substring("word", 1, STEM_CHARS))
     families = stemmed.groupBy("stem").agg(leaning(F.count_if(clean == 0), F.count_if(clean > 0)).alias("family"))
@@ -166,13 +159,15 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> tuple
     in_family = F.col("family").isNotNull()
     judged = judged.where((toxic > clean) & ((toxic >= 2) | in_family))
     judged = judged.withColumn("odds", F.when(in_family, 1.0).otherwise(usual_odds))
-    best = first(judged, CANDIDATE_TERMS, leaning(toxic, clean) + F.log("odds"))
+    judged = judged.select("word", "odds", (leaning(toxic, clean) + F.log("odds")).alias("log_odds"))
+    best = judged.toArrow().sort_by([("log_odds", "descending"), ("word", "ascending")])
     candidates, prior_odds = best["word"].combine_chunks(), best["odds"].to_numpy()
 
     evidence = _count_evidence(sample, lambda words: (index_in(words, candidates), np.zeros(len(words), np.int32)))
     strengths = _hit_weights(evidence, base_rate, prior_odds).by_term_and_edits[:, 0]
-    strongest = np.argsort(-strengths, kind="stable")[: min(max_terms, np.count_nonzero(strengths > MIN_STRENGTH))]
-    ordinary = first(vocabulary.where((clean >= 2) & (clean > 2 * toxic)), ORDINARY_WORDS, clean)["word"]
+    strongest = np.argsort(-strengths, kind="stable")[: np.count_nonzero(strengths > MIN_STRENGTH)]
+    commonest = vocabulary.where((clean >= 2) & (clean > 2 * toxic)).orderBy(clean.desc(), "word")
+    ordinary = commonest.limit(ORDINARY_WORDS).toArrow()["word"]
     return Lexicon(candidates.take(strongest).to_pylist(), ordinary.combine_chunks()), prior_odds[strongest]
 
 

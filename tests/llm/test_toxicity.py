@@ -1,6 +1,7 @@
 """The automaton against plain edit distance, and the classifier on held-out texts. The insults are made up."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,18 @@ def test_misspellings_are_caught_and_quotations_and_ordinary_words_are_not(spark
     assert_same_rows(kept.select("text"), zip(clean + clean))
 
 
+def test_every_term_that_the_labels_show_is_kept(spark):
+    # Made up for the test: 20,736 insults, too short to be matched as misspellings of each other.
+    pick, insults = random.Random(0), ["".join(letters) for letters in product("bcdfghjklmnp", repeat=4)]
+    rows = [(number, " ".join(pick.sample(insults, len(insults))), 1) for number in range(10)]
+    rows += [(number, text(number, 5000), 0) for number in range(10, 50)]
+    labelled = small_frame(spark, rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(labelled, labelled)
+    assert len(model.lexicon.terms) == len(insults)
+    hits = documents(spark, [(0, " ".join(insults))]).select(model.hits("text")).first()[0]
+    assert [hit.term for hit in hits if hit.weight > toxicity.MIN_STRENGTH] == insults
+
+
 def test_every_document_gets_a_score(spark, any_corpus):
     scores = toxicity.query_toxicity_scores(spark, any_corpus).toArrow().to_pandas()
     assert sorted(scores.doc_id) == sorted(pd.read_parquet(f"{any_corpus}/documents.parquet").doc_id)
