@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lineworks.llm.words import Words, byte_class, objects
+from lineworks.llm.words import Words, byte_class, index_in, objects
 
 ID_TYPE = np.dtype("<u4")
-# An entry takes about 150 bytes in each Python worker.
+# An entry takes the bytes of its word and its ids, and eight more, in each Python worker.
 CACHED_WORDS = 800_000
 
 # A pre-tokenizer with this pattern drops white space and never joins punctuation to the letter before it.
@@ -45,7 +45,7 @@ class Encoder:
         steps = (json.loads(self.definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
         self.by_word = steps[:1] == [_WORD_SPLIT]
         self.cached_words = cached_words
-        self.known: dict[bytes, bytes] = {}
+        self.known = _entries([], [])
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -61,23 +61,34 @@ class Encoder:
             return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
         words = Words(_with_marks_apart(Words(texts)))
         distinct, places = words.encoded()
-        ids = pa.array(self._ids_of(objects(distinct)), pa.binary()).take(places)
+        ids = self._ids_of(distinct).take(places)
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds.astype(np.int32), ids), b"")
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 256):
-            places = missing[start : start + 256]
-            new = [words[place].decode() for place in places]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct `words`. The known words are looked up among these, so they need no hash table."""
+        places = index_in(self.known["word"], words)
+        entries = np.flatnonzero(places >= 0)
+        missing = np.delete(np.arange(len(words)), places[entries])
+        new = self._encoded(objects(words.take(missing)))
+        ids = pa.concat_arrays([self.known["ids"].take(entries), new["ids"]])
+        # Frequent words turn up early, so a full cache simply stays as it is.
+        if room := self.cached_words - len(self.known):
+            self.known = pa.concat_batches([self.known, new[:room]])
+        return ids.take(np.argsort(np.append(places[entries], missing)))
+
+    def _encoded(self, words: list[bytes]) -> pa.RecordBatch:
+        found = []
+        for start in range(0, len(words), 256):
+            new = [word.decode() for word in words[start : start + 256]]
             encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE).tobytes()
             cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-            for place, (low, high) in zip(places, pairwise(cuts.tolist())):
-                found[place] = ids[low:high]
-        # Frequent words turn up early, so a full cache simply stays as it is.
-        self.known.update((words[place], found[place]) for place in missing[: self.cached_words - len(self.known)])
-        return found
+            found += [ids[low:high] for low, high in pairwise(cuts.tolist())]
+        return _entries(words, found)
+
+
+def _entries(words: list[bytes], ids: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"word": pa.array(words, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
 
 def _with_marks_apart(words: Words) -> pa.Array:

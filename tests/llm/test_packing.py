@@ -1,5 +1,6 @@
 """Packed pieces put together again must be the tokenizer's own ids."""
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -41,6 +42,20 @@ def test_remembering_words_changes_no_id(encoder, texts):
     assert len(encoder.known) <= 200
 
 
+def test_a_remembered_word_takes_little_more_than_its_own_bytes():
+    encoder, words = Encoder(tokenizer_file(packing.VOCABULARY)), [f"w{number}" for number in range(20_000)]
+    texts = pa.array([" ".join(words)])
+    encoder.encode(pa.array(["first"]))
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        content = texts.nbytes + encoder.encode(texts).nbytes
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.known) == len(words) + 1 and held < content + 20 * len(words)
+
+
 def test_the_query_covers_every_id_once_and_leaves_no_gap(spark, any_corpus, tokenizer):
     docs = pq.read_table(f"{any_corpus}/documents.parquet").to_pylist()
     ids, covered, position = {doc["doc_id"]: ids_of(tokenizer, doc["text"], 2) for doc in docs}, defaultdict(int), 0
