@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from lineworks.functions.clock import start_date
 from lineworks.jobs.incremental import quarantine_keyless
 from lineworks.operators.frames import union_all
-from lineworks.operators.skew import join_lookup
-from lineworks.plans.changes import has_key, is_withdrawal
+from lineworks.operators.skew import join_lookup, split_by_lookup
+from lineworks.plans.changes import change_key, has_key, is_withdrawal
 from lineworks.schema import END, FACT, FACT_COLUMNS, START, schema_of
-from lineworks.sources.partitioned import PartitionedTable
+from lineworks.sources.partitioned import PartitionedTable, partition_label
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, scratch_folder
 
@@ -23,21 +23,23 @@ _VERSION = "change_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz,
 
 
 class History:
-    """The stored history at `path`, partitioned by start date.
+    """The stored history at `path`, with the loaded records in one partition and the changes by start date.
 
-    Withdrawals are stored too, though they are no versions: a change that arrives late may end at one.
+    Loaded records are written once, so a delivery's work does not grow with the log. Each holds until the first stored
+    change of its key. Withdrawals are stored too, though they are no versions: a late change may end at one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType([*schema_of(FACT), *StructType.fromDDL(_VERSION)])
-        self.table = PartitionedTable(spark, path, schema, start_date())
+        partition = F.when(F.col("change_id").isNull(), "loaded").otherwise(partition_label(start_date()))
+        self.table = PartitionedTable(spark, path, schema, partition)
 
     def start(self, fact: DataFrame) -> None:
         """Store the loaded records as the versions that have held from the beginning."""
-        self.table.create(union_all([self.table.read([]), fact.withColumn("withdrawn", F.lit(False))]))
+        self.table.create(union_all([self.table.read([]), fact.withColumn("withdrawn", F.lit(False))]), gathered=True)
 
     def add(self, changes: DataFrame, quarantine: str) -> None:
-        """Add one delivery, rewriting only the dates that it touches. Changes without a key go to `quarantine`.
+        """Add one delivery, rewriting only the changes of its own dates. Those without a key go to `quarantine`.
 
         How changes are split into deliveries, ordered or repeated makes no difference to the history.
         """
@@ -49,7 +51,12 @@ class History:
 
     def versions(self) -> DataFrame:
         """Every version with its `change_id`, `valid_from` and `valid_to`, each null where there is none."""
-        return self.table.read().where(~F.col("withdrawn")).drop("withdrawn")
+        stored = self.table.read()
+        loaded, changes = _loaded_and_changes(stored)
+        firsts = materialize(_keyed(changes).groupBy(*_KEY).agg(F.min("valid_from").alias("valid_to")))
+        suspects, unchanged = split_by_lookup(loaded.drop("valid_to"), changes, change_key())
+        versions = union_all([changes, join_lookup(_keyed(suspects), firsts, _KEY), unchanged]).select(*stored.columns)
+        return versions.where(~F.col("withdrawn")).drop("withdrawn")
 
     def as_of(self, time: datetime) -> DataFrame:
         """The log as it stood once everything received up to and including `time` had been applied."""
@@ -59,20 +66,28 @@ class History:
         return self.versions().where(begun & not_ended).select(*FACT_COLUMNS, "change_id")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_KEY[0], F.trim("machine"))
+
+
+def _loaded_and_changes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col("change_id").isNull()), rows.where(F.col("change_id").isNotNull())
+
+
 def _with_periods(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored rows and the delivered changes, each valid until the next change of its key."""
-    rows = union_all([stored.drop("valid_to"), delivered]).withColumn(_KEY[0], F.trim("machine"))
-    loaded = rows.where(F.col("change_id").isNull())
+    """The stored rows and the delivered changes, each change valid until the next one of its key."""
+    loaded, changes = _loaded_and_changes(union_all([stored.drop("valid_to"), delivered]))
     # A key's changes are sorted one day of receipt at a time, so that a much-changed key is no one task's work.
-    changes = rows.where(F.col("change_id").isNotNull()).distinct().withColumn("day", F.col("valid_from").cast("date"))
+    changes = _keyed(changes.distinct()).withColumn("day", F.col("valid_from").cast("date"))
     in_day = Window.partitionBy(*_KEY, "day").orderBy("valid_from", "change_id")
     changes = materialize(changes.withColumn("next_that_day", F.lead("valid_from").over(in_day)))
 
     days = changes.groupBy(*_KEY, "day").agg(F.min("valid_from").alias("first"))
     later = days.withColumn("first", F.lead("first").over(Window.partitionBy(*_KEY).orderBy("day")))
-    dated = changes.join(later, [*_KEY, "day"]).withColumn("valid_to", F.coalesce("next_that_day", "first"))
-    first_changes = materialize(changes.groupBy(*_KEY).agg(F.min("valid_from").alias("valid_to")))
-    return union_all([join_lookup(loaded, first_changes, _KEY), dated])
+    # Most keys change on one day only, and so have no later day to look up.
+    later = materialize(later.where(F.col("first").isNotNull()))
+    dated = join_lookup(changes, later, [*_KEY, "day"]).withColumn("valid_to", F.coalesce("next_that_day", "first"))
+    return union_all([loaded, dated])
 
 
 def query_fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

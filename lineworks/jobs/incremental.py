@@ -14,8 +14,8 @@ from lineworks.functions.clock import start_date
 from lineworks.functions.figures import additive_figures, named, sum_or_zero
 from lineworks.functions.names import trimmed
 from lineworks.operators.frames import union_all
-from lineworks.operators.skew import join_lookup
-from lineworks.plans.changes import apply_changes, has_key, is_withdrawal, winning_changes, without_changed
+from lineworks.operators.skew import split_by_lookup
+from lineworks.plans.changes import apply_changes, change_key, has_key, is_withdrawal, winning_changes, without_changed
 from lineworks.schema import FACT, FACT_COLUMNS, GOOD, TOTAL, schema_of
 from lineworks.sources.line_archive import exported_records
 from lineworks.sources.partitioned import PartitionedTable, read_if_written
@@ -67,12 +67,14 @@ def merge_changes(log: StoredLog, changes: DataFrame, quarantine: str) -> None:
     How changes are split over merges, ordered or repeated makes no difference to the log.
     """
     quarantine_keyless(changes, quarantine)
-
-    def merged(stored: DataFrame) -> DataFrame:
-        winners = materialize(winning_changes(changes, applied=stored.where(F.col("change_id").isNotNull())))
-        return union_all([without_changed(stored, winners), winners.withColumn("is_record", ~is_withdrawal())])
-
-    log.table.rewrite(log.table.partitions_of(changes.where(has_key())), merged)
+    days = log.table.partitions_of(changes.where(has_key()))
+    if not days:
+        return
+    stored = log.table.read(days)
+    winners = materialize(winning_changes(changes, applied=stored.where(F.col("change_id").isNotNull())))
+    suspects, unchanged = split_by_lookup(stored, winners, change_key())
+    merged = union_all([without_changed(suspects, winners), winners.withColumn("is_record", ~is_withdrawal())])
+    log.table.replace(days, merged, kept=unchanged)
 
 
 def reload_days(log: StoredLog, exported: DataFrame, first: date, last: date, quarantine: str) -> None:
@@ -137,9 +139,10 @@ def refresh_summary(
     """
     touched = materialize(changes.where(has_key()).select(trimmed("machine"), start_date()).distinct())
     records = read_log(summary.partitions_of(touched))
-    dated = records.withColumns({"machine": F.trim("machine"), "start_date": start_date()})
-    affected = join_lookup(dated, touched, MACHINE_DAY, "left_semi").drop("start_date")
-    summary.upsert(MACHINE_DAY, touched, _summarize(affected, refreshed=True))
+    suspects, _ = split_by_lookup(records.select("*", start_date()), touched, [F.trim("machine"), "start_date"])
+    # Summed before the exact join, which then moves machine-days instead of records.
+    days = _summarize(suspects.drop("start_date"), refreshed=True)
+    summary.upsert(MACHINE_DAY, touched, days.join(touched, MACHINE_DAY, "left_semi"))
 
 
 def resummarize_days(summary: PartitionedTable, log: StoredLog, first: date, last: date) -> None:

@@ -7,9 +7,9 @@ from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.names import trimmed
 from lineworks.functions.rules import has_missing_value, logic_rules
 from lineworks.jobs.reports import save_reports
-from lineworks.operators.skew import join_lookup, repeat_rows
+from lineworks.operators.skew import group_in_parts, join_lookup, repeat_rows
 from lineworks.plans.cleaning import trim_names
-from lineworks.schema import FACT_COLUMNS, PAIR, TOTAL
+from lineworks.schema import END, FACT_COLUMNS, GOOD, PAIR, START, STATE, TOTAL
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, scratch_folder
 
@@ -24,7 +24,13 @@ def _assess(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFr
         faults[f"unknown_{name}"] = F.col(listed).isNull()
 
     fault = F.coalesce(*(F.when(broken, verdict) for verdict, broken in faults.items()))
-    assessed = rows.groupBy(*FACT_COLUMNS, fault.alias("fault")).agg(F.count("*").alias("copies"))
+    # Dealt out by these, a record's copies and its paddings meet in one shuffle. A double would cost a second one.
+    keys = [START, END, TOTAL, GOOD, STATE]
+    return group_in_parts(rows.select(*FACT_COLUMNS, fault.alias("fault")), keys, _accept_one_copy)
+
+
+def _accept_one_copy(rows: DataFrame) -> DataFrame:
+    assessed = rows.groupBy(*FACT_COLUMNS, "fault").agg(F.count("*").alias("copies"))
     # Exact copies are already one row, so this window holds only the paddings of one record.
     same_record = Window.partitionBy(*(F.trim(name) if name in PAIR else name for name in FACT_COLUMNS))
     is_first = F.row_number().over(same_record.orderBy(*PAIR)) == 1

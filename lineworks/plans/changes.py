@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.clock import start_date
 from lineworks.functions.rules import present
 from lineworks.operators.frames import union_all
-from lineworks.operators.skew import join_lookup
+from lineworks.operators.skew import join_lookup, split_by_lookup
 from lineworks.schema import END, FACT_COLUMNS, RECORD_KEY, START
 from lineworks.sources.tables import Folder
 
@@ -21,6 +21,10 @@ def has_key() -> Column:
     return present(*RECORD_KEY)
 
 
+def change_key() -> list[Column]:
+    return [F.trim("machine"), F.col(START), F.col(END)]
+
+
 def is_withdrawal() -> Column:
     return F.col("change_kind") == "delete"
 
@@ -30,7 +34,7 @@ def winning_changes(changes: DataFrame, applied: DataFrame | None = None) -> Dat
     contenders = changes.where(has_key()).withColumn("is_new", F.lit(True))
     if applied is not None:
         contenders = union_all([contenders, applied.select(*RECORD_KEY, *PRECEDENCE, F.lit(False).alias("is_new"))])
-    latest_first = Window.partitionBy(F.trim("machine"), START, END).orderBy(*map(F.desc, PRECEDENCE), "is_new")
+    latest_first = Window.partitionBy(*change_key()).orderBy(*map(F.desc, PRECEDENCE), "is_new")
     ranked = contenders.withColumn("place", F.row_number().over(latest_first))
     return ranked.where((F.col("place") == 1) & F.col("is_new")).drop("place", "is_new")
 
@@ -46,7 +50,8 @@ def without_changed(records: DataFrame, winners: DataFrame) -> DataFrame:
 def apply_changes(records: DataFrame, winners: DataFrame) -> DataFrame:
     """Remove the records that `winners` refer to, and add those they carry, marked with their `change_id`."""
     carried = winners.where(~is_withdrawal()).select(*FACT_COLUMNS, "change_id")
-    return union_all([carried, without_changed(records, winners)])
+    suspects, unchanged = split_by_lookup(records, winners, change_key())
+    return union_all([carried, without_changed(suspects, winners), unchanged])
 
 
 def change_latency(changes: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql.types import StructType
 from lineworks.functions.clock import start_date, week_start
 from lineworks.functions.names import trimmed
 from lineworks.operators.frames import union_all
-from lineworks.operators.skew import join_lookup, repeat_rows
+from lineworks.operators.skew import group_in_parts, join_lookup, repeat_rows, split_by_lookup
 from lineworks.plans.changes import PRECEDENCE, has_key, is_withdrawal
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import CHANGES, END, FACT, FACT_COLUMNS, GOOD, RECORD_KEY, START, TOTAL
 from lineworks.sources.partitioned import PartitionedTable, read_if_written
 from lineworks.sources.tables import Folder
 from lineworks.streaming.sinks import StreamJob, append_batches, append_rows, for_each_batch
-from lineworks.workspace import scratch_folder
+from lineworks.workspace import materialize, scratch_folder
 
 CORRECTION_DAYS = 7
 _RECORD, _CORRECTION = "record", "correction"
@@ -74,8 +74,11 @@ def match_corrections(records: DataFrame, changes: DataFrame, folder: str, every
     )
     stored_schema = StructType([*arrivals.schema, *StructType.fromDDL("copies bigint, batch bigint")])
 
+    def count_copies(part: DataFrame) -> DataFrame:
+        return part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+
     def match_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        counted = group_in_parts(batch, [START, END, "machine", TOTAL, GOOD], count_copies, ranged=True)
         counted.write.mode("overwrite").partitionBy("side", "week").parquet(f"{folder}/arrivals/batch={batch_id}")
         return _new_deltas(read_if_written(spark, f"{folder}/arrivals", stored_schema), batch_id)
 
@@ -100,7 +103,7 @@ def _new_deltas(arrivals: DataFrame, batch_id: int) -> DataFrame:
         (records.where(corrected_weeks), corrections.where(corrected_weeks & is_new)),
         (records.where(is_new), corrections.where(logged_weeks & ~is_new)),
     ]
-    matches = union_all(join_lookup(left, right.drop("week", "batch"), RECORD_KEY, "inner") for left, right in pairings)
+    matches = union_all(_matches(left, right.drop("week", "batch")) for left, right in pairings)
     return repeat_rows(matches, "copies").select(
         "change_id",
         *RECORD_KEY,
@@ -109,6 +112,15 @@ def _new_deltas(arrivals: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def _matches(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Few records are ever corrected, so most are ruled out before the join can shuffle them."""
+    corrections = materialize(corrections)
+    if corrections.isEmpty():
+        return records.limit(0).join(corrections, RECORD_KEY)
+    suspects, _ = split_by_lookup(records, corrections, RECORD_KEY)
+    return join_lookup(suspects, corrections, RECORD_KEY, "inner")
+
+
 def query_stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes, and return the latest version of each record that still exists."""
     return track_changed_records(Folder(spark, data_dir).stream(CHANGES), scratch_folder(spark, "stream")).result()

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from lineworks.functions.clock import start_date
 from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.rules import present
-from lineworks.operators.frames import empty_frame, join_nulls_equal, small_frame, union_all
+from lineworks.operators.frames import empty_frame, small_frame, union_all
+from lineworks.operators.skew import group_in_parts
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import END, FACT, START, TOTAL, schema_of
 from lineworks.sources import files
@@ -77,14 +78,25 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
         days = [f"{path}/day={label}" for (label,) in batch.select(day).distinct().collect()]
         own = f"batch={batch_id}"
         earlier = [f"{each}/{name}" for each in days for name in files.list_names(spark, each) if name != own]
-        unseen = join_nulls_equal(batch, read_folders(spark, earlier, batch.schema), batch.columns, "left_anti")
-        writer = unseen.withColumns({"day": day, "batch": F.lit(batch_id)}).hint("rebalance", "day").write
+        unseen = _unseen(batch, read_folders(spark, earlier, batch.schema))
+        writer = unseen.withColumns({"day": day, "batch": F.lit(batch_id)}).write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
 
-    query = for_each_batch(trim_names(records), append_unseen, folder, every, lambda batch: batch.distinct())
+    query = for_each_batch(trim_names(records), append_unseen, folder, every)
     return StreamJob([query], partial(read_if_written, spark, path, records.schema))
 
 
+def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct `arrived` records that `seen` lacks. The one shuffle is by start, so a task holds few days."""
+    rows = arrived.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
+    keys = [START, *(name for name in arrived.columns if name != START)]
+
+    def distinct(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(F.bool_and("is_new").alias("is_new"))
+
+    return group_in_parts(rows, keys, distinct, ranged=True).where("is_new").select(*arrived.columns)
+
+
 def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the exported log's files in a few batches, and return what each contributed."""
     inbox = unpack_table(Folder(spark, data_dir).export_lines, FACT)

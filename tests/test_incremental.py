@@ -151,3 +151,13 @@ def test_the_history_does_not_depend_on_deliveries_and_reproduces_earlier_logs(s
     for time in (datetime(1960, 1, 1), datetime(2024, 3, 25), datetime(2024, 4, 2)):
         by_then = f"WITH sent AS (FROM fact_changes), fact_changes AS (FROM sent WHERE received_at <= '{time}')"
         assert_matches_sql(history.as_of(time), awkward_plant, f"{by_then} FROM ({spec_sql('fact_merge_changes')})")
+
+
+def test_a_delivery_ends_loaded_versions_without_writing_them_again(spark, tmp_path):
+    history, other = History(spark, str(tmp_path / "history")), record("Mixer")
+    history.start(frame(spark, FACT, [FIRST, FIRST, other]))
+    loaded, corrected = set(history.table.read().inputFiles()), record("Oven ", good=1)
+    history.add(frame(spark, CHANGES, [(1, RECEIVED, "upsert", *corrected)]), str(tmp_path / "quarantine"))
+    ended = (*FIRST, None, None, RECEIVED)
+    assert_same_rows(history.versions(), [ended, ended, (*other, None, None, None), (*corrected, 1, RECEIVED, None)])
+    assert loaded < set(history.table.read().inputFiles())

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lineworks.operators.checks import key_counts
 from lineworks.operators.frames import small_frame
-from lineworks.operators.skew import join_lookup, measured_bytes, repeat_rows
+from lineworks.operators.skew import group_in_parts, join_lookup, measured_bytes, repeat_rows, split_by_lookup
 from tests.comparison import assert_same_rows
 
 
@@ -53,3 +54,35 @@ def test_many_copies_are_made_by_many_tasks(spark):
     copies = repeat_rows(small_frame(spark, counts, "name string, times bigint"), "times", rows_per_task=100)
     assert_same_rows(copies.groupBy("name").count(), counts[1:])
     assert spark.sparkContext.defaultParallelism == 1 or largest_partition(copies) < 5050
+
+
+@pytest.mark.parametrize("words, most_suspects", [(1000, 1300), (100, 4000)])
+def test_splitting_by_a_lookup_loses_no_match_even_when_the_filter_is_crowded(spark, monkeypatch, words, most_suspects):
+    monkeypatch.setattr("lineworks.operators.skew.MAX_FILTER_WORDS", words)
+    parts = split_by_lookup(spark.range(20_000), spark.range(0, 20_000, 20), ["id"])
+    suspects, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(suspects + others) == list(range(20_000))
+    assert all(number % 20 for number in others) and len(suspects) < most_suspects
+
+
+@pytest.mark.parametrize("ranged", [False, True])
+def test_grouping_in_parts_bounds_each_part_and_combines_a_hot_key_first(spark, monkeypatch, ranged):
+    monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", 500)
+    number, given = F.col("id"), []
+    key = F.when(number % 4 == 0, 0.0).when(number % 4 == 1, -0.0).when(number % 1000 != 2, number % 3000 + 0.5)
+    rows = spark.range(8000, numPartitions=2).select(key.alias("a.key"))
+
+    def count(part):
+        given.append(part)
+        return part.groupBy("`a.key`").count()
+
+    assert_same_rows(group_in_parts(rows, ["a.key"], count, ranged=ranged), rows.groupBy("`a.key`").count())
+    dealt, hot = given
+    assert largest_partition(dealt) <= 500 and hot.count() == 4000
+
+
+def test_a_rare_spelling_of_a_hot_key_is_counted_with_it_under_a_collation(spark, monkeypatch):
+    monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", 100)
+    rows = small_frame(spark, [("Oven", 1)] * 300 + [("OVEN ", 1), ("Oven", 2)], "name string, line int")
+    counts = key_counts(rows, ["name", "line"], "UTF8_LCASE_RTRIM")
+    assert_same_rows(counts.select("line", "occurrences"), [(1, 301), (2, 1)])
