@@ -19,6 +19,7 @@ from lineworks.workspace import materialize, scratch_folder
 DELIVERIES = 3
 
 _KEY = ["trimmed_machine", START, END]
+_LOADED = "loaded"
 _VERSION = "change_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, withdrawn boolean"
 
 
@@ -31,7 +32,7 @@ class History:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType([*schema_of(FACT), *StructType.fromDDL(_VERSION)])
-        partition = F.when(F.col("change_id").isNull(), "loaded").otherwise(partition_label(start_date()))
+        partition = F.when(F.col("change_id").isNull(), _LOADED).otherwise(partition_label(start_date()))
         self.table = PartitionedTable(spark, path, schema, partition)
 
     def start(self, fact: DataFrame) -> None:
@@ -47,7 +48,12 @@ class History:
         delivered = changes.where(has_key()).select(
             *FACT_COLUMNS, "change_id", F.col("received_at").alias("valid_from"), is_withdrawal().alias("withdrawn")
         )
-        self.table.rewrite(self.table.partitions_of(delivered), lambda stored: _with_periods(stored, delivered))
+        partitions = self.table.partitions_of(delivered)
+        # Loaded records that were stored by date move to their own partition, which must keep what it already holds.
+        by_date, _ = _loaded_and_changes(self.table.read(partitions))
+        if not by_date.isEmpty():
+            partitions.append(_LOADED)
+        self.table.rewrite(partitions, lambda stored: _with_periods(stored, delivered))
 
     def versions(self) -> DataFrame:
         """Every version with its `change_id`, `valid_from` and `valid_to`, each null where there is none."""

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lineworks.functions.clock import start_date
 from lineworks.jobs import incremental
 from lineworks.jobs.history import History
 from lineworks.schema import CHANGES, FACT
@@ -161,3 +162,13 @@ def test_a_delivery_ends_loaded_versions_without_writing_them_again(spark, tmp_p
     ended = (*FIRST, None, None, RECEIVED)
     assert_same_rows(history.versions(), [ended, ended, (*other, None, None, None), (*corrected, 1, RECEIVED, None)])
     assert loaded < set(history.table.read().inputFiles())
+
+
+def test_a_history_with_its_loaded_records_stored_by_date_loses_none(spark, tmp_path):
+    by_date, history = (History(spark, str(tmp_path / "history")) for _ in range(2))
+    by_date.table = PartitionedTable(spark, history.table.path, history.table.schema, start_date())
+    by_date.start(frame(spark, FACT, [FIRST, SECOND, THIRD]))
+    for change in [(1, RECEIVED, "delete", *FIRST), (2, RECEIVED, "delete", *SECOND)]:
+        history.add(frame(spark, CHANGES, [change]), str(tmp_path / "quarantine"))
+    ended = [(*withdrawn, None, None, RECEIVED) for withdrawn in (FIRST, SECOND)]
+    assert_same_rows(history.versions(), [*ended, (*THIRD, None, None, None)])
