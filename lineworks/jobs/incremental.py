@@ -48,9 +48,9 @@ def _as_loaded(records: DataFrame) -> DataFrame:
 
 
 def store_fact(fact: DataFrame, path: str) -> StoredLog:
-    """Start a stored log from a full load."""
+    """Start a stored log from a full load. It is shuffled only if its dates are too scattered to write as they lie."""
     log = StoredLog(fact.sparkSession, path)
-    log.table.create(_as_loaded(fact))
+    log.table.create(_as_loaded(fact), gathered=log.table.is_gathered(fact))
     return log
 
 

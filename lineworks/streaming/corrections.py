@@ -78,7 +78,8 @@ def match_corrections(records: DataFrame, changes: DataFrame, folder: str, every
         return part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
 
     def match_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        counted = group_in_parts(batch, [START, END, "machine", TOTAL, GOOD], count_copies, ranged=True)
+        # A file of few machines stores each name once, where a file of a few hours would hold those of the whole plant.
+        counted = group_in_parts(batch, ["week", "machine", START, END, TOTAL, GOOD], count_copies, ranged=True)
         counted.write.mode("overwrite").partitionBy("side", "week").parquet(f"{folder}/arrivals/batch={batch_id}")
         return _new_deltas(read_if_written(spark, f"{folder}/arrivals", stored_schema), batch_id)
 

@@ -70,7 +70,8 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
     """Trim the names and append each distinct record once, however late a copy comes.
 
     The table itself is the memory of what has been seen, so the stream keeps no state. It is partitioned by start
-    `day`, and a batch is compared only with what earlier batches wrote for its own days.
+    `day`, and a batch is compared only with what earlier batches wrote for its own days. A batch is read several times
+    and never copied, so `records` should be cheap to read again, as files are.
     """
     spark, path, day = records.sparkSession, f"{folder}/table", partition_label(start_date())
 
@@ -78,18 +79,20 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
         days = [f"{path}/day={label}" for (label,) in batch.select(day).distinct().collect()]
         own = f"batch={batch_id}"
         earlier = [f"{each}/{name}" for each in days for name in files.list_names(spark, each) if name != own]
-        unseen = _unseen(batch, read_folders(spark, earlier, batch.schema))
-        writer = unseen.withColumns({"day": day, "batch": F.lit(batch_id)}).write
+        unseen = _unseen(batch, read_folders(spark, earlier, batch.schema)).withColumn("day", day)
+        # Side by side, a machine's records compress equally well however many machines there are.
+        writer = unseen.withColumn("batch", F.lit(batch_id)).sortWithinPartitions("day", "batch", "machine").write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
 
-    query = for_each_batch(trim_names(records), append_unseen, folder, every)
+    query = for_each_batch(trim_names(records), append_unseen, folder, every, reread=True)
     return StreamJob([query], partial(read_if_written, spark, path, records.schema))
 
 
 def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct `arrived` records that `seen` lacks. The one shuffle is by start, so a task holds few days."""
+    """The distinct `arrived` records that `seen` lacks. The one shuffle gives a task a range of days and machines."""
     rows = arrived.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
-    keys = [START, *(name for name in arrived.columns if name != START)]
+    rows = rows.withColumn("_date", start_date())
+    keys = ["_date", "machine", *(name for name in arrived.columns if name != "machine")]
 
     def distinct(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(F.bool_and("is_new").alias("is_new"))

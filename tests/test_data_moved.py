@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from lineworks.jobs import incremental
@@ -10,7 +11,8 @@ from lineworks.queries import all_queries
 from lineworks.schema import CHANGES, FACT
 from lineworks.sources.tables import Folder
 from lineworks.specs import spec_sql
-from tests.comparison import assert_matches_sql
+from lineworks.streaming import corrections, ingest
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import record, write_tables
 
 QUERIES = all_queries()
@@ -31,13 +33,14 @@ def small_parts(monkeypatch):
 
 @contextmanager
 def measured(spark):
-    """Afterwards gives the rows `shuffled` by the stages that ran within, and the most `tasks` that any of them had."""
+    """Afterwards gives the rows `shuffled` and `written` by the stages that ran within, and the most `tasks` of one."""
     context, figures = spark.sparkContext._jsc.sc(), SimpleNamespace()
     first = context.dagScheduler().nextStageId()
     yield figures
     context.listenerBus().waitUntilEmpty()
     stages = [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]
     figures.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    figures.written = sum(stage.outputRecords() for stage in stages)
     figures.tasks = max(stage.numCompleteTasks() for stage in stages)
 
 
@@ -101,3 +104,40 @@ def test_matching_corrections_shuffles_uncorrected_records_once(spark, long_log,
         result = QUERIES["stream_correction_deltas"](spark, long_log).toArrow()
     assert_matches_sql(result, long_log, spec_sql("stream_correction_deltas"))
     assert figures.shuffled < 1.3 * RECORDS and figures.tasks >= 20
+
+
+def test_a_full_load_that_lies_by_date_is_stored_without_a_shuffle(spark, long_log, tmp_path, monkeypatch):
+    monkeypatch.setattr("lineworks.sources.partitioned.MIN_FILE_ROWS", RECORDS // 20, raising=False)
+    fact = Folder(spark, long_log).fact
+    with measured(spark) as figures:
+        log = incremental.store_fact(fact, str(tmp_path / "log"))
+    assert_same_rows(log.read().drop("change_id"), fact)
+    assert figures.shuffled < RECORDS / 100
+
+
+@pytest.mark.parametrize("open_files, file_rows", [(2, 1), (100, RECORDS // 4)])
+def test_a_scattered_full_load_is_gathered_by_date(spark, long_log, tmp_path, monkeypatch, open_files, file_rows):
+    monkeypatch.setattr("lineworks.sources.partitioned.OPEN_FILES", open_files)
+    monkeypatch.setattr("lineworks.sources.partitioned.MIN_FILE_ROWS", file_rows, raising=False)
+    fact = Folder(spark, long_log).fact
+    log = incremental.store_fact(fact.repartition(4), str(tmp_path / "log"))
+    assert_same_rows(log.read().drop("change_id"), fact)
+    assert len(log.read().inputFiles()) == 3
+
+
+def machines_by_file(folder) -> list[list[str]]:
+    return [pq.ParquetFile(path).read(["machine"])["machine"].to_pylist() for path in folder.rglob("*.parquet")]
+
+
+def test_deduplication_writes_each_record_once_and_by_machine(spark, long_log, small_parts, tmp_path):
+    with measured(spark) as figures:
+        distinct = ingest.deduplicate_records(Folder(spark, long_log).stream(FACT), str(tmp_path)).result()
+    assert_matches_sql(distinct, long_log, spec_sql("stream_dedup_records"))
+    assert figures.written == RECORDS
+    assert all(machines == sorted(machines) for machines in machines_by_file(tmp_path / "table"))
+
+
+def test_a_file_of_arrivals_holds_few_machines(spark, long_log, small_parts, tmp_path):
+    tables = Folder(spark, long_log)
+    corrections.match_corrections(tables.stream(FACT), tables.stream(CHANGES), str(tmp_path)).result()
+    assert max(len(set(machines)) for machines in machines_by_file(tmp_path / "arrivals")) <= 3
