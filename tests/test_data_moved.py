@@ -1,5 +1,6 @@
 """How much of a long log a job shuffles, and how much one task groups. The log and its changes are made up."""
 
+import random
 from contextlib import contextmanager
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 
 from lineworks.jobs import incremental
 from lineworks.queries import all_queries
-from lineworks.schema import CHANGES, FACT
+from lineworks.schema import CHANGES, FACT, MACHINES, PRODUCTS
 from lineworks.sources.tables import Folder
 from lineworks.specs import spec_sql
 from lineworks.streaming import corrections, ingest
@@ -17,6 +18,7 @@ from tests.samples import record, write_tables
 
 QUERIES = all_queries()
 RECORDS = 20_000
+NAME_BYTES = 500
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,18 @@ def long_log(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("long"), **{FACT: records, CHANGES: changes})
 
 
+@pytest.fixture(scope="module")
+def wide_log(tmp_path_factory) -> str:
+    """Long names that do not compress, and a few copies, paddings, conflicts and empty records."""
+    names = [random.Random(n).randbytes(NAME_BYTES // 2).hex() for n in range(100)]
+    records = [record(names[n % 100], minutes=n) for n in range(RECORDS)]
+    copies = records[::301] + records[::602] + [(None,) * 8] * 3
+    paddings = [(f" {machine}", *values) for machine, *values in records[::903]]
+    conflicts = [(*values, "Rusk") for *values, _ in records[::701]]
+    lists = {MACHINES: [(name, "Oven") for name in names[:90]], PRODUCTS: [("Wafer",)]}
+    return write_tables(tmp_path_factory.mktemp("wide"), **{FACT: records + copies + paddings + conflicts}, **lists)
+
+
 @pytest.fixture
 def small_parts(monkeypatch):
     monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", RECORDS // 20, raising=False)
@@ -40,6 +54,7 @@ def measured(spark):
     context.listenerBus().waitUntilEmpty()
     stages = [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]
     figures.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    figures.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     figures.written = sum(stage.outputRecords() for stage in stages)
     figures.tasks = max(stage.numCompleteTasks() for stage in stages)
 
@@ -92,6 +107,19 @@ def test_whole_records_are_shuffled_once_into_bounded_parts(spark, long_log, sma
     assert figures.shuffled < 1.3 * RECORDS and figures.tasks >= 20
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "duplicate_rows",
+    ],
+)
+def test_records_that_occur_once_are_not_shuffled(spark, wide_log, small_parts, name):
+    with measured(spark) as figures:
+        result = QUERIES[name](spark, wide_log).toArrow()
+    assert_matches_sql(result, wide_log, spec_sql(name))
+    assert figures.shuffled_bytes < RECORDS * NAME_BYTES / 4
+
+
 def test_profiling_counts_copies_and_keys_in_bounded_parts(spark, long_log, small_parts):
     with measured(spark) as figures:
         result = QUERIES["profiling_report_run"](spark, long_log).toArrow()

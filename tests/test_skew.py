@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from lineworks.operators.checks import key_counts
 from lineworks.operators.frames import small_frame
-from lineworks.operators.skew import group_in_parts, join_lookup, measured_bytes, repeat_rows, split_by_lookup
+from lineworks.operators.skew import (
+    group_in_parts,
+    group_repeats,
+    join_lookup,
+    measured_bytes,
+    repeat_rows,
+    split_by_lookup,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -81,6 +88,23 @@ def test_grouping_in_parts_bounds_each_part_and_combines_a_hot_key_first(spark,
     assert largest_partition(dealt) <= 500 and hot.count() == 4000
 
 
+@pytest.mark.parametrize("copies, most_grouped", [(0, 50), (1000, 1050), (3000, 5008)])
+def test_grouping_repeats_equals_a_plain_grouping(spark, monkeypatch, copies, most_grouped):
+    monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", 500)
+    # A hash skips nulls, so the first two differ and yet collide.
+    odd = [(None, 1.0), (1.0, None), (0.0, 2.0), (-0.0, 2.0), *[(float("nan"), 2.0), (None, None)] * 2]
+    values, given = odd + [(n + 0.5, 3.0) for n in range(2000)] + [(4.0, 4.0)] * copies, []
+    rows = small_frame(spark, values, "`a.key` double, other double")
+
+    def count(part):
+        given.append(part)
+        return part.groupBy("`a.key`", "other").count()
+
+    counts = group_repeats(rows, rows.columns, count, {"count": F.lit(1)})
+    assert sorted(map(repr, counts.collect())) == sorted(map(repr, rows.groupBy("`a.key`", "other").count().collect()))
+    assert sum(part.count() for part in given) <= most_grouped
+
+
 def test_a_rare_spelling_of_a_hot_key_is_counted_with_it_under_a_collation(spark, monkeypatch):
     monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", 100)
     rows = small_frame(spark, [("Oven", 1)] * 300 + [("OVEN ", 1), ("Oven", 2)], "name string, line int")
