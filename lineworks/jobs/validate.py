@@ -7,7 +7,7 @@ from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.names import trimmed
 from lineworks.functions.rules import has_missing_value, logic_rules
 from lineworks.jobs.reports import save_reports
-from lineworks.operators.skew import group_in_parts, join_lookup, repeat_rows
+from lineworks.operators.skew import group_repeats, join_lookup, repeat_rows
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import END, FACT_COLUMNS, GOOD, PAIR, START, STATE, TOTAL
 from lineworks.sources.tables import Folder
@@ -16,7 +16,7 @@ from lineworks.workspace import materialize, scratch_folder
 
 def _assess(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct row with its `copies`, its first `fault` if any, and whether one copy is `accepted`."""
-    rows, faults = fact, {"missing_value": has_missing_value(), **logic_rules()}
+    rows, faults = _distinct_rows(fact), {"missing_value": has_missing_value(), **logic_rules()}
     for name, listing in (("machine", machines), ("product", products)):
         key, listed = f"trimmed_{name}", f"{name}_is_listed"
         names = listing.select(F.trim(f"{name}_name").alias(key), F.lit(True).alias(listed)).distinct()
@@ -24,17 +24,24 @@ def _assess(fact: DataFrame, machines: DataFrame, products: DataFrame) -> DataFr
         faults[f"unknown_{name}"] = F.col(listed).isNull()
 
     fault = F.coalesce(*(F.when(broken, verdict) for verdict, broken in faults.items()))
+    accepted = fault.isNull() & F.col("is_first")
+    return rows.select(*FACT_COLUMNS, fault.alias("fault"), "copies", accepted.alias("accepted"))
+
+
+def _distinct_rows(fact: DataFrame) -> DataFrame:
+    """Each distinct row with its `copies`, and whether it `is_first` of those that differ only in padding."""
+    rows = fact.select(*FACT_COLUMNS, F.xxhash64(*map(F.trim, PAIR)).alias("names"))
     # Dealt out by these, a record's copies and its paddings meet in one shuffle. A double would cost a second one.
-    keys = [START, END, TOTAL, GOOD, STATE]
-    return group_in_parts(rows.select(*FACT_COLUMNS, fault.alias("fault")), keys, _accept_one_copy)
+    keys = ["names", START, END, TOTAL, GOOD, STATE]
+    alone = {"copies": F.lit(1).cast("long"), "is_first": F.lit(True)}
+    return group_repeats(rows, keys, _count_copies, alone).drop("names")
 
 
-def _accept_one_copy(rows: DataFrame) -> DataFrame:
-    assessed = rows.groupBy(*FACT_COLUMNS, "fault").agg(F.count("*").alias("copies"))
+def _count_copies(rows: DataFrame) -> DataFrame:
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     # Exact copies are already one row, so this window holds only the paddings of one record.
-    same_record = Window.partitionBy(*(F.trim(name) if name in PAIR else name for name in FACT_COLUMNS))
-    is_first = F.row_number().over(same_record.orderBy(*PAIR)) == 1
-    return assessed.withColumn("accepted", F.col("fault").isNull() & is_first)
+    same_record = Window.partitionBy(*(F.trim(name) if name in PAIR else name for name in rows.columns))
+    return counted.withColumn("is_first", F.row_number().over(same_record.orderBy(*PAIR)) == 1)
 
 
 def fact_validate_quarantine(fact: DataFrame, machines: DataFrame, products: DataFrame, output: str) -> DataFrame:
