@@ -118,6 +118,7 @@ def test_whole_records_are_shuffled_once_into_bounded_parts(spark, long_log, sma
         "profiling_report_run",
         "quality_audit_report",
         "quality_scorecard",
+        "cleaning_impact",
     ],
 )
 def test_records_that_occur_once_are_not_shuffled(spark, wide_log, small_parts, name):
