@@ -14,7 +14,7 @@ from lineworks.sources.tables import Folder
 from lineworks.specs import spec_sql
 from lineworks.streaming import corrections, ingest
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import record, write_tables
+from tests.samples import frame, record, write_tables
 
 QUERIES = all_queries()
 RECORDS = 20_000
@@ -178,3 +178,14 @@ def test_a_file_of_arrivals_holds_few_machines(spark, long_log, small_parts, tmp
     tables = Folder(spark, long_log)
     corrections.match_corrections(tables.stream(FACT), tables.stream(CHANGES), str(tmp_path)).result()
     assert max(len(set(machines)) for machines in machines_by_file(tmp_path / "arrivals")) <= 3
+
+
+def test_a_refresh_does_not_shuffle_the_machine_days_that_it_keeps(spark, many_partitions, tmp_path):
+    records = [record(f"Oven {n}") for n in range(RECORDS)] + [record(None)]
+    summary = incremental.store_summary(frame(spark, FACT, records), str(tmp_path / "summary"))
+    changes = frame(spark, CHANGES, [(n, records[n][2], "delete", *records[n]) for n in range(100)])
+    remaining = frame(spark, FACT, records[100:])
+    with measured(spark) as figures:
+        incremental.refresh_summary(summary, lambda _: remaining, changes)
+    assert_same_rows(summary.read(), incremental.store_summary(remaining, str(tmp_path / "fresh")).read())
+    assert figures.shuffled < RECORDS / 10
