@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lineworks.jobs import incremental
 from lineworks.queries import all_queries
@@ -189,3 +190,15 @@ def test_a_refresh_does_not_shuffle_the_machine_days_that_it_keeps(spark, many_p
         incremental.refresh_summary(summary, lambda _: remaining, changes)
     assert_same_rows(summary.read(), incremental.store_summary(remaining, str(tmp_path / "fresh")).read())
     assert figures.shuffled < RECORDS / 10
+
+
+def test_a_stored_file_spells_each_of_very_many_machines_once(spark, tmp_path):
+    machines, turns, name_bytes = 40_000, 5, 64
+    names = spark.range(machines * turns, numPartitions=1).select(F.sha2((F.col("id") % machines).cast("string"), 256))
+    values = F.broadcast(frame(spark, FACT, [record()]).drop("machine"))
+    log = incremental.store_fact(names.toDF("machine").crossJoin(values), str(tmp_path / "log"))
+    changes = frame(spark, CHANGES, [(1, record()[2], "upsert", *record())])
+    incremental.merge_changes(log, changes, str(tmp_path / "quarantine"))
+    records_each = log.read().groupBy("machine").agg(F.count("*").alias("records"))
+    assert_same_rows(records_each.groupBy("records").count(), [(turns, machines), (1, 1)])
+    assert max(path.stat().st_size for path in (tmp_path / "log").rglob("*.parquet")) < 1.5 * machines * name_bytes
