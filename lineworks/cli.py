@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,13 @@ from lineworks.schema import CHANGES, FACT, schema_of
 from lineworks.session import build_session
 from lineworks.sources.csv_files import csv_scan
 from lineworks.sources.partitioned import read_stored_table
+from lineworks.sources.streams import small_splits
 from lineworks.sources.tables import Database, Folder
 from lineworks.streaming import alerts, boards, corrections, ingest
 
 SHOWN_ROWS = 50
+# The streams whose tasks sort all that they read.
+_SORTING_STREAMS = {"dedup_records"}
 
 # Each stream, as a function of the input folder that still needs the job's own folder and its interval.
 _STREAMS: dict[str, Callable] = {
@@ -158,7 +162,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "as-of":
             return history.History(spark, args.history).as_of(args.time)
         case "stream":
-            return _STREAMS[args.stream](Folder(spark, args.tables), folder=args.output, every=args.every).result()
+            with small_splits(spark) if args.stream in _SORTING_STREAMS else nullcontext():
+                return _STREAMS[args.stream](Folder(spark, args.tables), folder=args.output, every=args.every).result()
         case _:
             return all_queries()[args.query](spark, args.tables)
 

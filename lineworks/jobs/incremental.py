@@ -18,7 +18,7 @@ from lineworks.operators.skew import split_by_lookup
 from lineworks.plans.changes import apply_changes, change_key, has_key, is_withdrawal, winning_changes, without_changed
 from lineworks.schema import FACT, FACT_COLUMNS, GOOD, TOTAL, schema_of
 from lineworks.sources.line_archive import exported_records
-from lineworks.sources.partitioned import PartitionedTable, read_if_written
+from lineworks.sources.partitioned import PartitionedTable, is_gathered, read_if_written
 from lineworks.sources.tables import Folder
 from lineworks.workspace import materialize, scratch_folder
 
@@ -50,7 +50,7 @@ def _as_loaded(records: DataFrame) -> DataFrame:
 def store_fact(fact: DataFrame, path: str) -> StoredLog:
     """Start a stored log from a full load. It is shuffled only if its dates are too scattered to write as they lie."""
     log = StoredLog(fact.sparkSession, path)
-    log.table.create(_as_loaded(fact), gathered=log.table.is_gathered(fact))
+    log.table.create(_as_loaded(fact), gathered=is_gathered(fact, log.table.partition_value))
     return log
 
 

@@ -12,14 +12,14 @@ from lineworks.functions.clock import start_date
 from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.rules import present
 from lineworks.operators.frames import empty_frame, small_frame, union_all
-from lineworks.operators.skew import group_in_parts
+from lineworks.operators.skew import group_in_parts, group_repeats
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import END, FACT, START, TOTAL, schema_of
 from lineworks.sources import files
 from lineworks.sources.csv_files import HeaderError, apply_schema, files_by_header, read_alike_files
 from lineworks.sources.line_archive import unpack_table
-from lineworks.sources.partitioned import partition_label, read_folders, read_if_written
-from lineworks.sources.streams import arriving_files
+from lineworks.sources.partitioned import MANY_NAMES, is_gathered, partition_label, read_folders, read_if_written
+from lineworks.sources.streams import arriving_files, small_splits
 from lineworks.sources.tables import Folder
 from lineworks.streaming.sinks import StreamJob, append_batches, for_each_batch
 from lineworks.workspace import scratch_folder
@@ -82,14 +82,19 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
         unseen = _unseen(batch, read_folders(spark, earlier, batch.schema)).withColumn("day", day)
         # Side by side, a machine's records compress equally well however many machines there are.
         writer = unseen.withColumn("batch", F.lit(batch_id)).sortWithinPartitions("day", "batch", "machine").write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
+        writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **MANY_NAMES)
+        writer.partitionBy("day", "batch").parquet(path)
 
     query = for_each_batch(trim_names(records), append_unseen, folder, every, reread=True)
     return StreamJob([query], partial(read_if_written, spark, path, records.schema))
 
 
 def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct `arrived` records that `seen` lacks. The one shuffle gives a task a range of days and machines."""
+    """The distinct `arrived` records that `seen` lacks, with few days in each task.
+
+    Where `arrived` already lies by date, only the records that may repeat are shuffled. Otherwise all are, once, into
+    ranges of days and machines.
+    """
     rows = arrived.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
     rows = rows.withColumn("_date", start_date())
     keys = ["_date", "machine", *(name for name in arrived.columns if name != "machine")]
@@ -97,7 +102,11 @@ def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     def distinct(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(F.bool_and("is_new").alias("is_new"))
 
-    return group_in_parts(rows, keys, distinct, ranged=True).where("is_new").select(*arrived.columns)
+    if is_gathered(arrived, start_date()):
+        grouped = group_repeats(rows, keys, distinct, alone={}, ranged=True)
+    else:
+        grouped = group_in_parts(rows, keys, distinct, ranged=True)
+    return grouped.where("is_new").select(*arrived.columns)
 
 
 def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +119,5 @@ def query_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log, and return each distinct record once."""
-    return deduplicate_records(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()
+    with small_splits(spark):
+        return deduplicate_records(Folder(spark, data_dir).stream(FACT), scratch_folder(spark, "stream")).result()

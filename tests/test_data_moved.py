@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -46,6 +47,11 @@ def small_parts(monkeypatch):
     monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", RECORDS // 20, raising=False)
 
 
+@pytest.fixture
+def small_files(monkeypatch):
+    monkeypatch.setattr("lineworks.sources.partitioned.MIN_FILE_ROWS", RECORDS // 200)
+
+
 @contextmanager
 def measured(spark):
     """Afterwards gives the rows `shuffled` and `written` by the stages that ran within, and the most `tasks` of one."""
@@ -202,3 +208,32 @@ def test_a_stored_file_spells_each_of_very_many_machines_once(spark, tmp_path):
     records_each = log.read().groupBy("machine").agg(F.count("*").alias("records"))
     assert_same_rows(records_each.groupBy("records").count(), [(turns, machines), (1, 1)])
     assert max(path.stat().st_size for path in (tmp_path / "log").rglob("*.parquet")) < 1.5 * machines * name_bytes
+
+
+def test_deduplication_shuffles_only_the_records_that_may_repeat(spark, small_parts, small_files, tmp_path):
+    records = [record(random.Random(n).randbytes(NAME_BYTES // 2).hex()) for n in range(RECORDS)]
+    paddings = [(f" {machine}", *values) for machine, *values in records[::903]]
+    plant = write_tables(tmp_path, **{FACT: records + records[::301] + paddings + [(None,) * 8] * 3})
+    with measured(spark) as figures:
+        result = QUERIES["stream_dedup_records"](spark, plant).toArrow()
+    assert_matches_sql(result, plant, spec_sql("stream_dedup_records"))
+    assert figures.shuffled_bytes < RECORDS * NAME_BYTES / 4
+
+
+@pytest.mark.parametrize("repeated", [100, 1900])
+def test_a_large_batch_adds_only_what_earlier_ones_lack(spark, small_parts, small_files, tmp_path, repeated):
+    records, tables = [record(f"Oven {n % 20}", minutes=n) for n in range(3000)], Folder(spark, tmp_path)
+    for batch in (records[:2000], records[2000 - repeated :] + records[-5:]):
+        frame(spark, FACT, [*batch, (None,) * 8]).coalesce(1).write.mode("append").parquet(tables.path(FACT))
+        distinct = ingest.deduplicate_records(tables.stream(FACT), str(tmp_path / "job")).result()
+    assert_same_rows(distinct, [*records, (None,) * 8])
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_records"])
+def test_a_stream_that_sorts_its_batches_reads_them_in_small_splits(spark, long_log, monkeypatch, name):
+    log_bytes = Path(Folder(spark, long_log).path(FACT)).stat().st_size
+    monkeypatch.setattr("lineworks.sources.streams.SMALL_SPLIT_BYTES", log_bytes // 50, raising=False)
+    with measured(spark) as figures:
+        result = QUERIES[name](spark, long_log).toArrow()
+    assert_matches_sql(result, long_log, spec_sql(name))
+    assert figures.tasks >= 50 and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
