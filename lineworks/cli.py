@@ -21,7 +21,7 @@ from lineworks.streaming import alerts, boards, corrections, ingest
 
 SHOWN_ROWS = 50
 # The streams whose tasks sort all that they read.
-_SORTING_STREAMS = {"dedup_records"}
+_SORTING_STREAMS = {"dedup_records", "correction_deltas"}
 
 # Each stream, as a function of the input folder that still needs the job's own folder and its interval.
 _STREAMS: dict[str, Callable] = {

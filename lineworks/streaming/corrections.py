@@ -11,12 +11,15 @@ from lineworks.operators.skew import group_in_parts, join_lookup, repeat_rows, s
 from lineworks.plans.changes import PRECEDENCE, has_key, is_withdrawal
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import CHANGES, END, FACT, FACT_COLUMNS, GOOD, RECORD_KEY, START, TOTAL
-from lineworks.sources.partitioned import PartitionedTable, read_if_written
+from lineworks.sources.partitioned import PartitionedTable, is_gathered, read_if_written
+from lineworks.sources.streams import small_splits
 from lineworks.sources.tables import Folder
 from lineworks.streaming.sinks import StreamJob, append_batches, append_rows, for_each_batch
 from lineworks.workspace import materialize, scratch_folder
 
 CORRECTION_DAYS = 7
+# A smaller batch costs little to shuffle, and then takes fewer files.
+LARGE_BATCH_ROWS = 500_000
 _RECORD, _CORRECTION = "record", "correction"
 _DELTA = (
     "change_id bigint, machine string, startdatetime timestamp_ntz, enddatetime timestamp_ntz,"
@@ -59,7 +62,7 @@ def match_corrections(records: DataFrame, changes: DataFrame, folder: str, every
 
     Only corrections received within seven days of the record's end count, but either side may reach the
     stream first, however late. A stream-stream join would therefore hold the whole log as executor state,
-    with all copies of a record in one task. Here each batch is counted into `<folder>/arrivals` instead,
+    with all copies of a record in one task. Here each batch is added to `<folder>/arrivals` instead,
     and joined with what has arrived for the same weeks.
     """
     spark = records.sparkSession
@@ -74,35 +77,47 @@ def match_corrections(records: DataFrame, changes: DataFrame, folder: str, every
     )
     stored_schema = StructType([*arrivals.schema, *StructType.fromDDL("copies bigint, batch bigint")])
 
-    def count_copies(part: DataFrame) -> DataFrame:
-        return part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
-
     def match_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        # A file of few machines stores each name once, where a file of a few hours would hold those of the whole plant.
-        counted = group_in_parts(batch, ["week", "machine", START, END, TOTAL, GOOD], count_copies, ranged=True)
-        counted.write.mode("overwrite").partitionBy("side", "week").parquet(f"{folder}/arrivals/batch={batch_id}")
+        writer = _by_week_and_machine(batch).write.mode("overwrite").partitionBy("side", "week")
+        writer.parquet(f"{folder}/arrivals/batch={batch_id}")
         return _new_deltas(read_if_written(spark, f"{folder}/arrivals", stored_schema), batch_id)
 
     return append_batches(arrivals, StructType.fromDDL(_DELTA), folder, every, match_batch)
 
 
+def _by_week_and_machine(batch: DataFrame) -> DataFrame:
+    """The arrivals with few weeks in each task and a machine's rows side by side. A row stands for its `copies`.
+
+    A large batch that already lies by week is not shuffled. Its copies stay apart, and the join spreads them if hot.
+    """
+    if batch.count() >= LARGE_BATCH_ROWS and is_gathered(batch, F.struct("side", "week")):
+        return batch.withColumn("copies", F.lit(1).cast("long")).sortWithinPartitions("side", "week", "machine")
+
+    def count_copies(part: DataFrame) -> DataFrame:
+        return part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+
+    return group_in_parts(batch, ["week", "machine", START, END, TOTAL, GOOD], count_copies, ranged=True)
+
+
 def _new_deltas(arrivals: DataFrame, batch_id: int) -> DataFrame:
     """The matches of which the record or the correction first arrived in batch `batch_id`."""
     side, is_new = F.col("side"), F.col("batch") == batch_id
     records = arrivals.where(side == _RECORD).drop("change_id")
-    corrections = (
-        arrivals.where(side == _CORRECTION)
-        .groupBy("change_id", *RECORD_KEY, "week", F.col(TOTAL).alias("new_total"), F.col(GOOD).alias("new_good"))
-        .agg(F.min("batch").alias("batch"))
-    )
+
+    def corrections(among: Column) -> DataFrame:
+        return (
+            arrivals.where((side == _CORRECTION) & among)
+            .groupBy("change_id", *RECORD_KEY, "week", F.col(TOTAL).alias("new_total"), F.col(GOOD).alias("new_good"))
+            .agg(F.min("batch").alias("batch"))
+        )
 
     def in_weeks_with_new(arrived: str) -> Column:
         return F.col("week").isin(arrivals.where(is_new & (side == arrived)).agg(F.collect_set("week")).first()[0])
 
     corrected_weeks, logged_weeks = in_weeks_with_new(_CORRECTION), in_weeks_with_new(_RECORD)
     pairings = [
-        (records.where(corrected_weeks), corrections.where(corrected_weeks & is_new)),
-        (records.where(is_new), corrections.where(logged_weeks & ~is_new)),
+        (records.where(corrected_weeks), corrections(corrected_weeks).where(is_new)),
+        (records.where(is_new), corrections(logged_weeks & ~is_new)),
     ]
     matches = union_all(_matches(left, right.drop("week", "batch")) for left, right in pairings)
     return repeat_rows(matches, "copies").select(
@@ -130,4 +145,5 @@ def query_stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_stream_correction_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and the changes, and return how far each correction moves the counts."""
     tables = Folder(spark, data_dir)
-    return match_corrections(tables.stream(FACT), tables.stream(CHANGES), scratch_folder(spark, "stream")).result()
+    with small_splits(spark):
+        return match_corrections(tables.stream(FACT), tables.stream(CHANGES), scratch_folder(spark, "stream")).result()

@@ -229,7 +229,7 @@ def test_a_large_batch_adds_only_what_earlier_ones_lack(spark, small_parts, smal
     assert_same_rows(distinct, [*records, (None,) * 8])
 
 
-@pytest.mark.parametrize("name", ["stream_dedup_records"])
+@pytest.mark.parametrize("name", ["stream_dedup_records", "stream_correction_deltas"])
 def test_a_stream_that_sorts_its_batches_reads_them_in_small_splits(spark, long_log, monkeypatch, name):
     log_bytes = Path(Folder(spark, long_log).path(FACT)).stat().st_size
     monkeypatch.setattr("lineworks.sources.streams.SMALL_SPLIT_BYTES", log_bytes // 50, raising=False)
@@ -237,3 +237,28 @@ def test_a_stream_that_sorts_its_batches_reads_them_in_small_splits(spark, long_
         result = QUERIES[name](spark, long_log).toArrow()
     assert_matches_sql(result, long_log, spec_sql(name))
     assert figures.tasks >= 50 and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+@pytest.fixture
+def large_batches(monkeypatch, small_files):
+    monkeypatch.setattr("lineworks.streaming.corrections.LARGE_BATCH_ROWS", RECORDS // 20, raising=False)
+
+
+def test_a_large_batch_that_lies_by_week_is_matched_without_shuffling_it(spark, long_log, large_batches):
+    with measured(spark) as figures:
+        result = QUERIES["stream_correction_deltas"](spark, long_log).toArrow()
+    assert_matches_sql(result, long_log, spec_sql("stream_correction_deltas"))
+    assert figures.shuffled < RECORDS / 10
+
+
+def test_large_batches_match_every_copy_once_whichever_side_is_first(spark, large_batches, many_partitions, tmp_path):
+    early, late, tables = record("Mixer"), record("Cutter"), Folder(spark, tmp_path)
+    others = [record(minutes=n) for n in range(1000)]
+    for_early, for_late = (1, early[2], "upsert", *early), (2, late[2], "upsert", *late)
+    batches = [([early] * 3, [for_late] * 2), ([late] * 2, [for_early, for_late]), ([early], [for_early])]
+    for records, changes in batches:
+        for table, rows in ((FACT, records + others), (CHANGES, changes)):
+            frame(spark, table, rows).coalesce(1).write.mode("append").parquet(tables.path(table))
+        job = corrections.match_corrections(tables.stream(FACT), tables.stream(CHANGES), str(tmp_path / "job"))
+        deltas = job.result()
+    assert_same_rows(deltas.select("change_id", "machine"), [(1, "Mixer")] * 4 + [(2, "Cutter")] * 2)
