export_table_diff: hold fewer records in each task

Symptom: Comparing an export with a long log spilled to disk, and a task held more the more it read.
Evidence: Every record of both sides went into hash tables that combined almost nothing: on 0.10 GB, 6,434,597 rows went in and 6,338,254 were shuffled.
Fix: Count both sides by date first, and compare records only on the dates that both have, in parts of bounded size with hot records combined beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 859 -> 525 s, shuffle 4.19 -> 1.23 GB, spill 1.83 -> 0.00 GB, read 2.23 -> 3.37 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 3801 -> 1989 s, shuffle 25.30 -> 8.00 GB, spill 11.32 -> 0.00 GB, read 13.47 -> 20.32 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 885 -> 268 MB; with hot keys, at 1 GB of input CPU 842 -> 560 s, shuffle 4.05 -> 1.22 GB, spill 1.96 -> 0.00 GB, read 2.22 -> 3.34 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 885 -> 201 MB.

@@ -115,21 +115,43 @@ def split_by_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[Column |
     return tested.where(may_match).select(columns), tested.where(~may_match).select(columns)
 
 
+def tally(rows: DataFrame, keys: Sequence[str], *by: Column | str) -> DataFrame:
+    """The `count` of `rows` for each value of `by`. A small sample is counted apart, by the `hash` of its `keys`.
+
+    So one pass gives a caller its own totals, and both the `size` and the `sample` for grouping the rows by `keys`.
+    """
+    sampled = F.when(F.rand(seed=0) < SAMPLED_PER_TASK / GROUPED_PER_TASK, F.xxhash64(*map(column, keys)))
+    labelled = rows.select(*by, sampled.alias("hash"))
+    return labelled.groupBy(*labelled.columns).count()
+
+
 def group_in_parts(
-    rows: DataFrame, keys: Sequence[str], group: Callable[[DataFrame], DataFrame], *, ranged: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    group: Callable[[DataFrame], DataFrame],
+    *,
+    ranged: bool = False,
+    size: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """`group(rows)`, where `group` combines only rows that agree in `keys`, and nearly every row is its own group.
 
     Spark would first gather all that a task reads in a hash table, which then saves nothing and spills. Here the rows
     are counted and dealt out by key into parts of bounded size, in the one shuffle that `group` needs anyway. Hot keys
     are found from a sample, and their rows are still combined before they are shuffled. With `ranged`, each part is
-    one range of the keys. `rows` should be cheap to read again.
+    one range of the keys. `rows` should be cheap to read again. Giving their `size`, and their written `tally` as
+    `sample`, saves a pass each; both affect only how rows are spread.
     """
-    return _group_counted(rows, rows.count(), keys, group, ranged)
+    return _group_counted(rows, rows.count() if size is None else size, keys, group, ranged, sample)
 
 
 def _group_counted(
-    rows: DataFrame, size: int, keys: Sequence[str], group: Callable[[DataFrame], DataFrame], ranged: bool = False
+    rows: DataFrame,
+    size: int,
+    keys: Sequence[str],
+    group: Callable[[DataFrame], DataFrame],
+    ranged: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     columns = list(map(column, keys))
     if size <= GROUPED_PER_TASK:
@@ -138,9 +160,14 @@ def _group_counted(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     parts = cores * math.ceil(size / (cores * GROUPED_PER_TASK))
     key_hash = F.xxhash64(*columns)
-    # A key is hot from about a fifth of a part.
-    sample = rows.sample(min(1.0, SAMPLED_PER_TASK * parts / size), seed=0).groupBy(key_hash.alias("hash")).count()
-    frequent = sample.where(F.col("count") > SAMPLED_PER_TASK / 5).orderBy(F.desc("count"), "hash")
+    if sample is None:
+        drawn = rows.sample(min(1.0, SAMPLED_PER_TASK * parts / size), seed=0).groupBy(key_hash.alias("hash")).count()
+        drawn_per_part = SAMPLED_PER_TASK
+    else:
+        drawn = sample.where(F.col("hash").isNotNull()).groupBy("hash").agg(F.sum("count").alias("count"))
+        drawn_per_part = SAMPLED_PER_TASK * size / (parts * GROUPED_PER_TASK)
+    # A key is hot from about a fifth of a part. Being drawn once or twice says nothing.
+    frequent = drawn.where(F.col("count") > max(2, drawn_per_part / 5)).orderBy(F.desc("count"), "hash")
     hot_keys = [row.hash for row in frequent.limit(MAX_HOT_KEYS).collect()]
     others = rows.where(~key_hash.isin(hot_keys))
     grouped = group(others.repartitionByRange(parts, *columns) if ranged else others.repartition(parts, *columns))

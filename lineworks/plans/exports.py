@@ -8,14 +8,17 @@ from pyspark.sql.types import StringType
 
 from lineworks.functions.cells import inferred_type, read_cell, read_decimal, read_text
 from lineworks.functions.clock import start_date
+from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.names import trimmed
 from lineworks.functions.states import is_planned
 from lineworks.operators.frames import as_rows, union_all
+from lineworks.operators.skew import group_in_parts, tally
 from lineworks.plans.cleaning import usable_rates
 from lineworks.schema import END, FACT, FACT_COLUMNS, PAIR, START, TARGETS, schema_of
 from lineworks.sources.csv_files import csv_scan, normalize_column_names, parse_timestamps, read_cells
 from lineworks.sources.line_archive import SHEETS, exported_records, is_data_line, is_header, line_fields, read_sheet
 from lineworks.sources.tables import Folder
+from lineworks.workspace import materialize
 
 
 def csv_schema_inference(lines: DataFrame) -> DataFrame:
@@ -81,15 +84,31 @@ def csv_cell_loss_audit(lines: DataFrame) -> DataFrame:
 def export_table_diff(fact: DataFrame, exported: DataFrame) -> DataFrame:
     """Per start date, the rows that replacing the log with the export would keep, add and lose.
 
-    Copies count: of a record stored three times and exported once, one is kept and two are lost.
+    Copies count: of a record stored three times and exported once, one is kept and two are lost. Nothing is kept of a
+    date that one side lacks, so its rows are only counted. The others are compared in parts of bounded size.
     """
+    # Written down, so that it is parsed only once.
+    exported = materialize(exported.select(*FACT_COLUMNS))
     sides = [rows.select(*FACT_COLUMNS, F.lit(new).alias("new")) for rows, new in ((fact, False), (exported, True))]
-    kept = F.least("before", "after")
+    records = union_all(sides).select("*", start_date())
+    is_new, kept, day_number = F.col("new"), F.least("before", "after"), F.unix_date("start_date")
+
+    counts = materialize(tally(records, FACT_COLUMNS, "start_date", "new"))
+    days = counts.groupBy("start_date").agg(
+        sum_or_zero("count", ~is_new).alias("before"), sum_or_zero("count", is_new).alias("after")
+    )
+    shared = dict(days.where(kept > 0).select(day_number, F.col("before") + F.col("after")).collect())
+    is_shared = day_number.isin(list(shared)) | (day_number.isNull() & F.lit(None in shared))
+
+    def count_copies(part: DataFrame) -> DataFrame:
+        return part.groupBy(*FACT_COLUMNS).agg(F.count_if(~is_new).alias("before"), F.count_if(is_new).alias("after"))
+
+    copies = group_in_parts(
+        records.where(is_shared), FACT_COLUMNS, count_copies, size=sum(shared.values()), sample=counts.where(is_shared)
+    )
     return (
-        union_all(sides)
-        .groupBy(*FACT_COLUMNS)
-        .agg(F.count_if(~F.col("new")).alias("before"), F.count_if("new").alias("after"))
-        .groupBy(start_date())
+        union_all([copies.select(start_date(), "before", "after"), days.where(kept == 0)])
+        .groupBy("start_date")
         .agg(
             F.sum(kept).alias("kept_rows"),
             F.sum(F.col("after") - kept).alias("added_rows"),

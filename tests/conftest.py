@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Some tests add up the figures of their stages. Past this number Spark forgets even recent ones.
+            "spark.ui.retainedStages": "100000",
             # Clocks here skip an hour on 2024-03-31, which exposes any time that passes through the zone.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },

@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineworks.jobs import incremental
+from lineworks.plans.exports import export_table_diff
 from lineworks.queries import all_queries
 from lineworks.schema import CHANGES, FACT, MACHINES, PRODUCTS
 from lineworks.sources.tables import Folder
@@ -262,3 +264,39 @@ def test_large_batches_match_every_copy_once_whichever_side_is_first(spark, larg
         job = corrections.match_corrections(tables.stream(FACT), tables.stream(CHANGES), str(tmp_path / "job"))
         deltas = job.result()
     assert_same_rows(deltas.select("change_id", "machine"), [(1, "Mixer")] * 4 + [(2, "Cutter")] * 2)
+
+
+def test_an_export_is_compared_only_on_the_dates_that_both_sides_have(spark, long_log):
+    fact = Folder(spark, long_log).fact
+    exported = frame(spark, FACT, [record("Oven 0", minutes=1), record("Mixer"), record(start="2024-03-04 08:00")])
+    with measured(spark) as figures:
+        result = export_table_diff(fact, exported).toArrow()
+    fates = [(1, 1, 6666), (0, 0, 6667), (0, 0, 6666), (0, 1, 0)]
+    assert_same_rows(result, [(date(2024, 3, day), *fate) for day, fate in enumerate(fates, start=1)])
+    assert figures.shuffled < RECORDS / 2
+
+
+def test_a_full_export_is_compared_in_bounded_parts_and_a_hot_record_combined_first(spark, long_log, small_parts):
+    fact = Folder(spark, long_log).fact
+    copies = frame(spark, FACT, [record("Oven 0", minutes=1)] * RECORDS)
+    with measured(spark) as figures:
+        result = export_table_diff(fact.union(copies.coalesce(1)), fact).toArrow()
+    assert_same_rows(result.drop("start_date"), [(6667, 0, RECORDS), (6667, 0, 0), (6666, 0, 0)])
+    assert figures.tasks >= 40 and figures.shuffled < 2.5 * RECORDS
+
+
+@pytest.mark.parametrize("part_rows", [4, 1000])
+def test_an_export_is_compared_with_nulls_equal_and_copies_counted(spark, monkeypatch, part_rows):
+    monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", part_rows)
+    day, blank, instant = date(2024, 3, 1), (None,) * 8, record(minutes=0)
+    # A hash skips nulls, so the two records that lack a count differ and yet collide.
+    stored = [record()] * 3 + [blank] * 2 + [record(start=None), record(total=None, good=5), instant]
+    exported = [record(), record("Oven "), record(total=5, good=None), (*instant[:3], -0.0, *instant[4:])] + [blank] * 3
+    for before, after, fates in [
+        (stored, exported, [(day, 2, 2, 3), (None, 2, 1, 1)]),
+        (stored, [blank], [(day, 0, 0, 5), (None, 1, 0, 2)]),
+        (stored, [record()], [(day, 1, 0, 4), (None, 0, 0, 3)]),
+        (stored, [], [(day, 0, 0, 5), (None, 0, 0, 3)]),
+        ([], exported, [(day, 0, 4, 0), (None, 0, 3, 0)]),
+    ]:
+        assert_same_rows(export_table_diff(frame(spark, FACT, before), frame(spark, FACT, after)), fates)
