stream_dedup_records: survey each batch in one pass

Symptom: A large batch was read from its files seven times before its records were appended.
Evidence: Four of the passes only found its days, its layout, its size and its hot records, and each read all 5,512,805 records.
Fix: One small tally by task and date, held for that batch only, answers all four. The grouping steps take the counts already known instead of counting again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 927 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.12 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 276 -> 276 MB; at 6 GB of input CPU 4734 -> 4026 s, shuffle 3.95 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 38.78 -> 24.87 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 325 -> 325 MB; with hot keys, at 1 GB of input CPU 996 -> 800 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 4.02 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -94,14 +94,17 @@ def join_lookup(
     return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def split_by_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+def split_by_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[Column | str], *, lookup_size: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose `keys` may occur in `lookup`, and those whose keys surely do not. `rows` is not shuffled.
 
     Where few rows have a match, only the first part need be joined. It is found by a broadcast Bloom filter of
-    bounded size. Each part reads `rows`, and `lookup` is read twice. Keys compare exactly, and have the same types
-    in both.
+    bounded size. Each part reads `rows`. `lookup` is read twice, or once if its `lookup_size` in rows is given. Keys
+    compare exactly, and have the same types in both.
     """
-    words = min(max(1, math.ceil(lookup.count() / KEYS_PER_WORD)), MAX_FILTER_WORDS)
+    lookup_size = lookup.count() if lookup_size is None else lookup_size
+    words = min(max(1, math.ceil(lookup_size / KEYS_PER_WORD)), MAX_FILTER_WORDS)
     word = F.pmod(F.shiftright("_key_hash", 24), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {shift}) & 63))" for shift in (0, 6, 12, 18)))
 
@@ -181,6 +184,8 @@ def group_repeats(
     alone: Mapping[str, Column] | None = None,
     *,
     ranged: bool = False,
+    size: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """`group_in_parts` without shuffling the rows whose `keys` occur once.
 
@@ -188,19 +193,26 @@ def group_repeats(
     parts keeps all that it sends in memory, so only a hash of each row's keys is sent. Rows whose hash may repeat are
     then grouped by their values, so a collision changes nothing. If most rows repeat, all are grouped.
     """
-    size = rows.count()
+    size = rows.count() if size is None else size
     if size <= GROUPED_PER_TASK:
         return _group_counted(rows, size, keys, group, ranged)
 
     hashed = rows.withColumn("_hash", F.xxhash64(*map(column, keys)))
-    hashes = _group_counted(hashed.select("_hash"), size, ["_hash"], lambda part: part.groupBy("_hash").count())
-    repeated, found = materialize_and_measure(hashes.where(F.col("count") > 1), size=sum_or_zero("count"))
+    # While hashes are counted they are the keys, so a tally of the rows is hashed once more.
+    rehashed = sample and sample.where(F.col("hash").isNotNull()).withColumn("hash", F.xxhash64("hash"))
+    hashes = _group_counted(
+        hashed.select("_hash"), size, ["_hash"], lambda part: part.groupBy("_hash").count(), sample=rehashed
+    )
+    repeated, found = materialize_and_measure(
+        hashes.where(F.col("count") > 1), size=sum_or_zero("count"), hashes=F.count("*")
+    )
     if found["size"] > size / 2:
-        return _group_counted(rows, size, keys, group, ranged)
+        return _group_counted(rows, size, keys, group, ranged, sample)
 
-    suspects, singles = (part.drop("_hash") for part in split_by_lookup(hashed, repeated, ["_hash"]))
+    parts = split_by_lookup(hashed, repeated, ["_hash"], lookup_size=found["hashes"])
+    suspects, singles = (part.drop("_hash") for part in parts)
     suspects, found = materialize_and_measure(suspects, size=F.count("*"))
-    grouped = _group_counted(suspects, found["size"], keys, group, ranged)
+    grouped = _group_counted(suspects, found["size"], keys, group, ranged, sample)
     return grouped if alone is None else grouped.unionByName(singles.withColumns(dict(alone)))
 
 

@@ -47,10 +47,14 @@ def partition_label(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
 
 
-def is_gathered(rows: DataFrame, partition_value: Column) -> bool:
-    """Whether `rows` can be written as they lie: each task holds few partitions, and files would not be tiny."""
-    task, partition = F.spark_partition_id().alias("task"), partition_value.alias("partition")
-    pieces = rows.select(task, partition).groupBy("task", "partition").count()
+def is_gathered(rows: DataFrame, partition_value: Column, *, counted: bool = False) -> bool:
+    """Whether `rows` can be written as they lie: each task holds few partitions, and files would not be tiny.
+
+    If they are already `counted`, each stands for `count` rows that lie in its `task`.
+    """
+    task, count = (F.col("task"), F.sum("count")) if counted else (F.spark_partition_id(), F.count("*"))
+    placed = rows.withColumns({"task": task, "partition": partition_value})
+    pieces = placed.groupBy("task", "partition").agg(count.alias("count"))
     tasks = pieces.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
     fits = (F.max("files") < OPEN_FILES) & (F.sum("rows") >= MIN_FILE_ROWS * F.sum("files"))
     return bool(tasks.agg(fits).first()[0])

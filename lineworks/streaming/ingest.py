@@ -2,6 +2,8 @@
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from lineworks.functions.clock import start_date
 from lineworks.functions.figures import sum_or_zero
 from lineworks.functions.rules import present
 from lineworks.operators.frames import empty_frame, small_frame, union_all
-from lineworks.operators.skew import group_in_parts, group_repeats
+from lineworks.operators.skew import group_in_parts, group_repeats, tally
 from lineworks.plans.cleaning import trim_names
 from lineworks.schema import END, FACT, START, TOTAL, schema_of
 from lineworks.sources import files
@@ -76,10 +78,14 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
     spark, path, day = records.sparkSession, f"{folder}/table", partition_label(start_date())
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        days = [f"{path}/day={label}" for (label,) in batch.select(day).distinct().collect()]
-        own = f"batch={batch_id}"
-        earlier = [f"{each}/{name}" for each in days for name in files.list_names(spark, each) if name != own]
-        unseen = _unseen(batch, read_folders(spark, earlier, batch.schema)).withColumn("day", day)
+        with _surveyed(batch) as counts:
+            per_day = dict(counts.groupBy(partition_label(F.col("_date"))).sum("count").collect())
+            days = [f"{path}/day={label}" for label in per_day]
+            own = f"batch={batch_id}"
+            earlier = [f"{each}/{name}" for each in days for name in files.list_names(spark, each) if name != own]
+            seen = read_folders(spark, earlier, batch.schema)
+            size = sum(per_day.values()) + (seen.count() if earlier else 0)
+            unseen = _unseen(batch, seen, counts, size).withColumn("day", day)
         # Side by side, a machine's records compress equally well however many machines there are.
         writer = unseen.withColumn("batch", F.lit(batch_id)).sortWithinPartitions("day", "batch", "machine").write
         writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **MANY_NAMES)
@@ -89,23 +95,41 @@ def deduplicate_records(records: DataFrame, folder: str, every: str | None = Non
     return StreamJob([query], partial(read_if_written, spark, path, records.schema))
 
 
-def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+def _record_keys(records: DataFrame) -> list[str]:
+    return ["_date", "machine", *(name for name in records.columns if name != "machine")]
+
+
+@contextmanager
+def _surveyed(arrived: DataFrame) -> Iterator[DataFrame]:
+    """The small `tally` of the records by `task` and `_date`, which tells their days, number, layout and hot keys."""
+    dated, task = arrived.withColumn("_date", start_date()), F.spark_partition_id().alias("task")
+    cores = arrived.sparkSession.sparkContext.defaultParallelism
+    # Spark does not merge the small shuffle partitions of a cached result by itself.
+    counts = tally(dated, _record_keys(arrived), task, "_date").repartition(cores, "task").persist()
+    try:
+        yield counts
+    finally:
+        counts.unpersist()
+
+
+def _unseen(arrived: DataFrame, seen: DataFrame, counts: DataFrame, size: int) -> DataFrame:
     """The distinct `arrived` records that `seen` lacks, with few days in each task.
 
     Where `arrived` already lies by date, only the records that may repeat are shuffled. Otherwise all are, once, into
-    ranges of days and machines.
+    ranges of days and machines. `counts` is the tally of `arrived`, and `size` the number of records in both.
     """
     rows = arrived.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
     rows = rows.withColumn("_date", start_date())
-    keys = ["_date", "machine", *(name for name in arrived.columns if name != "machine")]
+    keys = _record_keys(arrived)
 
     def distinct(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(F.bool_and("is_new").alias("is_new"))
 
-    if is_gathered(arrived, start_date()):
-        grouped = group_repeats(rows, keys, distinct, alone={}, ranged=True)
+    # `seen` holds each record once, so only those that arrived can be hot.
+    if is_gathered(counts, F.col("_date"), counted=True):
+        grouped = group_repeats(rows, keys, distinct, alone={}, ranged=True, size=size, sample=counts)
     else:
-        grouped = group_in_parts(rows, keys, distinct, ranged=True)
+        grouped = group_in_parts(rows, keys, distinct, ranged=True, size=size, sample=counts)
     return grouped.where("is_new").select(*arrived.columns)
 
 

@@ -56,12 +56,13 @@ def small_files(monkeypatch):
 
 @contextmanager
 def measured(spark):
-    """Afterwards gives the rows `shuffled` and `written` by the stages that ran within, and the most `tasks` of one."""
+    """Afterwards gives the rows `read`, `shuffled` and `written` by the stages within, and the most `tasks` of one."""
     context, figures = spark.sparkContext._jsc.sc(), SimpleNamespace()
     first = context.dagScheduler().nextStageId()
     yield figures
     context.listenerBus().waitUntilEmpty()
     stages = [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]
+    figures.read = sum(stage.inputRecords() for stage in stages)
     figures.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     figures.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     figures.written = sum(stage.outputRecords() for stage in stages)
@@ -222,6 +223,29 @@ def test_deduplication_shuffles_only_the_records_that_may_repeat(spark, small_pa
     assert figures.shuffled_bytes < RECORDS * NAME_BYTES / 4
 
 
+@pytest.mark.parametrize("file_rows, passes", [(RECORDS // 200, 4), (RECORDS, 3)])
+def test_deduplication_surveys_a_batch_in_one_pass(spark, long_log, tmp_path, monkeypatch, file_rows, passes):
+    monkeypatch.setattr("lineworks.operators.skew.GROUPED_PER_TASK", RECORDS // 2)
+    monkeypatch.setattr("lineworks.sources.partitioned.MIN_FILE_ROWS", file_rows)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with measured(spark) as figures:
+        distinct = ingest.deduplicate_records(Folder(spark, long_log).stream(FACT), str(tmp_path)).result()
+    assert_matches_sql(distinct, long_log, spec_sql("stream_dedup_records"))
+    assert figures.read < (passes + 0.5) * RECORDS
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("file_rows", [RECORDS // 200, RECORDS])
+def test_deduplication_combines_hot_and_empty_records_first(spark, small_parts, tmp_path, monkeypatch, file_rows):
+    monkeypatch.setattr("lineworks.sources.partitioned.MIN_FILE_ROWS", file_rows)
+    singles = [record(minutes=n) for n in range(6000)] + [record(None), record(start=None), record("")]
+    plant = write_tables(tmp_path, **{FACT: singles + [record("Mixer"), record(" Mixer"), (None,) * 8] * 1500})
+    with measured(spark) as figures:
+        result = QUERIES["stream_dedup_records"](spark, plant).toArrow()
+    assert_same_rows(result, [*singles, record("Mixer"), (None,) * 8])
+    assert figures.shuffled < 1.5 * len(singles)
+
+
 @pytest.mark.parametrize("repeated", [100, 1900])
 def test_a_large_batch_adds_only_what_earlier_ones_lack(spark, small_parts, small_files, tmp_path, repeated):
     records, tables = [record(f"Oven {n % 20}", minutes=n) for n in range(3000)], Folder(spark, tmp_path)
