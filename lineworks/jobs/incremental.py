@@ -6,7 +6,7 @@ Both tables are partitioned by start date, and every job here writes only the da
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,14 +67,18 @@ def merge_changes(log: StoredLog, changes: DataFrame, quarantine: str) -> None:
     How changes are split over merges, ordered or repeated makes no difference to the log.
     """
     quarantine_keyless(changes, quarantine)
-    days = log.table.partitions_of(changes.where(has_key()))
+    keyed, delivered = changes.where(has_key()), Observation()
+    days = log.table.partitions_of(keyed.observe(delivered, F.count("*").alias("size")))
     if not days:
         return
-    stored = log.table.read(days)
-    winners = materialize(winning_changes(changes, applied=stored.where(F.col("change_id").isNotNull())))
-    suspects, unchanged = split_by_lookup(stored, winners, change_key())
-    merged = union_all([without_changed(suspects, winners), winners.withColumn("is_record", ~is_withdrawal())])
-    log.table.replace(days, merged, kept=unchanged)
+
+    def merge(suspects: DataFrame) -> DataFrame:
+        winners = materialize(winning_changes(changes, applied=suspects.where(F.col("change_id").isNotNull())))
+        return union_all([without_changed(suspects, winners), winners.withColumn("is_record", ~is_withdrawal())])
+
+    # The suspects include every stored row with a delivered key, be it a record or a change that won earlier.
+    stored = split_by_lookup(log.table.read(days), keyed, change_key(), lookup_size=delivered.get["size"])
+    log.table.revise(days, stored, merge)
 
 
 def reload_days(log: StoredLog, exported: DataFrame, first: date, last: date, quarantine: str) -> None:

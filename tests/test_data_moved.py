@@ -85,6 +85,20 @@ def test_a_merge_does_not_shuffle_the_records_that_it_keeps(spark, long_log, man
     assert figures.shuffled < RECORDS / 5
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_every_merge_reads_the_stored_log_once(spark, request, long_log, tmp_path, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("many_partitions")
+    tables = Folder(spark, long_log)
+    log = incremental.store_fact(tables.fact, str(tmp_path / "log"))
+    for delivery in range(3):
+        with measured(spark) as figures:
+            changes = tables.changes.where(F.col("change_id") % 7 % 3 == delivery)
+            incremental.merge_changes(log, changes, str(tmp_path / "quarantine"))
+        assert figures.read < 1.2 * RECORDS
+    assert_matches_sql(log.read(), long_log, spec_sql("fact_merge_changes"))
+
+
 def test_a_compacting_merge_leaves_one_file_for_each_day(spark, long_log, tmp_path, monkeypatch):
     monkeypatch.setattr("lineworks.sources.partitioned.COMPACT_EVERY", 1)
     tables = Folder(spark, long_log)

@@ -86,6 +86,37 @@ def test_a_merge_stopped_after_writing_its_days_shows_nothing_and_can_be_rerun(
         assert_matches_sql(table.read(), awkward_plant, spec_sql("fact_merge_changes"))
 
 
+def test_a_merge_stopped_between_its_writes_shows_nothing_and_can_be_rerun(spark, tmp_path, monkeypatch):
+    other, quarantine = record("Mixer"), str(tmp_path / "quarantine")
+    log = incremental.store_fact(frame(spark, FACT, [FIRST, other]), str(tmp_path / "log"))
+    first, second = (frame(spark, CHANGES, [(n, RECEIVED, "upsert", *record(good=n))]) for n in (1, 2))
+    incremental.merge_changes(log, first, quarantine)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, "without_changed", stop)
+        incremental.merge_changes(log, second, quarantine)
+    assert_same_rows(log.read(), [(*record(good=1), 1), (*other, None)])
+    incremental.merge_changes(log, second, quarantine)
+    assert_same_rows(log.read(), [(*record(good=2), 2), (*other, None)])
+    assert_same_rows(read_stored_table(spark, log.table.path), log.table.read())
+    assert not list(tmp_path.rglob("partition=suspects-*"))
+
+
+@pytest.mark.parametrize("compact_every", [3, 10])
+def test_merges_keep_keyless_and_repeated_records(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr("lineworks.sources.partitioned.COMPACT_EVERY", compact_every)
+    odd = [record(None), record(""), record("Mixer"), UNTIMED, (None,) * 8] * 2
+    log = incremental.store_fact(frame(spark, FACT, [FIRST, FIRST, *odd]), str(tmp_path / "log"))
+    late, keyless = (1, RECEIVED, "upsert", *SECOND), (2, RECEIVED, "delete", *record(None))
+    emptied = (*FIRST[:3], *[None] * 5)
+    for changes in ([], [keyless], [late, late], [late, keyless, (3, RECEIVED, "upsert", *emptied)], [late]):
+        incremental.merge_changes(log, frame(spark, CHANGES, changes), str(tmp_path / "quarantine"))
+    assert_same_rows(log.read(), [(*SECOND, 1), (*emptied, 3), *((*row, None) for row in odd)])
+
+
 def test_a_reload_empties_days_that_the_export_lacks_and_sets_strays_aside(spark, tmp_path):
     table = incremental.store_fact(frame(spark, FACT, [FIRST, SECOND, THIRD, UNTIMED]), str(tmp_path / "log"))
     untouched = files_of(table, "2024-03-01")
